@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs.cleansing import raw_to_silver
-from tillbook.jobs.modelling import register_gold, silver_to_gold
+from tillbook.jobs.modelling import last_order_date, register_gold, silver_to_gold
 from tillbook.jobs.warehouse import Warehouse
 from tillbook.plans.silver import ALL_RULES
 from tillbook.plans.snapshot import DEFAULT_SETTINGS, SnapshotSettings
@@ -20,9 +20,7 @@ from tillbook.sources.journal import Journal
 from tillbook.sources.scratch import materialize
 
 SUMMARY_SQL = """
-    WITH latest AS (
-        SELECT * FROM fact_customer_daily WHERE snapshot_date = (SELECT max(order_date) FROM fact_order)
-    )
+    WITH latest AS (SELECT * FROM fact_customer_daily WHERE snapshot_date = :as_of)
     SELECT max(order_date) AS as_of_date,
            count(*) AS order_count,
            CAST(coalesce(sum(CAST(net_revenue AS decimal(28,2))), 0) AS double) AS net_revenue,
@@ -69,5 +67,6 @@ def daily_refresh(
     # Registering is never skipped: it is cheap, and the catalog may not have outlived the stopped run.
     register_gold(spark, warehouse.gold, warehouse.database)
     journal.finish()
+    as_of = last_order_date(spark, warehouse.database)
     with partitioned_io(spark):
-        return materialize(run_sql(spark, SUMMARY_SQL, warehouse.database))
+        return materialize(run_sql(spark, SUMMARY_SQL, warehouse.database, as_of=as_of))

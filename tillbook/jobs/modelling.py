@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,15 @@ from tillbook.functions.dates import date_literal
 from tillbook.functions.money import as_exact
 from tillbook.jobs.steps import StepRunner, run_step
 from tillbook.operators.rows import summarize
+from tillbook.operators.validation import TableRules
 from tillbook.plans import facts, marts
 from tillbook.plans.gold import order_summaries
+from tillbook.plans.silver import CALENDAR, LINES, OPTIONS
 from tillbook.plans.snapshot import DEFAULT_SETTINGS, SnapshotSettings
+from tillbook.reports.quality import reconcile
 from tillbook.schemas import TableSchema
 from tillbook.session import run_together
-from tillbook.sources.catalog import DEFAULT_DATABASE, register_tables, table_name
+from tillbook.sources.catalog import DEFAULT_DATABASE, register_tables, run_sql, table_name
 from tillbook.sources.logged_tables import LoggedTable
 from tillbook.sources.tables import ParquetTable, literal_frame
 
@@ -36,6 +40,48 @@ CONTROL_TOTALS = "table_name string, row_count bigint, partition_count bigint, n
 COLUMN_PROFILE = "table_name string, column_name string, data_type string, is_partition boolean, filled_rows bigint"
 
 
+def read_silver(spark: SparkSession, silver: str, rules: TableRules) -> DataFrame:
+    """The current rows of a stored silver table. Options are not partitioned by date, so their updates are logged."""
+    kind = LoggedTable if rules is OPTIONS else ParquetTable
+    return kind(spark, silver, rules.silver).read()
+
+
+def read_gold(spark: SparkSession, gold: str, table: TableSchema) -> DataFrame:
+    """A stored gold table, with its money as exact decimals again."""
+    return as_exact(ParquetTable(spark, gold, table).read())
+
+
+def write_gold(
+    spark: SparkSession,
+    silver: Callable[[TableRules], DataFrame],
+    gold: str,
+    tables: Collection[TableSchema] = schemas.GOLD_TABLES,
+    settings: SnapshotSettings = DEFAULT_SETTINGS,
+    step: StepRunner = run_step,
+) -> None:
+    """Replace the given gold ``tables``, asking ``silver`` for the cleansed rows that they need.
+
+    A table that is written is read back by those that build on it, so nothing is priced twice.
+    """
+
+    def store(table: TableSchema, plan: Callable[[], DataFrame]) -> None:
+        step(f"gold-{table.name}", lambda: ParquetTable(spark, gold, table).overwrite(plan()))
+
+    def fact(table: TableSchema, rows: DataFrame) -> DataFrame:
+        if table not in tables:
+            return rows
+        store(table, lambda: rows)
+        return read_gold(spark, gold, table)
+
+    priced_lines = fact(schemas.FACT_ORDER_ITEM, facts.line_facts(silver(LINES), silver(OPTIONS)))
+    orders = fact(schemas.FACT_ORDER, facts.order_facts(priced_lines))
+    others = {table: partial(plan, orders) for table, plan in order_summaries(settings).items()} | {
+        schemas.SALES_TRENDS: lambda: marts.sales_trends(priced_lines, silver(CALENDAR)),
+        schemas.DIM_DATE: lambda: silver(CALENDAR),
+    }
+    run_together(spark, *(partial(store, table, plan) for table, plan in others.items() if table in tables))
+
+
 def silver_to_gold(
     spark: SparkSession,
     silver: str,
@@ -43,37 +89,15 @@ def silver_to_gold(
     settings: SnapshotSettings = DEFAULT_SETTINGS,
     step: StepRunner = run_step,
 ) -> None:
-    """Replace the ten gold tables. Each is made from the stored table before it, so nothing is priced twice."""
-
-    def store(table: TableSchema, plan: Callable[..., DataFrame], *inputs: DataFrame) -> None:
-        step(f"gold-{table.name}", lambda: ParquetTable(spark, gold, table).overwrite(plan(*inputs)))
-
-    def stored(table: TableSchema) -> DataFrame:
-        return as_exact(ParquetTable(spark, gold, table).read())
-
-    lines = ParquetTable(spark, silver, schemas.SILVER_ORDER_ITEMS).read()
-    options = LoggedTable(spark, silver, schemas.SILVER_OPTIONS).read()
-    calendar = ParquetTable(spark, silver, schemas.SILVER_CALENDAR).read()
-    run_together(
-        spark,
-        partial(store, schemas.FACT_ORDER_ITEM, facts.line_facts, lines, options),
-        partial(store, schemas.DIM_DATE, lambda: calendar),
-    )
-    priced_lines = stored(schemas.FACT_ORDER_ITEM)
-    run_together(
-        spark,
-        partial(store, schemas.FACT_ORDER, facts.order_facts, priced_lines),
-        partial(store, schemas.SALES_TRENDS, marts.sales_trends, priced_lines, calendar),
-    )
-    orders = stored(schemas.FACT_ORDER)
-    run_together(spark, *(partial(store, table, plan, orders) for table, plan in order_summaries(settings).items()))
+    """Replace the ten gold tables below ``gold``, from the three silver tables below ``silver``."""
+    write_gold(spark, partial(read_silver, spark, silver), gold, settings=settings, step=step)
 
 
 def control_totals(spark: SparkSession, gold: str) -> DataFrame:
     """Rows, dates and net revenue of each stored gold table. All net totals of a sound layer are equal."""
 
     def totals(table: TableSchema) -> tuple[str, int, int, float | None]:
-        rows, day = as_exact(ParquetTable(spark, gold, table).read()), table.partition_column
+        rows, day = read_gold(spark, gold, table), table.partition_column
         net = f"sum({NET_COLUMNS[table]})" if table in NET_COLUMNS else "NULL"
         cumulative = table == schemas.FACT_CUSTOMER_DAILY
         per_day = summarize(rows, [f"{day or 'NULL'} AS day"], rows="count(*)", net="0" if cumulative else net)
@@ -86,11 +110,23 @@ def control_totals(spark: SparkSession, gold: str) -> DataFrame:
     return literal_frame(spark, found, CONTROL_TOTALS)
 
 
+def unbalanced_days(spark: SparkSession, gold: str) -> list[date]:
+    """The days on whose net revenue the stored line facts, sales mart, order facts and snapshot disagree."""
+    tables = (schemas.FACT_ORDER_ITEM, schemas.SALES_TRENDS, schemas.FACT_ORDER, schemas.FACT_CUSTOMER_DAILY)
+    days = reconcile(*(read_gold(spark, gold, table) for table in tables))
+    return sorted(day.order_date for day in days.where("NOT balanced").collect())
+
+
 def register_gold(spark: SparkSession, gold: str, database: str = DEFAULT_DATABASE) -> None:
     """Make the ten gold folders, and any dates written since the last call, visible to SQL."""
     register_tables(spark, gold, database, schemas.GOLD_TABLES)
 
 
+def last_order_date(spark: SparkSession, database: str = DEFAULT_DATABASE) -> date | None:
+    """The last day of the registered snapshot. Asking for that date lists one partition instead of all."""
+    return run_sql(spark, "SELECT max(last_order_date) FROM dim_restaurant", database).first()[0]
+
+
 def profile_columns(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Each registered gold column with its type and its non-null values, counted through the catalog."""
 
@@ -98,7 +134,10 @@ def profile_columns(spark: SparkSession, database: str = DEFAULT_DATABASE) -> Da
         name = table_name(database, table)
         columns = spark.catalog.listColumns(name)
         filled = spark.sql(f"SELECT {', '.join(f'count({column.name})' for column in columns)} FROM {name}").first()
-        return [(table.name, column.name, column.dataType, column.isPartition, count) for column, count in zip(columns, filled)]
+        return [
+            (table.name, column.name, column.dataType, column.isPartition, count)
+            for column, count in zip(columns, filled)
+        ]
 
     found = run_together(spark, *(partial(profile, table) for table in schemas.GOLD_TABLES))
     return literal_frame(spark, [row for rows in found for row in rows], COLUMN_PROFILE)

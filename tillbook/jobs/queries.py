@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
 from tillbook.jobs import deliveries, modelling, scheduled_calls
+from tillbook.jobs.dashboard_pages import export_dashboards
 from tillbook.jobs.upload_loading import UploadLoader
 from tillbook.jobs.warehouse import Warehouse, load_from_model
 from tillbook.operators.changes import with_change_type
@@ -61,12 +62,11 @@ def _labelled_after_deliveries(spark: SparkSession, folder: str, table: TableSch
     return with_change_type(ParquetTable(spark, warehouse.gold, table).read(), changes[table], table.key)
 
 
-def _instalments(backlog: DataFrame, arrival: str, count: int) -> list[DataFrame]:
-    """Divide a backlog into ``count`` equal stretches of its ``arrival`` time. Every row is in exactly one."""
+def _stretch(backlog: DataFrame, arrival: str, count: int) -> str:
+    """SQL for which of ``count`` equal stretches of the backlog's ``arrival`` time a row falls in, from 0."""
     micros = f"unix_micros({arrival})"
     first, last = backlog.selectExpr(f"coalesce(min({micros}), 0)", f"coalesce(max({micros}), 0)").first()
-    stretch = (last - first) // count + 1
-    return [backlog.where(f"({micros} - {first}) DIV {stretch} = {index}") for index in range(count)]
+    return f"({micros} - ({first})) DIV {(last - first) // count + 1}"
 
 
 def silver_order_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,6 +84,11 @@ def silver_date_dim(spark: SparkSession, folder: str) -> DataFrame:
     return _silver(spark, folder, CALENDAR)
 
 
+def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The gold calendar dimension, an unchanged copy of the stored silver calendar."""
+    return _stored(spark, schemas.DIM_DATE, silver_date_dim(spark, folder))
+
+
 def quarantine_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every rejected order line with its reasons. The stored table also keeps its raw text."""
     return _quarantine(spark, folder, LINES)
@@ -111,6 +116,14 @@ def gold_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
     return modelling.profile_columns(spark, warehouse.database)
 
 
+def dashboard_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the gold tables behind the dashboards, export every page's datasets, and return their sizes."""
+    warehouse = Warehouse.in_scratch(spark)
+    load_from_model(OrderModel(spark, folder), warehouse, schemas.GOLD_TABLES)
+    modelling.register_gold(spark, warehouse.gold, warehouse.database)
+    return export_dashboards(spark, scratch_path(spark, "dashboards"), warehouse.database)
+
+
 def upsert_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """The stored silver order lines after all deliveries."""
     warehouse, _ = _delivered(spark, folder, LINES.silver)
@@ -145,17 +158,19 @@ def refresh_customer_daily(spark: SparkSession, folder: str) -> DataFrame:
     return ParquetTable(spark, warehouse.gold, schemas.FACT_CUSTOMER_DAILY).read()
 
 
-def csv_resumable_load(spark: SparkSession, folder: str, instalments: int = 2) -> DataFrame:
-    """Load the uploaded files, oldest first, in separate runs that each resume from the ledger. Returns the ledger."""
-    target = scratch_path(spark, "uploads")
-    for uploads in _instalments(read_raw(spark, folder, schemas.UPLOADED_FILES), "landed_at", instalments):
-        UploadLoader(spark, target).load(uploads)
+def csv_resumable_load(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
+    """The ledger after loading the uploaded files in several runs. Each is offered all files landed so far."""
+    uploads, target = read_raw(spark, folder, schemas.UPLOADED_FILES), scratch_path(spark, "uploads")
+    stretch = _stretch(uploads, "landed_at", runs)
+    for run in range(runs):
+        UploadLoader(spark, target).load(uploads.where(f"{stretch} <= {run}"))
     return UploadLoader(spark, target).ledger()
 
 
 def scheduled_calls_job(spark: SparkSession, folder: str) -> DataFrame:
     """Export the call log and its metrics as CSV, and return each run's completion figures."""
-    listings, answers = (read_raw(spark, folder, table) for table in (schemas.LISTING_RESPONSES, schemas.CALL_RESPONSES))
+    listings = read_raw(spark, folder, schemas.LISTING_RESPONSES)
+    answers = read_raw(spark, folder, schemas.CALL_RESPONSES)
     return scheduled_calls.export_calls(listings, answers, scratch_path(spark, "calls"))
 
 
@@ -163,6 +178,8 @@ def upsert_call_status(spark: SparkSession, folder: str, instalments: int = 3) -
     """Each call's current status, after merging the responses into a stored table in instalments."""
     table = LoggedTable(spark, scratch_path(spark, "calls"), calls.STORED_CALL_STATUS)
     listed = materialize(calls.listed_types(calls.parse_listings(read_raw(spark, folder, schemas.LISTING_RESPONSES))))
-    for responses in _instalments(read_raw(spark, folder, schemas.CALL_RESPONSES), "fetched_at", instalments):
-        scheduled_calls.merge_call_status(table, table.next_version(), responses, listed)
+    responses = read_raw(spark, folder, schemas.CALL_RESPONSES)
+    stretch = _stretch(responses, "fetched_at", instalments)
+    for instalment in range(instalments):
+        scheduled_calls.merge_call_status(table, instalment, responses.where(f"{stretch} = {instalment}"), listed)
     return calls.CALL_STATUS.conform(table.read())

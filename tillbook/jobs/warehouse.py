@@ -10,9 +10,10 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from tillbook import schemas
-from tillbook.plans import marts
-from tillbook.plans.gold import order_summaries
+from tillbook.jobs.modelling import read_silver, write_gold
+from tillbook.operators.validation import TableRules
 from tillbook.plans.model import OrderModel
+from tillbook.plans.silver import ALL_RULES
 from tillbook.schemas import TableSchema
 from tillbook.session import run_together
 from tillbook.sources.catalog import DEFAULT_DATABASE, register_tables
@@ -47,22 +48,15 @@ class Warehouse:
 
 
 def load_from_model(model: OrderModel, warehouse: Warehouse, tables: Collection[TableSchema]) -> None:
-    """Store just the given silver and gold tables, each straight from ``model``, and register the gold ones."""
-    summaries = order_summaries()
-    plans = {
-        schemas.SILVER_ORDER_ITEMS: lambda: model.lines,
-        schemas.SILVER_OPTIONS: lambda: model.options,
-        schemas.SILVER_CALENDAR: lambda: model.calendar,
-        schemas.DIM_DATE: lambda: model.calendar,
-        schemas.FACT_ORDER_ITEM: lambda: model.priced_lines,
-        schemas.FACT_ORDER: lambda: model.orders,
-        schemas.SALES_TRENDS: lambda: marts.sales_trends(model.priced_lines, model.calendar),
-    }
+    """Store just the given silver and gold tables from the raw tables of ``model``, cleansing each of those once."""
+    spark = model.spark
 
-    def store(table: TableSchema) -> None:
-        layer = warehouse.gold if table in schemas.GOLD_TABLES else warehouse.silver
-        rows = summaries[table](model.orders) if table in summaries else plans[table]()
-        ParquetTable(model.spark, layer, table).overwrite(rows)
+    def store(rules: TableRules) -> None:
+        ParquetTable(spark, warehouse.silver, rules.silver).overwrite(model.clean(rules))
 
-    run_together(model.spark, *(partial(store, table) for table in tables))
-    warehouse.register(model.spark, tables)
+    def silver(rules: TableRules) -> DataFrame:
+        return read_silver(spark, warehouse.silver, rules) if rules.silver in tables else model.clean(rules)
+
+    run_together(spark, *(partial(store, rules) for rules in ALL_RULES if rules.silver in tables))
+    if any(table in tables for table in schemas.GOLD_TABLES):
+        write_gold(spark, silver, warehouse.gold, tables)

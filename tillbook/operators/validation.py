@@ -14,6 +14,8 @@ from tillbook.schemas import TableSchema
 REASON = "_reject_reason"
 RAW_TEXT = "_raw"
 REASON_SEPARATOR = "; "
+# SQL for a rejected row's reasons as an array.
+REASON_LIST = f"split({REASON}, '{REASON_SEPARATOR}')"
 
 
 def _rewrite(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
@@ -41,6 +43,7 @@ class TableRules:
 
     @property
     def name(self) -> str:
+        """The table's name in the raw, silver and quarantine layers."""
         return self.raw.name
 
     @property
@@ -70,6 +73,7 @@ class TableRules:
         return keep_where(checked, f"{REASON} = ''").selectExpr(f"* EXCEPT ({REASON}, {RAW_TEXT})", *additions)
 
     def rejected(self, checked: DataFrame) -> DataFrame:
+        """The checked rows that failed, with their reasons and raw text."""
         return keep_where(checked, f"{REASON} <> ''")
 
     def deduplicate(self, valid: DataFrame, *within: str) -> DataFrame:

@@ -5,20 +5,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import as_doubles, as_exact, rounded_ratio
+from tillbook.functions.money import rounded_ratio
 from tillbook.operators.ranking import with_descending_rank
 from tillbook.operators.rows import summarize
-from tillbook.sources.catalog import DEFAULT_DATABASE, run_sql
 
 HISTOGRAM_BINS = 40
 DISCOUNT_LABEL = "IF(has_discount, 'Discounted', 'Full Price') AS segment"
 
-LATEST_SNAPSHOT_SQL = """
-    SELECT * FROM fact_customer_daily
-    WHERE snapshot_date = (SELECT max(last_order_date) FROM dim_restaurant)"""
 LOYALTY_COMPARISON_SQL = """
     SELECT IF(is_loyalty, 'Loyalty Member', 'Non-Member') AS segment, * EXCEPT (is_loyalty)
     FROM loyalty_impact_agg"""
@@ -42,6 +38,7 @@ def customer_segments(latest: DataFrame) -> DataFrame:
 
 
 def segmentation_headlines(latest: DataFrame) -> DataFrame:
+    """One row: customers, VIP customers and mean lifetime value."""
     return latest.selectExpr(
         "count(*) AS customers",
         "count_if(rfm_segment = 'VIP') AS vip_customers",
@@ -50,11 +47,13 @@ def segmentation_headlines(latest: DataFrame) -> DataFrame:
 
 
 def segment_and_tier_sizes(latest: DataFrame) -> DataFrame:
+    """Customers by segment and by value tier, largest first, in one pass."""
     labels = latest.unpivot([], ["rfm_segment", "clv_tier"], "dimension", "label")
     return summarize(labels, ["dimension", "label"], customers="count(*)").orderBy("dimension", F.desc("customers"))
 
 
 def churn_indicators(latest: DataFrame) -> DataFrame:
+    """Each customer's recency, frequency, spend trend and churn flag."""
     return latest.select(
         "user_id",
         "clv_to_date",
@@ -68,6 +67,7 @@ def churn_indicators(latest: DataFrame) -> DataFrame:
 
 
 def churn_headlines(latest: DataFrame) -> DataFrame:
+    """One row: customers at risk, their share in percent and their lifetime value."""
     totals = latest.selectExpr(
         "count(*) AS customers",
         "count_if(churn_risk) AS at_risk_customers",
@@ -104,19 +104,23 @@ def revenue_by_month(sales: DataFrame) -> DataFrame:
 
 
 def revenue_by_category(sales: DataFrame) -> DataFrame:
+    """Revenue by menu category, highest first."""
     return summarize(sales, ["item_category"], net_revenue="sum(net_revenue)").orderBy(F.desc("net_revenue"))
 
 
 def revenue_by_day(sales: DataFrame) -> DataFrame:
+    """Revenue of each day with sales. ``is_holiday`` is null where the calendar lacks the day."""
     return summarize(sales, ["order_date"], net_revenue="sum(net_revenue)", is_holiday="bool_or(is_holiday)")
 
 
 def revenue_by_weekend(sales: DataFrame) -> DataFrame:
+    """Revenue of weekdays and weekends, over the days that the calendar has."""
     sides = summarize(sales.where("is_weekend IS NOT NULL"), ["is_weekend"], net_revenue="sum(net_revenue)")
     return sides.selectExpr("is_weekend", "IF(is_weekend, 'Weekend', 'Weekday') AS label", "net_revenue")
 
 
 def discount_headlines(discount_mart: DataFrame) -> DataFrame:
+    """One row: the discount given and the orders on both sides, 0 for a missing side."""
     return discount_mart.selectExpr(
         "coalesce(sum(discount_amount), 0) AS total_discount",
         "coalesce(sum(order_count) FILTER (WHERE has_discount), 0) AS discounted_orders",
@@ -128,69 +132,3 @@ def gross_and_net(discount_mart: DataFrame) -> DataFrame:
     """Gross and net revenue of both sides in long form, as a grouped bar chart takes them."""
     labelled = discount_mart.selectExpr(DISCOUNT_LABEL, "gross_revenue", "net_revenue")
     return labelled.unpivot("segment", ["gross_revenue", "net_revenue"], "metric", "amount")
-
-
-class Dashboards:
-    """Each page's datasets by name, read from the gold tables registered in ``database``."""
-
-    PAGES = ("segmentation", "churn", "sales", "loyalty", "locations", "discounts")
-
-    def __init__(self, spark: SparkSession, database: str = DEFAULT_DATABASE):
-        self._spark = spark
-        self._database = database
-
-    def page(self, name: str) -> dict[str, DataFrame]:
-        if name not in self.PAGES:
-            raise ValueError(f"no page {name!r}; choose from {', '.join(self.PAGES)}")
-        return {dataset: as_doubles(rows) for dataset, rows in getattr(self, f"_{name}")().items()}
-
-    def _read(self, sql: str) -> DataFrame:
-        return as_exact(run_sql(self._spark, sql, self._database))
-
-    def _segmentation(self) -> dict[str, DataFrame]:
-        latest = self._read(LATEST_SNAPSHOT_SQL)
-        points = latest.select("user_id", "frequency_trailing", "monetary_trailing", "rfm_segment", "clv_to_date")
-        return {
-            "headlines": segmentation_headlines(latest),
-            "sizes": segment_and_tier_sizes(latest),
-            "frequency_spend_points": points,
-            "customers": customer_segments(latest),
-        }
-
-    def _churn(self) -> dict[str, DataFrame]:
-        latest = self._read(LATEST_SNAPSHOT_SQL)
-        points = latest.select("user_id", "days_since_last_order", "spend_change_pct", "churn_risk")
-        return {
-            "headlines": churn_headlines(latest),
-            "recency_histogram": recency_bins(latest),
-            "recency_spend_points": points,
-            "customers": churn_indicators(latest),
-            "reengagement": customers_to_reengage(latest),
-        }
-
-    def _sales(self) -> dict[str, DataFrame]:
-        sales = self._read("TABLE sales_trends_agg")
-        return {
-            "detail": sales,
-            "monthly": revenue_by_month(sales).orderBy("year", "month_no"),
-            "categories": revenue_by_category(sales),
-            "daily": revenue_by_day(sales).orderBy("order_date"),
-            "holiday_points": revenue_by_day(sales.where("is_holiday")),
-            "weekends": revenue_by_weekend(sales),
-        }
-
-    def _loyalty(self) -> dict[str, DataFrame]:
-        return {"comparison": self._read(LOYALTY_COMPARISON_SQL)}
-
-    def _locations(self) -> dict[str, DataFrame]:
-        ranking = self._read(LOCATION_RANKING_SQL)
-        points = ranking.select("restaurant_id", "avg_orders_per_day", "avg_order_value", "total_net_revenue")
-        return {"ranking": ranking, "volume_size_points": points}
-
-    def _discounts(self) -> dict[str, DataFrame]:
-        mart = self._read("TABLE discount_effectiveness_agg")
-        return {
-            "headlines": discount_headlines(mart),
-            "gross_and_net": gross_and_net(mart),
-            "comparison": self._read(DISCOUNT_COMPARISON_SQL),
-        }

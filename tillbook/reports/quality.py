@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tillbook.functions.parsing import flag, integer, trimmed
 from tillbook.operators.rows import first_per_key, summarize, union_all
 from tillbook.operators.spans import fill_idle_days
-from tillbook.operators.validation import REASON, TableRules
+from tillbook.operators.validation import RAW_TEXT, REASON, REASON_LIST, TableRules
 from tillbook.plans import facts
 from tillbook.plans.silver import LINES
 from tillbook.sources.scratch import materialize
@@ -47,6 +47,28 @@ def reject_reasons(checked: DataFrame, rules: TableRules) -> DataFrame:
     )
 
 
+def lost_sales(checked_lines: DataFrame) -> DataFrame:
+    """For each combination of reject reasons its rows, and the lines and gross sales that never reach revenue.
+
+    A rejected line is not lost if a valid row has its id, and counts once however often it was
+    rejected. Only lines with a usable price and quantity can be valued.
+    """
+    rejected = materialize(LINES.rejected(checked_lines).drop(RAW_TEXT))
+    accepted = LINES.valid(checked_lines).select("lineitem_id").distinct()
+    identified = LINES.deduplicate(rejected.where("lineitem_id IS NOT NULL")).join(accepted, "lineitem_id", "left_anti")
+    lost = identified.unionByName(rejected.where("lineitem_id IS NULL")).selectExpr(
+        REASON, "true AS lost", "IF(item_price >= 0 AND item_quantity > 0, item_price * item_quantity, NULL) AS gross"
+    )
+    return summarize(
+        lost.unionByName(rejected.selectExpr(REASON, "false AS lost"), allowMissingColumns=True),
+        [f"{REASON} AS reject_reasons", f"size({REASON_LIST}) AS reason_count"],
+        rejected_rows="count_if(NOT lost)",
+        lost_lines="count_if(lost)",
+        valued_lines="count(gross)",
+        lost_item_gross="coalesce(sum(gross), 0)",
+    )
+
+
 def default_fills(raw: DataFrame, table_name: str) -> DataFrame:
     """For each defaulted column the raw values that are blank, and those that are present but unreadable."""
     readers = DEFAULTED_COLUMNS[table_name]
@@ -105,6 +127,28 @@ def header_conflicts(lines: DataFrame) -> DataFrame:
     )
 
 
+def spelling_variants(priced_lines: DataFrame) -> DataFrame:
+    """Item and category names that differ from a more usual one only in case, white space or Unicode form.
+
+    The marts compare text exactly, so each variant takes its revenue away from the usual spelling.
+    """
+    names = priced_lines.unpivot("net_revenue", ["item_category", "item_name"], "column_name", "spelling")
+    spellings = materialize(
+        summarize(
+            names.where("spelling IS NOT NULL"),
+            ["column_name", "spelling"],
+            line_count="count(*)",
+            net_revenue="sum(net_revenue)",
+        )
+    ).selectExpr("*", r"trim(regexp_replace(spelling, r'[\s\xA0]+', ' ')) COLLATE UNICODE_CI AS name")
+    usual = summarize(spellings, ["column_name", "name"], usual_spelling="min(struct(-line_count, spelling)).spelling")
+    return (
+        spellings.join(usual, ["column_name", "name"])
+        .where("spelling <> usual_spelling")
+        .select("column_name", "spelling", "usual_spelling", "line_count", "net_revenue")
+    )
+
+
 def calendar_gaps(priced_lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """Runs of days within the order history that the calendar lacks. The windows see one row per day."""
     daily = summarize(priced_lines, ["order_date AS date_key"], lines="count(*)", net="sum(net_revenue)")

@@ -14,19 +14,25 @@ from tillbook.plans import facts, marts, snapshot
 from tillbook.plans.history import customer_history
 from tillbook.plans.model import OrderModel
 from tillbook.plans.silver import ALL_RULES, LINES
-from tillbook.reports import customers, dashboards, estimates, quality, sales
+from tillbook.reports import customers, dashboards, estimates, locations, quality, sales
 from tillbook.sources.catalog import run_sql
 from tillbook.sources.scratch import materialize, scratch_path
 from tillbook.sources.tables import ParquetTable
 
+# Orders are summed by customer and day before the join, so that a busy shared account does not swamp one task.
 FIRST_DAY_BUSINESS_SQL = """
+    WITH visits AS (
+        SELECT user_id, order_date, count(*) AS orders, sum(CAST(net_revenue AS decimal(28,2))) AS net
+        FROM fact_order
+        GROUP BY user_id, order_date
+    )
     SELECT day_of_week,
            is_loyalty_member,
-           count(*) AS order_count,
-           count_if(order_date = first_order_date) AS first_day_orders,
+           sum(orders) AS order_count,
+           sum(IF(order_date = first_order_date, orders, 0)) AS first_day_orders,
            count(DISTINCT user_id) AS customer_count,
-           CAST(sum(CAST(net_revenue AS decimal(28,2))) AS double) AS net_revenue
-    FROM fact_order
+           CAST(sum(net) AS double) AS net_revenue
+    FROM visits
     JOIN dim_customer USING (user_id)
     LEFT JOIN dim_date ON date_key = order_date
     GROUP BY day_of_week, is_loyalty_member"""
@@ -53,6 +59,7 @@ def _ask_gold(spark: SparkSession, folder: str, sql: str, tables: Sequence[schem
     """Store and register the gold ``tables`` in scratch space, and answer ``sql`` from them."""
     warehouse = Warehouse.in_scratch(spark)
     load_from_model(OrderModel(spark, folder), warehouse, tables)
+    warehouse.register(spark, tables)
     return run_sql(spark, sql, warehouse.database)
 
 
@@ -226,6 +233,37 @@ def promotion_performance(spark: SparkSession, folder: str) -> DataFrame:
     return as_doubles(sales.promotion_results(model.lines, model.options))
 
 
+def channel_currency_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly orders, customers and revenue by ordering app and currency."""
+    return as_doubles(sales.channel_mix(OrderModel(spark, folder).orders))
+
+
+def add_on_attach_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each paid add-on is taken with each menu category, and what it earns."""
+    model = OrderModel(spark, folder)
+    return as_doubles(sales.add_on_uptake(model.lines, model.options))
+
+
+def location_quartile_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The operating figures of the best-earning quarter of restaurants beside those of the others."""
+    return as_doubles(locations.quartile_profile(OrderModel(spark, folder).orders))
+
+
+def silent_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches in which a restaurant sent no orders although many were to be expected."""
+    return locations.unlikely_silences(OrderModel(spark, folder).order_headers)
+
+
+def quarantined_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines and gross sales that each combination of reject reasons keeps out of revenue."""
+    return as_doubles(quality.lost_sales(OrderModel(spark, folder).checked(LINES)))
+
+
+def menu_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Stray spellings of item and category names, with the usual spelling and the revenue they split off."""
+    return as_doubles(quality.spelling_variants(OrderModel(spark, folder).priced_lines))
+
+
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The rejected rows of the three exports by single reason."""
     model = OrderModel(spark, folder)

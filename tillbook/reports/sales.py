@@ -50,7 +50,8 @@ def subtotals(priced_lines: DataFrame) -> DataFrame:
 
     A cube with two distinct counts would shuffle each line 24 times. Instead each order and each
     customer is reduced to the cells it appears in, and those are rolled up where they lie, so the
-    eightfold expansion is summed away before the next shuffle.
+    eightfold expansion is summed away before the next shuffle. However many lines an id has, it
+    brings at most one row per cell to its task.
     """
     dimensions = ["month_start", "restaurant_id", "item_category"]
     amounts = {"net_revenue": "sum(net_revenue)", "items_sold": "sum(items_sold)"}
@@ -111,6 +112,33 @@ def best_items(priced_lines: DataFrame, top: int = TOP_ITEMS) -> DataFrame:
     return ranked.where(f"revenue_rank <= {top}")
 
 
+def channel_mix(orders: DataFrame) -> DataFrame:
+    """Monthly business by ordering app and currency. Unlike the marts, this never adds different currencies."""
+    return summarize(
+        orders,
+        ["trunc(order_date, 'month') AS month_start", "app_name", "currency"],
+        order_count="count(*)",
+        customer_count="count(DISTINCT user_id)",
+        loyalty_orders="count_if(is_loyalty)",
+        discounted_orders="count_if(has_discount)",
+        net_revenue="sum(net_revenue)",
+    )
+
+
+def add_on_uptake(lines: DataFrame, options: DataFrame) -> DataFrame:
+    """For each menu category and paid add-on, the share of the category's lines that take it and what it earns."""
+    lines = materialize(lines.select(*facts.LINE_KEY, "item_category"))
+    add_ons = summarize(
+        options.where("option_price > 0 AND option_quantity > 0").join(lines, facts.LINE_KEY),
+        ["item_category", "option_group_name", "option_name"],
+        line_count="count(*)",
+        units="sum(option_quantity)",
+        addon_amount=f"sum({facts.OPTION_AMOUNT})",
+    )
+    categories = summarize(lines, ["item_category"], category_lines="count(*)")
+    return add_ons.join(categories, "item_category").selectExpr("*", "line_count / category_lines AS attach_rate")
+
+
 def promotion_results(lines: DataFrame, options: DataFrame, follow_up_days: int = FOLLOW_UP_DAYS) -> DataFrame:
     """What each discount costs, the orders it appears on, and how many of those are soon followed by another."""
     promotion = ["option_group_name", "option_name"]

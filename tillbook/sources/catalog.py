@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Iterable
 from functools import partial
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ def _literal(text: str) -> str:
 
 
 def table_name(database: str, table: TableSchema) -> str:
+    """The table's qualified name, as SQL."""
     return f"{_identifier(database)}.{table.name}"
 
 
@@ -58,8 +60,8 @@ def register_tables(spark: SparkSession, root: str, database: str, tables: Itera
     run_together(spark, *(partial(_register, spark, root, database, table) for table in tables))
 
 
-def run_sql(spark: SparkSession, text: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Answer a query whose unqualified table names belong to ``database``.
+def run_sql(spark: SparkSession, text: str, database: str = DEFAULT_DATABASE, **parameters: Any) -> DataFrame:
+    """Answer a query whose unqualified table names belong to ``database``, binding ``:name`` to ``parameters``.
 
     The text is put in parentheses, where Spark's grammar admits queries only. A statement that
     would create or change something therefore fails to parse.
@@ -68,6 +70,6 @@ def run_sql(spark: SparkSession, text: str, database: str = DEFAULT_DATABASE) ->
         previous = spark.catalog.currentDatabase()
         spark.catalog.setCurrentDatabase(_identifier(database))
         try:
-            return spark.sql(f"(\n{text.strip().rstrip(';')}\n)")
+            return spark.sql(f"(\n{text.strip().rstrip(';')}\n)", parameters)
         finally:
             spark.catalog.setCurrentDatabase(previous)

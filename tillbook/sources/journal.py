@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,7 @@ class Journal:
 
     @classmethod
     def latest(cls, spark: SparkSession, root: str) -> Journal | None:
+        """The most recent run, finished or not."""
         numbers = [int(name) for name in files.list_names(spark, root) if name.isdigit()]
         return cls(spark, root, max(numbers)) if numbers else None
 
@@ -42,12 +43,13 @@ class Journal:
         if latest is None:
             return [cls(spark, root, 0)]
         new = cls(spark, root, latest.number + 1)
-        return [new] if latest.is_done("finished") else [latest, new]
+        return [new] if latest.is_finished else [latest, new]
 
     def _marker(self, step: str) -> str:
         return files.child(self._folder, f"{step}.done")
 
     def is_done(self, step: str) -> bool:
+        """Whether ``step`` was completed in this run."""
         return files.exists(self.spark, self._marker(step))
 
     def once(self, step: str, action: Callable[[], T]) -> T:
@@ -78,5 +80,13 @@ class Journal:
         if step in self._staged_here:
             self._staged_here.pop(step).remove()
 
-    def finish(self) -> None:
+    @property
+    def is_finished(self) -> bool:
+        """Whether the whole run is complete."""
+        return self.is_done("finished")
+
+    def finish(self, keep: Collection[str] = ()) -> None:
+        """Record that the run is complete, and free the rows staged by all its steps but those to ``keep``."""
         self.once("finished", lambda: None)
+        for step in set(self._staged_here).difference(keep):
+            self.release(step)

@@ -3,27 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillbook.functions.parsing import trimmed
 from tillbook.schemas import TableSchema
-from tillbook.sources import files
+from tillbook.sources.files import child
 
-# Tables in this size range give the scan too few splits to occupy the cores, yet are worth parsing in parallel.
-SPREAD_BYTES = range(256 * 1024, 32 * 1024 * 1024)
 
+def raw_path(folder: str, table: TableSchema) -> str:
+    """Where a raw table lies."""
+    return child(folder, f"{table.name}.parquet")
 
-def read_raw(spark: SparkSession, folder: str, table: TableSchema) -> DataFrame:
-    """Read a raw table under its declared schema.
 
-    A table too small to scan in parallel is spread by its ids straight away. Deduplication then
-    needs no shuffle of its own, and at that size a dominant id does no harm. Larger tables are
-    left as they are, so that copies collapse before they are shuffled.
-    """
-    path = files.child(folder, f"{table.name}.parquet")
-    frame = spark.read.schema(table.ddl).parquet(path)
-    ids = [name for name in table.key if name.endswith("_id")]
-    if not ids or files.total_bytes(spark, path) not in SPREAD_BYTES:
-        return frame
-    spread_by = [F.expr(trimmed(name) if table.types[name] == "string" else name) for name in ids]
-    return frame.repartition(spark.sparkContext.defaultParallelism, *spread_by)
+def read_raw(spark: SparkSession, folder: str, table: TableSchema) -> DataFrame:
+    """Read a raw table under its declared schema."""
+    return spark.read.schema(table.ddl).parquet(raw_path(folder, table))

@@ -17,6 +17,7 @@ from tillbook.sources.journal import Journal
 
 
 def empty_frame(spark: SparkSession, schema: TableSchema) -> DataFrame:
+    """No rows, with the declared columns."""
     nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in schema.types.items())
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
@@ -27,6 +28,11 @@ def literal_frame(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> Da
     return schema.conform(spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=schema.columns)))
 
 
+def changes_step(schema: TableSchema) -> str:
+    """The journal step under which a merge stages the table's change set."""
+    return f"{schema.name}-changes"
+
+
 class ParquetTable:
     """The table ``schema`` in its folder below ``root``."""
 
@@ -36,6 +42,7 @@ class ParquetTable:
         self.path = files.child(root, schema.name)
 
     def read(self) -> DataFrame:
+        """The stored rows under the declared schema."""
         with partitioned_io(self.spark):
             return self.spark.read.schema(self.schema.ddl).parquet(self.path).selectExpr(*self.schema.columns)
 
@@ -52,6 +59,7 @@ class ParquetTable:
         return rows.where(f"{self.schema.partition_column} IN ({listed})" if days else "false")
 
     def read_days(self, days: Collection[date]) -> DataFrame:
+        """The rows of the given date partitions. No other files are opened."""
         return self._on_days(self.read_or_empty(), days)
 
     def rows_matching(self, keys: KeySet) -> DataFrame:
@@ -95,7 +103,7 @@ class ParquetTable:
         nothing, because the restart overwrites from the staged copy. Returns the change set.
         """
         name = self.schema.name
-        changes = journal.stage(f"{name}-changes", build)
+        changes = journal.stage(changes_step(self.schema), build)
 
         def staged(read: Callable[[], DataFrame]) -> DataFrame:
             return journal.stage(f"{name}-contents", lambda: apply_changes(read(), changes, self.schema.key))

@@ -8,7 +8,8 @@ from tillbook.jobs.scheduled_calls import merge_call_status
 from tillbook.operators.changes import SIGN, KeySet
 from tillbook.operators.rows import summarize
 from tillbook.plans import calls
-from tillbook.schemas import TableSchema
+from tillbook.schemas import CALL_RESPONSES, LISTING_RESPONSES, TableSchema
+from tillbook.sources.raw import read_raw
 from tillbook.sources.scratch import materialize
 from tillbook.streaming.views import LiveView, restate
 
@@ -23,11 +24,17 @@ CALL_METRICS = TableSchema(
 class CallMetrics(LiveView):
     """Completion figures per account and event type, counting each call once in its latest status."""
 
+    follows = (CALL_RESPONSES,)
+
     def __init__(self, spark: SparkSession, folder: str, listing_responses: DataFrame):
         super().__init__(spark, folder)
         self._listed = materialize(calls.listed_types(calls.parse_listings(listing_responses)))
         self._metrics = self._table(CALL_METRICS)
 
+    @classmethod
+    def over(cls, spark: SparkSession, tables: str, folder: str) -> CallMetrics:
+        return cls(spark, folder, read_raw(spark, tables, LISTING_RESPONSES))
+
     def update(self, batch: DataFrame, batch_id: int) -> None:
         changes = merge_call_status(self._table(calls.STORED_CALL_STATUS), batch_id, batch, self._listed)
         groups = KeySet(changes, *CALL_METRICS.key)

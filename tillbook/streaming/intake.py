@@ -39,13 +39,16 @@ class LiveSilverLines(LiveView):
         self.quarantine = ParquetTable(spark, child(folder, "quarantine"), rejects)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        checked = LINES.check(batch)
         journal = Journal(self.spark, child(self.folder, "journal"), batch_id)
+        if journal.is_finished:
+            return
+        checked = LINES.check(batch)
         run_together(
             self.spark,
             partial(self.silver.merge, journal, partial(silver_changes, self.silver, LINES, checked)),
             partial(self.quarantine.overwrite_partition, batch_id, LINES.rejected(checked)),
         )
+        journal.finish()
 
     def read(self) -> DataFrame:
         return self.silver.read_or_empty()
@@ -58,9 +61,10 @@ class RejectMonitor(LiveView):
         super().__init__(spark, folder)
         self._rates = self._table(REJECT_RATES)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        (lines,) = streams
         counts = summarize(
-            LINES.check(stream),
+            LINES.check(lines),
             REJECT_RATES.key,
             raw_rows="count(*)",
             rejected_rows=f"count_if({REASON} <> '')",

@@ -23,6 +23,8 @@ from tillbook.plans.snapshot import DEFAULT_SETTINGS, SnapshotSettings
 from tillbook.reports.customers import lapses
 from tillbook.schemas import TableSchema
 from tillbook.session import run_together
+from tillbook.sources.raw import read_raw
+from tillbook.sources.scratch import materialize
 from tillbook.streaming.views import LiveView, restate, silver_changes
 
 HOURLY_SALES = TableSchema(
@@ -86,11 +88,12 @@ class HourlySales(_SilverBackedView):
 class OrderTotals(_SilverBackedView):
     """Each order's revenue, from lines and options that arrive separately and in any order."""
 
+    follows = (schemas.RAW_ORDER_ITEMS, schemas.RAW_OPTIONS)
     result = ORDER_TOTALS
 
-    @staticmethod
-    def feed(lines: DataFrame, options: DataFrame) -> DataFrame:
-        """The two raw streams as the one that this view follows, so that one checkpoint covers both."""
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        """The two raw streams as one, so that one checkpoint covers both."""
+        lines, options = streams
         tagged = lines.selectExpr("*", "true AS is_line")
         return tagged.unionByName(options.selectExpr("*", "false AS is_line"), allowMissingColumns=True)
 
@@ -118,6 +121,10 @@ class CustomerValue(_SilverBackedView):
         super().__init__(spark, folder)
         self._options = options
 
+    @classmethod
+    def over(cls, spark: SparkSession, tables: str, folder: str) -> CustomerValue:
+        return cls(spark, folder, materialize(OPTIONS.clean(read_raw(spark, tables, OPTIONS.raw))))
+
     def update(self, batch: DataFrame, batch_id: int) -> None:
         values = self._table(ORDER_VALUES)
         orders = KeySet(self._absorb(LINES, batch, batch_id), "order_id")
@@ -126,9 +133,11 @@ class CustomerValue(_SilverBackedView):
             return facts.order_facts(facts.line_facts(orders.pick(self._silver(LINES)), orders.pick(self._options)))
 
         customers = KeySet(restate(values, batch_id, orders, repriced), "user_id")
-        restate(
-            self._table(self.result), batch_id, customers, lambda: facts.customer_dimension(values.rows_matching(customers))
-        )
+
+        def lifetimes() -> DataFrame:
+            return facts.customer_dimension(values.rows_matching(customers))
+
+        restate(self._table(self.result), batch_id, customers, lifetimes)
 
 
 class ChurnAlerts(_SilverBackedView):

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.changes import KeySet, difference, displacements
 from tillbook.operators.validation import TableRules
-from tillbook.schemas import TableSchema
+from tillbook.schemas import RAW_ORDER_ITEMS, TableSchema
 from tillbook.sources.files import child
 from tillbook.sources.logged_tables import LoggedTable
 from tillbook.sources.tables import ParquetTable
@@ -38,17 +38,28 @@ def restate(table: LoggedTable, batch_id: int, affected: KeySet, fresh: Callable
 
 
 class LiveView(ABC):
-    """A stored result that follows a stream. Its tables and its checkpoint live together in ``folder``."""
+    """A stored result that follows streams of raw rows. Its tables and its checkpoint live together in ``folder``.
+
+    ``follows`` names the raw tables whose streams it takes, in that order.
+    """
+
+    follows: tuple[TableSchema, ...] = (RAW_ORDER_ITEMS,)
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    @classmethod
+    def over(cls, spark: SparkSession, tables: str, folder: str) -> LiveView:
+        """The view in ``folder``, taking any fixed inputs that it needs from the raw ``tables``."""
+        return cls(spark, folder)
+
     def _table(self, schema: TableSchema) -> LoggedTable:
         return LoggedTable(self.spark, self.folder, schema)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that Structured Streaming does itself."""
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        """The one stream whose micro-batches go to ``update``."""
+        (stream,) = streams
         return stream
 
     @abstractmethod
@@ -59,12 +70,12 @@ class LiveView(ABC):
     def read(self) -> DataFrame:
         """The result as of the last completed batch."""
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Follow ``stream`` from where the view last stopped. ``trigger`` is passed to the stream writer."""
-        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.update)
+    def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
+        """Follow the ``streams`` from where the view last stopped. ``trigger`` is passed to the stream writer."""
+        writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self.update)
         writer = writer.option("checkpointLocation", child(self.folder, "checkpoint"))
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, *streams: DataFrame) -> None:
         """Process what has arrived so far, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(*streams, availableNow=True).awaitTermination()
