@@ -8,7 +8,7 @@ UNION ALL SELECT 'sales', 'detail', count(*) FROM sales_trends_agg
 UNION ALL SELECT 'sales', 'monthly', count(*) FROM monthly_revenue
 UNION ALL SELECT 'sales', 'categories', count(*) FROM category_revenue
 UNION ALL SELECT 'sales', 'daily', count(*) FROM daily_revenue
-UNION ALL SELECT 'sales', 'holiday_points', count(*) FROM daily_revenue WHERE is_holiday
+UNION ALL SELECT 'sales', 'holiday_points', count(*) FROM holiday_revenue
 UNION ALL SELECT 'sales', 'weekends', count(*) FROM weekend_revenue
 UNION ALL SELECT 'loyalty', 'comparison', count(*) FROM loyalty_comparison
 UNION ALL SELECT 'locations', unnest(['ranking', 'volume_size_points']), count(*) FROM dim_restaurant

@@ -21,6 +21,8 @@ from tillbook.sources.scratch import materialize, materialize_measured
 HOLDOUT_DAYS = 90
 OFFERS = 5
 TASTES = 12
+# With fewer different customers than this per taste, fewer tastes are learned.
+CUSTOMERS_PER_TASTE = 10
 # Item names are hashed into this many dimensions, so a customer's vector is bounded however many names they bought.
 DIMENSIONS = 2048
 # A taste's ranking starts from this many imaginary customers who buy like everyone, which steadies small tastes.
@@ -39,10 +41,13 @@ def _tastes(bought: DataFrame, tastes: int) -> DataFrame:
     counted = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=2 * DIMENSIONS).transform(
         bags.sortWithinPartitions("user_id")
     )
-    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counted).select("user_id", "features").persist()
+    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counted).select("user_id", "features")
+    vectors.persist()
     try:
-        if vectors.isEmpty():
-            return bought.selectExpr("user_id", "0 AS taste")
+        (different,) = vectors.selectExpr("approx_count_distinct(xxhash64(features))").first()
+        tastes = min(tastes, different // CUSTOMERS_PER_TASTE)
+        if tastes < 2:
+            return materialize(vectors.selectExpr("user_id", "0 AS taste"))
         model = KMeans(k=tastes, maxIter=6, seed=1, predictionCol="taste").fit(vectors)
         return materialize(model.transform(vectors).drop("features"))
     finally:

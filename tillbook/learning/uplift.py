@@ -1,9 +1,12 @@
 """What a discount does to a customer's orders and spend in the weeks after it.
 
 Discounts were not handed out at random, so a plain comparison would credit them with whatever made
-a customer likely to get one. Each visit's follow-up is therefore regressed on what was known at the
-visit, and on its discount in interaction with a few customer traits. The discount's terms are its
-effect. That is causal only as far as nothing unrecorded drives both discounts and later orders.
+a customer likely to get one. Customers are therefore compared with themselves: each visit's follow-up
+is regressed on how far its discount departs from the customer's own rate, in interaction with a few
+traits, and on what else was known at the visit. The discount's terms are its effect.
+
+That is causal only as far as nothing unrecorded decides which of a customer's visits are discounted.
+It errs towards zero, because the follow-ups of neighbouring visits overlap.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ CIRCUMSTANCES = (
     "log1p(orders)",
     "log1p(lines / orders)",
     "log1p(ticket)",
-    "discounted_share",
+    "discount_rate",
     "season",
     "season * season",
 )
@@ -53,6 +56,8 @@ def _visits(orders: DataFrame, follow_up_days: int) -> DataFrame:
     own = "PARTITION BY user_id ORDER BY day"
     before = f"OVER ({own} RANGE BETWEEN {follow_up_days} PRECEDING AND 1 PRECEDING)"
     after = f"OVER ({own} RANGE BETWEEN 1 FOLLOWING AND {follow_up_days} FOLLOWING)"
+    overall = f"OVER ({own} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    followed_up = f"day + {follow_up_days} < {len(history.period)}"
     tenure = f"day - first(day) OVER ({own})"
     return (
         as_doubles(history.days)
@@ -65,8 +70,8 @@ def _visits(orders: DataFrame, follow_up_days: int) -> DataFrame:
             f"1 + {follow_up_days} * sum(orders) OVER ({own}) / ({tenure} + {SMOOTHING_DAYS}) AS pace",
             f"1 + sum(gross) OVER ({own}) / sum(orders) OVER ({own}) AS ticket",
             f"coalesce(sum(orders) {before}, 0) AS recent_orders",
-            f"(sum(discounted) OVER ({own}) - discounted) / count(*) OVER ({own}) AS discounted_share",
-            f"day + {follow_up_days} < {len(history.period)} AS followed_up",
+            f"avg(IF({followed_up}, discounted, NULL)) {overall} AS discount_rate",
+            f"{followed_up} AS followed_up",
             f"coalesce(sum(orders) {after}, 0) AS later_orders",
             f"coalesce(sum(net) {after}, 0) AS later_net",
         )
@@ -76,7 +81,7 @@ def _visits(orders: DataFrame, follow_up_days: int) -> DataFrame:
 def _effect(visits: DataFrame, outcome: str, scale: str) -> str:
     """SQL for the effect that a discount on a visit has on ``outcome``."""
     moderators = ("1", *TRAITS)
-    features = [*(f"discounted * {moderator}" for moderator in moderators), *TRAITS, *CIRCUMSTANCES]
+    features = [*(f"(discounted - discount_rate) * {moderator}" for moderator in moderators), *TRAITS, *CIRCUMSTANCES]
     examples = visits.where("followed_up").selectExpr("*", f"{outcome} / ({scale}) AS label")
     model = LinearRegression(solver="normal", regParam=0.001).fit(with_features(examples, features))
     terms = (f"({weight}D) * {moderator}" for weight, moderator in zip(model.coefficients.toArray(), moderators))
