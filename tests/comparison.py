@@ -2,29 +2,35 @@
 
 from __future__ import annotations
 
+from functools import cache
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tillbook import definitions
+from tillbook import definitions, schemas
+from tillbook.sources.catalog import table_name
 
 
-class SqlDefinitions:
-    """The SQL definitions over one folder of raw tables. Each is computed once."""
+def connect(folder: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with a view for each raw table in ``folder``."""
+    database = duckdb.connect()
+    for path in Path(folder).glob("*.parquet"):
+        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+    return database
 
-    def __init__(self, folder: str):
-        self._database = duckdb.connect()
-        for path in Path(folder).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
-            self._database.read_parquet(str(files)).create_view(path.stem)
 
-    def result(self, name: str) -> pa.Table:
-        for step, sql in definitions.steps(name).items():
-            self._database.execute(f"CREATE TABLE IF NOT EXISTS {step} AS {sql}")
-        return self._database.table(name).to_arrow_table()
+_shared_connection = cache(connect)
+
+
+def defined(folder: str, name: str) -> pa.Table:
+    """The result of the SQL definition ``name`` on a folder that no longer changes. Each step is computed once."""
+    database = _shared_connection(folder)
+    for step, sql in definitions.steps(name).items():
+        database.execute(f"CREATE TABLE IF NOT EXISTS {step} AS {sql}")
+    return database.table(name).to_arrow_table()
 
 
 def _sorted(table: pa.Table) -> pa.Table:
@@ -51,3 +57,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         elif not left.equals(right):
             row = next(row for row in range(len(left)) if left[row] != right[row])
             raise AssertionError(f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
+
+
+def assert_gold_as_defined(spark: SparkSession, database: str, folder: str, *, delivered: bool = False) -> None:
+    """All ten registered gold tables equal their definitions on ``folder``, before or after its deliveries."""
+    for table in schemas.GOLD_TABLES:
+        name = "silver_date_dim" if table == schemas.DIM_DATE else table.name
+        expected = defined(folder, f"merged_{name}" if delivered else name)
+        assert_same_rows(spark.table(table_name(database, table)), expected)
