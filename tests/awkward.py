@@ -15,6 +15,7 @@ from tests.rows import answer, calendar_day, day, hour, line, listing, option, r
 from tillbook import schemas
 from tillbook.schemas import TableSchema
 
+MARK = "\N{BYTE ORDER MARK}"
 BLANKS = (None, "", "  ")
 ODD_VALUES = {
     "creation_time_utc": ("2024-02-30", "2024-01-05T25:00:00Z", "05/01/2024", "now", "2024", "2024-01-08\t"),
@@ -150,12 +151,12 @@ def _responses(random: Random) -> tuple[list[dict], list[dict]]:
 
 
 def _uploads(random: Random, tables: dict[TableSchema, list[dict]]) -> list[dict]:
-    files = [("order_items", ""), ("order_items", "\N{BYTE ORDER MARK}\r\n"), ("menus", "a,b\n1,2\n")]
+    files = [("order_items", ""), ("order_items", MARK + "\r\n"), ("menus", "a,b\n1,2\n")]
     for table in [schemas.RAW_ORDER_ITEMS, schemas.RAW_OPTIONS, schemas.RAW_CALENDAR] * 5:
         names = table.columns
         columns = random.choice([names, names[::-1], names[1:], ["note", *names]])
         text = csv_text(random.sample(tables[table], random.randrange(9)), columns, random.choice(["\n", "\r\n"]))
-        variants = [text, "\N{BYTE ORDER MARK}" + text, text.rstrip(), text.upper(), f"{text}\n{text}", f"{text}short,record\n"]
+        variants = [text, MARK + text, text.rstrip(), text.upper(), f"{text}\n{text}", f"{text}short,record\n"]
         files.append((table.name, random.choice(variants)))
     files += random.choices(files, k=8)
     return [upload(place, text, name, landed_at=hour(random.randrange(6))) for place, (name, text) in enumerate(files)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -70,19 +71,24 @@ def test_a_merge_recovers_dates_that_a_stop_left_half_written(spark, table, tmp_
     assert values(table.read()) == wanted
 
 
-def test_a_logged_table_ignores_replays_and_reads_the_same_after_compaction(spark, tmp_path):
+def test_a_logged_table_survives_stops_and_replays_and_reuses_its_space(spark, tmp_path, with_a_stop_at_every_step):
     table = LoggedTable(spark, str(tmp_path), VISITS)
     table.compact_every = 3
     table.overwrite(visits(spark, BEFORE))
-    for version, rows in enumerate([AFTER, BEFORE, AFTER[:1], AFTER]):
-        changes = table.commit(version, turn_into(table, rows))
-        assert values(table.commit(version, turn_into(table, BEFORE[:1]))) == values(changes)
+    for version, rows in enumerate([AFTER, BEFORE, AFTER[:1], AFTER, BEFORE[1:]] * 2):
+        assert with_a_stop_at_every_step(partial(table.commit, version, turn_into(table, rows))) == 1
+        assert values(table.commit(version, Mock(side_effect=AssertionError("committed before")))) != []
         assert values(table.read()) == rows
-    assert not any("version=0" in path or "version=1" in path for path in table.read().inputFiles())
+    assert len({Path(name).parts[1] for name in data_files(table.path) if name.startswith("_changes")}) == 2 + 2 * 3
     table.overwrite(visits(spark, BEFORE))
     assert (values(table.read()), table.next_version()) == (BEFORE, 0)
 
 
+def test_a_logged_table_refuses_a_version_out_of_turn(spark, tmp_path):
+    with pytest.raises(ValueError, match="is 0, not 2"):
+        LoggedTable(spark, str(tmp_path), VISITS).commit(2, Mock())
+
+
 def test_a_journal_resumes_an_unfinished_run_and_frees_what_it_staged(spark, tmp_path):
     (first,) = Journal.due(spark, str(tmp_path))
     assert first.once("count", lambda: [1, 2]) == [1, 2]

@@ -13,6 +13,7 @@ def _floored_micros(timestamp: str, unit: int) -> str:
 
 
 def utc_date(timestamp: str) -> str:
+    """The date in UTC."""
     return f"date_from_unix_date(CAST({_floored_micros(timestamp, MICROS_PER_DAY)} DIV {MICROS_PER_DAY} AS int))"
 
 
@@ -22,6 +23,7 @@ def utc_hour(timestamp: str) -> str:
 
 
 def utc_hour_start(timestamp: str) -> str:
+    """The timestamp cut to the full UTC hour."""
     return f"timestamp_micros({_floored_micros(timestamp, MICROS_PER_HOUR)})"
 
 
@@ -32,6 +34,7 @@ def utc_text(timestamp: str, pattern: str) -> str:
 
 
 def date_literal(day: date) -> str:
+    """A known date as SQL."""
     return f"DATE '{day.isoformat()}'"
 
 

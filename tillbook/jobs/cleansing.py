@@ -52,5 +52,6 @@ def raw_to_silver(
         export = read_csv_folder(spark, child(raw, rules.name), rules.raw.columns)
         return cleanse_table(export, rules, silver, quarantine)
 
-    counts = run_together(spark, *(partial(step, f"silver-{rules.name}", partial(cleanse, rules)) for rules in ALL_RULES))
+    steps = (partial(step, f"silver-{rules.name}", partial(cleanse, rules)) for rules in ALL_RULES)
+    counts = run_together(spark, *steps)
     return literal_frame(spark, [(rules.name, *row) for rules, row in zip(ALL_RULES, counts)], ROW_COUNTS)

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs.cleansing import raw_to_silver
+from tillbook.jobs.deliveries import abandon_stopped_merge
 from tillbook.jobs.modelling import last_order_date, register_gold, silver_to_gold
 from tillbook.jobs.warehouse import Warehouse
 from tillbook.plans.silver import ALL_RULES
@@ -33,9 +34,8 @@ SUMMARY_SQL = """
 
 def _journal(spark: SparkSession, raw: str, warehouse: Warehouse, settings: SnapshotSettings) -> Journal:
     """The stopped run if it had the same exports, folders and settings; otherwise a new one."""
-    exports = [files.child(raw, rules.name) for rules in ALL_RULES]
     inputs = {
-        "exports": [[path, files.total_bytes(spark, path), files.modified_at(spark, path)] for path in exports],
+        "exports": files.fingerprint(spark, [files.child(raw, rules.name) for rules in ALL_RULES]),
         "outputs": [files.child(path) for path in (warehouse.silver, warehouse.quarantine, warehouse.gold)],
         "settings": asdict(settings),
     }
@@ -56,6 +56,7 @@ def daily_refresh(
     ``before_step`` is told the name of each output before it is written; raising there stops the run.
     """
     journal = _journal(spark, raw, warehouse, settings)
+    abandon_stopped_merge(spark, warehouse)
 
     def step(name: str, action: Callable[[], Any]) -> Any:
         if not journal.is_done(name):

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.rows import summarize, union_all
-from tillbook.operators.validation import REASON, TableRules
+from tillbook.operators.validation import TableRules
 from tillbook.plans.silver import ALL_RULES
 from tillbook.plans.uploads import of_known_tables, upload_rows
 from tillbook.schemas import TableSchema
@@ -45,6 +45,7 @@ class UploadLoader:
         return self._by_load(child(self.folder, "passed"), rules.silver.plus("file_id bigint"))
 
     def quarantine(self, rules: TableRules) -> ParquetTable:
+        """The rejected rows, with their file, reasons and raw text."""
         return self._by_load(child(self.folder, "quarantine"), rules.quarantine.plus("file_id bigint"))
 
     def ledger(self) -> DataFrame:
@@ -59,6 +60,11 @@ class UploadLoader:
 
     def _load(self, uploads: DataFrame, journal: Journal) -> None:
         handled = self._ledger.read_or_empty().where(f"load_id < {journal.number}")
+        (oldest,) = uploads.join(handled, "file_id", "left_anti").selectExpr("unix_micros(min(landed_at))").first()
+        if oldest is None:
+            return
+        # This filter reaches the scan, which can then skip the contents of everything that landed earlier.
+        uploads = uploads.where(f"landed_at >= timestamp_micros({oldest})")
         described = uploads.selectExpr("file_id", "table_name", "landed_at", "sha2(content, 256) AS fingerprint")
         pending = journal.stage("pending", lambda: described.join(handled, "file_id", "left_anti"))
         earliest = summarize(pending, _SAME_FILE, file_id="min(struct(landed_at, file_id)).file_id")

@@ -7,7 +7,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
 from tillbook.jobs.modelling import read_silver, write_gold
@@ -34,6 +34,7 @@ class Warehouse:
 
     @classmethod
     def under(cls, root: str, database: str = DEFAULT_DATABASE) -> Warehouse:
+        """The warehouse whose four folders lie side by side in ``root``."""
         return cls(*(child(root, layer) for layer in ("silver", "quarantine", "gold", "journals")), database)
 
     @classmethod

@@ -36,5 +36,8 @@ def frequent_combinations(lines: DataFrame, min_baskets: int = MIN_BASKETS, one_
     # FP-growth rounds its share of the baskets up, so half a basket less gives exactly the count needed.
     model = FPGrowth(minSupport=(needed - 0.5) / found["baskets"]).fit(baskets)
     return model.freqItemsets.where("size(items) > 1").selectExpr(
-        "array_sort(items) AS item_names", "size(items) AS set_size", "freq AS order_count", f"freq / {total} AS support"
+        "array_sort(items) AS item_names",
+        "size(items) AS set_size",
+        "freq AS order_count",
+        f"freq / {total} AS support",
     )

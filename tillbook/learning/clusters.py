@@ -60,7 +60,8 @@ def _group_means(points: DataFrame, groups: list[str], tally: str) -> tuple[np.n
 
 
 def _starting_centres(points: DataFrame, clusters: int) -> np.ndarray:
-    grid = [f"least(greatest(rint({axis} * {CELLS_PER_DEVIATION}), -{OUTERMOST_CELL}), {OUTERMOST_CELL})" for axis in _AXES]
+    steps = (f"rint({axis} * {CELLS_PER_DEVIATION})" for axis in _AXES)
+    grid = [f"least(greatest({step}, -{OUTERMOST_CELL}), {OUTERMOST_CELL})" for step in steps]
     cells, sizes = _group_means(points, grid, "count(*)")
     fits = (_fit_cells(cells, sizes, clusters, seed) for seed in range(STARTS))
     best = min(fits, key=lambda centres: sizes @ _distances(cells, centres).min(axis=1))
@@ -93,7 +94,8 @@ def cluster_customers(history: History, clusters: int = CLUSTERS) -> DataFrame:
     centres = _starting_centres(points, clusters)
     means, _ = _group_means(points, [_nearest(centres)], "0")
     for _ in range(MAX_PASSES):
-        next_means, moved = _group_means(points, [_nearest(means)], f"count_if({_nearest(means)} <> {_nearest(centres)})")
+        before, after = _nearest(centres), _nearest(means)
+        next_means, moved = _group_means(points, [after], f"count_if({after} <> {before})")
         if moved.sum() <= SETTLED_SHARE * moments["customers"]:
             break
         centres, means = means, next_means

@@ -30,19 +30,21 @@ def _day_factors(known: History, calendar: DataFrame, last_day: date) -> DataFra
 
     def ratio(actual: str, expected: str, group: str) -> str:
         seen = f"{actual} IS NOT NULL AND {expected} IS NOT NULL"
-        totals = (f"(sum(IF({seen}, {side}, 0)) OVER (PARTITION BY {group}) + {PRIOR_ORDERS})" for side in (actual, expected))
-        return " / ".join(totals)
-
-    chain = fill_idle_days(summarize(known.days, ["order_date"], orders="sum(orders)"), [], "order_date", ["orders"], last_day)
+        totals = (f"sum(IF({seen}, {side}, 0)) OVER (PARTITION BY {group})" for side in (actual, expected))
+        return " / ".join(f"({total} + {PRIOR_ORDERS})" for total in totals)
+
+    trading_days = summarize(known.days, ["order_date"], orders="sum(orders)")
+    chain = fill_idle_days(trading_days, [], "order_date", ["orders"], last_day)
+    is_known = f"order_date <= {date_literal(known.period.last)}"
+    four_weeks = "OVER (ORDER BY order_date ROWS BETWEEN 14 PRECEDING AND 13 FOLLOWING)"
+    by_holiday = ratio("orders", "usual * by_weekday", "holiday")
     return (
         with_calendar(chain, calendar, "IF(is_holiday, coalesce(holiday_name, ''), NULL) AS holiday")
-        .selectExpr("order_date", "holiday", f"IF(order_date <= {date_literal(known.period.last)}, orders, NULL) AS orders")
+        .selectExpr("order_date", "holiday", f"IF({is_known}, orders, NULL) AS orders")
         .selectExpr("*", "IF(holiday IS NULL, orders, NULL) AS ordinary")
-        .selectExpr("*", "avg(ordinary) OVER (ORDER BY order_date ROWS BETWEEN 14 PRECEDING AND 13 FOLLOWING) AS usual")
+        .selectExpr("*", f"avg(ordinary) {four_weeks} AS usual")
         .selectExpr("*", f"{ratio('ordinary', 'usual', 'weekday(order_date)')} AS by_weekday")
-        .selectExpr(
-            "order_date", f"by_weekday * IF(holiday IS NULL, 1, {ratio('orders', 'usual * by_weekday', 'holiday')}) AS factor"
-        )
+        .selectExpr("order_date", f"by_weekday * IF(holiday IS NULL, 1, {by_holiday}) AS factor")
     )
 
 
@@ -55,7 +57,10 @@ def _level(half_life: int, days_back: int) -> str:
 def forecast_demand(
     orders: DataFrame, calendar: DataFrame, cutoff: date | None = None, horizon_days: int = HORIZON_DAYS
 ) -> Prediction:
-    """Forecast the days after ``cutoff`` from the orders up to it. The baseline repeats the mean of as many days before."""
+    """Forecast the days after ``cutoff`` from the orders up to it.
+
+    The baseline repeats each restaurant's mean of as many days before the cutoff.
+    """
     history = daily_history(orders, ["restaurant_id"], orders="count(*)")
     cutoff = cutoff or history.before_end(horizon_days)
     known, period = history.through(cutoff), Period(history.period.first, cutoff + timedelta(horizon_days))

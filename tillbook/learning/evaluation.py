@@ -23,6 +23,8 @@ class Score(NamedTuple):
 
 @dataclass(frozen=True)
 class Prediction:
+    """A model's estimates, and its scores on the held-out days by name of metric."""
+
     rows: DataFrame
     quality: Mapping[str, Score]
 
@@ -41,7 +43,8 @@ def roc_areas(rows: DataFrame, outcome: str, model: str, baseline: str) -> Score
         positives=f"double(count_if({outcome}))",
         negatives=f"double(count_if(NOT {outcome}))",
     )
-    beaten = histogram.selectExpr("*", "sum(negatives) OVER (PARTITION BY side ORDER BY score) - negatives / 2 AS beaten")
+    at_or_below = "sum(negatives) OVER (PARTITION BY side ORDER BY score)"
+    beaten = histogram.selectExpr("*", f"{at_or_below} - negatives / 2 AS beaten")
     areas = summarize(beaten, ["side"], area="try_divide(sum(positives * beaten), sum(positives) * sum(negatives))")
     by_side = dict(areas.collect())
     return Score(by_side.get(0), by_side.get(1))

@@ -58,7 +58,8 @@ def _appeal(purchases: DataFrame, tastes: int, customers: int) -> DataFrame:
     """Every item's ``appeal`` to each taste and to everyone: its buyers there, plus a share of the prior."""
     buyers = ", ".join(f"count_if(taste = {taste})" for taste in range(_EVERYONE, tastes))
     items = summarize(purchases, ["item_name"], buyers=f"array({buyers})")
-    return items.selectExpr("item_name", "buyers[0] AS all_buyers", "posexplode(buyers) AS (slot, own_buyers)").selectExpr(
+    per_taste = items.selectExpr("item_name", "buyers[0] AS all_buyers", "posexplode(buyers) AS (slot, own_buyers)")
+    return per_taste.selectExpr(
         f"slot + {_EVERYONE} AS taste",
         "item_name",
         f"own_buyers + {PRIOR_CUSTOMERS} * all_buyers / {max(customers, 1)} AS appeal",
@@ -77,14 +78,16 @@ def _first_untried(purchases: DataFrame, appeal: DataFrame, offers: int, depth:
         ).where(f"place <= {depth}"),
         deepest="max(place)",
     )
-    tried = summarize(purchases.join(ranking, ["taste", "item_name"], "left"), ["user_id", "taste"], tried="collect_list(place)")
+    placed = purchases.join(ranking, ["taste", "item_name"], "left")
+    tried = summarize(placed, ["user_id", "taste"], tried="collect_list(place)")
     choices = tried.selectExpr(
         "user_id", "taste", f"slice(array_except(sequence(1, size(tried) + {offers}), tried), 1, {offers}) AS places"
     )
 
     def offered(served: DataFrame) -> DataFrame:
         listed = served.selectExpr("user_id", "taste", "posexplode(places) AS (offset, place)")
-        return listed.join(ranking, ["taste", "place"]).selectExpr("user_id", "taste", "offset + 1 AS position", "item_name")
+        named = listed.join(ranking, ["taste", "place"])
+        return named.selectExpr("user_id", "taste", "offset + 1 AS position", "item_name")
 
     runs_out = f"array_max(places) > {depth}"
     if found["deepest"] != depth:

@@ -43,7 +43,10 @@ def predict_spend(history: History, cutoff: date | None = None, horizon_days: in
         scored = customers.selectExpr("*", f"{horizon_days} * {_DAILY_SPEND} * {_STILL_ACTIVE} AS prediction")
     rows, found = materialize_measured(
         scored.selectExpr(
-            "user_id", "spend AS clv_at_cutoff", "later_spend AS actual_spend", "greatest(prediction, 0) AS predicted_spend"
+            "user_id",
+            "spend AS clv_at_cutoff",
+            "later_spend AS actual_spend",
+            "greatest(prediction, 0) AS predicted_spend",
         ),
         median="coalesce(approx_percentile(actual_spend, 0.5), 0)",
     )

@@ -113,4 +113,5 @@ def discount_effects(orders: DataFrame, follow_up_days: int = FOLLOW_UP_DAYS) ->
         next_extra_orders="max_by(on_orders, day)",
         next_extra_net_revenue=f"max_by(on_net, day) - {next_discount}",
     )
-    return customers.selectExpr("*", "(next_extra_orders > 0 AND next_extra_net_revenue > 0) IS TRUE AS worth_targeting")
+    pays_off = "next_extra_orders > 0 AND next_extra_net_revenue > 0"
+    return customers.selectExpr("*", f"({pays_off}) IS TRUE AS worth_targeting")

@@ -69,6 +69,7 @@ def displacements(stored: DataFrame, incoming: DataFrame, key: Sequence[str], or
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` without those that a change set removes, and with those that it adds."""
     removed = changes.where(f"{CHANGE} = '{REMOVED}'").select(*key)
     added = changes.where(f"{CHANGE} = '{ADDED}'").drop(CHANGE)
     return rows.join(removed, list(key), "left_anti").unionByName(added)

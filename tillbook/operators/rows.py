@@ -16,6 +16,7 @@ def summarize(frame: DataFrame, keys: Sequence[str], **aggregates: str) -> DataF
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``frames``, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)
 
 

@@ -29,6 +29,7 @@ class Period:
         return max((self.last - self.first).days + 1, 0)
 
     def days(self) -> list[date]:
+        """Every day of the period."""
         return [self.first + timedelta(offset) for offset in range(len(self))]
 
     def broadcast(self, per_day: DataFrame) -> DataFrame:

@@ -96,12 +96,13 @@ def listed_types(listings: DataFrame) -> DataFrame:
 
 def sightings(answers: DataFrame, listed: DataFrame) -> DataFrame:
     """One row per call in each usable answer for a listed type. Repeated calls all stay."""
+    origin = "organization", "run_id", "timestamp", "response_id", "fetched_at"
     fields = (f"coalesce(call.{path}, '{default}') AS {name}" for name, (path, default) in CALL_FIELDS.items())
     return (
         answers.join(listed, ["run_id", "requested_type"])
         .selectExpr("*", "posexplode_outer(collection) AS (offset, call)")
         .where("call IS NOT NULL")
-        .selectExpr("run_id", "response_id", "offset + 1 AS position", *fields, "organization", "timestamp", "fetched_at")
+        .selectExpr(*origin, "offset + 1 AS position", *fields)
     )
 
 

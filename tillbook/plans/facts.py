@@ -8,6 +8,8 @@ from tillbook.operators.rows import summarize
 
 LINE_KEY = ["order_id", "lineitem_id"]
 HEADER_COLUMNS = ("order_date", "restaurant_id", "user_id", "app_name", "currency")
+# Columns of a line that bear on no order fact.
+DESCRIPTIVE_COLUMNS = ("creation_time_utc", "printed_card_number", "item_category", "item_name")
 OPTION_AMOUNT = "option_price * option_quantity"
 
 # Lines of an order may disagree. The one with the least id speaks for it, whatever order they arrive in.

@@ -24,42 +24,53 @@ class OrderModel:
         self.folder = folder
 
     def raw(self, table: TableSchema) -> DataFrame:
+        """A raw table as it was exported."""
         return read_raw(self.spark, self.folder, table)
 
     def checked(self, rules: TableRules) -> DataFrame:
+        """All rows of a raw table, typed and with their reject reasons."""
         return rules.check(self.raw(rules.raw))
 
     def clean(self, rules: TableRules) -> DataFrame:
+        """The silver rows of a raw table."""
         return rules.clean(self.raw(rules.raw))
 
     @cached_property
     def lines(self) -> DataFrame:
+        """The silver order lines."""
         return self.clean(silver.LINES)
 
     @cached_property
     def options(self) -> DataFrame:
+        """The silver add-ons, modifiers and discounts."""
         return self.clean(silver.OPTIONS)
 
     @cached_property
     def calendar(self) -> DataFrame:
+        """The silver calendar."""
         return self.clean(silver.CALENDAR)
 
     @cached_property
     def priced_lines(self) -> DataFrame:
+        """The line facts."""
         return facts.line_facts(self.lines, self.options)
 
     @cached_property
     def orders(self) -> DataFrame:
+        """The order facts."""
         return facts.order_facts(self.priced_lines)
 
     @cached_property
     def order_headers(self) -> DataFrame:
+        """The orders without their amounts, for which the options need not be read."""
         return facts.order_headers(self.lines)
 
     @cached_property
     def history(self) -> History:
+        """Each customer's orders and spend by day, computed and stored on first use."""
         return customer_history(self.orders)
 
     @cached_property
     def visits(self) -> History:
+        """Like ``history``, but without spend and so without reading the options."""
         return customer_visits(self.order_headers)

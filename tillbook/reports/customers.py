@@ -121,10 +121,10 @@ def churn_trend(history: History, settings: SnapshotSettings = DEFAULT_SETTINGS)
         f"date_add(order_date, {settings.churn_days + 1}) AS alert_date",
     )
     events = days.selectExpr(
-        """inline(array(
-            named_struct('happens', is_first, 'day', order_date, 'joins', 1, 'risk', 0),
-            named_struct('happens', (next_order_date <= alert_date) IS NOT TRUE, 'day', alert_date, 'joins', 0, 'risk', 1),
-            named_struct('happens', next_order_date > alert_date, 'day', next_order_date, 'joins', 0, 'risk', -1)))""",
+        """stack(3,
+            is_first, order_date, 1, 0,
+            (next_order_date <= alert_date) IS NOT TRUE, alert_date, 0, 1,
+            next_order_date > alert_date, next_order_date, 0, -1) AS (happens, day, joins, risk)""",
         "clv",
     )
     flows = {

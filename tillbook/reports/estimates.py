@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.operators.ranking import daily_order_statistics
 from tillbook.operators.rows import summarize
@@ -36,11 +37,9 @@ def customer_sketches(orders: DataFrame) -> DataFrame:
 
 def customer_estimates(sketches: DataFrame) -> DataFrame:
     """Customers per restaurant and month, with totals over either and both, from the sketches alone."""
-    return summarize(
-        sketches.selectExpr("*", "stack(4, true, true, true, false, false, true, false, false) AS (by_place, by_month)"),
-        ["IF(by_place, restaurant_id, NULL) AS restaurant_id", "IF(by_month, month_start, NULL) AS month_start"],
-        order_count="sum(order_count)",
-        approx_customers="hll_sketch_estimate(hll_union_agg(customers))",
+    return sketches.cube("restaurant_id", "month_start").agg(
+        F.sum("order_count").alias("order_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
     )
 
 
@@ -66,7 +65,9 @@ def trailing_customers(orders: DataFrame, settings: SnapshotSettings = DEFAULT_S
     spans = running_spans(
         changes, ["restaurant_id"], visits.period.last, trailing_orders="sum(orders)", approx_customers="sum(customers)"
     )
-    return each_day(spans, "snapshot_date").select("restaurant_id", "snapshot_date", "trailing_orders", "approx_customers")
+    return each_day(spans, "snapshot_date").select(
+        "restaurant_id", "snapshot_date", "trailing_orders", "approx_customers"
+    )
 
 
 def order_value_quantiles(orders: DataFrame) -> DataFrame:

@@ -179,13 +179,13 @@ def reconcile(priced_lines: DataFrame, sales: DataFrame, orders: DataFrame, snap
         summarize(table, [f"{day} AS order_date"], source=f"'{name}'", total=f"sum({amount})")
         for name, (table, day, amount) in totals.items()
     )
-    per_day = summarize(long_form, ["order_date"], **{name: f"max(total) FILTER (WHERE source = '{name}')" for name in totals})
+    by_source = {name: f"max(total) FILTER (WHERE source = '{name}')" for name in totals}
+    or_zero = (f"coalesce({name}, 0) AS {name}" for name in ("mart_net", "order_net", "snapshot_gain"))
     return (
-        per_day.selectExpr("*", "clv - coalesce(lag(clv) OVER (ORDER BY order_date), 0) AS snapshot_gain")
+        summarize(long_form, ["order_date"], **by_source)
+        .selectExpr("*", "clv - coalesce(lag(clv) OVER (ORDER BY order_date), 0) AS snapshot_gain")
         .where("line_net IS NOT NULL")
-        .selectExpr(
-            "order_date", "line_net", *(f"coalesce({name}, 0) AS {name}" for name in ("mart_net", "order_net", "snapshot_gain"))
-        )
+        .selectExpr("order_date", "line_net", *or_zero)
         .selectExpr(
             "*", "line_net - order_net AS shifted_net", "line_net = mart_net AND order_net = snapshot_gain AS balanced"
         )

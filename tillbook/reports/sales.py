@@ -63,9 +63,10 @@ def subtotals(priced_lines: DataFrame) -> DataFrame:
         "AS (is_order, id, net_revenue, items_sold)",
     )
     cells = summarize(appearances, ["id", "is_order", *dimensions], **amounts).repartition("id")
+    kept = (f"IF(getbit(subset, {bit}) = 1, {name}, NULL) AS {name}" for bit, name in enumerate(dimensions))
     rolled_up = summarize(
         cells.selectExpr("*", f"explode(sequence(0, {2 ** len(dimensions) - 1})) AS subset"),
-        ["id", "is_order", *(f"IF(getbit(subset, {bit}) = 1, {name}, NULL) AS {name}" for bit, name in enumerate(dimensions))],
+        ["id", "is_order", *kept],
         **amounts,
     )
     return summarize(
@@ -142,7 +143,7 @@ def add_on_uptake(lines: DataFrame, options: DataFrame) -> DataFrame:
 def promotion_results(lines: DataFrame, options: DataFrame, follow_up_days: int = FOLLOW_UP_DAYS) -> DataFrame:
     """What each discount costs, the orders it appears on, and how many of those are soon followed by another."""
     promotion = ["option_group_name", "option_name"]
-    lines = materialize(lines.select(*facts.LINE_KEY, *facts.HEADER_COLUMNS, "is_loyalty", "item_price", "item_quantity"))
+    lines = materialize(lines.drop(*facts.DESCRIPTIVE_COLUMNS))
     options = materialize(options.where("option_price <> 0 AND option_quantity > 0"))
     orders = materialize(
         facts.order_facts(facts.line_facts(lines, options)).select("order_id", "user_id", "order_date", "net_revenue")

@@ -18,10 +18,12 @@ class TableSchema:
 
     @property
     def types(self) -> dict[str, str]:
+        """Each column's SQL type, in the declared order."""
         return dict(field.split() for field in self.ddl.split(", "))
 
     @property
     def columns(self) -> list[str]:
+        """The column names, in the declared order."""
         return list(self.types)
 
     def plus(self, ddl: str, **changes) -> TableSchema:

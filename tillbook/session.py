@@ -14,6 +14,7 @@ T = TypeVar("T")
 
 # No result depends on these. The jobs, and above all the micro-batches of a stream, run the same
 # stages again and again, so compiled code is kept for longer and shared between equal stages.
+# They run unattended, so no web page is served; use the event log to see their stages.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "2000",

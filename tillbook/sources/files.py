@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -24,20 +25,15 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything below a folder."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When the file or the folder's listing last changed, in epoch milliseconds."""
-    system, location = _locate(spark, path)
-    return system.getFileStatus(location).getModificationTime()
+def fingerprint(spark: SparkSession, folders: Sequence[str]) -> int | None:
+    """A number that changes when a file in the ``folders`` is added, removed or rewritten. No contents are read."""
+    listing = spark.read.format("binaryFile").load(list(folders))
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -49,6 +45,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
@@ -80,7 +77,9 @@ class OwnFolder:
         self._system.mkdirs(self._location)
 
     def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
         self._system.delete(self._location, True)
 
     def remove_at_exit(self) -> None:
+        """Have the folder deleted when the application ends."""
         self._system.deleteOnExit(self._location)

@@ -1,12 +1,13 @@
 """Tables whose updates are appended as change sets instead of rewriting what is stored.
 
 Updates by an opaque id fall on every file of a table, so rewriting would cost the whole table for
-each batch. Here a batch costs its own size, and reading costs an anti-join with the replaced keys.
+each batch. Here a batch writes only its own rows, and reading costs an anti-join with the replaced keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,74 +19,84 @@ from tillbook.sources import files
 from tillbook.sources.journal import Journal
 from tillbook.sources.tables import ParquetTable, empty_frame
 
-WHOLE = "whole"
-
 
 class LoggedTable(ParquetTable):
-    """A Parquet folder plus numbered change sets in its ``_changes`` subfolder.
+    """A Parquet folder plus change sets in its ``_changes`` subfolder, numbered from 0 without gaps.
 
     Always go through ``read``: a plain Parquet reader sees the table as of its last overwrite.
     A change set counts once its marker exists, so a batch that is cut short changes nothing.
+
+    Every ``compact_every`` versions the current rows are copied whole. Two copies and their change
+    sets take turns, so storage stays bounded and a reader's files last for that many more versions.
     """
 
     compact_every = 20
 
     def __init__(self, spark: SparkSession, root: str, schema: TableSchema):
         super().__init__(spark, root, replace(schema, partition_column=None))
+        self._log = files.child(self.path, "_changes")
 
-    def _log(self, *names: str) -> str:
-        return files.child(self.path, "_changes", *names)
-
-    def _marked(self, kind: str) -> list[int]:
-        markers = (name.partition(".") for name in files.list_names(self.spark, self._log("markers")))
-        return sorted(int(version) for version, _, suffix in markers if suffix == kind)
+    def _marker(self, version: int) -> str:
+        return files.child(self._log, "markers", f"{version}.done")
 
-    def _mark(self, version: int, kind: str) -> None:
-        files.publish_text(self.spark, self._log("markers", f"{version}.{kind}"), "")
+    def _slot(self, version: int) -> str:
+        return files.child(self._log, f"slot={version % (2 * self.compact_every)}")
 
-    def _since_compaction(self) -> tuple[int | None, list[int]]:
-        """The latest version that was copied whole, and the versions committed after it."""
-        whole = max(self._marked(WHOLE), default=None)
-        return whole, [version for version in self._marked("done") if whole is None or version > whole]
+    def _copy(self, versions: int) -> str:
+        return files.child(self._log, f"copy-{versions // self.compact_every % 2}")
 
-    def _logged(self, versions: Sequence[int], *kinds: str) -> DataFrame:
-        schema = self.schema.plus(f"version bigint, {CHANGE} string")
-        folders = [self._log(f"version={version}", f"{CHANGE}={kind}") for version in versions for kind in kinds]
+    def _logged(self, versions: Iterable[int], *kinds: str) -> DataFrame:
+        schema = self.schema.plus(f"slot int, {CHANGE} string")
+        folders = [files.child(self._slot(version), f"{CHANGE}={kind}") for version in versions for kind in kinds]
         present = [folder for folder in folders if files.exists(self.spark, folder)]
         if not present:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema.ddl).option("basePath", self._log()).parquet(*present)
+        return self.spark.read.schema(schema.ddl).option("basePath", self._log).parquet(*present)
+
+    def _rows(self, versions: range) -> DataFrame:
+        """The rows that were stored whole just before ``versions``, with those change sets applied."""
+        if versions.start:
+            start = self.spark.read.schema(self.schema.ddl).parquet(self._copy(versions.start))
+        else:
+            start = super().read()
+        if not versions:
+            return start
+        stored = start.selectExpr("*", "-1 AS slot").unionByName(self._logged(versions, ADDED).drop(CHANGE))
+        gone = self._logged(versions, REMOVED).selectExpr(*self.schema.key, "slot")
+        replaced = F.expr(f"{same_values('stored', 'gone', self.schema.key)} AND gone.slot > stored.slot")
+        return stored.alias("stored").join(gone.alias("gone"), replaced, "left_anti").selectExpr(*self.schema.columns)
 
     def read(self) -> DataFrame:
         """The current rows: all that were stored and whose key no later change set removed."""
-        whole, versions = self._since_compaction()
-        columns = self.schema.columns
-        start = super().read() if whole is None else self._logged([whole], WHOLE).selectExpr(*columns)
-        if not versions:
-            return start
-        stored = start.selectExpr("*", "-1L AS version").unionByName(self._logged(versions, ADDED).drop(CHANGE))
-        gone = self._logged(versions, REMOVED).selectExpr(*self.schema.key, "version")
-        replaced = F.expr(f"{same_values('stored', 'gone', self.schema.key)} AND gone.version > stored.version")
-        return stored.alias("stored").join(gone.alias("gone"), replaced, "left_anti").selectExpr(*columns)
+        versions = self.next_version()
+        return self._rows(range(versions - versions % self.compact_every, versions))
 
     def next_version(self) -> int:
-        return max(self._marked("done"), default=-1) + 1
+        """The first free version. A stream makes too many to list them for every batch, so it is searched for."""
+
+        def is_free(version: int) -> bool:
+            return not files.exists(self.spark, self._marker(version))
+
+        limit = 1
+        while not is_free(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, lo=limit // 2, key=is_free)
 
     def commit(self, version: int, build: Callable[[], DataFrame]) -> DataFrame:
-        """Store the change set of ``build`` as ``version`` unless that is done already, and return it."""
-        if not files.exists(self.spark, self._log("markers", f"{version}.done")):
+        """Store the change set of ``build`` as the next ``version`` and return it, or return the latest one again."""
+        expected = self.next_version()
+        if version not in (expected - 1, expected):
+            raise ValueError(f"the next version of {self.path} is {expected}, not {version}")
+        if version == expected:
             changes = self.schema.plus(f"{CHANGE} string").conform(build())
             writer = changes.write.partitionBy(CHANGE).option("partitionOverwriteMode", "static")
-            writer.parquet(self._log(f"version={version}"), mode="overwrite")
-            self._mark(version, "done")
-            if len(self._since_compaction()[1]) >= self.compact_every:
-                self._compact(version)
-        return self._logged([version], ADDED, REMOVED).drop("version")
+            writer.parquet(self._slot(version), mode="overwrite")
+            if (versions := version + 1) % self.compact_every == 0:
+                current = self._rows(range(versions - self.compact_every, versions))
+                current.write.parquet(self._copy(versions), mode="overwrite")
+            files.publish_text(self.spark, self._marker(version), "")
+        return self._logged([version], ADDED, REMOVED).drop("slot")
 
     def merge(self, journal: Journal, build: Callable[[], DataFrame]) -> DataFrame:
+        """Append the change set of ``build`` once in the journal's run, and return it."""
         return self.commit(journal.once(f"{self.schema.name}-version", self.next_version), build)
-
-    def _compact(self, version: int) -> None:
-        """Copy the current rows whole, after which no earlier version is read again."""
-        self.read().write.parquet(self._log(f"version={version}", f"{CHANGE}={WHOLE}"), mode="overwrite")
-        self._mark(version, WHOLE)

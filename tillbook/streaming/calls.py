@@ -36,6 +36,7 @@ class CallMetrics(LiveView):
         return cls(spark, folder, read_raw(spark, tables, LISTING_RESPONSES))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge the responses into each call's status, and move the counts by what changed."""
         changes = merge_call_status(self._table(calls.STORED_CALL_STATUS), batch_id, batch, self._listed)
         groups = KeySet(changes, *CALL_METRICS.key)
 

@@ -39,6 +39,7 @@ class LiveSilverLines(LiveView):
         self.quarantine = ParquetTable(spark, child(folder, "quarantine"), rejects)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge the valid rows into silver, and write the others as the batch's quarantine partition."""
         journal = Journal(self.spark, child(self.folder, "journal"), batch_id)
         if journal.is_finished:
             return
@@ -62,6 +63,7 @@ class RejectMonitor(LiveView):
         self._rates = self._table(REJECT_RATES)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
+        """The running totals of each restaurant and app."""
         (lines,) = streams
         counts = summarize(
             LINES.check(lines),
@@ -73,6 +75,7 @@ class RejectMonitor(LiveView):
         return counts.selectExpr("*", "100 * rejected_rows / raw_rows AS reject_pct")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the new totals of the groups that the batch added to."""
         # The state store only advances if the batch is evaluated, also when it is a replay.
         with temporary_path(self.spark) as path:
             totals = materialize(batch, path)

@@ -49,6 +49,8 @@ CHURN_ALERTS = TableSchema(
 
 
 class _SilverBackedView(LiveView):
+    """A view that keeps its own silver rows beside its ``result`` table."""
+
     result: TableSchema
 
     def _absorb(self, rules: TableRules, raw: DataFrame, batch_id: int) -> DataFrame:
@@ -69,6 +71,7 @@ class HourlySales(_SilverBackedView):
     result = HOURLY_SALES
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Recompute the hours that gained or lost a line."""
         hour = f"{utc_hour_start('creation_time_utc')} AS window_start"
         hours = KeySet(self._absorb(LINES, batch, batch_id), "restaurant_id", hour)
 
@@ -98,6 +101,7 @@ class OrderTotals(_SilverBackedView):
         return tagged.unionByName(options.selectExpr("*", "false AS is_line"), allowMissingColumns=True)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Reprice the orders that gained or lost a line or an option."""
         changes = run_together(
             self.spark,
             partial(self._absorb, LINES, batch.where("is_line").selectExpr(*LINES.raw.columns), batch_id),
@@ -126,6 +130,7 @@ class CustomerValue(_SilverBackedView):
         return cls(spark, folder, materialize(OPTIONS.clean(read_raw(spark, tables, OPTIONS.raw))))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Reprice the changed orders, then recompute the customers who had or now have them."""
         values = self._table(ORDER_VALUES)
         orders = KeySet(self._absorb(LINES, batch, batch_id), "order_id")
 
@@ -153,6 +158,7 @@ class ChurnAlerts(_SilverBackedView):
         self._settings = settings
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Recompute the customers whose orders changed, and those whose alerts the clock has reached or left."""
         owners = self._table(ORDER_OWNERS)
         touched = KeySet(self._absorb(LINES, batch, batch_id), "order_id")
         moved = restate(owners, batch_id, touched, lambda: facts.order_headers(touched.pick(self._silver(LINES))))
