@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import definitions, schemas
+from tillbook.session import run_together
 from tillbook.sources.catalog import table_name
 
 
@@ -61,7 +62,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def assert_gold_as_defined(spark: SparkSession, database: str, folder: str, *, delivered: bool = False) -> None:
     """All ten registered gold tables equal their definitions on ``folder``, before or after its deliveries."""
-    for table in schemas.GOLD_TABLES:
+    stored = run_together(spark, *(spark.table(table_name(database, table)).toArrow for table in schemas.GOLD_TABLES))
+    for table, rows in zip(schemas.GOLD_TABLES, stored):
         name = "silver_date_dim" if table == schemas.DIM_DATE else table.name
-        expected = defined(folder, f"merged_{name}" if delivered else name)
-        assert_same_rows(spark.table(table_name(database, table)), expected)
+        assert_same_rows(rows, defined(folder, f"merged_{name}" if delivered else name))

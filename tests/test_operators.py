@@ -100,7 +100,7 @@ def test_applying_a_difference_gives_the_new_table(spark):
     old = literal_frame(spark, [("same", None), ("edited", 1), ("gone", 2)], KEYED)
     new = literal_frame(spark, [("same", None), ("edited", None), ("come", 3)], KEYED)
     found = materialize(changes.difference(old, new))
-    assert values(changes.apply_changes(old, found, ["id"])) == values(new)
+    assert values(changes.surviving_rows(old, found, ["id"]).unionByName(changes.added_rows(found))) == values(new)
     assert values(changes.with_change_type(new, found, ["id"]), "id", "change_type") == [
         ("come", "inserted"),
         ("edited", "updated"),

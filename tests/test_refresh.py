@@ -10,6 +10,7 @@ import pytest
 from tests.awkward import export_csv
 from tests.comparison import assert_gold_as_defined, assert_same_rows, defined
 from tests.rows import data_files, line, values, write_tables
+from tests.stops import with_a_stop_at_every_step
 from tillbook import schemas
 from tillbook.jobs.cleansing import raw_to_silver
 from tillbook.jobs.daily_refresh import daily_refresh
@@ -103,7 +104,7 @@ def test_a_restart_keeps_complete_tables_and_redoes_a_half_written_one(spark, aw
     assert [data_files(folder) for folder in complete] == files_before
 
 
-def test_a_refresh_survives_a_stop_anywhere(spark, awkward_weeks, exports, warehouse, with_a_stop_at_every_step):
+def test_a_refresh_survives_a_stop_anywhere(spark, awkward_weeks, exports, warehouse):
     assert with_a_stop_at_every_step(lambda: daily_refresh(spark, exports, warehouse)) >= 4
     assert_gold_as_defined(spark, warehouse.database, awkward_weeks)
 

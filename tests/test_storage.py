@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import ParseException
 
 from tests.rows import data_files, day, values
+from tests.stops import with_a_stop_at_every_step
 from tillbook.operators.changes import difference
 from tillbook.schemas import TableSchema
 from tillbook.session import partitioned_io, run_together
@@ -51,7 +52,7 @@ def test_overwriting_by_nothing_leaves_a_readable_empty_table(spark, table):
     assert values(table.read()) == []
 
 
-def test_a_merge_survives_stops_and_rewrites_only_touched_dates(spark, table, tmp_path, with_a_stop_at_every_step):
+def test_a_merge_survives_stops_and_rewrites_only_touched_dates(spark, table, tmp_path):
     before = data_files(table.path)
     assert with_a_stop_at_every_step(lambda: table.merge(Journal(spark, str(tmp_path), 0), turn_into(table, AFTER)))
     assert values(table.read()) == AFTER
@@ -71,7 +72,7 @@ def test_a_merge_recovers_dates_that_a_stop_left_half_written(spark, table, tmp_
     assert values(table.read()) == wanted
 
 
-def test_a_logged_table_survives_stops_and_replays_and_reuses_its_space(spark, tmp_path, with_a_stop_at_every_step):
+def test_a_logged_table_survives_stops_and_replays_and_reuses_its_space(spark, tmp_path):
     table = LoggedTable(spark, str(tmp_path), VISITS)
     table.compact_every = 3
     table.overwrite(visits(spark, BEFORE))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -10,7 +11,9 @@ import pytest
 
 from tests.comparison import assert_same_rows, defined
 from tests.rows import arrow, day, frame, line, option, read_rows, values
+from tests.stops import with_a_stop_at_every_step
 from tillbook.schemas import RAW_OPTIONS, RAW_ORDER_ITEMS, TableSchema
+from tillbook.session import run_together
 from tillbook.streaming.intake import LiveSilverLines
 from tillbook.streaming.landing import VIEWS
 from tillbook.streaming.orders import ChurnAlerts, HourlySales, OrderTotals
@@ -38,19 +41,29 @@ def catch_up(view: LiveView, folder: Path) -> None:
     view.catch_up(*(read_arrivals(view.spark, str(folder / table.name), table, 1) for table in view.follows))
 
 
-@pytest.mark.parametrize("name", VIEWS)
-def test_a_view_survives_shuffled_rows_and_stops(spark, awkward_weeks, tmp_path, with_a_stop_at_every_step, name):
-    view = VIEWS[name].over(spark, awkward_weeks, str(tmp_path / "view"))
-    for table in view.follows:
+@pytest.fixture(scope="module")
+def battered(spark, awkward_weeks, tmp_path_factory) -> dict[str, LiveView]:
+    """All views, after three batches of shuffled rows with a stop at every step."""
+    folder = tmp_path_factory.mktemp("landing")
+    views = {name: kind.over(spark, awkward_weeks, str(folder / name)) for name, kind in VIEWS.items()}
+    for table in {table for view in views.values() for table in view.follows}:
         rows = read_rows(awkward_weeks, table)
-        Random(name).shuffle(rows)
+        Random(table.name).shuffle(rows)
         for batch in range(3):
-            land(tmp_path, table, rows[batch::3])
-    assert with_a_stop_at_every_step(lambda: catch_up(view, tmp_path), runs=3) >= 3
-    assert_same_rows(view.read(), defined(awkward_weeks, DEFINED_AS[name]))
-    if isinstance(view, LiveSilverLines):
-        quarantine = view.quarantine.read().drop("_raw", "batch_id")
-        assert_same_rows(quarantine, defined(awkward_weeks, "quarantine_order_items"))
+            land(folder, table, rows[batch::3])
+    streams = [partial(catch_up, view, folder) for view in views.values()]
+    assert with_a_stop_at_every_step(lambda: run_together(spark, *streams), runs=3) >= 9
+    return views
+
+
+@pytest.mark.parametrize("name", VIEWS)
+def test_a_view_survives_shuffled_rows_and_stops(battered, awkward_weeks, name):
+    assert_same_rows(battered[name].read(), defined(awkward_weeks, DEFINED_AS[name]))
+
+
+def test_the_live_quarantine_holds_each_rejected_row_once(battered, awkward_weeks):
+    quarantine = battered["silver-lines"].quarantine.read().drop("_raw", "batch_id")
+    assert_same_rows(quarantine, defined(awkward_weeks, "quarantine_order_items"))
 
 
 @pytest.mark.parametrize("kind", [LiveSilverLines, HourlySales])

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from tests.rows import frame, read_rows, values
+from tests.stops import with_a_stop_at_every_step
 from tests.test_csv import bound_records
 from tillbook.jobs.queries import csv_resumable_load
 from tillbook.jobs.upload_loading import UploadLoader
@@ -40,7 +41,7 @@ def test_loading_in_several_runs_gives_the_expected_ledger(spark, request, table
     assert values(csv_resumable_load(spark, folder)) == expected_ledger(spark, folder)
 
 
-def test_stops_and_repeats_neither_lose_nor_double_rows(spark, awkward, tmp_path, with_a_stop_at_every_step):
+def test_stops_and_repeats_neither_lose_nor_double_rows(spark, awkward, tmp_path):
     loader, uploads = UploadLoader(spark, str(tmp_path)), read_raw(spark, awkward, UPLOADED_FILES)
     assert with_a_stop_at_every_step(lambda: loader.load(uploads)) >= 5
     loader.load(uploads)

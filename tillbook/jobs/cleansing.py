@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs.steps import StepRunner, run_step
-from tillbook.operators.validation import REASON, TableRules
+from tillbook.operators.validation import RAW_TEXT, REASON, TableRules
 from tillbook.plans.silver import ALL_RULES
 from tillbook.session import run_together
 from tillbook.sources.csv_folders import read_csv_folder
@@ -34,10 +34,12 @@ def cleanse_table(raw: DataFrame, rules: TableRules, silver: str, quarantine: st
 
     with temporary_path(spark) as path:
         checked, seen = materialize_measured(rules.check(raw), path, rows="count(*)", passed=f"count_if({REASON} = '')")
+        # Only rejected rows have raw text. Checking that again is cheaper than reading every row to find them.
+        rejected = rules.check(checked.where(f"{REASON} <> ''").select(f"{RAW_TEXT}.*"))
         valid, quarantined = run_together(
             spark,
             partial(store, ParquetTable(spark, silver, rules.silver), rules.deduplicate(rules.valid(checked))),
-            partial(store, ParquetTable(spark, quarantine, rules.quarantine), rules.rejected(checked)),
+            partial(store, ParquetTable(spark, quarantine, rules.quarantine), rejected),
         )
     log.info("%s: %d raw rows, %d valid, %d quarantined", rules.name, seen["rows"], valid, quarantined)
     return seen["rows"], valid, quarantined, seen["passed"] - valid

@@ -18,61 +18,61 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 64
 
 
-def same_values(left: str, right: str, columns: Sequence[str]) -> str:
-    """SQL that compares two aliased frames on ``columns``, null being equal to null."""
-    return " AND ".join(f"{left}.{name} <=> {right}.{name}" for name in columns)
-
-
 class KeySet:
     """The keys that a batch touches, for picking their rows out of much larger tables.
 
-    Their size is measured once. Within ``MAX_BROADCAST_BYTES`` they are broadcast and the table is
-    only scanned. Beyond it the join shuffles; being null-safe, it shares its partitioning with no
-    neighbouring aggregation, which leaves adaptive execution free to split a dominant key.
+    The keys' size is measured once. Within ``MAX_BROADCAST_BYTES`` they are broadcast and the table
+    is only scanned. Beyond it the join shuffles; being null-safe, it shares its partitioning with
+    no neighbouring aggregation, which leaves adaptive execution free to split a dominant key.
     """
 
     def __init__(self, rows: DataFrame, *columns: str):
-        keys = rows.selectExpr(*columns)
+        keys = rows.selectExpr(*(f"{name} AS _wanted_{name}" for name in columns))
         text = ", ".join(f"CAST({name} AS string)" for name in keys.columns)
         (size,) = keys.selectExpr(f"sum({ROW_OVERHEAD_BYTES} + octet_length(concat_ws('', {text})))").first()
         self._keys = F.broadcast(keys) if (size or 0) <= MAX_BROADCAST_BYTES else keys.distinct()
+        self._matches = " AND ".join(f"{name} <=> _wanted_{name}" for name in columns)
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` that have one of the keys."""
-        condition = F.expr(same_values("candidates", "wanted", self._keys.columns))
-        return rows.alias("candidates").join(self._keys.alias("wanted"), condition, "left_semi")
-
-
-def _tagged(old: DataFrame, new: DataFrame) -> DataFrame:
-    removed = old.selectExpr("*", f"'{REMOVED}' AS {CHANGE}")
-    return removed.unionByName(new.selectExpr("*", f"'{ADDED}' AS {CHANGE}"))
+        return rows.join(self._keys, F.expr(self._matches), "left_semi")
 
 
 def difference(old: DataFrame, new: DataFrame) -> DataFrame:
     """The change set that turns ``old`` into ``new``. Rows present in both are left out."""
-    balance = summarize(_tagged(old, new), old.columns, balance=f"sum({SIGN})").where("balance <> 0")
-    return balance.selectExpr(*old.columns, f"IF(balance > 0, '{ADDED}', '{REMOVED}') AS {CHANGE}")
+    both = old.selectExpr("*", "-1 AS _side").unionByName(new.selectExpr("*", "1 AS _side"))
+    unmatched = summarize(both, old.columns, _balance="sum(_side)").where("_balance <> 0")
+    return unmatched.selectExpr(*old.columns, f"IF(_balance > 0, '{ADDED}', '{REMOVED}') AS {CHANGE}")
 
 
 def displacements(stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The change set that leaves each key with its first row by ``order``, be that stored or incoming.
+    """The change set that leaves each non-null key with its least row by the SQL expressions in ``order``.
 
     On a tie the stored row stays, so offering the same rows again changes nothing.
     """
-    contest = f"PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)}, {SIGN}"
+
+    def contestants(rows: DataFrame, side: str) -> DataFrame:
+        row, rank = (f"struct({', '.join(parts)})" for parts in (stored.columns, order))
+        return rows.selectExpr(*key, f"{row} AS {side}_row", f"{rank} AS {side}_rank")
+
     return (
-        _tagged(stored, first_per_key(incoming, key, order))
-        .selectExpr("*", f"row_number() OVER ({contest}) AS place")
-        .where(f"(place = 1) = ({CHANGE} = '{ADDED}')")
-        .drop("place")
+        contestants(first_per_key(incoming, key, order), "new")
+        .join(contestants(stored, "old"), list(key), "left")
+        .where("old_row IS NULL OR new_rank < old_rank")
+        .selectExpr(f"explode(map('{ADDED}', new_row, '{REMOVED}', old_row)) AS ({CHANGE}, row)")
+        .where("row IS NOT NULL")
+        .select("row.*", CHANGE)
     )
 
 
-def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` without those that a change set removes, and with those that it adds."""
-    removed = changes.where(f"{CHANGE} = '{REMOVED}'").select(*key)
-    added = changes.where(f"{CHANGE} = '{ADDED}'").drop(CHANGE)
-    return rows.join(removed, list(key), "left_anti").unionByName(added)
+def surviving_rows(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` that a change set does not remove."""
+    return rows.join(changes.where(f"{CHANGE} = '{REMOVED}'").select(*key), list(key), "left_anti")
+
+
+def added_rows(changes: DataFrame) -> DataFrame:
+    """The rows that a change set adds."""
+    return changes.where(f"{CHANGE} = '{ADDED}'").drop(CHANGE)
 
 
 def with_change_type(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.changes import ADDED, CHANGE, REMOVED, same_values
+from tillbook.operators.changes import ADDED, CHANGE, REMOVED, KeySet
 from tillbook.schemas import TableSchema
 from tillbook.sources import files
 from tillbook.sources.journal import Journal
@@ -53,23 +53,33 @@ class LoggedTable(ParquetTable):
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema.ddl).option("basePath", self._log).parquet(*present)
 
-    def _rows(self, versions: range) -> DataFrame:
+    def _rows(self, versions: range, pick: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The rows that were stored whole just before ``versions``, with those change sets applied."""
         if versions.start:
             start = self.spark.read.schema(self.schema.ddl).parquet(self._copy(versions.start))
         else:
             start = super().read()
         if not versions:
-            return start
-        stored = start.selectExpr("*", "-1 AS slot").unionByName(self._logged(versions, ADDED).drop(CHANGE))
+            return pick(start)
+        stored = pick(start.selectExpr("*", "-1 AS slot").unionByName(self._logged(versions, ADDED).drop(CHANGE)))
         gone = self._logged(versions, REMOVED).selectExpr(*self.schema.key, "slot")
-        replaced = F.expr(f"{same_values('stored', 'gone', self.schema.key)} AND gone.slot > stored.slot")
+        same_key = " AND ".join(f"stored.{name} <=> gone.{name}" for name in self.schema.key)
+        replaced = F.expr(f"{same_key} AND gone.slot > stored.slot")
         return stored.alias("stored").join(gone.alias("gone"), replaced, "left_anti").selectExpr(*self.schema.columns)
 
+    def _since_compaction(self) -> range:
+        versions = self.next_version()
+        return range(versions - versions % self.compact_every, versions)
+
     def read(self) -> DataFrame:
         """The current rows: all that were stored and whose key no later change set removed."""
-        versions = self.next_version()
-        return self._rows(range(versions - versions % self.compact_every, versions))
+        return self._rows(self._since_compaction())
+
+    def rows_matching(self, keys: KeySet) -> DataFrame:
+        """The current rows that have one of the ``keys``. They are picked first, so no others reach the anti-join."""
+        if not files.exists(self.spark, self.path):
+            return empty_frame(self.spark, self.schema)
+        return self._rows(self._since_compaction(), keys.pick)
 
     def next_version(self) -> int:
         """The first free version. A stream makes too many to list them for every batch, so it is searched for."""

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.dates import date_literal
-from tillbook.operators.changes import KeySet, apply_changes
+from tillbook.operators.changes import KeySet, added_rows, surviving_rows
 from tillbook.schemas import TableSchema
 from tillbook.session import partitioned_io
 from tillbook.sources import files
@@ -99,14 +99,15 @@ class ParquetTable:
     def merge(self, journal: Journal, build: Callable[[], DataFrame]) -> DataFrame:
         """Apply the change set of ``build`` once in the journal's run, rewriting only the dates it touches.
 
-        Their new contents are staged first. A stop in the middle of the overwrite then loses
-        nothing, because the restart overwrites from the staged copy. Returns the change set.
+        The changes, and the rows that stay on those dates, are staged first. A stop in the middle of the
+        overwrite then loses nothing, because the restart overwrites from the staged rows. Returns the change set.
         """
         name = self.schema.name
         changes = journal.stage(changes_step(self.schema), build)
 
         def staged(read: Callable[[], DataFrame]) -> DataFrame:
-            return journal.stage(f"{name}-contents", lambda: apply_changes(read(), changes, self.schema.key))
+            survivors = journal.stage(f"{name}-survivors", lambda: surviving_rows(read(), changes, self.schema.key))
+            return survivors.unionByName(added_rows(changes))
 
         def publish() -> None:
             if self.schema.partition_column is None:
@@ -117,5 +118,5 @@ class ParquetTable:
                 self.overwrite_days(contents, emptied=set(days).difference(self.days_of(contents)))
 
         journal.once(f"{name}-published", publish)
-        journal.release(f"{name}-contents")
+        journal.release(f"{name}-survivors")
         return changes

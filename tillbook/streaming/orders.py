@@ -6,6 +6,7 @@ name the hours, orders and customers to recompute, so a correction also leaves t
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook import schemas
 from tillbook.functions.dates import date_literal, utc_hour_start
 from tillbook.functions.money import EXACT
-from tillbook.operators.changes import KeySet
+from tillbook.operators.changes import SIGN, KeySet, difference
 from tillbook.operators.rows import summarize, union_all
 from tillbook.operators.validation import TableRules
 from tillbook.plans import facts
@@ -27,6 +28,11 @@ from tillbook.sources.raw import read_raw
 from tillbook.sources.scratch import materialize
 from tillbook.streaming.views import LiveView, restate, silver_changes
 
+LINES_WITH_HOUR = replace(
+    LINES,
+    silver=LINES.silver.plus("window_start timestamp"),
+    additions={**LINES.additions, "window_start": utc_hour_start("creation_time_utc")},
+)
 HOURLY_SALES = TableSchema(
     "hourly_sales",
     "restaurant_id string, window_start timestamp, line_count bigint, order_count bigint, items_sold bigint, "
@@ -41,6 +47,7 @@ ORDER_TOTALS = TableSchema(
 )
 ORDER_OWNERS = TableSchema("orders", "order_id string, user_id string, order_date date", key=("order_id",))
 ORDER_VALUES = ORDER_OWNERS.plus(f"net_revenue {EXACT}, is_loyalty boolean")
+ORDER_DAYS = TableSchema("order_days", "order_date date, orders bigint", key=("order_date",))
 CHURN_ALERTS = TableSchema(
     "churn_alerts",
     "user_id string, alert_date date, last_order_date date, returned_on date",
@@ -58,8 +65,8 @@ class _SilverBackedView(LiveView):
         table = self._table(rules.silver)
         return table.commit(batch_id, lambda: silver_changes(table, rules, rules.check(raw)))
 
-    def _silver(self, rules: TableRules) -> DataFrame:
-        return self._table(rules.silver).read()
+    def _silver(self, rules: TableRules, keys: KeySet) -> DataFrame:
+        return self._table(rules.silver).rows_matching(keys)
 
     def read(self) -> DataFrame:
         return self._table(self.result).read_or_empty()
@@ -72,12 +79,11 @@ class HourlySales(_SilverBackedView):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Recompute the hours that gained or lost a line."""
-        hour = f"{utc_hour_start('creation_time_utc')} AS window_start"
-        hours = KeySet(self._absorb(LINES, batch, batch_id), "restaurant_id", hour)
+        hours = KeySet(self._absorb(LINES_WITH_HOUR, batch, batch_id), *HOURLY_SALES.key)
 
         def totals() -> DataFrame:
             return summarize(
-                hours.pick(self._silver(LINES).selectExpr("*", hour)),
+                self._silver(LINES_WITH_HOUR, hours),
                 HOURLY_SALES.key,
                 line_count="count(*)",
                 order_count="count(DISTINCT order_id)",
@@ -110,8 +116,7 @@ class OrderTotals(_SilverBackedView):
         orders = KeySet(union_all(changed.select("order_id") for changed in changes), "order_id")
 
         def totals() -> DataFrame:
-            lines, options = orders.pick(self._silver(LINES)), orders.pick(self._silver(OPTIONS))
-            return facts.order_facts(facts.line_facts(lines, options))
+            return facts.order_facts(facts.line_facts(self._silver(LINES, orders), self._silver(OPTIONS, orders)))
 
         restate(self._table(ORDER_TOTALS), batch_id, orders, totals)
 
@@ -135,7 +140,7 @@ class CustomerValue(_SilverBackedView):
         orders = KeySet(self._absorb(LINES, batch, batch_id), "order_id")
 
         def repriced() -> DataFrame:
-            return facts.order_facts(facts.line_facts(orders.pick(self._silver(LINES)), orders.pick(self._options)))
+            return facts.order_facts(facts.line_facts(self._silver(LINES, orders), orders.pick(self._options)))
 
         customers = KeySet(restate(values, batch_id, orders, repriced), "user_id")
 
@@ -161,26 +166,33 @@ class ChurnAlerts(_SilverBackedView):
         """Recompute the customers whose orders changed, and those whose alerts the clock has reached or left."""
         owners = self._table(ORDER_OWNERS)
         touched = KeySet(self._absorb(LINES, batch, batch_id), "order_id")
-        moved = restate(owners, batch_id, touched, lambda: facts.order_headers(touched.pick(self._silver(LINES))))
-
-        orders, alerts = owners.read(), self.read()
-        today, alerted_through = run_together(
-            self.spark, partial(_latest, orders, "order_date"), partial(_latest, alerts, "alert_date")
+        moved = restate(owners, batch_id, touched, lambda: facts.order_headers(self._silver(LINES, touched)))
+        previously, today = self._move_clock(moved, batch_id)
+        # A correction to the latest order can turn the clock back, so it may have moved either way.
+        earlier, later = sorted((previously, today))
+        wait = self._settings.churn_days + 1
+        passed_by_clock = owners.read().where(
+            f"order_date > {date_literal(earlier)} - {wait} AND order_date <= {date_literal(later)} - {wait}"
         )
-        due = f"date_add(order_date, {self._settings.churn_days + 1})"
-        newly_due = orders.where(f"{due} > {date_literal(alerted_through)} AND {due} <= {date_literal(today)}")
-        # A correction to the latest order can turn the clock back.
-        premature = alerts.where(f"alert_date > {date_literal(today)}")
-        customers = KeySet(union_all(rows.select("user_id") for rows in (moved, newly_due, premature)), "user_id")
+        customers = KeySet(union_all(rows.select("user_id") for rows in (moved, passed_by_clock)), "user_id")
 
         def current_alerts() -> DataFrame:
-            days = customers.pick(orders).select("user_id", "order_date").distinct()
+            days = owners.rows_matching(customers).select("user_id", "order_date").distinct()
             return lapses(days, today, self._settings).selectExpr(
                 "user_id", "alert_date", "order_date AS last_order_date", "next_order_date AS returned_on"
             )
 
         restate(self._table(CHURN_ALERTS), batch_id, customers, current_alerts)
 
+    def _move_clock(self, moved: DataFrame, batch_id: int) -> list[date]:
+        """Count the ``moved`` orders into their days, and return the latest order date before and after."""
+        days = self._table(ORDER_DAYS)
+
+        def with_moves(counts: DataFrame, direction: int) -> DataFrame:
+            moves = moved.selectExpr("order_date", f"{direction} * {SIGN} AS orders")
+            return summarize(counts.unionByName(moves), ORDER_DAYS.key, orders="sum(orders)").where("orders > 0")
 
-def _latest(rows: DataFrame, column: str) -> date:
-    return rows.selectExpr(f"max({column})").first()[0] or date.min
+        days.commit(batch_id, lambda: difference(days.read_or_empty(), with_moves(days.read_or_empty(), 1)))
+        after = days.read()
+        latest = (counts.selectExpr("max(order_date)").first for counts in (with_moves(after, -1), after))
+        return [day or date.min for (day,) in run_together(self.spark, *latest)]
