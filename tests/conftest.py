@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from hypothesis import Phase, settings
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
@@ -16,7 +16,14 @@ from tillbook.jobs.warehouse import Warehouse
 from tillbook.session import session_builder
 
 # Each example is a Spark job over many generated values, so a few examples go a long way.
-settings.register_profile("spark", max_examples=10, deadline=None, derandomize=True, phases=[Phase.generate])
+settings.register_profile(
+    "spark",
+    max_examples=10,
+    deadline=None,
+    derandomize=True,
+    phases=[Phase.explicit, Phase.generate],
+    suppress_health_check=[HealthCheck.too_slow],
+)
 settings.load_profile("spark")
 
 

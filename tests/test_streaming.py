@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
 from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from tests.comparison import assert_same_rows, defined
 from tests.rows import arrow, day, frame, line, option, read_rows, values
@@ -36,13 +36,14 @@ def land(folder: Path, table: TableSchema, rows: list[dict]) -> None:
     pq.write_table(arrow(table, rows), folder / table.name / f"{number}.parquet")
 
 
-def catch_up(view: LiveView, folder: Path) -> None:
-    """Start the view anew from its checkpoint, and give it one micro-batch per landed file."""
-    view.catch_up(*(read_arrivals(view.spark, str(folder / table.name), table, 1) for table in view.follows))
+def start(view: LiveView, folder: Path) -> StreamingQuery:
+    """Start the view anew from its checkpoint, to take one micro-batch per landed file and then stop."""
+    streams = (read_arrivals(view.spark, str(folder / table.name), table, 1) for table in view.follows)
+    return view.start(*streams, availableNow=True)
 
 
 @pytest.fixture(scope="module")
-def battered(spark, awkward_weeks, tmp_path_factory) -> dict[str, LiveView]:
+def restarted_views(spark, awkward_weeks, tmp_path_factory) -> dict[str, LiveView]:
     """All views, after three batches of shuffled rows with a stop at every step."""
     folder = tmp_path_factory.mktemp("landing")
     views = {name: kind.over(spark, awkward_weeks, str(folder / name)) for name, kind in VIEWS.items()}
@@ -51,18 +52,21 @@ def battered(spark, awkward_weeks, tmp_path_factory) -> dict[str, LiveView]:
         Random(table.name).shuffle(rows)
         for batch in range(3):
             land(folder, table, rows[batch::3])
-    streams = [partial(catch_up, view, folder) for view in views.values()]
-    assert with_a_stop_at_every_step(lambda: run_together(spark, *streams), runs=3) >= 9
+
+    def run_all() -> None:
+        run_together(spark, *(start(view, folder).awaitTermination for view in views.values()))
+
+    assert with_a_stop_at_every_step(run_all, runs=3) >= 9
     return views
 
 
 @pytest.mark.parametrize("name", VIEWS)
-def test_a_view_survives_shuffled_rows_and_stops(battered, awkward_weeks, name):
-    assert_same_rows(battered[name].read(), defined(awkward_weeks, DEFINED_AS[name]))
+def test_a_view_survives_shuffled_rows_and_stops(restarted_views, awkward_weeks, name):
+    assert_same_rows(restarted_views[name].read(), defined(awkward_weeks, DEFINED_AS[name]))
 
 
-def test_the_live_quarantine_holds_each_rejected_row_once(battered, awkward_weeks):
-    quarantine = battered["silver-lines"].quarantine.read().drop("_raw", "batch_id")
+def test_the_live_quarantine_holds_each_rejected_row_once(restarted_views, awkward_weeks):
+    quarantine = restarted_views["silver-lines"].quarantine.read().drop("_raw", "batch_id")
     assert_same_rows(quarantine, defined(awkward_weeks, "quarantine_order_items"))
 
 
@@ -82,7 +86,7 @@ def test_an_option_waits_for_its_line_and_follows_the_version_that_wins(spark, t
     def after(lines, options):
         land(tmp_path, RAW_ORDER_ITEMS, lines)
         land(tmp_path, RAW_OPTIONS, options)
-        catch_up(view, tmp_path)
+        start(view, tmp_path).awaitTermination()
         return values(view.read(), "order_id", "net_revenue")
 
     assert after([], [option(price="-2")]) == []
@@ -95,7 +99,7 @@ def test_alerts_come_without_new_rows_and_go_when_contradicted(spark, tmp_path):
 
     def after(name: str, user: str, on: int):
         land(tmp_path, RAW_ORDER_ITEMS, [line(name, name, on, user_id=user)])
-        catch_up(view, tmp_path)
+        start(view, tmp_path).awaitTermination()
         return values(view.read(), "user_id", "alert_date", "returned_on")
 
     assert after("a", "idle", 0) == []
