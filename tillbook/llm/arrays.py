@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
 
 def flatten(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,9 +73,3 @@ def cut_out(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> list[byt
     """The byte ranges, which may overlap."""
     whole = data.tobytes()
     return [whole[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())]
-
-
-def xxh64(items: list[bytes] | np.ndarray, seed: int = 0) -> np.ndarray:
-    """The unsigned XXH64 of each item."""
-    digest = xxhash.xxh64_intdigest
-    return np.array([digest(item, seed) for item in items], np.uint64)

@@ -8,8 +8,7 @@ the distinct keys that it holds. A word or context is thus sent once per block,
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -18,12 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import bounds_of, factorize, flatten, row_sums, to_binary, to_lists, xxh64
+from tillbook.llm.arrays import bounds_of, factorize, flatten, row_sums, to_binary, to_lists
 from tillbook.llm.context_tree import MAX_DEPTH, SUBTREE_DEPTH, gram_log_probabilities
+from tillbook.llm.hashing import eight_bytes_from_each
 from tillbook.llm.shards import DOCUMENT_OVERHEAD_BYTES
 from tillbook.llm.stored import store, workspace
 from tillbook.llm.tasks import Columns, map_batches, map_groups, slices, whole_text
-from tillbook.llm.words import Words
+from tillbook.llm.words import MULTIPLIER, Words
 from tillbook.operators.rows import summarize
 
 SCORES = (
@@ -37,63 +37,50 @@ END_BYTE = b"\n"
 _PRIME = 2**31 - 1
 
 
-@dataclass(frozen=True)
-class _Occurrences:
-    """The keys of a slice's texts: text ``i`` has the ``places`` from ``bounds[i]`` on, which point into ``keys``."""
-
-    places: np.ndarray
-    keys: np.ndarray
-    bounds: np.ndarray
-
-    def sums(self, values: np.ndarray) -> np.ndarray:
-        """For each text, the sum of its keys' ``values``."""
-        return row_sums(values.take(self.places), self.bounds, float)
-
-
-def _tokens_and_grams(texts: pa.Array, depth: int) -> tuple[_Occurrences, _Occurrences]:
+def _tokens_and_grams(texts: pa.Array, depth: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The keys of the texts' tokens and those of their bytes' grams, each with the texts' bounds."""
     words, numbers = Words(texts, lower=True), np.arange(len(texts) + 1)
-    places, distinct = words.vocabulary
-    keys = np.append(xxh64(distinct).view(np.int64) | np.iinfo(np.int64).min, END_KEY)
-    tokens = _Occurrences(np.insert(places, words.bounds[1:], len(distinct)), keys, words.bounds + numbers)
+    tokens = np.insert(words.hashes.view(np.int64) | np.iinfo(np.int64).min, words.bounds[1:], END_KEY)
 
     spaced, offsets = words.spaced
     plain = pc.binary_slice(to_binary(spaced, offsets[words.bounds]).cast(pa.binary()), 0, -1)
     data, bounds = flatten(pc.binary_join_element_wise(END_BYTE * depth, plain, END_BYTE, b""))
-    overlapping = np.ndarray(len(data), "<i8", np.pad(data, (0, 8)), strides=1)
+    windows = (eight_bytes_from_each(data) & (256 ** (depth + 1) - 1)).view(np.int64)
     # The last windows of a text would reach into the next one's opening context.
-    windows = np.delete(overlapping, (bounds[1:, None] - np.arange(1, depth + 1)).ravel())
-    return tokens, _Occurrences(*factorize(windows & (256 ** (depth + 1) - 1)), bounds - depth * numbers)
+    grams = np.delete(windows, (bounds[1:, None] - np.arange(1, depth + 1)).ravel())
+    return [(tokens, words.bounds + numbers), (grams, bounds - depth * numbers)]
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    ordered = np.sort(keys)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])]
 
 
 def _training_counts(batch: pa.RecordBatch, depth: int) -> Iterator[Columns]:
     """Every key of the batch with its count in the training texts, which may be zero."""
     keys, counts = [], []
-    for rows in slices(batch):
-        trains = ~rows["held_out"].to_numpy(zero_copy_only=False)
-        for found in _tokens_and_grams(rows["text"], depth):
-            trained = found.places[np.repeat(trains, np.diff(found.bounds))]
-            keys.append(found.keys)
-            counts.append(np.bincount(trained, minlength=len(found.keys)))
+    for held_out in (False, True):
+        for rows in slices(batch.filter(pc.equal(batch["held_out"], held_out))):
+            for found, _ in _tokens_and_grams(rows["text"], depth):
+                distinct, occurrences = np.unique(found, return_counts=True)
+                keys.append(distinct)
+                counts.append(occurrences * (not held_out))
     places, distinct = factorize(np.concatenate(keys))
     yield {"key": distinct, "n": np.bincount(places, np.concatenate(counts)).astype(np.int64)}
 
 
-class _Block:
-    """A block's keys, as it asks for them: those of the table's part ``p`` start at ``part_bounds[p]``."""
-
-    def __init__(self, rows: pa.Table, depth: int, parts: int):
-        self.slices = [_tokens_and_grams(part["text"], depth) for part in slices(rows)]
-        self.keys = np.sort(pc.unique(pa.chunked_array([found.keys for pair in self.slices for found in pair])))
-        part_of = self.keys % _PRIME % parts
-        self.asking_order = np.argsort(part_of, kind="stable")
-        self.parts, sizes = np.unique(part_of, return_counts=True)
-        self.part_bounds = bounds_of(sizes)
+def _wanted(rows: pa.Table, depth: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """A block's distinct keys in ascending order, and the part of the table that has each."""
+    found = [_distinct(keys) for part in slices(rows) for keys, _ in _tokens_and_grams(part["text"], depth)]
+    keys = _distinct(np.concatenate(found))
+    return keys, keys % _PRIME % parts
 
 
 def _ask(rows: pa.Table, depth: int, parts: int) -> Columns:
-    block = _Block(rows, depth, parts)
-    keys = to_lists(block.keys[block.asking_order], block.part_bounds)
-    return {"block": pa.repeat(rows["block"][0], len(keys)), "part": block.parts, "keys": keys}
+    keys, part_of = _wanted(rows, depth, parts)
+    asked, sizes = np.unique(part_of, return_counts=True)
+    lists = to_lists(keys[np.argsort(part_of, kind="stable")], bounds_of(sizes))
+    return {"block": pa.repeat(rows["block"][0], len(asked)), "part": asked, "keys": lists}
 
 
 def _answer(questions: pa.Table, model: pa.Table) -> Columns:
@@ -106,16 +93,38 @@ def _answer(questions: pa.Table, model: pa.Table) -> Columns:
     }
 
 
+def _lookup(keys: np.ndarray, values: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Finds the values of sorted ``keys``: most in a slot of their own, and those that share one by bisection."""
+    bits = (4 * len(keys)).bit_length()
+
+    def slots(wanted: np.ndarray) -> np.ndarray:
+        return (wanted.view(np.uint64) * MULTIPLIER >> (64 - bits)).view(np.int64)
+
+    table, own = np.zeros(1 << bits), slots(keys)
+    table[own] = values
+    table[own[table[own] != values]] = np.nan
+
+    def look_up(wanted: np.ndarray) -> np.ndarray:
+        found = table.take(slots(wanted))
+        shared = np.flatnonzero(np.isnan(found))
+        found[shared] = values[np.searchsorted(keys, wanted[shared])]
+        return found
+
+    return look_up
+
+
 def _score(rows: pa.Table, answers: pa.Table, depth: int, parts: int, train_tokens: int, vocabulary: int) -> Columns:
-    block = _Block(rows, depth, parts)
-    values = np.empty(len(block.keys))
-    values[block.asking_order] = pc.list_flatten(answers.sort_by("part")["answers"]).to_numpy()
-    figures = []
-    for tokens, grams in block.slices:
-        counts, log_probabilities = (values[np.searchsorted(block.keys, found.keys)] for found in (tokens, grams))
+    """Answers come without their keys, in the order of the questions, which the block works out again."""
+    keys, part_of = _wanted(rows, depth, parts)
+    values = np.empty(len(keys))
+    values[np.argsort(part_of, kind="stable")] = pc.list_flatten(answers.sort_by("part")["answers"]).to_numpy()
+    look_up, figures = _lookup(keys, values), []
+    for part in slices(rows):
+        (tokens, by_token), (grams, by_byte) = _tokens_and_grams(part["text"], depth)
+        counts = look_up(tokens)
         unigram = np.log10((counts + 0.5) / (train_tokens + 0.5 * (vocabulary + 1)))
-        sums = [tokens.sums(counts > 0), tokens.sums(unigram), grams.sums(log_probabilities)]
-        figures.append([np.diff(tokens.bounds), np.diff(grams.bounds), *sums])
+        scores = row_sums(unigram, by_token, float), row_sums(look_up(grams), by_byte, float)
+        figures.append([np.diff(by_token), np.diff(by_byte), row_sums(counts > 0, by_token), *scores])
     n_tokens, n_bytes, n_known, base_score, score = map(np.concatenate, zip(*figures))
     return {
         "doc_id": rows["doc_id"].combine_chunks(),

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import cut_out, factorize, to_lists, xxh64
+from tillbook.llm.arrays import cut_out, factorize, to_lists
 from tillbook.llm.components import least_in_component
 from tillbook.llm.stored import Store, Stored, attach
 from tillbook.llm.tasks import Columns, map_slices
@@ -54,7 +54,7 @@ class MinHashSettings:
 
 def band_keys(shingles: np.ndarray, bounds: np.ndarray, bands: int, hashes: int) -> np.ndarray:
     """For each set of shingle hashes, one 64-bit key per band of its MinHash signature."""
-    factors = xxh64([b"%d" % number for number in range(bands * hashes)]).reshape(bands, hashes) | np.uint64(1)
+    factors = np.random.PCG64(1).random_raw((bands, hashes)) | np.uint64(1)
     keys = np.zeros((bands, len(bounds) - 1), np.uint64)
     for key, band in zip(keys, factors):
         for factor in band:

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import cut_out, row_sums, xxh64
+from tillbook.llm.arrays import row_sums
 from tillbook.llm.components import least_in_component
+from tillbook.llm.hashing import xxh64
 from tillbook.llm.stored import attach, store, workspace
 from tillbook.llm.tasks import Columns, add_text_columns, unwrap, wrap
 from tillbook.llm.tiles import link_in_tiles, row_steps
@@ -42,12 +43,13 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> Columns:
     words = Words(texts, lower=True)
     data, offsets = words.spaced
     starts, stops, bounds = shingle_ranges(words.bounds[:-1], words.bounds[1:], shingle_words)
-    hashes = xxh64(cut_out(data, offsets[starts], offsets[stops] - 1), SHINGLE_SEED).view(np.int64)
-    fingerprints = np.zeros(len(texts), np.int64)
-    for bit in range(64):
-        majority = 2 * row_sums((hashes >> bit) & 1, bounds) > np.diff(bounds)
-        fingerprints |= majority.astype(np.int64) << bit
-    return {"fingerprint": fingerprints}
+    hashes = xxh64(data, offsets[starts], offsets[stops] - 1, SHINGLE_SEED)
+    halves = np.zeros((len(texts), 2), np.uint32)
+    for bit in range(32):
+        # One sum counts this bit in both halves of the hashes.
+        votes = row_sums((hashes >> bit) & 0x1_0000_0001, bounds, np.uint64).view(np.uint32).reshape(-1, 2)
+        halves |= (votes > np.diff(bounds)[:, None] // 2).astype(np.uint32) << bit
+    return {"fingerprint": halves.view(np.int64).ravel()}
 
 
 def add_fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:

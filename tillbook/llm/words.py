@@ -8,11 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillbook.llm.arrays import bounds_of, factorize, flatten, row_of_each, runs, to_binary, xxh64
+from tillbook.llm.arrays import bounds_of, factorize, flatten, row_of_each, runs, to_binary
+from tillbook.llm.hashing import xxh64
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SPACE, NEWLINE = b" \n"
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words:
@@ -53,8 +54,7 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        places, distinct = self.vocabulary
-        return xxh64(distinct)[places]
+        return xxh64(self.data, self.starts, self.stops)
 
     @cached_property
     def lines(self) -> tuple[np.ndarray, np.ndarray]:
@@ -68,11 +68,11 @@ class Words:
 
     def hash_ranges(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each range of words, in constant time whatever its length."""
-        powers = np.cumprod(np.full(len(self) + 1, _MULTIPLIER))
+        powers = np.cumprod(np.full(len(self) + 1, MULTIPLIER))
         sums = np.append(np.uint64(0), np.cumsum(self.hashes * powers[:-1]))
-        inverses = np.cumprod(np.full(len(self) + 1, pow(int(_MULTIPLIER), -1, 1 << 64), np.uint64))
+        inverses = np.cumprod(np.full(len(self) + 1, pow(int(MULTIPLIER), -1, 1 << 64), np.uint64))
         polynomial = (sums[stops] - sums[starts]) * inverses[starts]
-        return (polynomial ^ (polynomial >> 32)) * _MULTIPLIER
+        return (polynomial ^ (polynomial >> 32)) * MULTIPLIER
 
 
 def shingle_ranges(starts: np.ndarray, stops: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
