@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import cut_out, factorize, to_lists
 from tillbook.llm.components import least_in_component
-from tillbook.llm.stored import Store, Stored, attach
+from tillbook.llm.stored import Store, attach
 from tillbook.llm.tasks import Columns, map_slices
 from tillbook.llm.tiles import link_in_tiles
 from tillbook.llm.words import Words, shingle_ranges
@@ -84,13 +84,13 @@ def _shingle(rows: pa.RecordBatch, shingle_words: int) -> Columns:
     return {"member": wanted.field("member"), "shingles": to_lists(shingles, bounds)}
 
 
-def _fetch_shingles(texts: DataFrame, colliding: DataFrame, shingle_words: int, keep: Store) -> Stored:
+def _fetch_shingles(texts: DataFrame, colliding: DataFrame, shingle_words: int, keep: Store) -> DataFrame:
     """Shingle sets take more room than the text, so they are made only for the paragraphs that collide."""
     places = colliding.select("member", "place.*")
     wanted = keep(summarize(places, DOCUMENT, wanted="collect_set(struct(member, first_word, n_words))"))
     shingle = partial(_shingle, shingle_words=shingle_words)
     found = map_slices(attach(texts, wanted, DOCUMENT), shingle, "member binary, shingles array<long>")
-    return keep(found.withColumn("shingles", F.array_distinct("shingles")))
+    return keep(found.withColumn("shingles", F.array_distinct("shingles"))).frame
 
 
 def _similar(left: pa.StructArray, right: pa.StructArray, min_similarity: float) -> Iterator[np.ndarray]:
@@ -110,12 +110,13 @@ def _similar(left: pa.StructArray, right: pa.StructArray, min_similarity: float)
     yield common / (sizes[: len(left), None] + sizes[len(left) :] - common) >= min_similarity
 
 
-def _verified_links(colliding: DataFrame, shingles: Stored, settings: MinHashSettings, keep: Store) -> DataFrame:
+def _verified_links(colliding: DataFrame, shingles: DataFrame, settings: MinHashSettings, keep: Store) -> DataFrame:
     leaders = keep(summarize(colliding, ["bucket"], other="max(struct(copies, member)).member"))
     led = attach(colliding.select("bucket", "members", "member"), leaders, ["bucket"], spread_by="member")
-    pairs = led.where("member != other").select("member", "other").distinct().toDF("other", "member")
-    pairs = attach(pairs, shingles, ["member"], spread_by="other").toDF("member", "other", "theirs")
-    overlaps = attach(pairs, shingles, ["member"]).selectExpr(
+    pairs = led.where("member != other").select("member", "other").distinct()
+    # A leader's shingles go to each of its followers. Adaptive execution splits a leader of many.
+    pairs = pairs.join(shingles.toDF("other", "theirs"), "other")
+    overlaps = pairs.join(shingles, "member").selectExpr(
         "member", "other", "size(array_intersect(shingles, theirs)) AS common", "size(shingles) + size(theirs) AS both"
     )
     settled = keep(overlaps.selectExpr("member", "other", "common / (both - common) AS similarity")).frame
@@ -125,7 +126,7 @@ def _verified_links(colliding: DataFrame, shingles: Stored, settings: MinHashSet
     crowded = led.where("members > 2").join(settled, ["member", "other"], "left")
     levels = keep(crowded.selectExpr("bucket", "member", "int(member = other OR similarity IS NOT NULL) AS level"))
     unsettled = keep(levels.frame.where("level = 0").select("bucket").distinct())
-    members = attach(attach(levels.frame, unsettled, ["bucket"], spread_by="member"), shingles, ["member"])
+    members = attach(levels.frame, unsettled, ["bucket"], spread_by="member").join(shingles, "member")
     others = link_in_tiles(
         keep(members.selectExpr("bucket", "level", "struct(member, shingles) AS item")).frame,
         partial(_similar, min_similarity=settings.min_similarity),

@@ -68,11 +68,12 @@ def _colliding_windows(rows: pa.RecordBatch, length: int) -> Columns:
 
 
 def _duplicate_windows(texts: DataFrame, paragraphs: DataFrame, length: int, keep: Store) -> DataFrame:
-    """Every open window that an earlier document has too. Equal windows have the same anchor, so none is missed."""
+    """The runs of open windows that an earlier document has too. Equal windows share an anchor, so none is missed."""
 
     def in_several_documents(found: DataFrame, key: str) -> DataFrame:
         owners = summarize(found, [key], kept_in="min(doc_id)", latest="max(doc_id)").where("kept_in < latest")
-        return attach(found, keep(owners.drop("latest")), [key], spread_by="doc_id")
+        # Both sides are stored and grow with the corpus. Adaptive execution splits a passage that is everywhere.
+        return found.join(keep(owners.drop("latest")).frame, key)
 
     marked = attach(texts, keep(summarize(paragraphs, DOCUMENT, ranges=_RANGES)), DOCUMENT, "left")
     anchors = keep(map_slices(marked, partial(_anchors, length=length), "doc_id long, version long, anchor long"))
@@ -83,7 +84,14 @@ def _duplicate_windows(texts: DataFrame, paragraphs: DataFrame, length: int, kee
         "doc_id long, version long, first_word int, content long",
     )
     repeated = in_several_documents(keep(windows).frame, "content").where("doc_id > kept_in")
-    return repeated.selectExpr(*DOCUMENT, "first_word", f"{length} AS n_words", "kept_in")
+    run = f"first_word - dense_rank() OVER (PARTITION BY {', '.join(DOCUMENT)} ORDER BY first_word) AS run"
+    return summarize(
+        repeated.selectExpr("*", run),
+        [*DOCUMENT, "run"],
+        first_word="min(first_word)",
+        n_words=f"max(first_word) - min(first_word) + {length}",
+        kept_in="min(kept_in)",
+    ).drop("run")
 
 
 def _edit(text: str, ranges: pa.StructArray, min_words: int) -> tuple[str, int, list[dict]]:
@@ -96,7 +104,9 @@ def _edit(text: str, ranges: pa.StructArray, min_words: int) -> tuple[str, int,
             continue
         start, stop = spans[one][0], spans[beyond - 1][1]
         before, after = spans[one - 1][1] if one else 0, spans[beyond][0] if beyond < len(spans) else len(text)
-        if one and (beyond == len(spans) or text.count("\n", before, start) < text.count("\n", stop, after)):
+        if one == 0 or beyond == len(spans):
+            start, stop = before, after
+        elif text.count("\n", before, start) < text.count("\n", stop, after):
             start = before
         else:
             stop = after
@@ -136,7 +146,7 @@ def remove_repeated_passages(
     with workspace(spark) as keep:
         with workspace(spark) as keep_signatures:
             paragraphs = keep(duplicate_paragraphs(texts, settings, keep_signatures).distinct()).frame
-        ranges = paragraphs.union(_duplicate_windows(texts, paragraphs, min_words, keep).distinct())
+        ranges = paragraphs.union(_duplicate_windows(texts, paragraphs, min_words, keep))
         cuts = store(summarize(ranges, DOCUMENT, ranges=_RANGES))
 
     marked = attach(wrap(documents, *identity), cuts, DOCUMENT, "left")
