@@ -50,7 +50,7 @@ class BytePairCodec(Encoder):
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._merge_cached = lru_cache(CACHED_FRAGMENTS)(self._merge)
-        self._spellings = self._spell({**self._ids, **self._added})
+        self._decodings = self._decoding_table({**self._ids, **self._added})
 
     def fragments(self, word: str) -> list[str]:
         """``word`` split at every forced boundary."""
@@ -78,23 +78,25 @@ class BytePairCodec(Encoder):
                     heappush(queue, (rank, left))
         return tuple([number for number in ids if number is not None])
 
-    def _encode_plain(self, text: str) -> Iterator[int]:
-        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        for word, _ in splitter.pre_tokenize_str(text if normalizer is None else normalizer.normalize_str(text)):
-            merge = self._merge_cached if len(word) <= CACHED_WORD_BYTES else self._merge
-            *inner, last = self.fragments(word)
-            for fragment in inner:
-                yield from merge(fragment, "")
-            yield from merge(last, self._word_end)
+    def _encode_piece(self, piece: str) -> list[int]:
+        merge = self._merge_cached if len(piece) <= CACHED_WORD_BYTES else self._merge
+        *inner, last = self.fragments(piece)
+        return [*(number for fragment in inner for number in merge(fragment, "")), *merge(last, self._word_end)]
+
+    def _encode_mixed(self, text: str) -> Iterator[int]:
+        for part in self._added_pattern.split(text):
+            if part in self._added:
+                yield self._added[part]
+            else:
+                for piece in self.pieces(part):
+                    yield from self._encode_piece(piece)
 
     def encode_words(self, words: list[str]) -> Iterator[list[int]]:
         for word in words:
-            ids: list[int] = []
-            for part in self._added_pattern.split(word):
-                ids += [self._added[part]] if part in self._added else self._encode_plain(part)
-            yield ids
+            piece = self.plain_piece(word)
+            yield self._encode_piece(piece) if piece else list(self._encode_mixed(word))
 
-    def _spell(self, ids: dict[str, int]) -> pa.Array:
+    def _decoding_table(self, ids: dict[str, int]) -> pa.Array:
         """The bytes that each id decodes to, and a null for every id beyond them."""
         # Printable bytes stand for themselves in a byte-level vocabulary; the others take the code points from 256.
         shifted = [byte for byte in range(256) if byte <= 0x20 or 0x7F <= byte <= 0xA0 or byte == 0xAD]
@@ -107,7 +109,7 @@ class BytePairCodec(Encoder):
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
         """The text of each row of ids. Without a decoder in the file, tokens are joined by spaces."""
-        tokens = self._spellings.take(np.minimum(ids, len(self._spellings) - 1))
+        tokens = self._decodings.take(np.minimum(ids, len(self._decodings) - 1))
         if tokens.null_count:
             unknown = np.flatnonzero(tokens.is_null().to_numpy(zero_copy_only=False))
             tokens, bounds = tokens.drop_null(), bounds - np.searchsorted(unknown, bounds)

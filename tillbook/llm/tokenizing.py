@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import string
 from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
@@ -23,7 +25,7 @@ from tillbook.llm.tasks import slices
 from tillbook.llm.words import NEWLINE, SPACE
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 CACHED_WORD_BYTES = 32
 
 # The steps of byte-level and word-level BPE tokenizers that never look across the start of a word.
@@ -78,21 +80,49 @@ class Encoder:
         self._by_word = _encodes_words_apart(parsed)
         self._opens_word = np.arange(256) > SPACE
         self._opens_word[_WIDE_SPACE_LEADS + [token["content"].encode()[0] for token in parsed["added_tokens"]]] = False
+        added = [token["content"] for token in parsed["added_tokens"]]
+        self._is_letter = np.isin(range(256), list(string.ascii_letters.encode()))
+        self._is_mark = np.isin(range(256), [ord(mark) for mark in string.punctuation if mark not in "".join(added)])
+        self._spelling = self._letter_spellings() if self._by_word and not any(map(str.isalpha, added)) else {}
+        letters = "".join(map(chr, self._spelling)).strip()
+        self._is_plain = re.compile(f" ?[{letters}]+" if letters else "(?!)").fullmatch
         self._cache: dict[bytes, bytes] = {}
 
+    def pieces(self, text: str) -> list[str]:
+        """What the tokenizer's normalizer and splitter make of a text without added tokens."""
+        normalizer = self.tokenizer.normalizer
+        normalized = text if normalizer is None else normalizer.normalize_str(text)
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    def _letter_spellings(self) -> dict[int, str]:
+        """How the space and each Latin, Greek or Cyrillic letter appears in a piece, as the library itself has it."""
+        candidates = (chr(point) for point in range(0x500) if point == SPACE or chr(point).isalpha())
+        probes = {ord(letter): self.pieces(f"{letter}a") for letter in candidates}
+        return {point: pieces[0].removesuffix("a") for point, pieces in probes.items() if len(pieces) == 1}
+
+    def plain_piece(self, word: str) -> str | None:
+        """The one piece of a word of only such letters. Spelling it out costs a fraction of ``pieces``."""
+        return word.translate(self._spelling) if self._is_plain(word) else None
+
     def encode_words(self, words: list[str]) -> Iterable[list[int]]:
         """The ids of each of these parts of texts."""
-        for start in range(0, len(words), 1024):
-            for encoding in self.tokenizer.encode_batch_fast(words[start : start + 1024], add_special_tokens=False):
-                yield encoding.ids
+        tokenize = self.tokenizer.model.tokenize
+        for word in words:
+            if piece := self.plain_piece(word):
+                yield [token.id for token in tokenize(piece)]
+            else:
+                yield self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Cuts at the texts' bounds, where white space follows a visible character, and at the space before a word."""
+        """Cuts at the texts' bounds, around words where that is certain, and between a letter and a punctuation mark."""
         cut = np.zeros(len(data) + 1, bool)
         if self._by_word:
+            cut[1:-1] = self._is_letter.take(data[:-1]) & self._is_mark.take(data[1:])
             blanks = np.flatnonzero((data[1:-1] == SPACE) | (data[1:-1] == NEWLINE)) + 1
             after_word = (data[blanks - 1] > SPACE) & (data[blanks - 1] < 0x7F)
-            cut[blanks] = after_word | (data[blanks] == SPACE) & self._opens_word[data[blanks + 1]]
+            is_space, before_word = data[blanks] == SPACE, self._opens_word.take(data[blanks + 1])
+            cut[blanks] = after_word | is_space & before_word
+            cut[blanks[after_word & ~is_space & before_word] + 1] = True
         cut[bounds] = True
         return np.flatnonzero(cut)
 
