@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from hypothesis import HealthCheck, Phase, settings
@@ -15,6 +16,8 @@ from tests.rows import write_tables
 from tillbook.jobs.warehouse import Warehouse
 from tillbook.session import session_builder
 
+CHECKPOINT_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
 # Each example is a Spark job over many generated values, so a few examples go a long way.
 settings.register_profile(
     "spark",
@@ -37,9 +40,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .config("spark.buffer.pageSize", "1m")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        # Without checksum files and renames through a shell, small local files are much cheaper.
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+        .config("spark.sql.streaming.checkpointFileManagerClass", CHECKPOINT_MANAGER)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -48,6 +55,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def few_buckets() -> Iterator[None]:
+    """Every bucket is a folder to write, and the tests' tables are tiny."""
+    with patch("tillbook.sources.indexed_tables.BUCKETS", 3):
+        yield
+
+
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

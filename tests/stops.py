@@ -16,16 +16,17 @@ MAX_RESTARTS = 50
 def with_a_stop_at_every_step(job: Callable[[], object], runs: int = 1) -> int:
     """Run a job again and again, stopping it once after each step's work but before the step is recorded.
 
-    Journaled runs after the first ``runs`` are left alone. Returns how often the job had to be restarted.
+    A journal's runs after the first ``runs`` are left alone. Returns how often the job had to be restarted.
     """
     publish, published, stopped_at = files.publish_text, [], set()
 
     def publish_on_second_attempt(spark: SparkSession, path: str, text: str) -> None:
-        if path not in stopped_at and published.count("finished.done") < runs:
+        journal = Path(path).parents[1]
+        if path not in stopped_at and published.count((journal, "finished.done")) < runs:
             stopped_at.add(path)
             raise RuntimeError("planned stop")
         publish(spark, path, text)
-        published.append(Path(path).name)
+        published.append((journal, Path(path).name))
 
     with patch.object(files, "publish_text", publish_on_second_attempt):
         for restarts in range(MAX_RESTARTS):

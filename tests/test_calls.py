@@ -8,11 +8,11 @@ from pathlib import Path
 import pytest
 
 from tests.comparison import assert_same_rows, defined
-from tests.rows import answer, frame, listing, values
-from tillbook.jobs.scheduled_calls import export_calls, merge_call_status
+from tests.rows import answer, frame, hour, listing, values
+from tillbook.jobs.scheduled_calls import CALL_LOG, call_status_table, export_calls, merge_call_status, read_export
 from tillbook.plans import calls
 from tillbook.schemas import CALL_RESPONSES, LISTING_RESPONSES
-from tillbook.sources.logged_tables import LoggedTable
+from tillbook.sources.journal import Journal
 from tillbook.sources.raw import read_raw
 
 PROBLEMS = {
@@ -25,6 +25,9 @@ PROBLEMS = {
     '{"collection":[{"uri":"a"}],"pagination":{"cou': "malformed body",
     '{"collection":[{"uri":"a"}]} trailing': "malformed body",
     '{"collection":[]},{"collection":[]}': "malformed body",
+    '{"collection":[{"uri":"a"}]}],"x":[1': "malformed body",
+    '{"collection":[{"uri":"a"}]}],"complete":true} junk': "malformed body",
+    '{}],"parts":[{},{"collection":[]}': "malformed body",
     "{'collection':[]}": "malformed body",
     '[{"collection":[]}]': "malformed body",
     "{}": "no collection",
@@ -33,7 +36,7 @@ PROBLEMS = {
 
 
 def written(folder: Path) -> list[dict]:
-    return [row for path in folder.glob("*.csv") for row in csv.DictReader(path.read_text().splitlines(keepends=True))]
+    return [row for path in folder.rglob("*.csv") for row in csv.DictReader(path.read_text().splitlines(keepends=True))]
 
 
 def test_only_one_complete_object_with_a_collection_is_usable(spark):
@@ -71,11 +74,29 @@ def test_the_export_writes_stamped_calls_metrics_for_every_run_and_what_it_skipp
     assert sorted(row["problem"] for row in written(tmp_path / "skipped_responses")) == ["malformed body", "status 503"]
 
 
+def test_a_run_replaces_only_its_own_files_in_the_archive(spark, tmp_path):
+    def export(run: int, *uris: str) -> set[Path]:
+        listings = frame(spark, LISTING_RESPONSES, [listing(run, "t1", run_at=hour(5))])
+        answers = frame(spark, CALL_RESPONSES, [answer(run, *({"uri": uri} for uri in uris), run_id=run)])
+        export_calls(listings, answers, str(tmp_path))
+        return set(tmp_path.rglob("*.csv"))
+
+    odd = ' Zoë, "x"\r\n '
+    first = export(1, odd, "")
+    assert first < export(2, "old") and first < export(2, "new")
+    assert values(read_export(spark, str(tmp_path), CALL_LOG), "run_id", "event_id") == [(1, ""), (1, odd), (2, "new")]
+    assert first < export(2)
+    assert {row["run_id"] for row in written(tmp_path / "call_log")} == {"1"}
+    assert {path.parent.relative_to(tmp_path).as_posix() for path in export(3) if path.parent.name.endswith("_3")} == {
+        "call_metrics/run=2024-01-01_05-00-00_3"
+    }
+
+
 @pytest.mark.parametrize("stretches", [[(80, 120), (40, 79), (0, 39)], [(0, 70), (30, 120), (0, 70)]])
 def test_merging_responses_backwards_or_twice_gives_the_same_statuses(spark, awkward, tmp_path, stretches):
-    table = LoggedTable(spark, str(tmp_path), calls.STORED_CALL_STATUS)
+    table = call_status_table(spark, str(tmp_path))
     listed = calls.listed_types(calls.parse_listings(read_raw(spark, awkward, LISTING_RESPONSES)))
-    for first, last in stretches:
+    for number, (first, last) in enumerate(stretches):
         responses = read_raw(spark, awkward, CALL_RESPONSES).where(f"response_id BETWEEN {first} AND {last}")
-        merge_call_status(table, table.next_version(), responses, listed)
+        merge_call_status(table, Journal(spark, str(tmp_path / "journal"), number), responses, listed)
     assert_same_rows(calls.CALL_STATUS.conform(table.read()), defined(awkward, "upsert_call_status"))

@@ -107,8 +107,10 @@ def test_each_file_of_a_folder_is_bound_by_its_own_header(spark, tmp_path):
     (tmp_path / "turned round.csv").write_bytes(csv_text([option("b")], names[::-1]).encode("utf-8-sig"))
     (tmp_path / "wide.csv.gz").write_bytes(gzip.compress(csv_text([option("c")], ["x", "y", *names]).encode()))
     (tmp_path / "narrow.csv").write_text("\n LINEITEM_ID ,Option_Price\nd,2\n\ne\nf,3,surplus")
+    broken_name = csv_text([option("g")], [names[0], "till\nnote", *map(str, range(70)), *names[1:]])
+    (tmp_path / "two header lines.csv").write_bytes(broken_name.replace("order_id", '"order_id"').encode("utf-8-sig"))
     (tmp_path / "header.csv").write_text(",".join(names))
     (tmp_path / "void.csv").write_text("")
     narrow = [{"lineitem_id": name, "option_price": price} for name, price in (("d", "2"), ("e", None), ("f", "3"))]
-    expected = arrow(RAW_OPTIONS, [option("a"), option("b"), option("c"), *narrow])
+    expected = arrow(RAW_OPTIONS, [option("a"), option("b"), option("c"), option("g"), *narrow])
     assert_same_rows(read_csv_folder(spark, str(tmp_path), names), expected)

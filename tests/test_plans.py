@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 
-from tests.rows import day, frame, line
+from tests.rows import day
 from tillbook.cli import QUERIES
-from tillbook.operators.changes import KeySet, difference
 from tillbook.plans.model import OrderModel
 from tillbook.plans.silver import ALL_RULES, LINES
-from tillbook.sources.logged_tables import LoggedTable
 from tillbook.sources.tables import ParquetTable
 
 
@@ -72,16 +71,8 @@ def test_scans_read_only_the_columns_and_rows_they_need(cluster, sample, plan_of
     assert "EqualTo(table_name,order_items)" in uploads
 
 
-def test_reading_some_dates_prunes_the_others(cluster, awkward_weeks, plan_of, tmp_path):
+def test_reading_some_dates_prunes_the_others(cluster, awkward_weeks, tmp_path):
     table = ParquetTable(cluster, str(tmp_path), LINES.silver)
     table.overwrite(OrderModel(cluster, awkward_weeks).lines)
-    assert re.search(r"PartitionFilters: \[order_date#\d+ IN", plan_of(table.read_days([day(0), day(63)])))
-
-
-def test_looking_up_keys_in_a_logged_table_shuffles_only_the_rows_found(cluster, plan_of, tmp_path):
-    table, correction = LoggedTable(cluster, str(tmp_path), LINES.raw), frame(cluster, LINES.raw, [line(on=1)])
-    table.overwrite(frame(cluster, LINES.raw, [line()]))
-    table.commit(0, lambda: difference(table.read(), correction))
-    plan = plan_of(table.rows_matching(KeySet(correction, "order_id")))
-    between_scan_and_first_shuffle = plan.split("FileScan")[0].split("Exchange")[-1]
-    assert re.search(r"BroadcastHashJoin .* LeftSemi", between_scan_and_first_shuffle)
+    opened = {Path(file).parent.name for file in table.read_parts([day(0), day(63), day(999)]).inputFiles()}
+    assert opened == {f"order_date={day(0)}", f"order_date={day(63)}"}

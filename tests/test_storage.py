@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
@@ -11,13 +12,13 @@ from pyspark.errors import ParseException
 
 from tests.rows import data_files, day, values
 from tests.stops import with_a_stop_at_every_step
-from tillbook.operators.changes import difference
+from tillbook.operators.changes import KeySet, difference
 from tillbook.schemas import TableSchema
-from tillbook.session import partitioned_io, run_together
+from tillbook.session import run_together
 from tillbook.sources.catalog import register_tables, run_sql
+from tillbook.sources.indexed_tables import IndexedTable
 from tillbook.sources.journal import Journal
-from tillbook.sources.logged_tables import LoggedTable
-from tillbook.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, temporary_path
+from tillbook.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope, temporary_path
 from tillbook.sources.tables import ParquetTable, empty_frame, literal_frame
 
 VISITS = TableSchema("visits", "id string, amount int, day date", key=("id",), partition_column="day")
@@ -60,47 +61,63 @@ def test_a_merge_survives_stops_and_rewrites_only_touched_dates(spark, table, tm
 
 
 def test_a_merge_recovers_dates_that_a_stop_left_half_written(spark, table, tmp_path, monkeypatch):
-    def clear_and_stop(rows, emptied):
+    def clear_and_stop(rows, parts):
         table.overwrite_partition(day(0), empty_frame(spark, VISITS))
         raise RuntimeError("planned stop")
 
     wanted = [*BEFORE, ("too", 5, day(0))]
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="planned stop"):
-        patch.setattr(table, "overwrite_days", clear_and_stop)
+        patch.setattr(table, "overwrite_parts", clear_and_stop)
         table.merge(Journal(spark, str(tmp_path), 0), turn_into(table, wanted))
     table.merge(Journal(spark, str(tmp_path), 0), Mock(side_effect=AssertionError("changes were staged before")))
     assert values(table.read()) == wanted
 
 
-def test_a_logged_table_survives_stops_and_replays_and_reuses_its_space(spark, tmp_path):
-    table = LoggedTable(spark, str(tmp_path), VISITS)
-    table.compact_every = 3
+def test_an_unpartitioned_table_survives_stops_and_takes_over_its_staged_files(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), replace(VISITS, partition_column=None))
     table.overwrite(visits(spark, BEFORE))
-    for version, rows in enumerate([AFTER, BEFORE, AFTER[:1], AFTER, BEFORE[1:]] * 2):
-        assert with_a_stop_at_every_step(partial(table.commit, version, turn_into(table, rows))) == 1
-        assert values(table.commit(version, Mock(side_effect=AssertionError("committed before")))) != []
-        assert values(table.read()) == rows
-    assert len({Path(name).parts[1] for name in data_files(table.path) if name.startswith("_changes")}) == 2 + 2 * 3
-    table.overwrite(visits(spark, BEFORE))
-    assert (values(table.read()), table.next_version()) == (BEFORE, 0)
-
-
-def test_a_logged_table_refuses_a_version_out_of_turn(spark, tmp_path):
-    with pytest.raises(ValueError, match="is 0, not 2"):
-        LoggedTable(spark, str(tmp_path), VISITS).commit(2, Mock())
-
-
-def test_a_journal_resumes_an_unfinished_run_and_frees_what_it_staged(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path / "journal"), 0)
+    assert with_a_stop_at_every_step(partial(table.merge, journal, turn_into(table, AFTER))) >= 3
+    assert values(spark.read.parquet(table.path)) == AFTER
+    assert not data_files(journal.staged_folder("visits-contents"))
+
+
+def test_an_indexed_table_survives_stops_and_replays_and_keeps_its_index_small(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillbook.sources.indexed_tables.BUCKETS", 2)
+    indexed = IndexedTable(spark, str(Path(table.path).parent), VISITS)
+    everything = KeySet(visits(spark, AFTER), "id")
+    assert indexed.parts_with(spark.sql("SELECT 'moved' AS id")) == [day(2)]
+    for number, rows in enumerate([AFTER, BEFORE[1:], AFTER]):
+        journal = Journal(spark, str(tmp_path / "journal"), number)
+        assert with_a_stop_at_every_step(partial(indexed.merge, journal, turn_into(indexed, rows))) >= 2
+        assert values(indexed.merge(journal, Mock(side_effect=AssertionError("merged before")))) != []
+        assert values(indexed.rows_matching(everything)) == values(spark.read.parquet(table.path)) == rows
+    for number in (4, 5):
+        indexed.tidy_index(Journal(spark, str(tmp_path / "journal"), number))
+    assert (len(data_files(f"{table.path}/_index")), values(indexed.rows_matching(everything))) == (2, AFTER)
+    indexed.overwrite(visits(spark, [("moved", 1, day(9))]))
+    assert (indexed.parts_with(everything.rows), indexed.last_day()) == ([day(9)], day(9))
+
+
+def test_a_journal_resumes_unfinished_runs_and_frees_what_it_staged(spark, tmp_path):
     (first,) = Journal.due(spark, str(tmp_path))
     assert first.once("count", lambda: [1, 2]) == [1, 2]
-    kept = first.stage("kept", lambda: spark.range(0, 2, numPartitions=1))
-    first.stage("passing", lambda: spark.range(3))
+    assert first.stage("passing", lambda: spark.range(3)).count() == 3
     resumed, following = Journal.due(spark, str(tmp_path))
     assert resumed.once("count", lambda: "again") == [1, 2]
-    assert not following.is_done("count")
-    first.finish(keep=["kept"])
-    assert [journal.number for journal in Journal.due(spark, str(tmp_path))] == [1]
-    assert (kept.count(), len(data_files(tmp_path))) == (2, 1)
+    assert following.once("count", lambda: "again") == "again"
+    assert [journal.number for journal in Journal.due(spark, str(tmp_path))] == [0, 1, 2]
+    first.finish()
+    assert [journal.number for journal in Journal.due(spark, str(tmp_path))] == [1, 2]
+    assert not data_files(tmp_path)
+
+
+def test_a_scope_frees_its_own_scratch_tables_from_every_thread(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = run_together(spark, lambda: materialize(spark.range(3)).inputFiles()[0])
+    assert not Path(inside.removeprefix("file:")).exists()
+    assert outside.count() == 3
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
@@ -119,13 +136,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_path(cluster, "table")
 
 
-def test_tuning_is_undone_and_never_overrides_the_caller(spark):
-    session, setting = spark.newSession(), "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-    session.conf.set(setting, "7m")
-    before = session.conf.getAll
-    with partitioned_io(session):
-        assert session.conf.get(setting) == "7m"
-    assert session.conf.getAll == before
+def test_running_actions_together_leaves_the_session_as_it_is(spark):
+    assert run_together(spark, lambda: spark.conf.getAll) == [spark.conf.getAll]
 
 
 def test_a_failing_action_does_not_cut_its_neighbours_short(spark):

@@ -17,6 +17,7 @@ from tillbook.jobs.cleansing import raw_to_silver
 from tillbook.jobs.daily_refresh import daily_refresh
 from tillbook.jobs.dashboard_pages import export_dashboards
 from tillbook.jobs.deliveries import apply_deliveries, change_counts
+from tillbook.jobs.quarantine_backlog import QuarantineBacklog
 from tillbook.jobs.scheduled_calls import export_calls
 from tillbook.jobs.upload_loading import UploadLoader
 from tillbook.jobs.warehouse import Warehouse
@@ -74,8 +75,7 @@ def cleanse(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def model(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the ten gold tables from silver, and show their control totals."""
-    modelling.silver_to_gold(spark, args.silver, args.gold, _settings(args))
-    return modelling.control_totals(spark, args.gold)
+    return modelling.silver_to_gold(spark, args.silver, args.gold, _settings(args))
 
 
 def register(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -97,6 +97,13 @@ def deliver(spark: SparkSession, args: Namespace) -> DataFrame:
     return change_counts(apply_deliveries(spark, warehouse, items, options, settings=_settings(args)))
 
 
+def backlog(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Update the worklist of quarantined order lines from order_item_deltas, and show the open cases."""
+    worklist = QuarantineBacklog(spark, args.output)
+    worklist.record(read_raw(spark, args.tables, schemas.RAW_ORDER_ITEMS if args.export else schemas.ITEM_DELIVERIES))
+    return worklist.cases().where("mended_on IS NULL")
+
+
 def reconcile(spark: SparkSession, args: Namespace) -> None:
     """Fail unless the stored gold tables agree on the net revenue of every day."""
     if days := modelling.unbalanced_days(spark, args.gold):
@@ -123,7 +130,7 @@ def uploads(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def calls(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Export the booking service's responses as a call log and completion metrics in CSV."""
+    """Add the booking service's runs to a CSV archive of call logs and completion metrics."""
     listings = read_raw(spark, args.tables, schemas.LISTING_RESPONSES)
     return export_calls(listings, read_raw(spark, args.tables, schemas.CALL_RESPONSES), args.output)
 
@@ -162,6 +169,9 @@ def _parser() -> argparse.ArgumentParser:
     command(uploads, "tables", "output")
     command(calls, "tables", "output")
 
+    worklist = command(backlog, "tables", "output", "save")
+    worklist.add_argument("--export", action="store_true", help="take in the full export order_items instead")
+
     streaming = command(stream, "tables", "output", "save")
     streaming.add_argument("view", choices=VIEWS)
     streaming.add_argument("--every", help="keep running with a batch this often, such as '1 minute'")

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 EXACT = "decimal(38,2)"
+# A double holds the cents of any amount below this.
+EXACT_AS_DOUBLE = 10**13
 
 
 def _recast(frame: DataFrame, source: str, target: str) -> DataFrame:
@@ -25,7 +27,7 @@ def as_doubles(frame: DataFrame) -> DataFrame:
 
 
 def as_exact(frame: DataFrame) -> DataFrame:
-    """Restore the cents of a stored gold table. A double holds them exactly below 10 trillion."""
+    """Restore the cents of a stored gold table, whose amounts must be below ``EXACT_AS_DOUBLE``."""
     return _recast(frame, "double", EXACT)
 
 

@@ -24,13 +24,12 @@ ROW_COUNTS = "table_name string, raw_rows bigint, valid_rows bigint, quarantined
 def cleanse_table(raw: DataFrame, rules: TableRules, silver: str, quarantine: str) -> tuple[int, int, int, int]:
     """Replace one silver table and its quarantine, parsing the input once.
 
-    Returns the raw, valid, quarantined and duplicate rows. The middle two are counted in what was written.
+    Returns the raw, valid, quarantined and duplicate rows. The middle two are counted as they are written.
     """
     spark = raw.sparkSession
 
     def store(table: ParquetTable, rows: DataFrame) -> int:
-        table.overwrite(rows)
-        return table.read().count()
+        return table.overwrite(rows, written="count(*)")["written"]
 
     with temporary_path(spark) as path:
         checked, seen = materialize_measured(rules.check(raw), path, rows="count(*)", passed=f"count_if({REASON} = '')")

@@ -7,12 +7,12 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.functions.dates import date_literal
 from tillbook.functions.money import as_exact
 from tillbook.jobs.steps import StepRunner, run_step
-from tillbook.operators.rows import summarize
 from tillbook.operators.validation import TableRules
 from tillbook.plans import facts, marts
 from tillbook.plans.gold import order_summaries
@@ -22,7 +22,7 @@ from tillbook.reports.quality import reconcile
 from tillbook.schemas import TableSchema
 from tillbook.session import run_together
 from tillbook.sources.catalog import DEFAULT_DATABASE, register_tables, run_sql, table_name
-from tillbook.sources.logged_tables import LoggedTable
+from tillbook.sources.scratch import materialize, materialize_measured, scratch_scope
 from tillbook.sources.tables import ParquetTable, literal_frame
 
 # The column of each table that adds up to all net revenue; in the snapshot, on its last day.
@@ -36,14 +36,15 @@ NET_COLUMNS = {
     schemas.LOCATION_PERFORMANCE: "total_net_revenue",
     schemas.DISCOUNT_EFFECTIVENESS: "net_revenue",
 }
+RECONCILED_TABLES = (schemas.FACT_ORDER_ITEM, schemas.SALES_TRENDS, schemas.FACT_ORDER, schemas.FACT_CUSTOMER_DAILY)
+ControlTotals = tuple[str, int, int, float | None]
 CONTROL_TOTALS = "table_name string, row_count bigint, partition_count bigint, net_total double"
 COLUMN_PROFILE = "table_name string, column_name string, data_type string, is_partition boolean, filled_rows bigint"
 
 
 def read_silver(spark: SparkSession, silver: str, rules: TableRules) -> DataFrame:
-    """The current rows of a stored silver table. Options are not partitioned by date, so their updates are logged."""
-    kind = LoggedTable if rules is OPTIONS else ParquetTable
-    return kind(spark, silver, rules.silver).read()
+    """A stored silver table."""
+    return ParquetTable(spark, silver, rules.silver).read()
 
 
 def read_gold(spark: SparkSession, gold: str, table: TableSchema) -> DataFrame:
@@ -51,6 +52,17 @@ def read_gold(spark: SparkSession, gold: str, table: TableSchema) -> DataFrame:
     return as_exact(ParquetTable(spark, gold, table).read())
 
 
+def _counts_once(table: TableSchema, last_day: date | None) -> str:
+    """SQL for the rows that hold each order's revenue exactly once."""
+    return f"snapshot_date = {date_literal(last_day or date.min)}" if table == schemas.FACT_CUSTOMER_DAILY else "true"
+
+
+def _net_total(table: TableSchema, last_day: date | None) -> str:
+    if table not in NET_COLUMNS:
+        return "double(NULL)"
+    return f"double(coalesce(sum(IF({_counts_once(table, last_day)}, {NET_COLUMNS[table]}, 0)), 0))"
+
+
 def write_gold(
     spark: SparkSession,
     silver: Callable[[TableRules], DataFrame],
@@ -58,28 +70,39 @@ def write_gold(
     tables: Collection[TableSchema] = schemas.GOLD_TABLES,
     settings: SnapshotSettings = DEFAULT_SETTINGS,
     step: StepRunner = run_step,
-) -> None:
-    """Replace the given gold ``tables``, asking ``silver`` for the cleansed rows that they need.
+) -> list[ControlTotals]:
+    """Replace the given gold ``tables``, asking ``silver`` for the cleansed rows, and return their control totals.
 
-    A table that is written is read back by those that build on it, so nothing is priced twice.
+    Gold holds money as doubles, so no table is built from another. Facts that several tables need
+    are kept in scratch space with exact amounts.
     """
-
-    def store(table: TableSchema, plan: Callable[[], DataFrame]) -> None:
-        step(f"gold-{table.name}", lambda: ParquetTable(spark, gold, table).overwrite(plan()))
-
-    def fact(table: TableSchema, rows: DataFrame) -> DataFrame:
-        if table not in tables:
-            return rows
-        store(table, lambda: rows)
-        return read_gold(spark, gold, table)
-
-    priced_lines = fact(schemas.FACT_ORDER_ITEM, facts.line_facts(silver(LINES), silver(OPTIONS)))
-    orders = fact(schemas.FACT_ORDER, facts.order_facts(priced_lines))
-    others = {table: partial(plan, orders) for table, plan in order_summaries(settings).items()} | {
-        schemas.SALES_TRENDS: lambda: marts.sales_trends(priced_lines, silver(CALENDAR)),
-        schemas.DIM_DATE: lambda: silver(CALENDAR),
-    }
-    run_together(spark, *(partial(store, table, plan) for table, plan in others.items() if table in tables))
+    summaries = order_summaries(settings)
+    from_orders = sum(table in tables for table in (schemas.FACT_ORDER, *summaries))
+    from_lines = sum(table in tables for table in (schemas.FACT_ORDER_ITEM, schemas.SALES_TRENDS)) + bool(from_orders)
+    with scratch_scope(spark):
+        lines = facts.line_facts(silver(LINES), silver(OPTIONS)).select(*schemas.FACT_ORDER_ITEM.columns)
+        if from_lines > 1:
+            lines = materialize(lines)
+        orders, last_day = facts.order_facts(lines), None
+        if from_orders > 1 or schemas.FACT_CUSTOMER_DAILY in tables:
+            orders, found = materialize_measured(orders, last_day="max(order_date)")
+            last_day = found["last_day"]
+        plans = {table: partial(plan, orders) for table, plan in summaries.items()} | {
+            schemas.FACT_ORDER_ITEM: lambda: lines,
+            schemas.FACT_ORDER: lambda: orders,
+            schemas.SALES_TRENDS: lambda: marts.sales_trends(lines, silver(CALENDAR)),
+            schemas.DIM_DATE: lambda: silver(CALENDAR),
+        }
+
+        def store(table: TableSchema) -> ControlTotals:
+            days = f"size(collect_set({table.partition_column}))" if table.partition_column else "0"
+            found = ParquetTable(spark, gold, table).overwrite(
+                plans[table](), written="count(*)", days=days, net=_net_total(table, last_day)
+            )
+            return table.name, found["written"], found["days"], found["net"]
+
+        wanted = [table for table in schemas.GOLD_TABLES if table in tables]
+        return run_together(spark, *(partial(step, f"gold-{table.name}", partial(store, table)) for table in wanted))
 
 
 def silver_to_gold(
@@ -88,33 +111,36 @@ def silver_to_gold(
     gold: str,
     settings: SnapshotSettings = DEFAULT_SETTINGS,
     step: StepRunner = run_step,
-) -> None:
-    """Replace the ten gold tables below ``gold``, from the three silver tables below ``silver``."""
-    write_gold(spark, partial(read_silver, spark, silver), gold, settings=settings, step=step)
+) -> DataFrame:
+    """Replace the ten gold tables below ``gold``, from the three silver tables below ``silver``.
+
+    Returns the rows, dates and net revenue written to each. All net totals of a sound layer are equal.
+    """
+    written = write_gold(spark, partial(read_silver, spark, silver), gold, settings=settings, step=step)
+    return literal_frame(spark, written, CONTROL_TOTALS)
 
 
-def control_totals(spark: SparkSession, gold: str) -> DataFrame:
-    """Rows, dates and net revenue of each stored gold table. All net totals of a sound layer are equal."""
+def registered_totals(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """The rows and net revenue of each gold table, as SQL sees it."""
+    last_day = last_order_date(spark, database)
 
-    def totals(table: TableSchema) -> tuple[str, int, int, float | None]:
-        rows, day = read_gold(spark, gold, table), table.partition_column
-        net = f"sum({NET_COLUMNS[table]})" if table in NET_COLUMNS else "NULL"
-        cumulative = table == schemas.FACT_CUSTOMER_DAILY
-        per_day = summarize(rows, [f"{day or 'NULL'} AS day"], rows="count(*)", net="0" if cumulative else net)
-        count, days, last_day, total = per_day.selectExpr("sum(rows)", "count(day)", "max(day)", "sum(net)").first()
-        if cumulative and last_day:
-            (total,) = rows.where(f"{day} = {date_literal(last_day)}").selectExpr(net).first()
-        return table.name, count or 0, days, float(total or 0) if table in NET_COLUMNS else None
+    def totals(table: TableSchema) -> tuple:
+        rows = as_exact(spark.table(table_name(database, table)))
+        (net,) = rows.where(_counts_once(table, last_day)).groupBy().agg(F.expr(_net_total(table, last_day))).first()
+        return table.name, rows.count(), net
 
     found = run_together(spark, *(partial(totals, table) for table in schemas.GOLD_TABLES))
-    return literal_frame(spark, found, CONTROL_TOTALS)
+    return literal_frame(spark, found, "table_name string, row_count bigint, net_total double")
+
+
+def reconcile_gold(spark: SparkSession, gold: str) -> DataFrame:
+    """Each day's net revenue in the stored ``RECONCILED_TABLES``, and whether they agree."""
+    return reconcile(*(read_gold(spark, gold, table) for table in RECONCILED_TABLES))
 
 
 def unbalanced_days(spark: SparkSession, gold: str) -> list[date]:
     """The days on whose net revenue the stored line facts, sales mart, order facts and snapshot disagree."""
-    tables = (schemas.FACT_ORDER_ITEM, schemas.SALES_TRENDS, schemas.FACT_ORDER, schemas.FACT_CUSTOMER_DAILY)
-    days = reconcile(*(read_gold(spark, gold, table) for table in tables))
-    return sorted(day.order_date for day in days.where("NOT balanced").collect())
+    return sorted(day.order_date for day in reconcile_gold(spark, gold).where("NOT balanced").collect())
 
 
 def register_gold(spark: SparkSession, gold: str, database: str = DEFAULT_DATABASE) -> None:

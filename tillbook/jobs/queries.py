@@ -5,11 +5,14 @@ They show what a job would do to given data without touching a real warehouse.
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
 from tillbook.jobs import deliveries, modelling, scheduled_calls
 from tillbook.jobs.dashboard_pages import export_dashboards
+from tillbook.jobs.quarantine_backlog import QuarantineBacklog
 from tillbook.jobs.upload_loading import UploadLoader
 from tillbook.jobs.warehouse import Warehouse, load_from_model
 from tillbook.operators.changes import with_change_type
@@ -19,12 +22,16 @@ from tillbook.plans.model import OrderModel
 from tillbook.plans.silver import ALL_RULES, CALENDAR, LINES, OPTIONS
 from tillbook.schemas import TableSchema
 from tillbook.sources.catalog import table_name
-from tillbook.sources.logged_tables import LoggedTable
+from tillbook.sources.journal import Journal
 from tillbook.sources.raw import read_raw
 from tillbook.sources.scratch import materialize, scratch_path
 from tillbook.sources.tables import ParquetTable
 
 
+class _RehearsedStop(Exception):
+    """Cuts a job short on purpose, to show that it can be restarted."""
+
+
 def _stored(spark: SparkSession, schema: TableSchema, rows: DataFrame) -> DataFrame:
     table = ParquetTable(spark, scratch_path(spark, "layer"), schema)
     table.overwrite(rows)
@@ -39,19 +46,17 @@ def _quarantine(spark: SparkSession, folder: str, rules: TableRules) -> DataFram
     return _stored(spark, rules.quarantine, rules.rejected(OrderModel(spark, folder).checked(rules))).drop(RAW_TEXT)
 
 
-def _modelled(spark: SparkSession, folder: str) -> Warehouse:
+def _modelled(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:
     warehouse = Warehouse.in_scratch(spark)
     load_from_model(OrderModel(spark, folder), warehouse, [rules.silver for rules in ALL_RULES])
-    modelling.silver_to_gold(spark, warehouse.silver, warehouse.gold)
-    return warehouse
+    return warehouse, modelling.silver_to_gold(spark, warehouse.silver, warehouse.gold)
 
 
-def _delivered(
-    spark: SparkSession, folder: str, *tables: TableSchema
-) -> tuple[Warehouse, dict[TableSchema, DataFrame]]:
-    """Store ``tables`` and their inputs from the exports, then apply all deliveries to them."""
+def _delivered(spark: SparkSession, folder: str, *tables: TableSchema) -> tuple[Warehouse, deliveries.Changes]:
+    """Store and register ``tables`` and their inputs from the exports, then apply all deliveries to them."""
     model, warehouse, stored = OrderModel(spark, folder), Warehouse.in_scratch(spark), deliveries.with_inputs(tables)
     load_from_model(model, warehouse, stored)
+    warehouse.register(spark, stored)
     items = model.raw(schemas.ITEM_DELIVERIES) if LINES.silver in stored else None
     options = model.raw(schemas.OPTION_DELIVERIES) if OPTIONS.silver in stored else None
     return warehouse, deliveries.apply_deliveries(spark, warehouse, items, options, tables)
@@ -106,12 +111,13 @@ def quarantine_date_dim(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_to_gold_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write all ten gold tables from stored silver, and return their control totals."""
-    return modelling.control_totals(spark, _modelled(spark, folder).gold)
+    _, control_totals = _modelled(spark, folder)
+    return control_totals
 
 
 def gold_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write and register the gold tables, and return each column as SQL sees it."""
-    warehouse = _modelled(spark, folder)
+    warehouse, _ = _modelled(spark, folder)
     modelling.register_gold(spark, warehouse.gold, warehouse.database)
     return modelling.profile_columns(spark, warehouse.database)
 
@@ -133,7 +139,7 @@ def upsert_order_items(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_order_item_options(spark: SparkSession, folder: str) -> DataFrame:
     """The stored silver options after all deliveries."""
     warehouse, _ = _delivered(spark, folder, OPTIONS.silver)
-    return LoggedTable(spark, warehouse.silver, deliveries.MERGED_OPTIONS).read()
+    return ParquetTable(spark, warehouse.silver, deliveries.MERGED_OPTIONS).read().drop("filed_under")
 
 
 def refresh_fact_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,6 +164,33 @@ def refresh_customer_daily(spark: SparkSession, folder: str) -> DataFrame:
     return ParquetTable(spark, warehouse.gold, schemas.FACT_CUSTOMER_DAILY).read()
 
 
+def delivery_to_gold_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry all deliveries into the ten registered gold tables, with a stop on the way, and report the changes."""
+
+    def stop_before_snapshot(table: TableSchema) -> None:
+        if table == schemas.FACT_CUSTOMER_DAILY:
+            raise _RehearsedStop
+
+    model, warehouse = OrderModel(spark, folder), Warehouse.in_scratch(spark)
+    load_from_model(model, warehouse, deliveries.ALL_TABLES)
+    warehouse.register(spark, deliveries.ALL_TABLES)
+    delivered = model.raw(schemas.ITEM_DELIVERIES), model.raw(schemas.OPTION_DELIVERIES)
+    with suppress(_RehearsedStop):
+        deliveries.apply_deliveries(spark, warehouse, *delivered, before_table=stop_before_snapshot)
+    return deliveries.restatement_report(spark, warehouse, deliveries.apply_deliveries(spark, warehouse, *delivered))
+
+
+def quarantine_backlog_job(spark: SparkSession, folder: str, instalments: int = 2) -> DataFrame:
+    """The stored cases of quarantined order lines, after the export and then the deliveries in instalments."""
+    backlog = QuarantineBacklog(spark, scratch_path(spark, "backlog"))
+    backlog.record(read_raw(spark, folder, schemas.RAW_ORDER_ITEMS))
+    delivered = read_raw(spark, folder, schemas.ITEM_DELIVERIES)
+    stretch = _stretch(delivered, "timestamp(landed_on)", instalments)
+    for instalment in range(instalments):
+        backlog.record(delivered.where(f"{stretch} = {instalment}"))
+    return backlog.cases()
+
+
 def csv_resumable_load(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
     """The ledger after loading the uploaded files in several runs. Each is offered all files landed so far."""
     uploads, target = read_raw(spark, folder, schemas.UPLOADED_FILES), scratch_path(spark, "uploads")
@@ -174,12 +207,25 @@ def scheduled_calls_job(spark: SparkSession, folder: str) -> DataFrame:
     return scheduled_calls.export_calls(listings, answers, scratch_path(spark, "calls"))
 
 
+def call_archive_job(spark: SparkSession, folder: str, invocations: int = 3) -> DataFrame:
+    """Archive the runs in several invocations, the last one twice, and report what each stored export holds."""
+    listings, archive = read_raw(spark, folder, schemas.LISTING_RESPONSES), scratch_path(spark, "calls")
+    answers = read_raw(spark, folder, schemas.CALL_RESPONSES)
+    stretch = _stretch(listings, "run_at", invocations)
+    for invocation in [*range(invocations), invocations - 1]:
+        runs = listings.where(f"{stretch} = {invocation}")
+        scheduled_calls.export_calls(runs, answers.join(runs, "run_id", "left_semi"), archive)
+    return scheduled_calls.archive_contents(spark, archive)
+
+
 def upsert_call_status(spark: SparkSession, folder: str, instalments: int = 3) -> DataFrame:
     """Each call's current status, after merging the responses into a stored table in instalments."""
-    table = LoggedTable(spark, scratch_path(spark, "calls"), calls.STORED_CALL_STATUS)
+    table, journals = scheduled_calls.call_status_table(spark, scratch_path(spark, "calls")), scratch_path(spark, "runs")
     listed = materialize(calls.listed_types(calls.parse_listings(read_raw(spark, folder, schemas.LISTING_RESPONSES))))
     responses = read_raw(spark, folder, schemas.CALL_RESPONSES)
     stretch = _stretch(responses, "fetched_at", instalments)
     for instalment in range(instalments):
-        scheduled_calls.merge_call_status(table, instalment, responses.where(f"{stretch} = {instalment}"), listed)
+        journal = Journal(spark, journals, instalment)
+        scheduled_calls.merge_call_status(table, journal, responses.where(f"{stretch} = {instalment}"), listed)
+        journal.finish()
     return calls.CALL_STATUS.conform(table.read())

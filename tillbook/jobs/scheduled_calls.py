@@ -1,22 +1,41 @@
-"""Jobs on the booking service's responses: the CSV export, and the table of each call's current status."""
+"""Jobs on the booking service's responses: the CSV archive, and the table of each call's current status."""
 
 from __future__ import annotations
 
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.changes import KeySet, difference
+from tillbook.operators.changes import KeySet
+from tillbook.operators.rows import summarize
 from tillbook.plans import calls
+from tillbook.schemas import TableSchema
 from tillbook.session import run_together
-from tillbook.sources.csv_folders import write_csv_folder
-from tillbook.sources.files import child
-from tillbook.sources.logged_tables import LoggedTable
-from tillbook.sources.scratch import materialize, materialize_measured, temporary_path
+from tillbook.sources import files
+from tillbook.sources.csv_folders import READ_OPTIONS, write_csv_folder
+from tillbook.sources.indexed_tables import IndexedTable
+from tillbook.sources.journal import Journal
+from tillbook.sources.scratch import materialize, materialize_measured, scratch_path, scratch_scope
+from tillbook.sources.tables import empty_frame
 
 log = logging.getLogger(__name__)
 
+CALL_LOG = TableSchema(
+    "call_log",
+    "timestamp string, run_id bigint, response_id bigint, position int, "
+    + ", ".join(f"{name} string" for name in calls.CALL_FIELDS),
+)
+RUN_METRICS = TableSchema(
+    "call_metrics",
+    "run_id bigint, timestamp string, total_scheduled_calls bigint, completed_calls bigint, "
+    "completed_calls_percentage double",
+)
+SKIPPED_RESPONSES = TableSchema(
+    "skipped_responses", "timestamp string, run_id bigint, kind string, response_id bigint, problem string"
+)
+_RUN = "concat(timestamp, '_', run_id) AS run"
+
 
 def _parse_once(kind: str, responses: DataFrame) -> DataFrame:
     parsed, found = materialize_measured(responses, responses="count(*)", unusable="count(problem)")
@@ -24,38 +43,76 @@ def _parse_once(kind: str, responses: DataFrame) -> DataFrame:
     return parsed
 
 
+def _export(export: TableSchema, rows: DataFrame, runs: DataFrame, output: str) -> None:
+    """Replace the given ``runs`` in one export. A repeated run that has no rows any more is left with a bare header."""
+    spark, folder = rows.sparkSession, files.child(output, export.name)
+    stamped = export.conform(rows).selectExpr("*", _RUN)
+    if files.exists(spark, folder):
+        for (run,) in runs.selectExpr(_RUN).subtract(stamped.select("run")).toLocalIterator():
+            if files.exists(spark, earlier := files.child(folder, f"run={run}")):
+                write_csv_folder(empty_frame(spark, export), earlier)
+    write_csv_folder(stamped, folder, partition_column="run")
+
+
 def export_calls(listing_responses: DataFrame, call_responses: DataFrame, output: str) -> DataFrame:
-    """Replace the CSV folders ``call_log``, ``call_metrics`` and ``skipped_responses`` below ``output``.
+    """Add runs to the CSV archive in ``output``, and return their metrics, one row per run.
 
-    Every logged call carries the timestamp of its run. Returns the metrics, one row per run.
+    ``call_log``, ``call_metrics`` and ``skipped_responses`` each get a folder ``run=<timestamp>_<run_id>``
+    for every run that has such rows. A repeated run replaces its own files and no others.
     """
     spark = listing_responses.sparkSession
-    listings, answers = run_together(
-        spark,
-        partial(_parse_once, "listing", calls.parse_listings(listing_responses)),
-        partial(_parse_once, "call", calls.parse_answers(call_responses)),
-    )
-    sightings = calls.sightings(answers, calls.listed_types(listings))
-    exports = {
-        "call_log": sightings.select("timestamp", "run_id", "response_id", "position", *calls.CALL_FIELDS),
-        "call_metrics": materialize(calls.run_metrics(sightings, listings)),
-        "skipped_responses": calls.unusable_responses(listings, answers),
-    }
-    run_together(spark, *(partial(write_csv_folder, rows, child(output, name)) for name, rows in exports.items()))
-    return exports["call_metrics"]
-
-
-def merge_call_status(table: LoggedTable, version: int, call_responses: DataFrame, listed: DataFrame) -> DataFrame:
-    """Merge responses into a ``calls.STORED_CALL_STATUS`` table as its change set ``version``, and return that.
+    result = scratch_path(spark, "metrics")
+    with scratch_scope(spark):
+        listings, answers = run_together(
+            spark,
+            partial(_parse_once, "listing", calls.parse_listings(listing_responses)),
+            partial(_parse_once, "call", calls.parse_answers(call_responses)),
+        )
+        sightings, runs = calls.sightings(answers, calls.listed_types(listings)), listings.select("run_id", "timestamp")
+        exports = {
+            CALL_LOG: sightings,
+            RUN_METRICS: materialize(calls.run_metrics(sightings, listings), result),
+            SKIPPED_RESPONSES: calls.unusable_responses(listings, answers).join(runs, "run_id"),
+        }
+        run_together(spark, *(partial(_export, export, rows, runs, output) for export, rows in exports.items()))
+    return exports[RUN_METRICS]
+
+
+def read_export(spark: SparkSession, archive: str, export: TableSchema) -> DataFrame:
+    """The rows of all runs in one export of an archive."""
+    folder = files.child(archive, export.name)
+    if not files.exists(spark, folder):
+        return empty_frame(spark, export)
+    return export.conform(spark.read.csv(folder, schema=export.ddl, header=True, **READ_OPTIONS)).fillna("")
+
+
+def archive_contents(spark: SparkSession, archive: str) -> DataFrame:
+    """The records and completed calls in each run's stored metrics and call log."""
+
+    def contents(export: TableSchema, kind: str, completed: str) -> DataFrame:
+        keys = ["run_id", f"'{kind}' AS export_kind", "timestamp"]
+        return summarize(read_export(spark, archive, export), keys, record_count="count(*)", completed_calls=completed)
+
+    metrics = contents(RUN_METRICS, "metrics", "sum(completed_calls)")
+    return metrics.union(contents(CALL_LOG, "calls", f"count_if({calls.IS_COMPLETED})"))
+
+
+def call_status_table(spark: SparkSession, folder: str) -> IndexedTable:
+    """Each call's current status below ``folder``, filed under the day on which it was last seen."""
+    return IndexedTable(spark, folder, calls.STORED_CALL_STATUS)
+
+
+def merge_call_status(table: IndexedTable, journal: Journal, call_responses: DataFrame, listed: DataFrame) -> DataFrame:
+    """Merge responses into a ``call_status_table`` once in the journal's run, and return the change set.
 
     ``listed`` is the result of ``calls.listed_types``. Responses may come in any order, or again.
     """
-    with temporary_path(table.spark) as path:
 
-        def changes() -> DataFrame:
-            sightings = calls.sightings(calls.parse_answers(call_responses), listed)
-            incoming = materialize(calls.latest_status(calls.status_reports(sightings)), path)
-            known = table.rows_matching(KeySet(incoming, "event_id"))
-            return difference(known, calls.latest_status(known.unionByName(incoming)))
+    def old_and_new() -> tuple[DataFrame, DataFrame]:
+        sightings = calls.sightings(calls.parse_answers(call_responses), listed)
+        incoming = materialize(calls.latest_status(calls.status_reports(sightings)))
+        known = table.rows_matching(KeySet(incoming, "event_id"))
+        return known, calls.latest_status(known.unionByName(incoming))
 
-        return table.commit(version, changes)
+    with scratch_scope(table.spark):
+        return table.restate(journal, old_and_new)

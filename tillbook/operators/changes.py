@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.rows import first_per_key, summarize
+from tillbook.operators.rows import first_per_key, summarize, union_all
 
 CHANGE = "change"
 ADDED = "added"
@@ -21,28 +22,42 @@ ROW_OVERHEAD_BYTES = 64
 class KeySet:
     """The keys that a batch touches, for picking their rows out of much larger tables.
 
-    The keys' size is measured once. Within ``MAX_BROADCAST_BYTES`` they are broadcast and the table
-    is only scanned. Beyond it the join shuffles; being null-safe, it shares its partitioning with
+    The distinct keys are measured once. Within ``MAX_BROADCAST_BYTES`` they are broadcast and the
+    table is only scanned. Beyond it the join shuffles; being null-safe, it shares its partitioning with
     no neighbouring aggregation, which leaves adaptive execution free to split a dominant key.
     """
 
     def __init__(self, rows: DataFrame, *columns: str):
-        keys = rows.selectExpr(*(f"{name} AS _wanted_{name}" for name in columns))
+        self.rows = rows.select(*columns).distinct()
+        self._matches = " AND ".join(f"{name} <=> _wanted_{name}" for name in columns)
+
+    @cached_property
+    def _keys(self) -> DataFrame:
+        keys = self.rows.selectExpr(*(f"{name} AS _wanted_{name}" for name in self.rows.columns))
         text = ", ".join(f"CAST({name} AS string)" for name in keys.columns)
         (size,) = keys.selectExpr(f"sum({ROW_OVERHEAD_BYTES} + octet_length(concat_ws('', {text})))").first()
-        self._keys = F.broadcast(keys) if (size or 0) <= MAX_BROADCAST_BYTES else keys.distinct()
-        self._matches = " AND ".join(f"{name} <=> _wanted_{name}" for name in columns)
+        return F.broadcast(keys) if (size or 0) <= MAX_BROADCAST_BYTES else keys
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` that have one of the keys."""
         return rows.join(self._keys, F.expr(self._matches), "left_semi")
 
+    def drop(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` that have none of the keys."""
+        return rows.join(self._keys, F.expr(self._matches), "left_anti")
+
+
+def net_changes(change_sets: Iterable[DataFrame]) -> DataFrame:
+    """Successive change sets of one table as one. A row that came and went again is left out."""
+    rows = union_all(change_sets)
+    columns = [name for name in rows.columns if name != CHANGE]
+    unmatched = summarize(rows, columns, _balance=f"sum({SIGN})").where("_balance <> 0")
+    return unmatched.selectExpr(*columns, f"IF(_balance > 0, '{ADDED}', '{REMOVED}') AS {CHANGE}")
+
 
 def difference(old: DataFrame, new: DataFrame) -> DataFrame:
     """The change set that turns ``old`` into ``new``. Rows present in both are left out."""
-    both = old.selectExpr("*", "-1 AS _side").unionByName(new.selectExpr("*", "1 AS _side"))
-    unmatched = summarize(both, old.columns, _balance="sum(_side)").where("_balance <> 0")
-    return unmatched.selectExpr(*old.columns, f"IF(_balance > 0, '{ADDED}', '{REMOVED}') AS {CHANGE}")
+    return net_changes([old.withColumn(CHANGE, F.lit(REMOVED)), new.withColumn(CHANGE, F.lit(ADDED))])
 
 
 def displacements(stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -65,9 +80,9 @@ def displacements(stored: DataFrame, incoming: DataFrame, key: Sequence[str], or
     )
 
 
-def surviving_rows(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` that a change set does not remove."""
-    return rows.join(changes.where(f"{CHANGE} = '{REMOVED}'").select(*key), list(key), "left_anti")
+def removed_rows(changes: DataFrame) -> DataFrame:
+    """The rows that a change set removes."""
+    return changes.where(f"{CHANGE} = '{REMOVED}'").drop(CHANGE)
 
 
 def added_rows(changes: DataFrame) -> DataFrame:

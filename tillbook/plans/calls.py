@@ -6,10 +6,12 @@ or malformed answer contributes nothing and stops nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import utc_text
+from tillbook.functions.dates import utc_date, utc_text
 from tillbook.functions.money import rounded_ratio
 from tillbook.operators.rows import keep_where, summarize
 from tillbook.schemas import TableSchema
@@ -39,7 +41,7 @@ CALL_STATUS = TableSchema(
     key=("event_id",),
 )
 # The stored table also remembers which sighting won, so that a late old answer cannot displace it.
-STORED_CALL_STATUS = CALL_STATUS.plus("response_id bigint, position int")
+STORED_CALL_STATUS = CALL_STATUS.plus("response_id bigint, position int, seen_on date", partition_column="seen_on")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -47,25 +49,28 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def _parsed(responses: DataFrame, element: str) -> DataFrame:
     """Replace ``body`` by its ``collection``, or else by the ``problem`` that makes the answer unusable.
 
-    Spark stops reading after the first JSON value. The body is therefore embedded in a larger
-    document, whose end is only reached if the body is exactly one well-formed value.
+    Spark stops reading after the first JSON value. The body is therefore set in an array between two
+    random seals that it cannot know. They are the array's first and third elements only if the body
+    is exactly one well-formed value.
     """
+    seal = uuid.uuid4().hex
     document = F.from_json(
-        F.concat(F.lit('{"answers":['), "body", F.lit('],"complete":true}')),
-        f"answers array<struct<collection: array<{element}>>>, complete boolean",
+        F.concat(F.lit(f'{{"parts":[{{"seal":"{seal}"}},'), "body", F.lit(f',{{"seal":"{seal}"}}]}}')),
+        f"parts array<struct<seal: string, collection: array<{element}>>>",
         _STRICT_JSON,
     )
-    problem = """CASE
+    sealed = " AND ".join(f"get(document.parts, {place}).seal = '{seal}'" for place in (0, 2))
+    problem = f"""CASE
         WHEN status_code <> 200 THEN concat('status ', status_code)
         WHEN body IS NULL THEN 'no body'
-        WHEN (document.complete AND size(document.answers) = 1) IS NOT TRUE THEN 'malformed body'
-        WHEN get(document.answers, 0).collection IS NULL THEN 'no collection' END"""
+        WHEN ({sealed}) IS NOT TRUE THEN 'malformed body'
+        WHEN get(document.parts, 1).collection IS NULL THEN 'no collection' END"""
     return (
         responses.withColumn("document", document)
         .selectExpr("*", f"{problem} AS problem")
         .selectExpr(
             "* EXCEPT (body, document)",
-            "CASE WHEN problem IS NULL THEN get(document.answers, 0).collection END AS collection",
+            "CASE WHEN problem IS NULL THEN get(document.parts, 1).collection END AS collection",
         )
     )
 
@@ -134,7 +139,8 @@ def unusable_responses(listings: DataFrame, answers: DataFrame) -> DataFrame:
 
 def status_reports(calls: DataFrame) -> DataFrame:
     """Sightings of identifiable calls, each in the shape of a stored status row."""
-    seen = calls.where("event_id <> ''").selectExpr("*", "fetched_at AS first_seen", "fetched_at AS last_seen")
+    times = "fetched_at AS first_seen", "fetched_at AS last_seen", f"{utc_date('fetched_at')} AS seen_on"
+    seen = calls.where("event_id <> ''").selectExpr("*", *times)
     return STORED_CALL_STATUS.conform(seen)
 
 

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
 from tillbook.functions.money import as_doubles
+from tillbook.jobs.modelling import RECONCILED_TABLES, reconcile_gold
 from tillbook.jobs.warehouse import Warehouse, load_from_model
 from tillbook.operators.rows import union_all
-from tillbook.plans import facts, marts, snapshot
-from tillbook.plans.history import customer_history
+from tillbook.plans import marts, snapshot
 from tillbook.plans.model import OrderModel
 from tillbook.plans.silver import ALL_RULES, LINES
 from tillbook.reports import customers, dashboards, estimates, locations, quality, sales
 from tillbook.sources.catalog import run_sql
-from tillbook.sources.scratch import materialize, scratch_path
+from tillbook.sources.scratch import scratch_path
 from tillbook.sources.tables import ParquetTable
 
 # Orders are summed by customer and day before the join, so that a busy shared account does not swamp one task.
@@ -211,6 +211,11 @@ def location_category_seasonality(spark: SparkSession, folder: str) -> DataFrame
     return as_doubles(sales.seasonality(OrderModel(spark, folder).priced_lines))
 
 
+def price_volume_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each restaurant's monthly change in net revenue, split by prices, units, menu range, add-ons and discounts."""
+    return as_doubles(sales.revenue_bridge(OrderModel(spark, folder).priced_lines))
+
+
 def sales_subtotals(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, distinct orders and distinct customers for every combination of month, restaurant and category."""
     return as_doubles(sales.subtotals(OrderModel(spark, folder).priced_lines))
@@ -299,12 +304,10 @@ def calendar_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily net revenue of the line facts, sales mart, order facts and snapshot, checked before they are published."""
-    model = OrderModel(spark, folder)
-    lines = materialize(model.priced_lines.drop("creation_time_utc", "printed_card_number", "item_name"))
-    orders = materialize(facts.order_facts(lines).select("user_id", "order_date", "net_revenue", "is_loyalty"))
-    customer_days = snapshot.daily_snapshot(customer_history(orders))
-    return as_doubles(quality.reconcile(lines, marts.sales_trends(lines, model.calendar), orders, customer_days))
+    """Daily net revenue of the line facts, sales mart, order facts and snapshot, each from its stored gold table."""
+    warehouse = Warehouse.in_scratch(spark)
+    load_from_model(OrderModel(spark, folder), warehouse, RECONCILED_TABLES)
+    return as_doubles(reconcile_gold(spark, warehouse.gold))
 
 
 def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillbook.functions.dates import month_index, utc_hour
+from tillbook.functions.money import rounded_ratio
 from tillbook.operators.rows import summarize
 from tillbook.operators.spans import fill_idle_days
 from tillbook.plans import facts
@@ -45,6 +46,44 @@ def seasonality(priced_lines: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(priced_lines: DataFrame) -> DataFrame:
+    """Why each restaurant's net revenue differs from the month before. The five effects add up to the change.
+
+    For an item sold in both months, the change in units at the earlier mean price is volume and the
+    rest is price. An item sold in only one of them is menu range. Each month's item totals are
+    entered twice, as its own and as the next month's earlier side, so no join is needed.
+    """
+    measures = {"units": "item_quantity", "gross": "item_gross_amount", "addon": "addon_amount"}
+    measures |= {"discount": "discount_amount", "net": "net_revenue"}
+    months = summarize(
+        priced_lines,
+        ["restaurant_id", "item_name", "trunc(order_date, 'month') AS sold_in"],
+        **{name: f"sum({column})" for name, column in measures.items()},
+    )
+    items = summarize(
+        months.selectExpr("*", "stack(2, sold_in, 1, add_months(sold_in, 1), -1) AS (month_start, side)"),
+        ["restaurant_id", "month_start", "item_name"],
+        earlier_units="sum(units) FILTER (WHERE side < 0)",
+        earlier_gross="sum(gross) FILTER (WHERE side < 0)",
+        still_sold="bool_or(side > 0)",
+        **{f"more_{name}": f"sum(IF(side > 0, {name}, -{name}))" for name in measures},
+    )
+    in_both = "still_sold AND earlier_units IS NOT NULL"
+    volume = f"IF({in_both}, {rounded_ratio('more_units * earlier_gross', 'earlier_units', 2)}, 0) AS volume"
+    bridge = summarize(
+        items.selectExpr("*", volume),
+        ["restaurant_id", "month_start"],
+        price_effect=f"sum(IF({in_both}, more_gross - volume, 0))",
+        volume_effect="sum(volume)",
+        range_effect=f"sum(IF({in_both}, 0, more_gross))",
+        addon_effect="sum(more_addon)",
+        discount_effect="-sum(more_discount)",
+        net_change="sum(more_net)",
+        comparable="bool_or(still_sold) AND count(earlier_units) > 0",
+    )
+    return bridge.where("comparable").drop("comparable")
+
+
 def subtotals(priced_lines: DataFrame) -> DataFrame:
     """Sales with exact distinct orders and customers for every subset of month, restaurant and category.
 

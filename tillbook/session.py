@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,11 +14,13 @@ T = TypeVar("T")
 
 # No result depends on these. The jobs, and above all the micro-batches of a stream, run the same
 # stages again and again, so compiled code is kept for longer and shared between equal stages.
-# They run unattended, so no web page is served; use the event log to see their stages.
+# A table's date folders are listed by a few tasks rather than by one task each.
+# The jobs run unattended, so no web page is served; use the event log to see their stages.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     "spark.ui.enabled": "false",
 }
 
@@ -28,32 +30,11 @@ def session_builder(app_name: str = "tillbook") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 
-@contextmanager
-def partitioned_io(spark: SparkSession) -> Iterator[None]:
-    """Tune the session for tables of many date folders, except where the caller has chosen a value.
-
-    Listing takes one task per core instead of one per folder, and a small table is not coalesced
-    into a single task that would then open every folder's file in turn. Results are unaffected.
-    """
-    tuning = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-    }
-    unset = [key for key in tuning if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, tuning[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent actions at once, so that one's tail does not idle the cluster.
 
     All of them have ended when this returns or raises the first failure.
     """
-    with partitioned_io(spark), ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -2,26 +2,58 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions import csv_text
-from tillbook.sources.scratch import materialize_measured
-
-
-def _headers(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
-    """Each file's header. Only lines that mention a declared name go beyond the scan."""
-    mentions_column = " OR ".join(f"contains(line, '{name}')" for name in columns)
-    return (
-        spark.read.text(folder)
-        .where("_metadata.file_block_start = 0")
-        .selectExpr("_metadata.file_path AS file", "monotonically_increasing_id() AS place", "lower(value) AS line")
-        .where(mentions_column)
-        .groupBy("file")
-        .agg(csv_text.header_names(F.min_by("line", "place")).alias("header"))
+
+READ_OPTIONS = {"multiLine": True, "escape": '"'}
+_ONE_FILE_PER_TASK = {"spark.sql.files.maxPartitionBytes": "1", "spark.sql.files.maxPartitionNum": str(2**31 - 1)}
+
+
+class _Layout(NamedTuple):
+    """Where the wanted columns stand in a file, and whether a line feed in its header hides that records end in CRLF."""
+
+    positions: tuple[int, ...]
+    hidden_crlf: bool
+
+
+def _records(spark: SparkSession, folder: str, width: int, **options) -> DataFrame:
+    slots = [f"field_{index}" for index in range(width)]
+    rows = spark.read.csv(folder, schema=", ".join(f"{slot} string" for slot in slots), **READ_OPTIONS, **options)
+    return rows.selectExpr("_metadata.file_path AS file", f"array({', '.join(slots)}) AS fields")
+
+
+def _layouts(spark: SparkSession, folder: str, columns: Sequence[str], width: int = 64) -> dict[str, _Layout]:
+    """Each file's layout, from its first record. Like Spark's own listing, this holds one entry per file.
+
+    Every file gets a task of its own, and a limit ends each task after its first record, which is observed on the way.
+    """
+    session = spark.newSession()
+    inherited = {key: value for key, value in spark.conf.getAll.items() if session.conf.get(key, None) != value}
+    for key, value in (inherited | _ONE_FILE_PER_TASK).items():
+        session.conf.set(key, value)
+    bare = f"""btrim(name, '{csv_text.BYTE_ORDER_MARK} "\\r')"""
+    headers = _records(session, folder, width, header=False).selectExpr(
+        "file",
+        f"transform(fields, name -> lower({bare})) AS header",
+        "endswith(concat_ws('', fields), '\\r') AS hidden_crlf",
     )
+    seen = Observation()
+    headers.observe(
+        seen,
+        F.expr(f"collect_list(struct(file, {csv_text.column_positions('header', columns)}, hidden_crlf)) AS layouts"),
+        F.expr(f"bool_or(size(array_compact(slice(header, {width // 2}, {width}))) > 0) AS may_be_wider"),
+    ).limit(1).write.format("noop").mode("overwrite").save()
+    found = seen.get
+    if found["may_be_wider"]:
+        return _layouts(spark, folder, columns, 4 * width)
+    return {file: _Layout(tuple(positions), crlf) for file, positions, crlf in reversed(found["layouts"])}
 
 
 def read_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
@@ -30,26 +62,29 @@ def read_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str]) ->
     Spark binds CSV fields by position, which would silently shift the values of a file whose
     columns come in another order. Absent columns are null and unknown ones are dropped.
     """
-    layouts, found = materialize_measured(
-        _headers(spark, folder, columns).selectExpr(
-            "file", f"{csv_text.column_positions('header', columns)} AS positions"
-        ),
-        last_position="greatest(max(array_max(positions)), 0)",
-    )
-    slots = [f"field_{index}" for index in range(found["last_position"] + 1)]
-    rows = spark.read.csv(
-        folder, schema=", ".join(f"{slot} string" for slot in slots), header=True, multiLine=True, escape='"'
-    )
-    return (
-        rows.selectExpr("_metadata.file_path AS file", f"array({', '.join(slots)}) AS fields")
-        .join(layouts, "file", "left")
-        .selectExpr(*csv_text.bound_columns("fields", "positions", columns))
-    )
+    layouts = _layouts(spark, folder, columns)
+    frequency = Counter([layout.positions for layout in layouts.values()] or [(-1,) * len(columns)])
+    ((usual, _),), width = frequency.most_common(1), max(0, *map(max, frequency)) + 1
+    rows = _records(spark, folder, width, header=True)
+    if crlf_files := [file for file, layout in layouts.items() if layout.hidden_crlf]:
+        is_crlf = F.col("file").isin(crlf_files)
+        rows = rows.where(~is_crlf).union(_records(spark, folder, width, header=True, lineSep="\r\n").where(is_crlf))
+    positions = f"array({', '.join(map(str, usual))})"
+    if unusual := {file: layout.positions for file, layout in layouts.items() if layout.positions != usual}:
+        listed = pa.table({"file": list(unusual), "positions": pa.array(unusual.values(), pa.list_(pa.int32()))})
+        rows, positions = rows.join(spark.createDataFrame(listed), "file", "left"), f"coalesce(positions, {positions})"
+    return rows.selectExpr(*csv_text.bound_columns("fields", positions, columns))
+
 
+def write_csv_folder(frame: DataFrame, folder: str, partition_column: str | None = None) -> None:
+    """Write header CSV files that keep every value as it is, padding included.
 
-def write_csv_folder(frame: DataFrame, folder: str) -> None:
-    """Replace ``folder`` by header CSV files that keep every value as it is, padding included."""
-    frame.write.csv(
+    They replace ``folder``, or with a ``partition_column`` only the subfolders of its values.
+    """
+    writer = frame.write
+    if partition_column:
+        writer = frame.hint("rebalance", partition_column).write.partitionBy(partition_column)
+    writer.option("partitionOverwriteMode", "dynamic").csv(
         folder,
         mode="overwrite",
         header=True,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +30,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """The paths of those ``names`` that exist in ``folder``, which is not listed."""
+    system, location = _locate(spark, folder)
+    return [child(folder, name) for name in names if system.exists(location.suffix(f"/{name}"))]
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files of one folder into another. After a stop, a second call moves the rest."""
+    system, folder = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    for name in list_names(spark, source):
+        if not name.startswith("_") and not system.rename(folder.suffix(f"/{name}"), destination.suffix(f"/{name}")):
+            raise OSError(f"could not move {name} to {target}")
+
+
 def fingerprint(spark: SparkSession, folders: Sequence[str]) -> int | None:
     """A number that changes when a file in the ``folders`` is added, removed or rewritten. No contents are read."""
     listing = spark.read.format("binaryFile").load(list(folders))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,12 +38,14 @@ class Journal:
 
     @classmethod
     def due(cls, spark: SparkSession, root: str) -> list[Journal]:
-        """The run that was cut short, if there is one, followed by a new run."""
+        """The runs that were cut short since the last finished one, oldest first, followed by a new run."""
         latest = cls.latest(spark, root)
-        if latest is None:
-            return [cls(spark, root, 0)]
-        new = cls(spark, root, latest.number + 1)
-        return [new] if latest.is_finished else [latest, new]
+        runs = [cls(spark, root, latest.number + 1 if latest else 0)]
+        while runs[0].number and not (earlier := cls(spark, root, runs[0].number - 1)).is_finished:
+            if not files.exists(spark, earlier._folder):
+                break
+            runs.insert(0, earlier)
+        return runs
 
     def _marker(self, step: str) -> str:
         return files.child(self._folder, f"{step}.done")
@@ -75,6 +77,10 @@ class Journal:
         reader = self.spark.read.schema(StructType.fromJson(staged["schema"]))
         return reader.parquet(files.child(self._folder, staged["folder"]))
 
+    def staged_folder(self, step: str) -> str:
+        """Where the rows of a completed ``stage`` lie."""
+        return files.child(self._folder, json.loads(files.read_text(self.spark, self._marker(step)))["folder"])
+
     def release(self, step: str) -> None:
         """Free staged rows that no step will read again. Those staged before a restart are left alone."""
         if step in self._staged_here:
@@ -85,8 +91,8 @@ class Journal:
         """Whether the whole run is complete."""
         return self.is_done("finished")
 
-    def finish(self, keep: Collection[str] = ()) -> None:
-        """Record that the run is complete, and free the rows staged by all its steps but those to ``keep``."""
+    def finish(self) -> None:
+        """Record that the run is complete, and free the rows that its steps staged."""
         self.once("finished", lambda: None)
-        for step in set(self._staged_here).difference(keep):
+        for step in list(self._staged_here):
             self.release(step)

@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -20,16 +21,23 @@ from tillbook.sources.files import OwnFolder, child
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
-def _shared_folder(spark: SparkSession) -> str:
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="tillbook-")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a session on a single machine may leave it unnamed."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 @cache
@@ -39,15 +47,32 @@ def _session_folder(spark: SparkSession, shared: str) -> str:
     return folder.path
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
+def lasting_path(spark: SparkSession, label: str) -> str:
     """An unused path whose contents last until the application ends."""
-    return child(_session_folder(spark, _shared_folder(spark)), f"{label}-{uuid.uuid4().hex}")
+    return child(_session_folder(spark, shared_folder(spark)), f"{label}-{uuid.uuid4().hex}")
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path whose contents last until the innermost ``scratch_scope`` ends, or else the application."""
+    scope = _scope.get()
+    return child(scope, f"{label}-{uuid.uuid4().hex}") if scope else lasting_path(spark, label)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made within the block when it ends. Results that read them must be used before."""
+    with temporary_path(spark) as path:
+        outer = _scope.set(path)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 @contextmanager
 def temporary_path(spark: SparkSession) -> Iterator[str]:
     """An unused path whose contents are removed when the block ends."""
-    folder = OwnFolder(spark, _shared_folder(spark), "tillbook")
+    folder = OwnFolder(spark, shared_folder(spark), "tillbook")
     try:
         yield child(folder.path, "table")
     finally:

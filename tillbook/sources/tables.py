@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.functions.dates import date_literal
-from tillbook.operators.changes import KeySet, added_rows, surviving_rows
+from tillbook.operators.changes import KeySet, added_rows, difference
 from tillbook.schemas import TableSchema
-from tillbook.session import partitioned_io
 from tillbook.sources import files
 from tillbook.sources.journal import Journal
 
+# The value of a partition column. As text it must be fit for a folder's name.
+Part = date | int | str
+
 
 def empty_frame(spark: SparkSession, schema: TableSchema) -> DataFrame:
     """No rows, with the declared columns."""
@@ -28,11 +31,6 @@ def literal_frame(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> Da
     return schema.conform(spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=schema.columns)))
 
 
-def changes_step(schema: TableSchema) -> str:
-    """The journal step under which a merge stages the table's change set."""
-    return f"{schema.name}-changes"
-
-
 class ParquetTable:
     """The table ``schema`` in its folder below ``root``."""
 
@@ -43,80 +41,113 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The stored rows under the declared schema."""
-        with partitioned_io(self.spark):
-            return self.spark.read.schema(self.schema.ddl).parquet(self.path).selectExpr(*self.schema.columns)
+        return self.spark.read.schema(self.schema.ddl).parquet(self.path).selectExpr(*self.schema.columns)
 
     def read_or_empty(self) -> DataFrame:
         """The rows of a table that its job creates on first use."""
         return self.read() if files.exists(self.spark, self.path) else empty_frame(self.spark, self.schema)
 
-    def days_of(self, rows: DataFrame) -> list[date]:
-        """The date partitions that ``rows`` fall into."""
-        return sorted(day for (day,) in rows.select(self.schema.partition_column).distinct().collect())
+    def _folder_name(self, part: Part) -> str:
+        return f"{self.schema.partition_column}={part}"
 
-    def _on_days(self, rows: DataFrame, days: Collection[date]) -> DataFrame:
-        listed = ", ".join(map(date_literal, days))
-        return rows.where(f"{self.schema.partition_column} IN ({listed})" if days else "false")
+    def folder_of(self, part: Part) -> str:
+        """Where one partition lies."""
+        return files.child(self.path, self._folder_name(part))
 
-    def read_days(self, days: Collection[date]) -> DataFrame:
-        """The rows of the given date partitions. No other files are opened."""
-        return self._on_days(self.read_or_empty(), days)
+    def listed_parts(self) -> list[str]:
+        """The partitions that have a folder, in order and as text. Some may have been emptied."""
+        prefix, names = self._folder_name(""), files.list_names(self.spark, self.path)
+        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
-    def rows_matching(self, keys: KeySet) -> DataFrame:
-        """The rows that have one of the ``keys``.
+    def last_day(self) -> date | None:
+        """The latest date partition that has rows. No earlier one is opened."""
+        filled = (day for day in reversed(self.listed_parts()) if not self.read_parts([day]).isEmpty())
+        return next(map(date.fromisoformat, filled), None)
 
-        The key columns alone are searched first, so whole rows are read only from the dates that matter.
-        """
-        rows = self.read_or_empty()
-        if self.schema.partition_column:
-            rows = self._on_days(rows, self.days_of(keys.pick(rows)))
-        return keys.pick(rows)
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        rows = self.schema.conform(rows)
-        column = self.schema.partition_column
-        # Rebalancing gives each date few files, and splits a date that is too large for one task.
-        writer = rows.hint("rebalance", column).write.partitionBy(column) if column else rows.write
-        with partitioned_io(self.spark):
-            writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, mode="overwrite")
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table, even by no rows."""
-        self._write(rows, "static")
-
-    def overwrite_partition(self, value: date | int, rows: DataFrame) -> None:
+    def parts_of(self, rows: DataFrame) -> list[Part]:
+        """The partitions that ``rows`` fall into."""
+        return sorted(part for (part,) in rows.select(self.schema.partition_column).distinct().collect())
+
+    def _stored_folders(self, parts: Iterable[Part]) -> list[str]:
+        return files.existing(self.spark, self.path, map(self._folder_name, parts))
+
+    def read_parts(self, parts: Iterable[Part]) -> DataFrame:
+        """The rows of the given partitions. No other folder is listed or opened."""
+        if not (folders := self._stored_folders(parts)):
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema.ddl).option("basePath", self.path)
+        return reader.parquet(*folders).selectExpr(*self.schema.columns)
+
+    def rows_matching(self, keys: KeySet) -> DataFrame:
+        """The rows that have one of the ``keys``, by a scan of the table."""
+        return keys.pick(self.read_or_empty())
+
+    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str, **measures: str) -> dict[str, Any]:
+        column, observation = self.schema.partition_column, Observation()
+        rows = rows.select(*self.schema.columns)
+        if column:
+            # Rebalancing gives each partition few files, and splits one that is too large for one task.
+            rows = rows.hint("rebalance", column)
+        if measures:
+            rows = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+        writer = self.schema.conform(rows).write.option("partitionOverwriteMode", overwrite_mode)
+        writer.parquet(self.path, mode=mode, partitionBy=column)
+        return observation.get if measures else {}
+
+    def overwrite(self, rows: DataFrame, **measures: str) -> dict[str, Any]:
+        """Replace the whole table, even by no rows, and return named SQL aggregates of ``rows`` from the same pass."""
+        return self._write(rows, "overwrite", "static", **measures)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as new files. A repeated call adds them again."""
+        self._write(rows, "append", "static")
+
+    def overwrite_partition(self, part: Part, rows: DataFrame) -> None:
         """Replace one partition, even by no rows."""
-        column = self.schema.partition_column
-        stored = rows.select(*(name for name in self.schema.columns if name != column))
-        stored.write.parquet(files.child(self.path, f"{column}={value}"), mode="overwrite")
+        stored = rows.select(*(name for name in self.schema.columns if name != self.schema.partition_column))
+        stored.write.parquet(self.folder_of(part), mode="overwrite")
 
-    def overwrite_days(self, rows: DataFrame, emptied: Collection[date] = ()) -> None:
-        """Replace the dates that ``rows`` fall on, clear the ``emptied`` ones, and touch no others."""
-        self._write(rows, "dynamic")
-        for day in emptied:
-            self.overwrite_partition(day, empty_frame(self.spark, self.schema))
+    def overwrite_parts(self, rows: DataFrame, parts: Collection[Part] = ()) -> None:
+        """Replace the partitions that ``rows`` fall into, clear the other ``parts``, and touch no further ones."""
+        self._write(rows, "overwrite", "dynamic")
+        for part in set(parts).difference(self.parts_of(rows)) if parts else ():
+            self.overwrite_partition(part, empty_frame(self.spark, self.schema))
 
     def merge(self, journal: Journal, build: Callable[[], DataFrame]) -> DataFrame:
-        """Apply the change set of ``build`` once in the journal's run, rewriting only the dates it touches.
+        """Apply the change set of ``build`` once in the journal's run, rewriting only the partitions it touches.
 
-        The changes, and the rows that stay on those dates, are staged first. A stop in the middle of the
+        The changes, and the rows that stay there, are staged first. A stop in the middle of the
         overwrite then loses nothing, because the restart overwrites from the staged rows. Returns the change set.
         """
         name = self.schema.name
-        changes = journal.stage(changes_step(self.schema), build)
+        changes = journal.stage(f"{name}-changes", build)
+        journal.once(f"{name}-published", lambda: self._publish(journal, changes))
+        journal.release(f"{name}-contents")
+        return changes
+
+    def restate(self, journal: Journal, build: Callable[[], tuple[DataFrame, DataFrame]]) -> DataFrame:
+        """Like ``merge``, where ``build`` gives some of the stored rows and the rows that should take their place."""
+
+        def changes() -> DataFrame:
+            old, new = build()
+            return difference(old, self.schema.conform(new))
+
+        return self.merge(journal, changes)
+
+    def _publish(self, journal: Journal, changes: DataFrame) -> None:
+        step, added = f"{self.schema.name}-contents", added_rows(changes)
 
         def staged(read: Callable[[], DataFrame]) -> DataFrame:
-            survivors = journal.stage(f"{name}-survivors", lambda: surviving_rows(read(), changes, self.schema.key))
-            return survivors.unionByName(added_rows(changes))
-
-        def publish() -> None:
-            if self.schema.partition_column is None:
-                if not changes.isEmpty():
-                    self.overwrite(staged(self.read_or_empty))
-            elif days := self.days_of(changes):
-                contents = staged(lambda: self.read_days(days))
-                self.overwrite_days(contents, emptied=set(days).difference(self.days_of(contents)))
-
-        journal.once(f"{name}-published", publish)
-        journal.release(f"{name}-survivors")
-        return changes
+            return journal.stage(step, lambda: KeySet(changes, *self.schema.key).drop(read()).unionByName(added))
+
+        if self.schema.partition_column is None:
+            # The staged files become the table, so its rows are written only once.
+            if not changes.isEmpty():
+                staged(self.read_or_empty)
+                journal.once(f"{self.schema.name}-cleared", lambda: self.overwrite(empty_frame(self.spark, self.schema)))
+                files.move_files(self.spark, journal.staged_folder(step), self.path)
+        elif parts := self.parts_of(changes):
+            if journal.is_done(step) or self._stored_folders(parts):
+                self.overwrite_parts(staged(lambda: self.read_parts(parts)), parts)
+            else:
+                self.overwrite_parts(added)

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.jobs.scheduled_calls import merge_call_status
+from tillbook.jobs.scheduled_calls import call_status_table, merge_call_status
 from tillbook.operators.changes import SIGN, KeySet
 from tillbook.operators.rows import summarize
 from tillbook.plans import calls
 from tillbook.schemas import CALL_RESPONSES, LISTING_RESPONSES, TableSchema
+from tillbook.sources.indexed_tables import bucket_of
+from tillbook.sources.journal import Journal
 from tillbook.sources.raw import read_raw
-from tillbook.sources.scratch import materialize
-from tillbook.streaming.views import LiveView, restate
+from tillbook.streaming.views import FixedInput, LiveView
 
 CALL_METRICS = TableSchema(
     "call_metrics",
     "organization string, event_type string, total_scheduled_calls bigint, completed_calls bigint, "
-    "completed_calls_percentage double",
+    "completed_calls_percentage double, bucket int",
     key=("organization", "event_type"),
+    partition_column="bucket",
 )
+_BUCKET = f"{bucket_of('organization')} AS bucket"
 
 
 class CallMetrics(LiveView):
@@ -28,34 +31,36 @@ class CallMetrics(LiveView):
 
     def __init__(self, spark: SparkSession, folder: str, listing_responses: DataFrame):
         super().__init__(spark, folder)
-        self._listed = materialize(calls.listed_types(calls.parse_listings(listing_responses)))
+        self._listed = FixedInput(calls.listed_types(calls.parse_listings(listing_responses)), "run_id")
         self._metrics = self._table(CALL_METRICS)
 
     @classmethod
     def over(cls, spark: SparkSession, tables: str, folder: str) -> CallMetrics:
         return cls(spark, folder, read_raw(spark, tables, LISTING_RESPONSES))
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, journal: Journal) -> None:
         """Merge the responses into each call's status, and move the counts by what changed."""
-        changes = merge_call_status(self._table(calls.STORED_CALL_STATUS), batch_id, batch, self._listed)
-        groups = KeySet(changes, *CALL_METRICS.key)
+        listed = self._listed.rows_matching(KeySet(batch, "run_id"))
+        changes = merge_call_status(call_status_table(self.spark, self.folder), journal, batch, listed)
 
-        def figures() -> DataFrame:
+        def old_and_new() -> tuple[DataFrame, DataFrame]:
             """The stored counts, less the calls' old states, plus their new ones."""
             effects = changes.selectExpr(
                 *CALL_METRICS.key,
+                _BUCKET,
                 f"{SIGN} AS total_scheduled_calls",
                 f"IF({calls.IS_COMPLETED}, {SIGN}, 0) AS completed_calls",
             )
+            old = KeySet(changes, *CALL_METRICS.key).pick(self._metrics.read_parts(self._metrics.parts_of(effects)))
             counts = summarize(
-                self._metrics.rows_matching(groups).select(*effects.columns).unionByName(effects),
-                CALL_METRICS.key,
+                old.select(*effects.columns).unionByName(effects),
+                [*CALL_METRICS.key, "bucket"],
                 total_scheduled_calls="sum(total_scheduled_calls)",
                 completed_calls="sum(completed_calls)",
             )
-            return calls.with_completion_rate(counts.where("total_scheduled_calls > 0"))
+            return old, calls.with_completion_rate(counts.where("total_scheduled_calls > 0"))
 
-        restate(self._metrics, batch_id, groups, figures)
+        self._metrics.restate(journal, old_and_new)
 
     def read(self) -> DataFrame:
-        return self._metrics.read_or_empty()
+        return self._metrics.read_or_empty().drop("bucket")

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.jobs.incremental import LINE_IDS, SilverBatch
 from tillbook.operators.changes import KeySet
 from tillbook.operators.rows import summarize
 from tillbook.operators.validation import REASON
@@ -13,10 +12,11 @@ from tillbook.plans.silver import LINES
 from tillbook.schemas import TableSchema
 from tillbook.session import run_together
 from tillbook.sources.files import child
+from tillbook.sources.indexed_tables import IndexedTable
 from tillbook.sources.journal import Journal
-from tillbook.sources.scratch import materialize, temporary_path
+from tillbook.sources.scratch import materialize, scratch_scope
 from tillbook.sources.tables import ParquetTable
-from tillbook.streaming.views import LiveView, restate, silver_changes
+from tillbook.streaming.views import LiveView, offer
 
 REJECT_RATES = TableSchema(
     "reject_rates",
@@ -34,22 +34,17 @@ class LiveSilverLines(LiveView):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.silver = ParquetTable(spark, child(folder, "silver"), LINES.silver)
+        self.silver = IndexedTable(spark, child(folder, "silver"), LINES.silver, *LINE_IDS)
         rejects = LINES.quarantine.plus("batch_id bigint", partition_column="batch_id")
         self.quarantine = ParquetTable(spark, child(folder, "quarantine"), rejects)
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, journal: Journal) -> None:
         """Merge the valid rows into silver, and write the others as the batch's quarantine partition."""
-        journal = Journal(self.spark, child(self.folder, "journal"), batch_id)
-        if journal.is_finished:
-            return
-        checked = LINES.check(batch)
         run_together(
             self.spark,
-            partial(self.silver.merge, journal, partial(silver_changes, self.silver, LINES, checked)),
-            partial(self.quarantine.overwrite_partition, batch_id, LINES.rejected(checked)),
+            lambda: SilverBatch(journal, offer(self.silver, LINES, batch)),
+            lambda: self.quarantine.overwrite_partition(journal.number, LINES.rejected(LINES.check(batch))),
         )
-        journal.finish()
 
     def read(self) -> DataFrame:
         return self.silver.read_or_empty()
@@ -75,11 +70,13 @@ class RejectMonitor(LiveView):
         return counts.selectExpr("*", "100 * rejected_rows / raw_rows AS reject_pct")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the new totals of the groups that the batch added to."""
         # The state store only advances if the batch is evaluated, also when it is a replay.
-        with temporary_path(self.spark) as path:
-            totals = materialize(batch, path)
-            restate(self._rates, batch_id, KeySet(totals, *REJECT_RATES.key), lambda: totals)
+        with scratch_scope(self.spark):
+            super().update(materialize(batch), batch_id)
+
+    def apply(self, batch: DataFrame, journal: Journal) -> None:
+        """Store the new totals of the groups that the batch added to."""
+        self._rates.restate(journal, lambda: (self._rates.rows_matching(KeySet(batch, *REJECT_RATES.key)), batch))
 
     def read(self) -> DataFrame:
         return self._rates.read_or_empty()

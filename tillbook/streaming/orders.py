@@ -6,99 +6,111 @@ name the hours, orders and customers to recompute, so a correction also leaves t
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
-from tillbook.functions.dates import date_literal, utc_hour_start
-from tillbook.functions.money import EXACT
-from tillbook.operators.changes import SIGN, KeySet, difference
+from tillbook.functions.dates import utc_hour_start
+from tillbook.functions.money import EXACT, as_doubles
+from tillbook.jobs.incremental import LINE_IDS, Offer, SilverBatch, merge_customers
+from tillbook.operators.changes import KeySet
 from tillbook.operators.rows import summarize, union_all
-from tillbook.operators.validation import TableRules
 from tillbook.plans import facts
 from tillbook.plans.silver import LINES, OPTIONS
 from tillbook.plans.snapshot import DEFAULT_SETTINGS, SnapshotSettings
 from tillbook.reports.customers import lapses
 from tillbook.schemas import TableSchema
-from tillbook.session import run_together
+from tillbook.sources.indexed_tables import IndexedTable
+from tillbook.sources.journal import Journal
 from tillbook.sources.raw import read_raw
-from tillbook.sources.scratch import materialize
-from tillbook.streaming.views import LiveView, restate, silver_changes
+from tillbook.sources.tables import ParquetTable
+from tillbook.streaming.views import FixedInput, LiveView, offer
 
 LINES_WITH_HOUR = replace(
     LINES,
     silver=LINES.silver.plus("window_start timestamp"),
     additions={**LINES.additions, "window_start": utc_hour_start("creation_time_utc")},
 )
+# Options have no date, so each stays with the batch that brought it.
+OPTIONS_BY_BATCH = OPTIONS.silver.plus("batch_id bigint", partition_column="batch_id")
 HOURLY_SALES = TableSchema(
     "hourly_sales",
     "restaurant_id string, window_start timestamp, line_count bigint, order_count bigint, items_sold bigint, "
-    "item_gross_amount double",
+    "item_gross_amount double, order_date date",
     key=("restaurant_id", "window_start"),
+    partition_column="order_date",
 )
 ORDER_TOTALS = TableSchema(
     "order_totals",
     "order_id string, order_date date, lineitem_count bigint, gross_revenue double, discount_amount double, "
     "net_revenue double, has_discount boolean",
     key=("order_id",),
+    partition_column="order_date",
+)
+ORDER_OWNERS = TableSchema(
+    "orders", "order_id string, user_id string, order_date date", key=("order_id",), partition_column="order_date"
 )
-ORDER_OWNERS = TableSchema("orders", "order_id string, user_id string, order_date date", key=("order_id",))
 ORDER_VALUES = ORDER_OWNERS.plus(f"net_revenue {EXACT}, is_loyalty boolean")
-ORDER_DAYS = TableSchema("order_days", "order_date date, orders bigint", key=("order_date",))
+CUSTOMER_VALUES = replace(
+    schemas.DIM_CUSTOMER, ddl=schemas.DIM_CUSTOMER.ddl.replace("double", EXACT), partition_column="last_order_date"
+)
 CHURN_ALERTS = TableSchema(
     "churn_alerts",
     "user_id string, alert_date date, last_order_date date, returned_on date",
     key=("user_id", "alert_date"),
+    partition_column="last_order_date",
 )
 
 
-class _SilverBackedView(LiveView):
-    """A view that keeps its own silver rows beside its ``result`` table."""
-
-    result: TableSchema
+class _OrderView(LiveView):
+    """A view that keeps its own silver lines, and one row per order on the order's date."""
 
-    def _absorb(self, rules: TableRules, raw: DataFrame, batch_id: int) -> DataFrame:
-        """Merge raw rows into the view's copy of a silver table, and return the change set."""
-        table = self._table(rules.silver)
-        return table.commit(batch_id, lambda: silver_changes(table, rules, rules.check(raw)))
+    def _offer_lines(self, raw: DataFrame) -> Offer:
+        return offer(IndexedTable(self.spark, self.folder, LINES.silver, *LINE_IDS), LINES, raw)
 
-    def _silver(self, rules: TableRules, keys: KeySet) -> DataFrame:
-        return self._table(rules.silver).rows_matching(keys)
-
-    def read(self) -> DataFrame:
-        return self._table(self.result).read_or_empty()
+    @staticmethod
+    def _restate_orders(
+        table: ParquetTable, silver: SilverBatch, journal: Journal, plan: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Make ``plan`` of their lines the rows of the touched orders. They lie on the dates of those lines."""
+        return table.restate(
+            journal,
+            lambda: (silver.orders.pick(table.read_parts(silver.parts[LINES.name])), plan(silver.rows(LINES.name))),
+        )
 
 
-class HourlySales(_SilverBackedView):
+class HourlySales(LiveView):
     """Lines, orders, items and gross item sales per restaurant and UTC hour of the order."""
 
-    result = HOURLY_SALES
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, journal: Journal) -> None:
         """Recompute the hours that gained or lost a line."""
-        hours = KeySet(self._absorb(LINES_WITH_HOUR, batch, batch_id), *HOURLY_SALES.key)
-
-        def totals() -> DataFrame:
-            return summarize(
-                self._silver(LINES_WITH_HOUR, hours),
-                HOURLY_SALES.key,
+        lines, sales = IndexedTable(self.spark, self.folder, LINES_WITH_HOUR.silver), self._table(HOURLY_SALES)
+        changes = SilverBatch(journal, offer(lines, LINES_WITH_HOUR, batch)).changes[LINES.name]
+
+        def old_and_new() -> tuple[DataFrame, DataFrame]:
+            hours, days = KeySet(changes, *HOURLY_SALES.key), lines.parts_of(changes)
+            return hours.pick(sales.read_parts(days)), summarize(
+                hours.pick(lines.read_parts(days)),
+                [*HOURLY_SALES.key, "order_date"],
                 line_count="count(*)",
                 order_count="count(DISTINCT order_id)",
                 items_sold="sum(item_quantity)",
                 item_gross_amount="sum(item_price * item_quantity)",
             )
 
-        restate(self._table(HOURLY_SALES), batch_id, hours, totals)
+        sales.restate(journal, old_and_new)
 
+    def read(self) -> DataFrame:
+        return self._table(HOURLY_SALES).read_or_empty().drop("order_date")
 
-class OrderTotals(_SilverBackedView):
+
+class OrderTotals(_OrderView):
     """Each order's revenue, from lines and options that arrive separately and in any order."""
 
     follows = (schemas.RAW_ORDER_ITEMS, schemas.RAW_OPTIONS)
-    result = ORDER_TOTALS
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The two raw streams as one, so that one checkpoint covers both."""
@@ -106,93 +118,91 @@ class OrderTotals(_SilverBackedView):
         tagged = lines.selectExpr("*", "true AS is_line")
         return tagged.unionByName(options.selectExpr("*", "false AS is_line"), allowMissingColumns=True)
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, journal: Journal) -> None:
         """Reprice the orders that gained or lost a line or an option."""
-        changes = run_together(
-            self.spark,
-            partial(self._absorb, LINES, batch.where("is_line").selectExpr(*LINES.raw.columns), batch_id),
-            partial(self._absorb, OPTIONS, batch.where("NOT is_line").selectExpr(*OPTIONS.raw.columns), batch_id),
+        options = batch.where("NOT is_line").selectExpr(*OPTIONS.raw.columns, f"{journal.number}L AS batch_id")
+        silver = SilverBatch(
+            journal,
+            self._offer_lines(batch.where("is_line").selectExpr(*LINES.raw.columns)),
+            offer(IndexedTable(self.spark, self.folder, OPTIONS_BY_BATCH, "order_id"), OPTIONS, options),
         )
-        orders = KeySet(union_all(changed.select("order_id") for changed in changes), "order_id")
 
-        def totals() -> DataFrame:
-            return facts.order_facts(facts.line_facts(self._silver(LINES, orders), self._silver(OPTIONS, orders)))
+        def totals(lines: DataFrame) -> DataFrame:
+            return facts.order_facts(facts.line_facts(lines, silver.rows(OPTIONS.name)))
+
+        self._restate_orders(self._table(ORDER_TOTALS), silver, journal, totals)
 
-        restate(self._table(ORDER_TOTALS), batch_id, orders, totals)
+    def read(self) -> DataFrame:
+        return self._table(ORDER_TOTALS).read_or_empty()
 
 
-class CustomerValue(_SilverBackedView):
+class CustomerValue(_OrderView):
     """The customer dimension, with lines priced by a fixed table of silver ``options``."""
 
-    result = schemas.DIM_CUSTOMER
-
     def __init__(self, spark: SparkSession, folder: str, options: DataFrame):
         super().__init__(spark, folder)
-        self._options = options
+        priced = options.where("option_price <> 0").select(*facts.LINE_KEY, "option_price", "option_quantity")
+        self._options = FixedInput(priced, "order_id")
+        self._orders = IndexedTable(spark, folder, ORDER_VALUES, "user_id")
+        self._customers = IndexedTable(spark, folder, CUSTOMER_VALUES)
 
     @classmethod
     def over(cls, spark: SparkSession, tables: str, folder: str) -> CustomerValue:
-        return cls(spark, folder, materialize(OPTIONS.clean(read_raw(spark, tables, OPTIONS.raw))))
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        """Reprice the changed orders, then recompute the customers who had or now have them."""
-        values = self._table(ORDER_VALUES)
-        orders = KeySet(self._absorb(LINES, batch, batch_id), "order_id")
+        return cls(spark, folder, OPTIONS.clean(read_raw(spark, tables, OPTIONS.raw)))
 
-        def repriced() -> DataFrame:
-            return facts.order_facts(facts.line_facts(self._silver(LINES, orders), orders.pick(self._options)))
+    def apply(self, batch: DataFrame, journal: Journal) -> None:
+        """Reprice the changed orders, then update the customers who had or now have them."""
+        silver = SilverBatch(journal, self._offer_lines(batch))
 
-        customers = KeySet(restate(values, batch_id, orders, repriced), "user_id")
+        def values(lines: DataFrame) -> DataFrame:
+            return facts.order_facts(facts.line_facts(lines, self._options.rows_matching(silver.orders)))
 
-        def lifetimes() -> DataFrame:
-            return facts.customer_dimension(values.rows_matching(customers))
+        repriced = self._restate_orders(self._orders, silver, journal, values)
+        merge_customers(self._customers, self._orders, repriced, journal)
 
-        restate(self._table(self.result), batch_id, customers, lifetimes)
+    def read(self) -> DataFrame:
+        return as_doubles(self._customers.read_or_empty())
 
 
-class ChurnAlerts(_SilverBackedView):
+class ChurnAlerts(_OrderView):
     """One alert for each time a customer's churn flag came on, closed by the day they returned.
 
     The clock is the latest order date, so idle customers get their alerts as others keep ordering.
     """
 
-    result = CHURN_ALERTS
-
     def __init__(self, spark: SparkSession, folder: str, settings: SnapshotSettings = DEFAULT_SETTINGS):
         super().__init__(spark, folder)
         self._settings = settings
+        self._owners = IndexedTable(spark, folder, ORDER_OWNERS, "user_id")
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        """Recompute the customers whose orders changed, and those whose alerts the clock has reached or left."""
-        owners = self._table(ORDER_OWNERS)
-        touched = KeySet(self._absorb(LINES, batch, batch_id), "order_id")
-        moved = restate(owners, batch_id, touched, lambda: facts.order_headers(self._silver(LINES, touched)))
-        previously, today = self._move_clock(moved, batch_id)
-        # A correction to the latest order can turn the clock back, so it may have moved either way.
-        earlier, later = sorted((previously, today))
-        wait = self._settings.churn_days + 1
-        passed_by_clock = owners.read().where(
-            f"order_date > {date_literal(earlier)} - {wait} AND order_date <= {date_literal(later)} - {wait}"
-        )
-        customers = KeySet(union_all(rows.select("user_id") for rows in (moved, passed_by_clock)), "user_id")
+    def _clock(self) -> date:
+        return self._owners.last_day() or date.min
 
-        def current_alerts() -> DataFrame:
-            days = owners.rows_matching(customers).select("user_id", "order_date").distinct()
-            return lapses(days, today, self._settings).selectExpr(
+    def apply(self, batch: DataFrame, journal: Journal) -> None:
+        """Recompute the customers whose orders changed, and those whose alerts the clock has reached or left."""
+        previously = date.fromordinal(journal.once("clock", lambda: self._clock().toordinal()))
+        silver = SilverBatch(journal, self._offer_lines(batch))
+        moved = self._restate_orders(self._owners, silver, journal, facts.order_headers)
+        alerts = self._table(CHURN_ALERTS)
+
+        def old_and_new() -> tuple[DataFrame, DataFrame]:
+            today, wait = self._clock(), self._settings.churn_days + 1
+            # A correction to the latest order can turn the clock back, so it may have moved either way.
+            passed = [
+                day
+                for day in map(date.fromisoformat, self._owners.listed_parts())
+                if ((previously - day).days >= wait) != ((today - day).days >= wait)
+            ]
+            named = union_all(rows.select("user_id") for rows in (moved, self._owners.read_parts(passed)))
+            customers = KeySet(named, "user_id")
+            # An alert is filed under an order day of its customer, past or present.
+            days = {*self._owners.parts_with(customers.rows.toDF("id")), *self._owners.parts_of(moved)}
+            visits = customers.pick(self._owners.read_parts(days)).select("user_id", "order_date").distinct()
+            return customers.pick(alerts.read_parts(days)), lapses(visits, today, self._settings).selectExpr(
                 "user_id", "alert_date", "order_date AS last_order_date", "next_order_date AS returned_on"
             )
 
-        restate(self._table(CHURN_ALERTS), batch_id, customers, current_alerts)
-
-    def _move_clock(self, moved: DataFrame, batch_id: int) -> list[date]:
-        """Count the ``moved`` orders into their days, and return the latest order date before and after."""
-        days = self._table(ORDER_DAYS)
+        alerts.restate(journal, old_and_new)
 
-        def with_moves(counts: DataFrame, direction: int) -> DataFrame:
-            moves = moved.selectExpr("order_date", f"{direction} * {SIGN} AS orders")
-            return summarize(counts.unionByName(moves), ORDER_DAYS.key, orders="sum(orders)").where("orders > 0")
-
-        days.commit(batch_id, lambda: difference(days.read_or_empty(), with_moves(days.read_or_empty(), 1)))
-        after = days.read()
-        latest = (counts.selectExpr("max(order_date)").first for counts in (with_moves(after, -1), after))
-        return [day or date.min for (day,) in run_together(self.spark, *latest)]
+    def read(self) -> DataFrame:
+        return self._table(CHURN_ALERTS).read_or_empty()

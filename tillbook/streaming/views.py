@@ -1,23 +1,26 @@
 """What all live views share.
 
 A late or corrected row must count however late it comes, so there is no watermark after which state
-could be dropped. The state therefore lives in stored tables rather than in executor memory. Each
-micro-batch appends one change set per table under its batch number, which makes a replay harmless.
+could be dropped. The state therefore lives in plain Parquet tables partitioned by date. A batch looks
+its ids up in a narrow index, and then reads and rewrites only the dates that it touches. Its steps
+are journaled under its number, which makes a replay harmless.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.operators.changes import KeySet, difference, displacements
+from tillbook.jobs.incremental import Offer
+from tillbook.operators.changes import KeySet
 from tillbook.operators.validation import TableRules
 from tillbook.schemas import RAW_ORDER_ITEMS, TableSchema
 from tillbook.sources.files import child
-from tillbook.sources.logged_tables import LoggedTable
+from tillbook.sources.indexed_tables import IndexedTable, bucket_of
+from tillbook.sources.journal import Journal
+from tillbook.sources.scratch import materialize, scratch_path, scratch_scope
 from tillbook.sources.tables import ParquetTable
 
 
@@ -26,15 +29,24 @@ def read_arrivals(spark: SparkSession, folder: str, table: TableSchema, files_pe
     return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def silver_changes(table: ParquetTable, rules: TableRules, checked: DataFrame) -> DataFrame:
-    """What checked rows change in a silver table, where the least valid row of a key wins whenever it comes."""
-    key = rules.silver.key
-    return displacements(table.rows_matching(KeySet(checked, *key)), rules.valid(checked), key, rules.tie_break)
+def offer(table: IndexedTable, rules: TableRules, raw: DataFrame) -> Offer:
+    """The valid rows of a batch for a silver table, where the least valid row of a key wins whenever it comes."""
+    return Offer(table, materialize(rules.valid(rules.check(raw))), rules.tie_break)
 
 
-def restate(table: LoggedTable, batch_id: int, affected: KeySet, fresh: Callable[[], DataFrame]) -> DataFrame:
-    """Make ``fresh`` the table's rows for the ``affected`` keys, and return the change set."""
-    return table.commit(batch_id, lambda: difference(table.rows_matching(affected), table.schema.conform(fresh())))
+class FixedInput:
+    """Rows that do not change while a view runs, stored in buckets of ``column`` so that a small batch reads few."""
+
+    def __init__(self, rows: DataFrame, column: str):
+        self._bucket = f"{bucket_of(column)} AS bucket"
+        bucketed = rows.selectExpr("*", self._bucket)
+        schema = TableSchema("fixed", ", ".join(map(" ".join, bucketed.dtypes)), partition_column="bucket")
+        self._table = ParquetTable(rows.sparkSession, scratch_path(rows.sparkSession, "input"), schema)
+        self._table.overwrite(bucketed)
+
+    def rows_matching(self, keys: KeySet) -> DataFrame:
+        """The rows that have one of the ``keys``."""
+        return keys.pick(self._table.read_parts(self._table.parts_of(keys.rows.selectExpr(self._bucket))))
 
 
 class LiveView(ABC):
@@ -54,17 +66,25 @@ class LiveView(ABC):
         """The view in ``folder``, taking any fixed inputs that it needs from the raw ``tables``."""
         return cls(spark, folder)
 
-    def _table(self, schema: TableSchema) -> LoggedTable:
-        return LoggedTable(self.spark, self.folder, schema)
+    def _table(self, schema: TableSchema) -> ParquetTable:
+        return ParquetTable(self.spark, self.folder, schema)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The one stream whose micro-batches go to ``update``."""
         (stream,) = streams
         return stream
 
-    @abstractmethod
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with one micro-batch. Repeating a batch changes nothing."""
+        journal = Journal(self.spark, child(self.folder, "journal"), batch_id)
+        if not journal.is_finished:
+            with scratch_scope(self.spark):
+                self.apply(batch, journal)
+            journal.finish()
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, journal: Journal) -> None:
+        """Merge a micro-batch into the stored tables, skipping the steps that its ``journal`` has recorded."""
 
     @abstractmethod
     def read(self) -> DataFrame:
