@@ -27,9 +27,13 @@ RAW_TABLES = (
     schemas.UPLOADED_FILES,
     schemas.LISTING_RESPONSES,
     schemas.CALL_RESPONSES,
+    schemas.PROMOTION_OFFERS,
+    schemas.PROMOTION_ORDERS,
 )
 _ARROW_TYPES = {
     "string": pa.string(),
+    "boolean": pa.bool_(),
+    "double": pa.float64(),
     "date": pa.date32(),
     "int": pa.int32(),
     "bigint": pa.int64(),

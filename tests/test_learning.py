@@ -15,13 +15,17 @@ from tests.comparison import defined
 from tests.rows import day, frame, line, values, write_tables
 from tillbook.learning import queries
 from tillbook.learning.churn import predict_churn
+from tillbook.learning.clusters import cluster_customers
 from tillbook.learning.demand import forecast_demand
+from tillbook.learning.evaluation import Prediction, Score, stored_quality
 from tillbook.learning.recommendations import recommend_items
 from tillbook.learning.spend import predict_spend
+from tillbook.learning.trial import offer_effects
 from tillbook.learning.uplift import discount_effects
 from tillbook.plans.history import customer_history
 from tillbook.plans.model import OrderModel
 from tillbook.plans.silver import LINES
+from tillbook.schemas import PROMOTION_OFFERS, PROMOTION_ORDERS
 from tillbook.session import run_together
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import literal_frame
@@ -83,6 +87,35 @@ def test_spend_estimates_beat_the_median(model):
     assert prediction.quality["mean absolute error"] == pytest.approx(errors)
 
 
+def test_a_history_without_one_whole_horizon_to_learn_from_still_beats_the_baselines(spark, test_data):
+    orders = materialize(OrderModel(spark, str(test_data / "sf0.1")).orders)
+    ((last_day,),) = values(orders, "max(order_date)")
+    churn, spend = (
+        predict(customer_history(orders.where(orders.order_date > last_day - timedelta(days)))).quality
+        for predict, days in ((predict_churn, 90), (predict_spend, 170))
+    )
+    assert churn["mean squared error"].model < churn["mean squared error"].baseline
+    assert churn["area under the ROC curve"].model >= churn["area under the ROC curve"].baseline - 0.05
+    assert spend["mean absolute error"].model <= 0.9 * spend["mean absolute error"].baseline
+
+
+def test_reported_scores_are_stored(spark):
+    Prediction(spark.range(1), {"error": Score(0.5, 2), "area": Score(None, None)}).reported("example")
+    stored = stored_quality(spark).where("name = 'example' AND scored_at IS NOT NULL")
+    assert values(stored, "metric", "model", "baseline") == [("area", None, None), ("error", 0.5, 2)]
+
+
+def test_reaching_a_limit_is_reported(spark, sample, caplog):
+    small = OrderModel(spark, sample)
+    recommend_items(small.lines, max_passes=1, max_taste_items=20)
+    cluster_customers(small.history, max_passes=0)
+    assert [record.getMessage() for record in caplog.records if record.levelname == "WARNING"] == [
+        "only the 20 most bought items shape the tastes",
+        "the tastes had not settled after 1 passes",
+        "the clusters had not settled after 0 passes",
+    ]
+
+
 def test_demand_forecasts_beat_the_recent_mean(spark, test_data):
     folder = str(test_data / "sf0.1")
     rows = queries.location_demand_forecast(spark, folder).toPandas()
@@ -188,26 +221,72 @@ def test_item_sets_equal_a_level_by_level_count(spark, model, awkward, tables):
     assert values(queries.frequent_item_sets(spark, folder)) == sorted(expected) != []
 
 
-@pytest.mark.parametrize("effect", [0, 0.8])
-def test_uplift_finds_a_planted_effect_although_keen_customers_get_more_discounts(spark, effect):
+def simulated_orders(spark, effect_on_members: float, effect_on_others: float):
+    """Made-up orders in which a discount brings one more with the given chance. Keen customers get more discounts."""
     random, orders = Random(5), []
     for customer in range(2500):
-        pace = random.uniform(0.02, 0.12)
+        pace, is_member = random.uniform(0.02, 0.12), customer % 2 == 1
+        effect = effect_on_members if is_member else effect_on_others
         due = [offset for offset in range(300) if random.random() < pace]
         for offset in due:
             discounted = random.random() < 0.05 + 2 * pace
-            orders.append((f"u{customer}", day(offset), discounted))
+            orders.append((str(customer), day(offset), discounted, is_member))
             if discounted and random.random() < effect and (extra := offset + random.randint(1, 28)) < 300:
                 due.append(extra)
-    facts = literal_frame(spark, orders, "user_id string, order_date date, has_discount boolean").selectExpr(
-        "*",
-        "1 AS lineitem_count",
-        "false AS is_loyalty",
-        "20 AS gross_revenue",
-        "20 - int(has_discount) AS net_revenue",
-    )
+    facts = literal_frame(spark, orders, "user_id string, order_date date, has_discount boolean, is_loyalty boolean")
+    amounts = "1 AS lineitem_count", "20 AS gross_revenue", "20 - int(has_discount) AS net_revenue"
+    return materialize(facts.selectExpr("*", *amounts))
+
+
+def flagged_members_and_others(effects) -> tuple[float, float]:
+    (shares,) = values(effects, *(f"avg(int(worth_targeting)) FILTER (WHERE user_id % 2 = {side})" for side in (1, 0)))
+    return shares
+
+
+def test_discounts_that_cause_nothing_flag_hardly_anyone(spark, model):
+    orders = materialize(model.orders.drop("has_discount", "gross_revenue"))
+
+    def flagged(seed: int) -> float:
+        placebo = f"pmod(xxhash64({seed}, order_id), 5) = 0 AS has_discount", "net_revenue AS gross_revenue"
+        return values(discount_effects(orders.selectExpr("*", *placebo)), "avg(int(worth_targeting))")[0][0]
+
+    assert np.mean(run_together(spark, *(partial(flagged, seed) for seed in range(5)))) <= 0.05
+
+
+def test_only_the_group_that_responds_to_discounts_is_worth_targeting(spark):
+    members, others = flagged_members_and_others(discount_effects(simulated_orders(spark, 0.8, 0)))
+    assert members >= 0.9
+    assert others <= 0.05
+
+
+def test_a_trial_measures_the_effect_and_finds_those_who_respond(spark):
+    random, offers, sales = Random(6), [], []
+    for customer in range(2500):
+        for start in range(400, 484, 14):
+            offered, entry = random.random() < 0.5, {"starts_on": day(start), "ends_on": day(start + 13)}
+            offers += [entry | {"user_id": f" {customer} ", "offered": offered}] * random.choice([1, 1, 2])
+            visits = [start] * random.randrange(3) + [start + 13] * (offered and customer % 2)
+            sales += [{"user_id": str(customer), "order_date": day(on), "net_revenue": 20 - 4 * offered} for on in visits]
+    offers += [offers[0] | {"user_id": None}, offers[0] | {"offered": None, "ends_on": day(999)}]
+    trial = frame(spark, PROMOTION_OFFERS, offers), frame(spark, PROMOTION_ORDERS, [*sales, {}, {"user_id": "1"}])
+    effects = materialize(offer_effects(simulated_orders(spark, 0, 0), *trial))
+    members, others = flagged_members_and_others(effects)
+    assert members >= 0.9
+    assert others <= 0.05
+    assert values(effects, "avg(extra_orders)", "avg(extra_net_revenue) / 20") == [pytest.approx((0.5, 0.2), abs=0.05)]
+
+
+@pytest.mark.parametrize("tables", ["sample", "empty"])
+def test_the_trial_has_an_interval_for_every_known_customer(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    found = values(queries.promotion_trial_uplift(spark, folder), "user_id", "extra_orders_low < extra_orders_high")
+    assert found == [(user, True) for user in sorted(defined(folder, "dim_customer")["user_id"].to_pylist())]
+
+
+@pytest.mark.parametrize("effect", [0, 0.8])
+def test_uplift_finds_a_planted_effect_although_keen_customers_get_more_discounts(spark, effect):
     ((per_discount, per_discount_net),) = values(
-        discount_effects(materialize(facts)),
+        discount_effects(simulated_orders(spark, effect, effect)),
         "sum(extra_orders) / sum(discounted_visits)",
         "sum(extra_net_revenue) / sum(discounted_visits)",
     )

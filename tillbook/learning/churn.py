@@ -4,18 +4,27 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.regression import GeneralizedLinearRegression
-
 from tillbook.learning.evaluation import Prediction, Score, roc_areas
-from tillbook.learning.features import customers_at, training_examples, with_features
+from tillbook.learning.features import customers_at, training_examples
+from tillbook.learning.regression import fit_reweighted
 from tillbook.plans.history import History
 from tillbook.plans.snapshot import DEFAULT_SETTINGS, SnapshotSettings
-from tillbook.sources.scratch import materialize_measured
+from tillbook.sources.scratch import materialize, materialize_measured
+
+# The log odds of no visit in the follow-up, if visits come at random at about the customer's past rate.
+_NO_VISIT = "-log(follow_up * order_days / (tenure + 14))"
+_COUNTS = ("missed_visits", "order_days - 1", "orders_last_month", "orders_last_quarter")
+PRIOR = {_NO_VISIT: 1.0, "1": 0.0} | {f"log1p({count})": 0.0 for count in _COUNTS}
+PRIOR_WEIGHT = 5
+
+
+def _probability(log_odds: str) -> str:
+    return f"(1 / (1 + exp(-{log_odds})))"
 
-FEATURES = [
-    f"log1p({name})"
-    for name in ("days_idle", "tenure", "orders", "orders_last_month", "orders_last_quarter", "missed_visits")
-]
+
+def _newton_step(log_odds: str) -> tuple[str, str]:
+    variance = f"greatest({_probability(log_odds)} * (1 - {_probability(log_odds)}), 1e-9)"
+    return f"{log_odds} + (int(later_orders = 0) - {_probability(log_odds)}) / {variance}", variance
 
 
 def predict_churn(
@@ -23,23 +32,16 @@ def predict_churn(
 ) -> Prediction:
     """Fit a logistic regression on the history up to ``cutoff`` and score the customers known by then.
 
+    The length of the follow-up is a feature, so the model learns from follow-ups that the cutoff cut
+    short and projects them over the whole horizon.
+
     The default cutoff is the latest whose outcomes are all known. The baselines are the best
     constant for the squared error, and ranking by idle days for the area under the ROC curve.
     """
     horizon = settings.churn_days + 1
     cutoff = cutoff or history.before_end(horizon)
-    examples, seen = materialize_measured(
-        training_examples(history, cutoff, horizon).selectExpr("*", "double(later_orders = 0) AS label"),
-        customers="count(*)",
-        churned="count_if(label = 1)",
-    )
-    customers = customers_at(history, [cutoff], horizon)
-    if 0 < seen["churned"] < seen["customers"]:
-        # Reweighted least squares needs a handful of passes over the data where a gradient method needs dozens.
-        regression = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=0.01)
-        scored = regression.fit(with_features(examples, FEATURES)).transform(with_features(customers, FEATURES))
-    else:
-        scored = customers.selectExpr("*", f"{seen['churned'] + 1} / {seen['customers'] + 2} AS prediction")
+    log_odds = fit_reweighted(materialize(training_examples(history, cutoff, horizon)), PRIOR, PRIOR_WEIGHT, _newton_step)
+    scored = customers_at(history, [cutoff], horizon).selectExpr("*", f"{_probability(log_odds)} AS prediction")
     rows, errors = materialize_measured(
         scored.selectExpr("user_id", "days_idle", "later_orders = 0 AS churned", "prediction AS churn_probability"),
         model="avg(pow(churn_probability - int(churned), 2))",

@@ -7,6 +7,8 @@ only the best one is refined on the customers themselves.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -15,6 +17,8 @@ from tillbook.plans.history import History
 from tillbook.plans.snapshot import figures_on
 from tillbook.sources.scratch import materialize_measured
 
+log = logging.getLogger(__name__)
+
 CLUSTERS = 4
 COORDINATES = {
     "clv_to_date": "log1p(greatest(clv_to_date, 0))",
@@ -75,8 +79,11 @@ def _nearest(centres: np.ndarray) -> str:
     return f"int(array_position({listed}, array_min({listed})) - 1)"
 
 
-def cluster_customers(history: History, clusters: int = CLUSTERS) -> DataFrame:
-    """Group customers by standardised value, frequency, recency and membership. Clusters are numbered by value."""
+def cluster_customers(history: History, clusters: int = CLUSTERS, max_passes: int = MAX_PASSES) -> DataFrame:
+    """Group customers by standardised value, frequency, recency and membership. Clusters are numbered by value.
+
+    The fit ends once hardly anyone changes cluster. Reaching ``max_passes`` first is logged as a warning.
+    """
     customers, moments = materialize_measured(
         figures_on(history, is_loyalty_member="bool_or(is_loyalty)").select("user_id", *COORDINATES),
         customers="count(*)",
@@ -93,10 +100,12 @@ def cluster_customers(history: History, clusters: int = CLUSTERS) -> DataFrame:
     points = customers.selectExpr("*", *(f"{standardised(name)} AS {axis}" for name, axis in zip(COORDINATES, _AXES)))
     centres = _starting_centres(points, clusters)
     means, _ = _group_means(points, [_nearest(centres)], "0")
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         before, after = _nearest(centres), _nearest(means)
         next_means, moved = _group_means(points, [after], f"count_if({after} <> {before})")
         if moved.sum() <= SETTLED_SHARE * moments["customers"]:
             break
         centres, means = means, next_means
+    else:
+        log.warning("the clusters had not settled after %d passes", max_passes)
     return points.selectExpr(*customers.columns, f"{_nearest(centres)} AS cluster")

@@ -2,17 +2,34 @@
 
 from __future__ import annotations
 
+import json
 import logging
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.rows import summarize
+from tillbook.sources.files import child, publish_bytes
+from tillbook.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
+QUALITY_SETTING = "spark.tillbook.modelQuality.dir"
+QUALITY = "name string, metric string, model double, baseline double, scored_at timestamp"
+
+
+def _quality_folder(spark: SparkSession) -> str:
+    return spark.conf.get(QUALITY_SETTING, None) or child(shared_folder(spark), "model_quality")
+
+
+def stored_quality(spark: SparkSession) -> DataFrame:
+    """The scores of every reported fit. They lie in the shared folder unless ``QUALITY_SETTING`` names another."""
+    return spark.read.schema(QUALITY).json(_quality_folder(spark))
+
 
 class Score(NamedTuple):
     """One metric for the model and for its baseline; None where there is nothing to measure."""
@@ -29,9 +46,12 @@ class Prediction:
     quality: Mapping[str, Score]
 
     def reported(self, name: str) -> DataFrame:
-        """Log the quality and return the rows."""
+        """Log the quality, add it to ``stored_quality``, and return the rows."""
+        spark, fit = self.rows.sparkSession, {"name": name, "scored_at": datetime.now(timezone.utc).isoformat()}
         for metric, score in self.quality.items():
             log.info("%s: held-out %s is %s, against %s for the baseline", name, metric, *score)
+        records = (json.dumps(fit | {"metric": metric} | score._asdict()) for metric, score in self.quality.items())
+        publish_bytes(spark, child(_quality_folder(spark), f"{uuid.uuid4().hex}.json"), "\n".join(records).encode())
         return self.rows
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -16,7 +17,8 @@ from tillbook.plans.history import History
 # Added to a customer's tenure when taking rates, so that a first order does not look like a daily habit.
 SMOOTHING_DAYS = 30
 TRAINING_CUTOFFS = 3
-DAYS_BETWEEN_CUTOFFS = 30
+# The earliest training cutoff lies this many days before the latest one whose whole horizon is known.
+TRAINING_DAYS = 60
 
 
 def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -25,8 +27,11 @@ def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
 
 
-def customers_at(history: History, cutoffs: Sequence[date], horizon_days: int) -> DataFrame:
-    """One row per cutoff and customer known by then: their past, and their orders and spend in the days after."""
+def customers_at(history: History, cutoffs: Sequence[date], horizon_days: int, **more: str) -> DataFrame:
+    """One row per cutoff and customer known by then: their past, and their orders and spend in the days after.
+
+    ``more`` names further SQL aggregates over each customer's days.
+    """
 
     def total(measure: str, youngest: int, oldest: int | None = None) -> str:
         within = f"age >= {youngest}" + ("" if oldest is None else f" AND age <= {oldest}")
@@ -46,12 +51,23 @@ def customers_at(history: History, cutoffs: Sequence[date], horizon_days: int) -
         spend_last_quarter=total("net_revenue", 0, 89),
         later_orders=total("orders", -horizon_days, -1),
         later_spend=total("net_revenue", -horizon_days, -1),
+        **more,
     )
     missed_visits = f"days_idle * order_days / (tenure - days_idle + {SMOOTHING_DAYS})"
-    return customers.where("order_days > 0").selectExpr("*", f"{missed_visits} AS missed_visits")
+    return customers.where("order_days > 0").selectExpr(
+        "*",
+        f"{missed_visits} AS missed_visits",
+        f"datediff(cutoff, {date_literal(history.period.first)}) + 1 AS recorded_days",
+        f"{horizon_days} AS follow_up",
+    )
 
 
 def training_examples(history: History, cutoff: date, horizon_days: int) -> DataFrame:
-    """Customers at earlier cutoffs, whose outcomes were all known by ``cutoff``. Later orders are never read."""
-    earlier = [cutoff - timedelta(horizon_days + index * DAYS_BETWEEN_CUTOFFS) for index in range(TRAINING_CUTOFFS)]
-    return customers_at(history.through(cutoff), earlier, horizon_days)
+    """Customers at earlier cutoffs, with their outcomes in the ``follow_up`` days that were known by ``cutoff``.
+
+    A follow-up may be shorter than the horizon, so any history of two days has examples. Later orders are never read.
+    """
+    reach = min(horizon_days + TRAINING_DAYS, 0.75 * (cutoff - history.period.first).days)
+    lags = {max(1, math.ceil(reach * step / TRAINING_CUTOFFS)) for step in range(1, TRAINING_CUTOFFS + 1)}
+    examples = customers_at(history.through(cutoff), [cutoff - timedelta(lag) for lag in sorted(lags)], horizon_days)
+    return examples.withColumn("follow_up", F.expr(f"least(follow_up, datediff({date_literal(cutoff)}, cutoff))"))

@@ -1,9 +1,10 @@
-"""The models, each fitted to a folder of raw tables. Held-out quality goes to the log."""
+"""The models, each fitted to a folder of raw tables. Held-out quality is logged and stored."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook import schemas
 from tillbook.functions.money import as_doubles
 from tillbook.learning.baskets import frequent_combinations
 from tillbook.learning.churn import predict_churn
@@ -11,6 +12,7 @@ from tillbook.learning.clusters import cluster_customers
 from tillbook.learning.demand import forecast_demand
 from tillbook.learning.recommendations import recommend_items
 from tillbook.learning.spend import predict_spend
+from tillbook.learning.trial import offer_effects
 from tillbook.learning.uplift import discount_effects
 from tillbook.plans.model import OrderModel
 
@@ -49,3 +51,9 @@ def menu_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 def discount_uplift(spark: SparkSession, folder: str) -> DataFrame:
     """The extra orders and net revenue that discounts cause for each customer."""
     return discount_effects(OrderModel(spark, folder).orders)
+
+
+def promotion_trial_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """The extra orders and net revenue that an offer causes for each customer, from the randomised trial."""
+    model = OrderModel(spark, folder)
+    return offer_effects(model.orders, model.raw(schemas.PROMOTION_OFFERS), model.raw(schemas.PROMOTION_ORDERS))

@@ -6,10 +6,11 @@ taste buy and they have not. No customer is ever scored against the whole menu,
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import DataFrame
 
 from tillbook.functions.dates import date_literal
@@ -18,38 +19,42 @@ from tillbook.operators.rows import summarize
 from tillbook.plans.history import daily_history
 from tillbook.sources.scratch import materialize, materialize_measured
 
+log = logging.getLogger(__name__)
+
 HOLDOUT_DAYS = 90
 OFFERS = 5
 TASTES = 12
-# With fewer different customers than this per taste, fewer tastes are learned.
-CUSTOMERS_PER_TASTE = 10
-# Item names are hashed into this many dimensions, so a customer's vector is bounded however many names they bought.
-DIMENSIONS = 2048
+MAX_PASSES = 100
+# Customers are unit vectors, and the tastes have settled once none moves farther than this in a pass.
+SETTLED_MOVE = 0.01
+# The tastes are broadcast, so only this many of the most bought names shape them. All names can be offered.
+MAX_TASTE_ITEMS = 1 << 18
 # A taste's ranking starts from this many imaginary customers who buy like everyone, which steadies small tastes.
 PRIOR_CUSTOMERS = 5
 FIRST_DEPTH = 1000
 _EVERYONE = -1
 
 
-def _tastes(bought: DataFrame, tastes: int) -> DataFrame:
+def _tastes(bought: DataFrame, tastes: int, max_passes: int, max_items: int) -> DataFrame:
     """Each customer's ``taste``. An item's weight in their vector grows with the logarithm of their purchases."""
     spark = bought.sparkSession
-    hashed = summarize(bought, ["user_id", f"pmod(xxhash64(item_name), {DIMENSIONS}) AS token"], lines="sum(lines)")
     # A fixed layout makes the seeded start, and so the result, depend on the purchases alone.
-    laid_out = hashed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "user_id")
-    bags = summarize(laid_out, ["user_id"], tokens="flatten(collect_list(array_repeat(token, int(log2(lines)) + 1)))")
-    counted = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=2 * DIMENSIONS).transform(
-        bags.sortWithinPartitions("user_id")
-    )
+    laid_out = bought.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "user_id")
+    bags = summarize(laid_out, ["user_id"], items="flatten(collect_list(array_repeat(item_name, int(log2(lines)) + 1)))")
+    # k-means needs as many different points as tastes. These imaginary customers each buy a blank name of their own.
+    bags = bags.union(spark.range(tastes, numPartitions=1).selectExpr("string(NULL)", "array(space(id))"))
+    menu = CountVectorizer(inputCol="items", outputCol="counts", vocabSize=max_items).fit(bags)
+    if bought.select("item_name").distinct().count() + tastes > max_items:
+        log.warning("only the %d most bought items shape the tastes", max_items)
+    counted = menu.transform(bags.sortWithinPartitions("user_id"))
     vectors = Normalizer(inputCol="counts", outputCol="features").transform(counted).select("user_id", "features")
     vectors.persist()
     try:
-        (different,) = vectors.selectExpr("approx_count_distinct(xxhash64(features))").first()
-        tastes = min(tastes, different // CUSTOMERS_PER_TASTE)
-        if tastes < 2:
-            return materialize(vectors.selectExpr("user_id", "0 AS taste"))
-        model = KMeans(k=tastes, maxIter=6, seed=1, predictionCol="taste").fit(vectors)
-        return materialize(model.transform(vectors).drop("features"))
+        fitter = KMeans(k=tastes, initSteps=4, maxIter=max_passes, tol=SETTLED_MOVE, seed=1, predictionCol="taste")
+        model = fitter.fit(vectors)
+        if model.summary.numIter >= max_passes:
+            log.warning("the tastes had not settled after %d passes", max_passes)
+        return materialize(model.transform(vectors).where("user_id IS NOT NULL").drop("features"))
     finally:
         vectors.unpersist()
 
@@ -100,16 +105,23 @@ def _first_untried(purchases: DataFrame, appeal: DataFrame, offers: int, depth:
 
 
 def recommend_items(
-    lines: DataFrame, cutoff: date | None = None, offers: int = OFFERS, tastes: int = TASTES, depth: int = FIRST_DEPTH
+    lines: DataFrame,
+    cutoff: date | None = None,
+    offers: int = OFFERS,
+    tastes: int = TASTES,
+    depth: int = FIRST_DEPTH,
+    max_passes: int = MAX_PASSES,
+    max_taste_items: int = MAX_TASTE_ITEMS,
 ) -> Prediction:
     """Recommend from the silver lines up to ``cutoff``, by default 90 days before the last purchase.
 
     A hit is an offer that the customer buys after the cutoff. The baseline offers what has most buyers overall.
+    Reaching ``max_passes`` or ``max_taste_items`` is logged as a warning.
     """
     history = daily_history(lines.where("item_name IS NOT NULL"), ["user_id", "item_name"], lines="count(*)")
     cutoff = cutoff or history.before_end(HOLDOUT_DAYS)
     bought = materialize(summarize(history.through(cutoff).days, ["user_id", "item_name"], lines="sum(lines)"))
-    customers = _tastes(bought, tastes)
+    customers = _tastes(bought, tastes, max_passes, max_taste_items)
     purchases = bought.join(customers, "user_id").selectExpr(
         "user_id", "item_name", f"explode(array(taste, {_EVERYONE})) AS taste"
     )

@@ -4,43 +4,40 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
-
 from tillbook.functions.money import as_doubles
 from tillbook.learning.evaluation import Prediction, Score
-from tillbook.learning.features import SMOOTHING_DAYS, customers_at, training_examples, with_features
+from tillbook.learning.features import SMOOTHING_DAYS, customers_at, training_examples
+from tillbook.learning.regression import fit_reweighted
 from tillbook.plans.history import History
-from tillbook.sources.scratch import materialize_measured
+from tillbook.sources.scratch import materialize, materialize_measured
 
 HORIZON_DAYS = 90
 
-_DAILY_SPEND = f"(spend / (tenure + {SMOOTHING_DAYS}))"
+# A customer's tenure and some quiet days before it, as far as the records go back.
+_DAYS = f"least(tenure + {SMOOTHING_DAYS}, recorded_days)"
+_DAILY_SPEND = f"(spend / {_DAYS})"
 # Falls from about 1 to 0 once a customer has missed more than three of their usual visits.
 _STILL_ACTIVE = "(1 / (1 + exp(least(missed_visits, 50) - 3)))"
-FEATURES = [_DAILY_SPEND, f"{_DAILY_SPEND} * {_STILL_ACTIVE}", f"spend_last_quarter * {_STILL_ACTIVE}"]
+PRIOR = {f"{_DAILY_SPEND} * {_STILL_ACTIVE}": 1.0, _DAILY_SPEND: 0.0, f"orders / {_DAYS} * {_STILL_ACTIVE}": 0.0}
+PRIOR_WEIGHT = 1000
+
+
+def _robust_step(daily_spend: str) -> tuple[str, str]:
+    target, scale = "later_spend / follow_up", f"(0.1D + abs({_DAILY_SPEND}))"
+    return target, f"follow_up / hypot({scale}, ({target} - {daily_spend}) * sqrt(follow_up / {HORIZON_DAYS}))"
 
 
 def predict_spend(history: History, cutoff: date | None = None, horizon_days: int = HORIZON_DAYS) -> Prediction:
-    """Regress later spend on past spending rates, using the history up to ``cutoff``.
+    """Learn spend per day from the history up to ``cutoff``, over follow-ups of any length, and scale it up.
 
-    Big spenders vary more, so they are weighted down; otherwise one shared account would decide the
-    fit. The baseline gives everyone the median of what was actually spent.
+    Big spenders and large misses are weighted down; otherwise one shared account or catering order
+    would decide the fit. The baseline gives everyone the median of what was actually spent.
     """
     cutoff = cutoff or history.before_end(horizon_days)
-    examples, seen = materialize_measured(
-        as_doubles(training_examples(history, cutoff, horizon_days)).selectExpr(
-            "*", f"1 / (0.1D + abs({_DAILY_SPEND})) AS weight"
-        ),
-        varies="min(later_spend) < max(later_spend) AND min(spend) < max(spend)",
-    )
+    examples = materialize(as_doubles(training_examples(history, cutoff, horizon_days)))
+    daily_spend = fit_reweighted(examples, PRIOR, PRIOR_WEIGHT, _robust_step)
     customers = as_doubles(customers_at(history, [cutoff], horizon_days))
-    if seen["varies"]:
-        regression = LinearRegression(
-            labelCol="later_spend", weightCol="weight", fitIntercept=False, solver="normal", regParam=0.01
-        )
-        scored = regression.fit(with_features(examples, FEATURES)).transform(with_features(customers, FEATURES))
-    else:
-        scored = customers.selectExpr("*", f"{horizon_days} * {_DAILY_SPEND} * {_STILL_ACTIVE} AS prediction")
+    scored = customers.selectExpr("*", f"follow_up * {daily_spend} AS prediction")
     rows, found = materialize_measured(
         scored.selectExpr(
             "user_id",

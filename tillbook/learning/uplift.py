@@ -11,19 +11,22 @@ It errs towards zero, because the follow-ups of neighbouring visits overlap.
 
 from __future__ import annotations
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from tillbook.functions.dates import date_literal
 from tillbook.functions.money import as_doubles
-from tillbook.learning.features import SMOOTHING_DAYS, with_features
+from tillbook.learning.features import SMOOTHING_DAYS
+from tillbook.learning.regression import treatment_effect
 from tillbook.operators.rows import summarize
 from tillbook.plans.history import daily_history
 from tillbook.sources.scratch import materialize_measured
 
 FOLLOW_UP_DAYS = 28
-# The effect may vary with the traits. The other circumstances only explain the follow-up.
-TRAITS = ("log1p(pace)", "log1p(days_away)", "int(is_loyalty)")
+# The half width of a 95% interval, in standard errors.
+INTERVAL_ERRORS = 1.96
+# The effect may vary with habits, and differently for members. The other circumstances only explain the follow-up.
+_HABITS = ("log1p(pace)", "log1p(days_away)")
+TRAITS = (*_HABITS, *(f"int(is_loyalty) * {habit}" for habit in ("1", *_HABITS)))
 CIRCUMSTANCES = (
     "1 / pace",
     "log1p(tenure)",
@@ -78,32 +81,47 @@ def _visits(orders: DataFrame, follow_up_days: int) -> DataFrame:
     )
 
 
-def _effect(visits: DataFrame, outcome: str, scale: str) -> str:
-    """SQL for the effect that a discount on a visit has on ``outcome``."""
-    moderators = ("1", *TRAITS)
-    features = [*(f"(discounted - discount_rate) * {moderator}" for moderator in moderators), *TRAITS, *CIRCUMSTANCES]
-    examples = visits.where("followed_up").selectExpr("*", f"{outcome} / ({scale}) AS label")
-    model = LinearRegression(solver="normal", regParam=0.001).fit(with_features(examples, features))
-    terms = (f"({weight}D) * {moderator}" for weight, moderator in zip(model.coefficients.toArray(), moderators))
-    return f"({scale}) * ({' + '.join(terms)})"
+def _effect(visits: DataFrame, name: str, outcome: str, scale: str) -> list[str]:
+    """SQL columns for the effect that a discount on a visit has on ``outcome``, and for its standard error."""
+    effect = treatment_effect(
+        visits.where("followed_up"),
+        f"{outcome} / ({scale})",
+        "discounted - discount_rate",
+        TRAITS,
+        CIRCUMSTANCES,
+        cluster="user_id",
+    )
+    return [f"{scale} * {effect.value} AS {name}", f"{scale} * {effect.error} AS {name}_error"]
+
+
+def with_intervals(customers: DataFrame, *gains: str) -> DataFrame:
+    """Replace each ``<gain>_error`` by ``<gain>_low`` and ``<gain>_high``, and mark those who surely gain in all."""
+    bounds = (
+        f"{gain} {sign} {INTERVAL_ERRORS}D * {gain}_error AS {gain}_{end}"
+        for gain in gains
+        for sign, end in (("-", "low"), ("+", "high"))
+    )
+    pays_off = " AND ".join(f"{gain}_low > 0" for gain in gains)
+    bounded = customers.selectExpr("*", *bounds).drop(*(f"{gain}_error" for gain in gains))
+    return bounded.selectExpr("*", f"({pays_off}) IS TRUE AS worth_targeting")
 
 
 def discount_effects(orders: DataFrame, follow_up_days: int = FOLLOW_UP_DAYS) -> DataFrame:
     """Per customer: the orders and net revenue their discounts caused, and what one more would cause.
 
-    Revenue is net of the discount itself. The estimates are null if there are not both discounted
-    and full-price visits with a complete follow-up to compare.
+    Revenue is net of the discount itself. The estimates for one more come with 95% intervals, and a
+    customer is ``worth_targeting`` only if both lie above zero. They are null if too few customers
+    have both discounted and full-price visits with a complete follow-up.
     """
     visits, seen = materialize_measured(
         _visits(orders, follow_up_days),
-        comparable="bool_or(followed_up AND discounted = 1) AND bool_or(followed_up AND discounted = 0)",
         usual_discount="coalesce(try_divide(sum(gross - net), sum(discounted)), 0)",
     )
-    on_orders = _effect(visits, "later_orders", "pace") if seen["comparable"] else "double(NULL)"
-    on_net = _effect(visits, "later_net", "pace * ticket") if seen["comparable"] else "double(NULL)"
+    on_orders = _effect(visits, "on_orders", "later_orders", "pace")
+    on_net = _effect(visits, "on_net", "later_net", "pace * ticket")
     next_discount = f"(sum(gross - net) + {seen['usual_discount']}D) / (sum(discounted) + 1)"
     customers = summarize(
-        visits.selectExpr("*", f"{on_orders} AS on_orders", f"{on_net} AS on_net"),
+        visits.selectExpr("*", *on_orders, *on_net),
         ["user_id"],
         visits="count(*)",
         discounted_visits="sum(discounted)",
@@ -112,6 +130,7 @@ def discount_effects(orders: DataFrame, follow_up_days: int = FOLLOW_UP_DAYS) ->
         extra_net_revenue="sum(discounted * on_net) - sum(gross - net)",
         next_extra_orders="max_by(on_orders, day)",
         next_extra_net_revenue=f"max_by(on_net, day) - {next_discount}",
+        next_extra_orders_error="max_by(on_orders_error, day)",
+        next_extra_net_revenue_error="max_by(on_net_error, day)",
     )
-    pays_off = "next_extra_orders > 0 AND next_extra_net_revenue > 0"
-    return customers.selectExpr("*", f"({pays_off}) IS TRUE AS worth_targeting")
+    return with_intervals(customers, "next_extra_orders", "next_extra_net_revenue")

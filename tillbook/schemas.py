@@ -76,6 +76,16 @@ CALL_RESPONSES = TableSchema(
     "body string",
     key=("response_id",),
 )
+PROMOTION_OFFERS = TableSchema(
+    "promotion_offers",
+    "offer_id bigint, user_id string, starts_on date, ends_on date, offered boolean",
+    key=("offer_id",),
+)
+PROMOTION_ORDERS = TableSchema(
+    "promotion_orders",
+    "sale_id bigint, user_id string, order_date date, discount_amount double, net_revenue double",
+    key=("sale_id",),
+)
 
 # Silver: typed, valid, one row per key.
 SILVER_ORDER_ITEMS = TableSchema(
