@@ -33,9 +33,7 @@ from tillbook.operators.rows import summarize
 PIVOT_CELLS = 1 << 24
 SCORES_PER_STEP = 1 << 21
 
-_COMPARABLE = (
-    "coalesce(forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0), false)"
-)
+_COMPARABLE = "coalesce(forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0), false)"
 _DIGEST = "concat(hex(xxhash64(1, embedding)), '-', hex(xxhash64(2, embedding)))"
 
 
@@ -72,8 +70,9 @@ def _choose_pivots(distinct: Stored, settings: PivotSettings) -> np.ndarray:
     Without thinning, a large group of near copies would supply many pivots that its members order at random.
     """
     width = distinct.frame.selectExpr("mode(size(embedding), true)").first()[0] or 1
-    wanted = min(math.ceil(settings.pivots_per_root * distinct.rows**0.5), settings.max_pivots, PIVOT_CELLS // width)
-    sample = distinct.frame.orderBy(F.xxhash64("member")).limit(max(wanted, 1))
+    wanted = math.ceil(min(settings.pivots_per_root * distinct.rows**0.5, settings.max_pivots, PIVOT_CELLS / width))
+    lot = F.pmod(F.xxhash64("member"), F.lit(max(distinct.rows, 1)))
+    sample = distinct.frame.where(lot < 2 * wanted).orderBy(lot, "member").limit(wanted)
     vectors = sample.select(F.slice("embedding", 1, width)).toArrow()[0].combine_chunks()
     candidates = _directions(vectors, width).astype(np.float32)
     pivots, chosen = np.empty_like(candidates), 0

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillbook.sources.files import publish_bytes
-from tillbook.sources.scratch import scratch_path
+from tillbook.sources.scratch import lasting_path
 
 Columns = Mapping[str, Any]
 
@@ -39,7 +39,7 @@ def _ship_library(context: SparkContext) -> None:
         for source in package.rglob("*.py"):
             bundle.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     spark = SparkSession.active()
-    path = f"{scratch_path(spark, 'library')}.zip"
+    path = f"{lasting_path(spark, 'library')}.zip"
     publish_bytes(spark, path, archive.getvalue())
     context.addPyFile(path)
 
