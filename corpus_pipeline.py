@@ -17,7 +17,7 @@ from tillbook.llm.substring_dedup import remove_repeated_passages
 from tillbook.llm.tasks import unwrap, wrap
 from tillbook.llm.words import WORD_PATTERN
 from tillbook.sources.files import child
-from tillbook.sources.scratch import materialize, temporary_path
+from tillbook.sources.scratch import materialize, scratch_scope, temporary_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,5 +65,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *cleaning, (_, last) = STAGES
     with temporary_path(spark) as folder:
         for name, stage in cleaning:
-            docs = materialize(stage(spark, docs, sf_dir), child(folder, name))
+            with scratch_scope(spark):
+                docs = materialize(stage(spark, docs, sf_dir), child(folder, name))
         return materialize(last(spark, docs, sf_dir))
