@@ -61,7 +61,7 @@ def test_tiles_compare_every_pair_of_a_bucket_exactly_once(spark):
 
 def test_a_long_chain_and_a_hub_are_contracted_until_one_task_can_finish(spark, monkeypatch):
     monkeypatch.setattr("tillbook.llm.components.LINKS_PER_TASK", 60)
-    links = spark.range(600).selectExpr("id AS member", "CASE WHEN id < 299 THEN id + 1 WHEN id > 300 THEN 300 END other")
+    links = spark.range(600).selectExpr("id AS member", "IF(id < 300, least(id + 1, 299), 300) AS other")
     groups = defaultdict(list)
     with workspace(spark) as keep:
         for member, label in values(label_components(links, keep)):

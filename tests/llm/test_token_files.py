@@ -16,7 +16,8 @@ from tillbook.llm.tokenizing import tokenizer_file
 
 
 def write(corpus, folder: Path) -> None:
-    write_token_files(corpus, str(folder), tokenizer_file(WORD_TOKENIZER), end_id=1, sequence_length=64, shard_bytes=5000)
+    tokenizer = tokenizer_file(WORD_TOKENIZER)
+    write_token_files(corpus, str(folder), tokenizer, end_id=1, sequence_length=64, shard_bytes=5000)
 
 
 @pytest.fixture(scope="module")

@@ -1,4 +1,4 @@
-"""XXH64 of many byte ranges at once. Calling the library for each of a text's words would cost more than the hashing."""
+"""XXH64 of many byte ranges at once. A library call for each word would cost more than the hashing."""
 
 from __future__ import annotations
 

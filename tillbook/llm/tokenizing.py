@@ -114,7 +114,7 @@ class Encoder:
                 yield self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Cuts at the texts' bounds, around words where that is certain, and between a letter and a punctuation mark."""
+        """Cuts at the texts' bounds, around words where that is certain, and between a letter and punctuation."""
         cut = np.zeros(len(data) + 1, bool)
         if self._by_word:
             cut[1:-1] = self._is_letter.take(data[:-1]) & self._is_mark.take(data[1:])
