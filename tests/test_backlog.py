@@ -10,7 +10,7 @@ from tillbook.jobs.quarantine_backlog import QuarantineBacklog
 from tillbook.schemas import ITEM_DELIVERIES, RAW_ORDER_ITEMS
 
 nobodys, negative = partial(line, user_id=None), partial(line, item_price="-1")
-EXPORT = [nobodys("open"), nobodys("open"), nobodys("mended"), nobodys("both"), line("both"), line("sound"), nobodys(" ")]
+EXPORT = [*map(nobodys, ["open", "open", "mended", "both", " "]), line("both"), line("sound")]
 DELIVERIES = {
     1: [negative("open"), negative("sound"), negative("late"), nobodys("late")],
     2: [line("mended", on=40), negative("mended"), line("late")],
@@ -22,10 +22,12 @@ def test_cases_open_and_close_once_whatever_the_order_repeats_and_stops(spark, t
     backlog = QuarantineBacklog(spark, str(tmp_path))
 
     def deliver(*days: int) -> None:
-        backlog.record(frame(spark, ITEM_DELIVERIES, [row | {"landed_on": day(n)} for n in days for row in DELIVERIES[n]]))
+        rows = [row | {"landed_on": day(landed)} for landed in days for row in DELIVERIES[landed]]
+        backlog.record(frame(spark, ITEM_DELIVERIES, rows))
 
     backlog.record(frame(spark, RAW_ORDER_ITEMS, EXPORT))
-    assert values(backlog.cases(), "lineitem_id", "mended_on", "rejected_rows") == [("mended", None, 1), ("open", None, 2)]
+    at_first = values(backlog.cases(), "lineitem_id", "mended_on", "rejected_rows")
+    assert at_first == [("mended", None, 1), ("open", None, 2)]
     deliver(3, 1)
     assert with_a_stop_at_every_step(partial(deliver, 1, 2))
     assert values(backlog.cases()) == [

@@ -103,6 +103,7 @@ def test_broken_quoting_stops_nothing_and_stays_in_its_file(spark):
 
 def test_each_file_of_a_folder_is_bound_by_its_own_header(spark, tmp_path):
     names = RAW_OPTIONS.columns
+    assert values(read_csv_folder(spark, str(tmp_path), names)) == []
     (tmp_path / "plain.csv").write_bytes(csv_text([option("a")], names, "\n").encode())
     (tmp_path / "turned round.csv").write_bytes(csv_text([option("b")], names[::-1]).encode("utf-8-sig"))
     (tmp_path / "wide.csv.gz").write_bytes(gzip.compress(csv_text([option("c")], ["x", "y", *names]).encode()))

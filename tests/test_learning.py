@@ -266,7 +266,8 @@ def test_a_trial_measures_the_effect_and_finds_those_who_respond(spark):
             offered, entry = random.random() < 0.5, {"starts_on": day(start), "ends_on": day(start + 13)}
             offers += [entry | {"user_id": f" {customer} ", "offered": offered}] * random.choice([1, 1, 2])
             visits = [start] * random.randrange(3) + [start + 13] * (offered and customer % 2)
-            sales += [{"user_id": str(customer), "order_date": day(on), "net_revenue": 20 - 4 * offered} for on in visits]
+            paid = {"user_id": str(customer), "net_revenue": 20 - 4 * offered}
+            sales += [paid | {"order_date": day(on)} for on in visits]
     offers += [offers[0] | {"user_id": None}, offers[0] | {"offered": None, "ends_on": day(999)}]
     trial = frame(spark, PROMOTION_OFFERS, offers), frame(spark, PROMOTION_ORDERS, [*sales, {}, {"user_id": "1"}])
     effects = materialize(offer_effects(simulated_orders(spark, 0, 0), *trial))

@@ -30,7 +30,8 @@ def report(spark, tmp_path):
 
 def test_orders_off_the_calendar_set_the_bounds_but_get_no_row(report):
     lines, calendar = [sale("a", 1), sale("a", 2, 4), sale("b", 4)], [calendar_day(on) for on in (0, 2, 2, 3, 5)]
-    assert report(queries.customer_calendar_activity, lines, calendar=calendar) == [("a", day(2), 1, 4), ("a", day(3), 0, 0)]
+    found = report(queries.customer_calendar_activity, lines, calendar=calendar)
+    assert found == [("a", day(2), 1, 4), ("a", day(3), 0, 0)]
 
 
 def test_gaps_are_between_order_days_and_the_open_one_is_none(report):
@@ -50,7 +51,8 @@ def test_a_correlation_needs_two_customers_and_a_metric_that_varies(report):
 
 
 def test_risk_starts_on_the_46th_idle_day_and_ends_with_an_order(report):
-    trend = report(queries.daily_churn_trend, [sale("late", 0, 7), sale("late", 47), sale("timely", 0), sale("timely", 46)])
+    lines = [sale("late", 0, 7), sale("late", 47), sale("timely", 0), sale("timely", 46)]
+    trend = report(queries.daily_churn_trend, lines)
     assert trend[45:] == [(day(45), 2, 0, 0, 0, 0), (day(46), 2, 1, 7, 1, 0), (day(47), 2, 0, 0, 0, 1)]
 
 
@@ -121,8 +123,8 @@ def test_items_tied_for_fifth_all_stay(report):
 
 def test_a_promoted_order_counts_once_and_is_followed_within_45_days(report):
     lines = [sale("a", 0), sale("a", 0, lineitem_id="second"), sale("a", 45), sale("b", 0), sale("b", 46)]
-    options = [option("a@0", "a@0", "-1"), option("second", "a@0", "-1", option_quantity="2"), option("b@0", "b@0", "-4")]
-    options += [option("a@45", "a@45", "-9", option_quantity="0"), option("lost", "b@0", "-9")]
+    options = [option("a@0", "a@0", "-1"), option("second", "a@0", "-1", option_quantity="2")]
+    options += [option("b@0", "b@0", "-4"), option("a@45", "a@45", "-9", option_quantity="0"), option("x", "b@0", "-9")]
     assert report(queries.promotion_performance, lines, options=options) == [("Extras", "Cheese", 4, 7, 2, 2, 23, 1)]
 
 
@@ -181,7 +183,8 @@ def test_restaurants_with_equal_revenue_share_a_quartile(report):
 
 
 def test_an_order_goes_whole_to_the_channel_and_month_of_its_first_line(report):
-    lines = [line("a", on=30, app_name=None), line("b", on=31, currency="CAD", is_loyalty="Y"), sale("x", 31, currency="cad")]
+    lines = [line("a", on=30, app_name=None), line("b", on=31, currency="CAD", is_loyalty="Y")]
+    lines.append(sale("x", 31, currency="cad"))
     assert report(queries.channel_currency_mix, lines, options=[option("b", price="-2")]) == [
         (JANUARY, None, "USD", 1, 1, 1, 1, 18),
         (FEBRUARY, "Web", "CAD", 1, 1, 0, 0, 10),
@@ -197,7 +200,7 @@ def test_only_paid_add_ons_that_were_taken_attach(report):
 
 def test_the_bridge_rounds_volume_away_from_zero_and_skips_months_without_a_neighbour(report):
     january = [sale("a", 0, 1), sale("b", 0, 1.01), sale("c", 30, 7, item_name="Gone"), sale("d", 0, 2, item_name=None)]
-    february = [sale("a", 31, 3), sale("c", 59, 5, item_name="New"), sale("d", 31, 2, item_name=None, item_quantity="3")]
+    february = [sale("a", 31, 3), sale("c", 59, 5, item_name="Ox"), sale("d", 31, 2, item_name=None, item_quantity="3")]
     options = [option("a@0", "a@0", "-0.50"), option("a@31", "a@31", "0.25")]
     assert report(queries.price_volume_bridge, [*january, *february, sale("a", 91)], options=options) == [
         ("r1", FEBRUARY, 2.0, 2.99, -2, 0.25, 0.5, 3.74)

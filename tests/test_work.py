@@ -87,7 +87,9 @@ def test_a_card_used_by_a_third_of_all_customers_is_spread_over_tasks(spark):
     for key, value in scaled_down.items():
         cluster.conf.set(f"spark.sql.{key}", value)
     lines = cluster.range(customers).selectExpr(
-        "md5(string(id)) AS user_id", "IF(id % 3 = 0, 'courtesy', string(id)) AS printed_card_number", "1 AS net_revenue"
+        "md5(string(id)) AS user_id",
+        "IF(id % 3 = 0, 'courtesy', string(id)) AS printed_card_number",
+        "1 AS net_revenue",
     )
     with recorded_tasks(spark) as tasks:
         groups = values(card_groups(lines), "group_customers", "user_id")

@@ -39,7 +39,7 @@ def _journal(spark: SparkSession, raw: str, warehouse: Warehouse, settings: Snap
         "settings": asdict(settings),
     }
     due = Journal.due(spark, files.child(warehouse.journals, "daily_refresh"))
-    return next(journal for journal in due if journal.once("inputs", lambda: inputs) == inputs)
+    return next(journal for journal in due[-2:] if journal.once("inputs", lambda: inputs) == inputs)
 
 
 def daily_refresh(

@@ -220,7 +220,8 @@ def call_archive_job(spark: SparkSession, folder: str, invocations: int = 3) ->
 
 def upsert_call_status(spark: SparkSession, folder: str, instalments: int = 3) -> DataFrame:
     """Each call's current status, after merging the responses into a stored table in instalments."""
-    table, journals = scheduled_calls.call_status_table(spark, scratch_path(spark, "calls")), scratch_path(spark, "runs")
+    table = scheduled_calls.call_status_table(spark, scratch_path(spark, "calls"))
+    journals = scratch_path(spark, "journals")
     listed = materialize(calls.listed_types(calls.parse_listings(read_raw(spark, folder, schemas.LISTING_RESPONSES))))
     responses = read_raw(spark, folder, schemas.CALL_RESPONSES)
     stretch = _stretch(responses, "fetched_at", instalments)

@@ -34,7 +34,7 @@ RUN_METRICS = TableSchema(
 SKIPPED_RESPONSES = TableSchema(
     "skipped_responses", "timestamp string, run_id bigint, kind string, response_id bigint, problem string"
 )
-_RUN = "concat(timestamp, '_', run_id) AS run"
+_RUN = "concat(coalesce(timestamp, 'unlisted'), '_', run_id) AS run"
 
 
 def _parse_once(kind: str, responses: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def export_calls(listing_responses: DataFrame, call_responses: DataFrame, output
         exports = {
             CALL_LOG: sightings,
             RUN_METRICS: materialize(calls.run_metrics(sightings, listings), result),
-            SKIPPED_RESPONSES: calls.unusable_responses(listings, answers).join(runs, "run_id"),
+            SKIPPED_RESPONSES: calls.unusable_responses(listings, answers).join(runs, "run_id", "left"),
         }
         run_together(spark, *(partial(_export, export, rows, runs, output) for export, rows in exports.items()))
     return exports[RUN_METRICS]

@@ -40,7 +40,8 @@ def predict_churn(
     """
     horizon = settings.churn_days + 1
     cutoff = cutoff or history.before_end(horizon)
-    log_odds = fit_reweighted(materialize(training_examples(history, cutoff, horizon)), PRIOR, PRIOR_WEIGHT, _newton_step)
+    examples = materialize(training_examples(history, cutoff, horizon))
+    log_odds = fit_reweighted(examples, PRIOR, PRIOR_WEIGHT, _newton_step)
     scored = customers_at(history, [cutoff], horizon).selectExpr("*", f"{_probability(log_odds)} AS prediction")
     rows, errors = materialize_measured(
         scored.selectExpr("user_id", "days_idle", "later_orders = 0 AS churned", "prediction AS churn_probability"),

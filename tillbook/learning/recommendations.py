@@ -40,7 +40,8 @@ def _tastes(bought: DataFrame, tastes: int, max_passes: int, max_items: int) ->
     spark = bought.sparkSession
     # A fixed layout makes the seeded start, and so the result, depend on the purchases alone.
     laid_out = bought.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "user_id")
-    bags = summarize(laid_out, ["user_id"], items="flatten(collect_list(array_repeat(item_name, int(log2(lines)) + 1)))")
+    repeated = "array_repeat(item_name, int(log2(lines)) + 1)"
+    bags = summarize(laid_out, ["user_id"], items=f"flatten(collect_list({repeated}))")
     # k-means needs as many different points as tastes. These imaginary customers each buy a blank name of their own.
     bags = bags.union(spark.range(tastes, numPartitions=1).selectExpr("string(NULL)", "array(space(id))"))
     menu = CountVectorizer(inputCol="items", outputCol="counts", vocabSize=max_items).fit(bags)

@@ -93,5 +93,5 @@ def treatment_effect(
     if informative <= len(moderators):
         return Estimate("double(NULL)", "double(NULL)")
     covariance = inverse @ spread[:-1, :-1] @ inverse * informative / (informative - len(moderators))
-    variance = " + ".join(f"({moderator}) * {linear(row, moderators)}" for moderator, row in zip(moderators, covariance))
+    variance = " + ".join(f"({term}) * {linear(row, moderators)}" for term, row in zip(moderators, covariance))
     return Estimate(linear(weights, moderators), f"sqrt(greatest({variance}, 0))")

@@ -21,6 +21,8 @@ from tillbook.sources.scratch import materialize, materialize_measured
 
 TRAITS = ("log(pace)", "log1p(days_idle)", "int(missed_visits > 3)", "discount_rate", "int(is_member)")
 CONTROLS = ("1 / pace", "orders_last_month / pace", "orders_last_quarter / pace", "log(ticket)")
+# Each outcome is measured against a scale, so that a busy customer counts no more than anyone else.
+GAINS = {"extra_orders": ("round_orders", "pace"), "extra_net_revenue": ("round_net", "pace * ticket")}
 
 
 def _rounds(offers: DataFrame) -> DataFrame:
@@ -60,7 +62,6 @@ def offer_effects(orders: DataFrame, offers: DataFrame, sales: DataFrame) -> Dat
     rounds, trial = materialize_measured(_rounds(offers), start="min(starts_on)")
     eve = min(history.period.last, trial["start"] - timedelta(1)) if trial["start"] else history.period.last
     habits = {"discount_rate": "sum(discounted) / (sum(orders) + 1)", "is_member": "bool_or(is_loyalty)"}
-    # Outcomes are measured against these, so that a busy customer counts no more than anyone else.
     customers = materialize(
         as_doubles(customers_at(history.through(eve), [eve], 0, **habits)).selectExpr(
             "*",
@@ -71,7 +72,7 @@ def offer_effects(orders: DataFrame, offers: DataFrame, sales: DataFrame) -> Dat
     examples = materialize(_with_outcomes(rounds, sales).join(customers, "user_id"))
 
     columns = []
-    for name, outcome, scale in ("extra_orders", "round_orders", "pace"), ("extra_net_revenue", "round_net", "pace * ticket"):
+    for name, (outcome, scale) in GAINS.items():
         effect = treatment_effect(examples, f"{outcome} / ({scale})", "offered - 0.5D", TRAITS, CONTROLS, "user_id")
         columns += [f"{scale} * {effect.value} AS {name}", f"{scale} * {effect.error} AS {name}_error"]
     return with_intervals(customers.selectExpr("user_id", *columns), "extra_orders", "extra_net_revenue")

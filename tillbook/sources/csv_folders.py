@@ -17,7 +17,7 @@ _ONE_FILE_PER_TASK = {"spark.sql.files.maxPartitionBytes": "1", "spark.sql.files
 
 
 class _Layout(NamedTuple):
-    """Where the wanted columns stand in a file, and whether a line feed in its header hides that records end in CRLF."""
+    """Where the wanted columns stand in a file, and whether a line feed in its header hides its CRLF endings."""
 
     positions: tuple[int, ...]
     hidden_crlf: bool
@@ -44,8 +44,9 @@ def _layouts(spark: SparkSession, folder: str, columns: Sequence[str], width: in
         f"transform(fields, name -> lower({bare})) AS header",
         "endswith(concat_ws('', fields), '\\r') AS hidden_crlf",
     )
-    seen = Observation()
-    headers.observe(
+    # An observation needs a task, which a folder without records would not have.
+    seen, no_file = Observation(), session.range(1, numPartitions=1).selectExpr("NULL", "NULL", "NULL")
+    headers.union(no_file).observe(
         seen,
         F.expr(f"collect_list(struct(file, {csv_text.column_positions('header', columns)}, hidden_crlf)) AS layouts"),
         F.expr(f"bool_or(size(array_compact(slice(header, {width // 2}, {width}))) > 0) AS may_be_wider"),
@@ -53,7 +54,7 @@ def _layouts(spark: SparkSession, folder: str, columns: Sequence[str], width: in
     found = seen.get
     if found["may_be_wider"]:
         return _layouts(spark, folder, columns, 4 * width)
-    return {file: _Layout(tuple(positions), crlf) for file, positions, crlf in reversed(found["layouts"])}
+    return {file: _Layout(tuple(positions), crlf) for file, positions, crlf in reversed(found["layouts"]) if file}
 
 
 def read_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,8 +91,10 @@ class Journal:
         """Whether the whole run is complete."""
         return self.is_done("finished")
 
-    def finish(self) -> None:
-        """Record that the run is complete, and free the rows that its steps staged."""
+    def finish(self, still_read: Collection[str] = ()) -> None:
+        """Record that the run is complete and free its staged rows: those ``still_read`` when the application ends."""
         self.once("finished", lambda: None)
+        for step in self._staged_here.keys() & set(still_read):
+            self._staged_here.pop(step).remove_at_exit()
         for step in list(self._staged_here):
             self.release(step)

@@ -31,6 +31,11 @@ def literal_frame(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> Da
     return schema.conform(spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=schema.columns)))
 
 
+def changes_step(schema: TableSchema) -> str:
+    """The journal step under which a table's change set is staged."""
+    return f"{schema.name}-changes"
+
+
 class ParquetTable:
     """The table ``schema`` in its folder below ``root``."""
 
@@ -120,7 +125,7 @@ class ParquetTable:
         overwrite then loses nothing, because the restart overwrites from the staged rows. Returns the change set.
         """
         name = self.schema.name
-        changes = journal.stage(f"{name}-changes", build)
+        changes = journal.stage(changes_step(self.schema), build)
         journal.once(f"{name}-published", lambda: self._publish(journal, changes))
         journal.release(f"{name}-contents")
         return changes
@@ -144,7 +149,7 @@ class ParquetTable:
             # The staged files become the table, so its rows are written only once.
             if not changes.isEmpty():
                 staged(self.read_or_empty)
-                journal.once(f"{self.schema.name}-cleared", lambda: self.overwrite(empty_frame(self.spark, self.schema)))
+                journal.once(f"{step}-cleared", lambda: self.overwrite(empty_frame(self.spark, self.schema)))
                 files.move_files(self.spark, journal.staged_folder(step), self.path)
         elif parts := self.parts_of(changes):
             if journal.is_done(step) or self._stored_folders(parts):
