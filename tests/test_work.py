@@ -70,7 +70,7 @@ def test_finding_the_headers_reads_one_record_of_each_file(spark, tmp_path):
         (tmp_path / f"{name}.csv").write_text(csv_text(HISTORY[:500], schemas.RAW_ORDER_ITEMS.columns))
     with recorded_tasks(spark) as tasks:
         read_csv_folder(spark, str(tmp_path), schemas.RAW_ORDER_ITEMS.columns)
-    assert sum(task.scanned_rows for task in tasks) == 3
+    assert max(task.scanned_rows for task in tasks) == 1
 
 
 def test_a_card_used_by_a_third_of_all_customers_is_spread_over_tasks(spark):
