@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.changes import KeySet, added_rows, difference
+from tillbook.operators.changes import KeySet, added_rows, difference, surviving_rows
 from tillbook.schemas import TableSchema
 from tillbook.sources import files
 from tillbook.sources.journal import Journal
@@ -143,7 +143,7 @@ class ParquetTable:
         step, added = f"{self.schema.name}-contents", added_rows(changes)
 
         def staged(read: Callable[[], DataFrame]) -> DataFrame:
-            return journal.stage(step, lambda: KeySet(changes, *self.schema.key).drop(read()).unionByName(added))
+            return journal.stage(step, lambda: surviving_rows(read(), changes, self.schema.key).unionByName(added))
 
         if self.schema.partition_column is None:
             # The staged files become the table, so its rows are written only once.
