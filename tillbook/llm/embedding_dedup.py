@@ -39,7 +39,7 @@ _DIGEST = "concat(hex(xxhash64(1, embedding)), '-', hex(xxhash64(2, embedding)))
 
 @dataclass(frozen=True)
 class PivotSettings:
-    """The defaults find about 98% of the pairs at a cosine of 0.95, and nearly all closer ones.
+    """The defaults find 99% of the pairs at a cosine of 0.95 with a thousand pivots, and 94% with ``max_pivots``.
 
     For a lower ``min_cosine``, raise ``listed`` or lower ``min_shared``.
     """

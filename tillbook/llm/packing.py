@@ -8,7 +8,10 @@ padding plus these penalties exactly. A shard's last sequence is closed with it.
 from __future__ import annotations
 
 import re
+from array import array
+from bisect import bisect_left
 from collections import deque
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -55,31 +58,32 @@ class _SentenceEncoder(Encoder):
         return full_stop | stop & np.roll(spaced, -1)
 
 
-def cheapest_cuts(places: list[int], penalties: list[int], length: int) -> list[int]:
+def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], length: int) -> list[int]:
     """Zero and those of the ascending ``places``, the last included, that minimise padding plus penalties.
 
     No two neighbouring places may be more than ``length`` apart. A sequence from i to j is padded by
     ``length - (j - i)``, so the best start for j is the one within reach whose cost plus place is least.
     A queue that ascends in both place and that sum yields it in constant time.
     """
-    queue, previous = deque([(0, 0)]), {}
+    queue, previous = deque([(0, 0)]), array("q")
     for place, penalty in zip(places, penalties):
         while queue[0][0] < place - length:
             queue.popleft()
-        previous[place], spent = queue[0]
+        start, spent = queue[0]
+        previous.append(start)
         spent += length + penalty
         while queue and queue[-1][1] >= spent:
             queue.pop()
         queue.append((place, spent))
-    cuts = places[-1:]
+    cuts = [places[-1]]
     while cuts[-1]:
-        cuts.append(previous[cuts[-1]])
+        cuts.append(previous[bisect_left(places, cuts[-1])])
     return cuts[::-1]
 
 
 def _possible_cuts(
     ends_sentence: np.ndarray, bounds: np.ndarray, settings: PackingSettings
-) -> tuple[list[int], list[int]]:
+) -> tuple[Sequence[int], Sequence[int]]:
     boundary = np.append(True, ends_sentence)
     boundary[bounds] = True
     sentences = np.diff(np.flatnonzero(boundary))
@@ -87,7 +91,7 @@ def _possible_cuts(
     places = np.flatnonzero(boundary[1:] | in_long) + 1
     penalties = np.where(boundary[places], settings.sentence_penalty, settings.truncation_penalty)
     penalties[np.searchsorted(places, bounds[1:])] = 0
-    return places.tolist(), penalties.tolist()
+    return memoryview(places), memoryview(penalties)
 
 
 def pack_documents(

@@ -25,7 +25,8 @@ from tillbook.llm.tasks import slices
 from tillbook.llm.words import NEWLINE, SPACE
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 1_000_000
+# About 55 MB, which a worker process keeps while it serves other stages.
+CACHED_WORDS = 300_000
 CACHED_WORD_BYTES = 32
 
 # The steps of byte-level and word-level BPE tokenizers that never look across the start of a word.
