@@ -67,6 +67,11 @@ def test_the_packing_does_not_depend_on_partitioning(odd, pieces):
     assert values(pack(odd.repartition(7, "text"), shard_bytes=15_000)) == values(pieces)
 
 
+def test_the_texts_are_shuffled_once(odd, capsys):
+    pack(odd.sparkSession.createDataFrame(odd.toArrow())).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_cuts_prefer_the_ends_of_documents_and_then_of_sentences(spark):
     corpus = documents(spark, enumerate(["a b c d.", "a b. c d.", "a b c d e f. g h i j k l."]))
     found = values(pack(corpus, sequence_length=10), "sequence_id", "doc_id", "start", "length")

@@ -39,6 +39,13 @@ def _first_ids(documents: DataFrame, shard_bytes: int) -> np.ndarray:
         return np.sort(summarize(placed, ["shard"], id="min(id)").toArrow()["id"].to_numpy())
 
 
+def deal_shards(rows: DataFrame) -> DataFrame:
+    """Deal rows to tasks by their integer ``shard``, in turn. Hashing so few keys would give some tasks many."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(tasks, "shard")
+
+
 def map_shards(
     documents: DataFrame, function: Callable[[int, pa.Table], Columns], ddl: str, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
@@ -56,6 +63,6 @@ def map_shards(
         ordered = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")], null_placement="at_start")
         return function(rows["shard"][0].as_py(), ordered.combine_chunks())
 
-    shard = per_row(spark, locate, "shard long", id=F.expr(_RANK))["shard"]
+    shard = per_row(spark, locate, "shard int", id=F.expr(_RANK))["shard"]
     sharded = documents.select(shard.alias("shard"), F.col("doc_id").cast("long"), whole_text())
-    return map_groups([sharded], "shard", in_order, ddl)
+    return map_groups([deal_shards(sharded)], "shard", in_order, ddl)

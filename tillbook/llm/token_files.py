@@ -21,13 +21,13 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.llm.arrays import to_binary, to_lists
-from tillbook.llm.shards import SHARD_BYTES, map_shards
+from tillbook.llm.shards import SHARD_BYTES, deal_shards, map_shards
 from tillbook.llm.tasks import Columns, map_batches
 from tillbook.llm.tokenizing import ID_TYPE, share_encoder
 from tillbook.sources.files import child, qualified
 
 SEQUENCES_PER_BATCH = 1024
-MANIFEST = "shard long, file string, n_sequences long, n_tokens long, first_sequence long, first_token long"
+MANIFEST = "shard int, file string, n_sequences long, n_tokens long, first_sequence long, first_token long"
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
@@ -111,7 +111,7 @@ def write_token_files(
             stream.write_table(table, SEQUENCES_PER_BATCH)
         return {"shard": [shard], "file": [name], "n_sequences": [len(table)], "n_tokens": [len(ids)]}
 
-    files = map_shards(documents, write, "shard long, file string, n_sequences long, n_tokens long", shard_bytes)
+    files = map_shards(documents, write, "shard int, file string, n_sequences long, n_tokens long", shard_bytes)
     files.selectExpr(
         "*",
         "sum(n_sequences) OVER (ORDER BY shard) - n_sequences AS first_sequence",
@@ -138,6 +138,5 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 "ids": to_binary(ids.astype(ID_TYPE), bounds),
             }
 
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    files = read_manifest(spark, folder).repartition(tasks, "shard")
+    files = deal_shards(read_manifest(spark, folder))
     return map_batches(files, read, "doc_id long, start long, n_tokens long, ids binary")
