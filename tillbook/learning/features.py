@@ -1,4 +1,4 @@
-"""Feature vectors, and what is known of a customer on a given day."""
+"""What is known of a customer on a given day."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +20,6 @@ TRAINING_CUTOFFS = 3
 TRAINING_DAYS = 60
 
 
-def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the vector ``features`` from SQL expressions."""
-    values = ", ".join(f"double({feature})" for feature in features)
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
-
-
 def customers_at(history: History, cutoffs: Sequence[date], horizon_days: int, **more: str) -> DataFrame:
     """One row per cutoff and customer known by then: their past, and their orders and spend in the days after.
 
