@@ -18,6 +18,8 @@ from tillbook.sources.journal import Journal
 # The value of a partition column. As text it must be fit for a folder's name.
 Part = date | int | str
 
+ONE_TASK_BYTES = 128 << 20
+
 
 def empty_frame(spark: SparkSession, schema: TableSchema) -> DataFrame:
     """No rows, with the declared columns."""
@@ -31,6 +33,17 @@ def literal_frame(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> Da
     return schema.conform(spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=schema.columns)))
 
 
+def by_partition(rows: DataFrame, column: str) -> DataFrame:
+    """Bring each partition's rows together, so that it gets few files.
+
+    Rebalancing splits a partition that is too large for one task. It would also hand all folders of a
+    small table to one task, so a table that Spark expects to fit in one is simply dealt out to the cores.
+    """
+    if int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= ONE_TASK_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+    return rows.hint("rebalance", column)
+
+
 def changes_step(schema: TableSchema) -> str:
     """The journal step under which a table's change set is staged."""
     return f"{schema.name}-changes"
@@ -91,8 +104,7 @@ class ParquetTable:
         column, observation = self.schema.partition_column, Observation()
         rows = rows.select(*self.schema.columns)
         if column:
-            # Rebalancing gives each partition few files, and splits one that is too large for one task.
-            rows = rows.hint("rebalance", column)
+            rows = by_partition(rows, column)
         if measures:
             rows = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
         writer = self.schema.conform(rows).write.option("partitionOverwriteMode", overwrite_mode)
