@@ -57,12 +57,13 @@ def test_missing_members_get_defaults_and_repeats_stay(spark):
     ]
 
 
-def test_the_export_writes_stamped_calls_metrics_for_every_run_and_what_it_skipped(spark, tmp_path):
+@pytest.mark.parametrize("daily", [False, True])
+def test_the_export_writes_stamped_calls_metrics_for_every_run_and_what_it_skipped(spark, tmp_path, daily):
     listings = frame(spark, LISTING_RESPONSES, [listing(1, "t1"), listing(2), listing(3, "t1", status_code=503)])
     found = [{"status": "completed"}, *[{"status": "Completed", "uri": 'a,"b"\nc'}] * 31]
     answers = frame(spark, CALL_RESPONSES, [answer(1, *found), answer(2, body="<html>"), answer(3, *found, run_id=3)])
-    export_calls(listings, answers, str(tmp_path))
-    assert values(export_calls(listings, answers, f"{tmp_path}/")) == [
+    export_calls(listings, answers, str(tmp_path), daily=daily)
+    assert values(export_calls(listings, answers, f"{tmp_path}/", daily=daily)) == [
         (1, "2024-01-01_01-00-00", 32, 1, 3.12),
         (2, "2024-01-01_02-00-00", 0, 0, 0),
         (3, "2024-01-01_03-00-00", 0, 0, 0),
@@ -92,6 +93,25 @@ def test_a_run_replaces_only_its_own_files_in_the_archive(spark, tmp_path):
     }
 
 
+def test_a_daily_archive_keeps_the_other_runs_of_a_day_and_the_files_of_other_days(spark, tmp_path):
+    def export(run: int, at: int, *uris: str) -> list[tuple]:
+        listings = frame(spark, LISTING_RESPONSES, [listing(run, "t1", run_at=hour(at))])
+        answers = frame(spark, CALL_RESPONSES, [answer(run, *({"uri": uri} for uri in uris), run_id=run)])
+        export_calls(listings, answers, str(tmp_path), daily=True)
+        return values(read_export(spark, str(tmp_path), CALL_LOG), "run_id", "event_id")
+
+    odd = ' Zoë, "x"\r\n '
+    first = export(1, 5, odd, "")
+    assert first == [(1, ""), (1, odd)]
+    assert export(2, 6, "old") == [*first, (2, "old")]
+    assert export(2, 6, "new") == [*first, (2, "new")]
+    first_day = set(tmp_path.rglob("*.csv"))
+    assert export(3, 30, "next day") == [*first, (2, "new"), (3, "next day")]
+    assert export(3, 30) == [*first, (2, "new")]
+    assert first_day < set(tmp_path.rglob("*.csv"))
+    assert sorted(row["run_id"] for row in written(tmp_path / "call_metrics" / "day=2024-01-01")) == ["1", "2"]
+
+
 @pytest.mark.parametrize("stretches", [[(80, 120), (40, 79), (0, 39)], [(0, 70), (30, 120), (0, 70)]])
 def test_merging_responses_backwards_or_twice_gives_the_same_statuses(spark, awkward, tmp_path, stretches):
     table = call_status_table(spark, str(tmp_path))

@@ -132,7 +132,7 @@ def uploads(spark: SparkSession, args: Namespace) -> DataFrame:
 def calls(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add the booking service's runs to a CSV archive of call logs and completion metrics."""
     listings = read_raw(spark, args.tables, schemas.LISTING_RESPONSES)
-    return export_calls(listings, read_raw(spark, args.tables, schemas.CALL_RESPONSES), args.output)
+    return export_calls(listings, read_raw(spark, args.tables, schemas.CALL_RESPONSES), args.output, daily=args.daily)
 
 
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -167,7 +167,9 @@ def _parser() -> argparse.ArgumentParser:
     command(dashboards, "gold", "output", "database")
     command(sql, "gold", "database", "save").add_argument("text", help="the query")
     command(uploads, "tables", "output")
-    command(calls, "tables", "output")
+
+    archive = command(calls, "tables", "output")
+    archive.add_argument("--daily", action="store_true", help="keep a folder for each day instead of each run")
 
     worklist = command(backlog, "tables", "output", "save")
     worklist.add_argument("--export", action="store_true", help="take in the full export order_items instead")

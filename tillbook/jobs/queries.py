@@ -201,10 +201,10 @@ def csv_resumable_load(spark: SparkSession, folder: str, runs: int = 2) -> DataF
 
 
 def scheduled_calls_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the call log and its metrics as CSV, and return each run's completion figures."""
+    """Export the call log and its metrics as CSV, by day, and return each run's completion figures."""
     listings = read_raw(spark, folder, schemas.LISTING_RESPONSES)
     answers = read_raw(spark, folder, schemas.CALL_RESPONSES)
-    return scheduled_calls.export_calls(listings, answers, scratch_path(spark, "calls"))
+    return scheduled_calls.export_calls(listings, answers, scratch_path(spark, "calls"), daily=True)
 
 
 def call_archive_job(spark: SparkSession, folder: str, invocations: int = 3) -> DataFrame:

@@ -35,6 +35,7 @@ SKIPPED_RESPONSES = TableSchema(
     "skipped_responses", "timestamp string, run_id bigint, kind string, response_id bigint, problem string"
 )
 _RUN = "concat(coalesce(timestamp, 'unlisted'), '_', run_id) AS run"
+_DAY = "coalesce(left(timestamp, 10), 'unlisted') AS day"
 
 
 def _parse_once(kind: str, responses: DataFrame) -> DataFrame:
@@ -43,22 +44,43 @@ def _parse_once(kind: str, responses: DataFrame) -> DataFrame:
     return parsed
 
 
-def _export(export: TableSchema, rows: DataFrame, runs: DataFrame, output: str) -> None:
-    """Replace the given ``runs`` in one export. A repeated run that has no rows any more is left with a bare header."""
+def _read(spark: SparkSession, folders: list[str], export: TableSchema) -> DataFrame:
+    return export.conform(spark.read.csv(folders, schema=export.ddl, header=True, **READ_OPTIONS))
+
+
+def _with_other_runs(export: TableSchema, rows: DataFrame, runs: DataFrame, folder: str) -> DataFrame:
+    """Add what other runs have stored under the same days. No other day is read."""
+    spark, given = rows.sparkSession, runs.union(rows.select(runs.columns)).distinct()
+    days = [f"day={day}" for (day,) in given.selectExpr(_DAY).distinct().collect()]
+    if not (stored := files.existing(spark, folder, days)):
+        return rows
+    return materialize(rows.unionByName(_read(spark, stored, export).join(given, "run_id", "anti")))
+
+
+def _export(export: TableSchema, rows: DataFrame, runs: DataFrame, output: str, daily: bool) -> None:
+    """Replace the given ``runs`` in one export. A folder that has no rows any more is left with a bare header."""
     spark, folder = rows.sparkSession, files.child(output, export.name)
-    stamped = export.conform(rows).selectExpr("*", _RUN)
+    column, place = ("day", _DAY) if daily else ("run", _RUN)
+    rows = export.conform(rows)
     if files.exists(spark, folder):
-        for (run,) in runs.selectExpr(_RUN).subtract(stamped.select("run")).toLocalIterator():
-            if files.exists(spark, earlier := files.child(folder, f"run={run}")):
+        if daily:
+            rows = _with_other_runs(export, rows, runs, folder)
+        for (name,) in runs.selectExpr(place).subtract(rows.selectExpr(place)).toLocalIterator():
+            if files.exists(spark, earlier := files.child(folder, f"{column}={name}")):
                 write_csv_folder(empty_frame(spark, export), earlier)
-    write_csv_folder(stamped, folder, partition_column="run")
+    write_csv_folder(rows.selectExpr("*", place), folder, partition_column=column)
 
 
-def export_calls(listing_responses: DataFrame, call_responses: DataFrame, output: str) -> DataFrame:
+def export_calls(
+    listing_responses: DataFrame, call_responses: DataFrame, output: str, *, daily: bool = False
+) -> DataFrame:
     """Add runs to the CSV archive in ``output``, and return their metrics, one row per run.
 
     ``call_log``, ``call_metrics`` and ``skipped_responses`` each get a folder ``run=<timestamp>_<run_id>``
     for every run that has such rows. A repeated run replaces its own files and no others.
+
+    With many accounts that makes many tiny files. A ``daily`` archive has a folder ``day=<date>`` instead,
+    which is rewritten with the rows of that day's other runs. An archive must keep to one of the two layouts.
     """
     spark = listing_responses.sparkSession
     result = scratch_path(spark, "metrics")
@@ -74,7 +96,7 @@ def export_calls(listing_responses: DataFrame, call_responses: DataFrame, output
             RUN_METRICS: materialize(calls.run_metrics(sightings, listings), result),
             SKIPPED_RESPONSES: calls.unusable_responses(listings, answers).join(runs, "run_id", "left"),
         }
-        run_together(spark, *(partial(_export, export, rows, runs, output) for export, rows in exports.items()))
+        run_together(spark, *(partial(_export, export, rows, runs, output, daily) for export, rows in exports.items()))
     return exports[RUN_METRICS]
 
 
@@ -83,7 +105,7 @@ def read_export(spark: SparkSession, archive: str, export: TableSchema) -> DataF
     folder = files.child(archive, export.name)
     if not files.exists(spark, folder):
         return empty_frame(spark, export)
-    return export.conform(spark.read.csv(folder, schema=export.ddl, header=True, **READ_OPTIONS)).fillna("")
+    return _read(spark, [folder], export).fillna("")
 
 
 def archive_contents(spark: SparkSession, archive: str) -> DataFrame:
