@@ -6,10 +6,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 import xxhash
 
+from tests.llm.corpus import documents
 from tests.rows import values
 from tillbook.llm.components import label_components
+from tillbook.llm.corpus import Corpus
 from tillbook.llm.hashing import xxh64
 from tillbook.llm.stored import attach, store, workspace
 from tillbook.llm.tasks import SLICE_BYTES, SLICE_ROWS, add_text_columns, slices
@@ -44,6 +47,35 @@ def test_a_large_table_is_joined_without_piling_up_a_dominant_key(spark, without
     assert max(Counter(task for _, task in found).values()) < 1.3 * 9000 / 8
 
 
+@pytest.mark.parametrize(("hashed_bytes", "join"), [(1 << 20, "ShuffledHashJoin"), (0, "SortMergeJoin")])
+def test_large_findings_are_shuffled_to_texts_that_stay_in_their_buckets(
+    spark, without_broadcasts, monkeypatch, capsys, hashed_bytes, join
+):
+    monkeypatch.setattr("tillbook.llm.corpus.HASHED_BYTES", hashed_bytes)
+    registered = values(spark.sql("SHOW TABLES"))
+    corpus = Corpus(documents(spark, [(1, "found"), (1, "other"), (2, None), (None, "found")]))
+    findings = store(corpus.texts().where("text = 'found'").selectExpr("doc_id", "version", "7 AS finding"))
+    some, every = corpus.texts_with(findings), corpus.rows_with(findings)
+    for joined in (some, every):
+        joined.explain()
+        plan = capsys.readouterr().out
+        assert join in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1
+    assert set(some.inputFiles()) == set(every.inputFiles())
+    assert values(some, "doc_id", "text", "finding") == [(1, "found", 7)]
+    assert values(every, "row.doc_id", "row.text", "finding") == [
+        (None, "found", None),
+        (1, "found", 7),
+        (1, "other", None),
+        (2, None, None),
+    ]
+    assert values(spark.sql("SHOW TABLES")) == registered
+
+
+def test_an_empty_corpus_can_be_bucketed(nothing, without_broadcasts):
+    corpus = Corpus(nothing)
+    assert values(corpus.rows_with(store(corpus.texts().drop("text"))), "doc_id") == []
+
+
 def test_tiles_compare_every_pair_of_a_bucket_exactly_once(spark):
     members = spark.range(90).selectExpr("id DIV 60 AS bucket", "int(id % 3) AS level", "struct(id AS member) AS item")
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import components, documents, odd_rows, prose, with_clashes, with_word, words_of
 from tests.rows import values
+from tillbook.llm.corpus import Corpus
 from tillbook.llm.paragraph_minhash import MinHashSettings, band_keys, duplicate_paragraphs
-from tillbook.llm.stored import workspace
+from tillbook.llm.stored import BROADCAST_BYTES, workspace
 from tillbook.llm.substring_dedup import remove_repeated_passages
 
 PARAGRAPH, PASSAGE, SHORT = prose("paragraph", 96), prose("passage", 50), prose("short", 49)
@@ -35,11 +37,12 @@ def filled(case: str, template: str) -> str:
     return template.format(*(f"{marker} {prose((case, part), 70)} {marker}" for part in range(3)))
 
 
-@pytest.fixture(scope="module")
-def edited(spark) -> list:
+@pytest.fixture(scope="module", params=[BROADCAST_BYTES, -1], ids=["broadcast", "bucketed"])
+def edited(spark, request) -> list:
     planted = [(2000 + number, filled(case, text)) for number, (case, (text, _)) in enumerate(CASES.items())]
     odd_ids = [(3000, f"kept {PARAGRAPH}"), (3000, f"kept {PARAGRAPH}"), (3000, prose("other", 99)), (None, PARAGRAPH)]
-    return remove_repeated_passages(with_clashes(documents(spark, [*odd_rows(), *planted, *odd_ids]))).collect()
+    with patch("tillbook.llm.stored.BROADCAST_BYTES", request.param):
+        return remove_repeated_passages(with_clashes(documents(spark, [*odd_rows(), *planted, *odd_ids]))).collect()
 
 
 @pytest.mark.parametrize("case", CASES)
@@ -75,10 +78,10 @@ def test_paragraph_components_equal_those_of_all_pairs(spark, without_broadcasts
     sets = [{tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))} for w in map(str.split, paragraphs)]
     first = components(np.array([[len(one & other) / len(one | other) >= 0.8 for other in sets] for one in sets]))
 
-    texts = documents(spark, enumerate(paragraphs)).selectExpr("doc_id", "0L AS version", "text")
+    corpus = Corpus(documents(spark, enumerate(paragraphs)))
     settings = MinHashSettings(min_recall=1 - 1e-6, tile_shingles=1500)
     with workspace(spark) as keep:
-        found = values(duplicate_paragraphs(texts, settings, keep), "doc_id", "kept_in")
+        found = values(duplicate_paragraphs(corpus, settings, keep), "doc_id", "kept_in")
     assert found == [(number, kept_in) for number, kept_in in enumerate(first) if kept_in != number]
 
 

@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import cut_out, factorize, to_lists
 from tillbook.llm.components import least_in_component
+from tillbook.llm.corpus import DOCUMENT, Corpus
 from tillbook.llm.stored import Store, attach
 from tillbook.llm.tasks import Columns, map_slices
 from tillbook.llm.tiles import link_in_tiles
 from tillbook.llm.words import Words, shingle_ranges
 from tillbook.operators.rows import summarize
 
-DOCUMENT = ["doc_id", "version"]
 SHINGLES_PER_PRODUCT = 2048
 _PARAGRAPHS = "doc_id long, version long, first_word int, n_words int, member binary, bands array<long>"
 
@@ -84,12 +84,12 @@ def _shingle(rows: pa.RecordBatch, shingle_words: int) -> Columns:
     return {"member": wanted.field("member"), "shingles": to_lists(shingles, bounds)}
 
 
-def _fetch_shingles(texts: DataFrame, colliding: DataFrame, shingle_words: int, keep: Store) -> DataFrame:
+def _fetch_shingles(corpus: Corpus, colliding: DataFrame, shingle_words: int, keep: Store) -> DataFrame:
     """Shingle sets take more room than the text, so they are made only for the paragraphs that collide."""
     places = colliding.select("member", "place.*")
     wanted = keep(summarize(places, DOCUMENT, wanted="collect_set(struct(member, first_word, n_words))"))
     shingle = partial(_shingle, shingle_words=shingle_words)
-    found = map_slices(attach(texts, wanted, DOCUMENT), shingle, "member binary, shingles array<long>")
+    found = map_slices(corpus.texts_with(wanted), shingle, "member binary, shingles array<long>")
     return keep(found.withColumn("shingles", F.array_distinct("shingles"))).frame
 
 
@@ -138,19 +138,19 @@ def _verified_links(colliding: DataFrame, shingles: DataFrame, settings: MinHash
     return settled.select("member", "other").union(others.select("member", "other").distinct())
 
 
-def duplicate_paragraphs(texts: DataFrame, settings: MinHashSettings, keep: Store) -> DataFrame:
-    """Every paragraph of the (``doc_id``, ``version``, ``text``) rows that is not the first of its component.
+def duplicate_paragraphs(corpus: Corpus, settings: MinHashSettings, keep: Store) -> DataFrame:
+    """Every paragraph of the corpus's texts that is not the first of its component.
 
     A paragraph is given by its document, ``first_word`` and ``n_words``. ``kept_in`` is the document of the first.
     """
-    paragraphs = keep(map_slices(texts, partial(_sign, settings=settings), _PARAGRAPHS)).frame
+    paragraphs = keep(map_slices(corpus.texts(), partial(_sign, settings=settings), _PARAGRAPHS)).frame
     place = "min(struct(doc_id, first_word, version, n_words))"
     distinct = keep(summarize(paragraphs, ["member"], place=place, copies="count(*)", bands="first(bands)")).frame
     banded = distinct.selectExpr("explode(bands) AS bucket", "member", "copies", "place")
     buckets = keep(summarize(banded, ["bucket"], members="count(*)").where("members > 1"))
     colliding = keep(attach(banded, buckets, ["bucket"], spread_by="member")).frame
 
-    links = _verified_links(colliding, _fetch_shingles(texts, colliding, settings.shingle_words, keep), settings, keep)
+    links = _verified_links(colliding, _fetch_shingles(corpus, colliding, settings.shingle_words, keep), settings, keep)
     firsts = keep(least_in_component(distinct, links, keep))
     return (
         attach(paragraphs, firsts, ["member"], spread_by="doc_id, first_word")

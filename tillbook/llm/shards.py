@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.stored import workspace
-from tillbook.llm.tasks import Columns, map_groups, per_row, whole_text
+from tillbook.llm.tasks import Columns, map_groups, per_row, task_count, whole_text
 from tillbook.operators.rows import summarize
 
 SHARD_BYTES = 8 << 20
@@ -41,9 +41,7 @@ def _first_ids(documents: DataFrame, shard_bytes: int) -> np.ndarray:
 
 def deal_shards(rows: DataFrame) -> DataFrame:
     """Deal rows to tasks by their integer ``shard``, in turn. Hashing so few keys would give some tasks many."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartitionById(tasks, "shard")
+    return rows.repartitionById(task_count(rows.sparkSession), "shard")
 
 
 def map_shards(

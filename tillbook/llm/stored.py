@@ -27,6 +27,11 @@ class Stored:
     rows: int
     bytes: int
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.bytes <= BROADCAST_BYTES
+
 
 Store = Callable[[DataFrame], Stored]
 
@@ -71,7 +76,7 @@ def attach(
     one key may hold many of the rows, ``spread_by`` is an expression that differs between them: they
     are salted by it, and the table's row is copied only for the salts that occur.
     """
-    if table.bytes <= BROADCAST_BYTES:
+    if table.is_small:
         return _join_null_safe(rows, F.broadcast(table.frame), keys, how)
     if spread_by is None:
         return _join_null_safe(rows, table.frame, keys, how)

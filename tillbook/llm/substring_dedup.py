@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import bounds_of, covered, runs
-from tillbook.llm.paragraph_minhash import DOCUMENT, MinHashSettings, duplicate_paragraphs
+from tillbook.llm.corpus import DOCUMENT, Corpus
+from tillbook.llm.paragraph_minhash import MinHashSettings, duplicate_paragraphs
 from tillbook.llm.stored import Store, attach, store, workspace
-from tillbook.llm.tasks import Columns, map_slices, per_row, unwrap, whole_text, wrap
+from tillbook.llm.tasks import Columns, map_slices, per_row, unwrap, whole_text
 from tillbook.llm.words import WORD_PATTERN, Words
 from tillbook.operators.rows import summarize
 
@@ -67,7 +68,7 @@ def _colliding_windows(rows: pa.RecordBatch, length: int) -> Columns:
     }
 
 
-def _duplicate_windows(texts: DataFrame, paragraphs: DataFrame, length: int, keep: Store) -> DataFrame:
+def _duplicate_windows(corpus: Corpus, paragraphs: DataFrame, length: int, keep: Store) -> DataFrame:
     """The runs of open windows that an earlier document has too. Equal windows share an anchor, so none is missed."""
 
     def in_several_documents(found: DataFrame, key: str) -> DataFrame:
@@ -75,11 +76,12 @@ def _duplicate_windows(texts: DataFrame, paragraphs: DataFrame, length: int, kee
         # Both sides are stored and grow with the corpus. Adaptive execution splits a passage that is everywhere.
         return found.join(keep(owners.drop("latest")).frame, key)
 
-    marked = attach(texts, keep(summarize(paragraphs, DOCUMENT, ranges=_RANGES)), DOCUMENT, "left")
+    ranges = keep(summarize(paragraphs, DOCUMENT, ranges=_RANGES))
+    marked = corpus.texts_with(ranges, "left")
     anchors = keep(map_slices(marked, partial(_anchors, length=length), "doc_id long, version long, anchor long"))
-    shared = keep(summarize(in_several_documents(anchors.frame, "anchor"), DOCUMENT, anchors="collect_set(anchor)"))
+    shared = summarize(in_several_documents(anchors.frame, "anchor"), DOCUMENT, anchors="collect_set(anchor)")
     windows = map_slices(
-        attach(marked, shared, DOCUMENT),
+        corpus.texts_with(keep(attach(shared, ranges, DOCUMENT, "left"))),
         partial(_colliding_windows, length=length),
         "doc_id long, version long, first_word int, content long",
     )
@@ -140,16 +142,14 @@ def remove_repeated_passages(
     has no place in the order: it is neither edited nor a reason to edit another. Other columns pass
     through unless named like a new one, and an empty table gives an empty result.
     """
-    spark = documents.sparkSession
-    identity = [F.col("doc_id").cast("long"), F.xxhash64("text").alias("version")]
-    texts = documents.where("doc_id IS NOT NULL").select(*identity, whole_text())
+    spark, corpus = documents.sparkSession, Corpus(documents)
     with workspace(spark) as keep:
         with workspace(spark) as keep_signatures:
-            paragraphs = keep(duplicate_paragraphs(texts, settings, keep_signatures).distinct()).frame
-        ranges = paragraphs.union(_duplicate_windows(texts, paragraphs, min_words, keep))
+            paragraphs = keep(duplicate_paragraphs(corpus, settings, keep_signatures).distinct()).frame
+        ranges = paragraphs.union(_duplicate_windows(corpus, paragraphs, min_words, keep))
         cuts = store(summarize(ranges, DOCUMENT, ranges=_RANGES))
 
-    marked = attach(wrap(documents, *identity), cuts, DOCUMENT, "left")
+    marked = corpus.rows_with(cuts)
     text = F.when(F.col("ranges").isNotNull(), whole_text("row.text"))
     edits = per_row(spark, partial(_edit_rows, min_words=min_words), _EDITS, text=text, ranges=F.col("ranges"))
     new_text = F.expr("if(edit.n_removed_words > 0, edit.text, row.text) AS text")

@@ -53,6 +53,11 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[field.name], field.type) for field in schema], schema=schema)
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks for a shuffle that adaptive execution may not resize."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def whole_text(column: str = "text") -> Column:
     """The text as tasks expect it: null is empty, and bytes that are not UTF-8 are replacement characters."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit("")).alias("text")
