@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -12,6 +13,7 @@ from tests.rows import answer, frame, hour, listing, values
 from tillbook.jobs.scheduled_calls import CALL_LOG, call_status_table, export_calls, merge_call_status, read_export
 from tillbook.plans import calls
 from tillbook.schemas import CALL_RESPONSES, LISTING_RESPONSES
+from tillbook.sources.csv_folders import write_csv_folder
 from tillbook.sources.journal import Journal
 from tillbook.sources.raw import read_raw
 
@@ -112,6 +114,27 @@ def test_a_daily_archive_keeps_the_other_runs_of_a_day_and_the_files_of_other_da
     assert sorted(row["run_id"] for row in written(tmp_path / "call_metrics" / "day=2024-01-01")) == ["1", "2"]
 
 
+def test_a_stop_while_a_day_is_replaced_loses_none_of_its_runs(spark, tmp_path):
+    def export(run: int, at: int) -> None:
+        listings = frame(spark, LISTING_RESPONSES, [listing(run, "t1", run_at=hour(at))])
+        answers = frame(spark, CALL_RESPONSES, [answer(run, {"uri": f"c{run}"}, run_id=run)])
+        export_calls(listings, answers, str(tmp_path), daily=True)
+
+    def clear_the_day_and_stop(rows, folder: str, partition_column: str | None = None) -> None:
+        if partition_column:
+            write_csv_folder(rows.drop(partition_column).limit(0), f"{folder}/day=2024-01-01")
+        raise RuntimeError("planned stop")
+
+    export(1, 5)
+    with patch("tillbook.jobs.scheduled_calls.write_csv_folder", clear_the_day_and_stop):
+        with pytest.raises(RuntimeError, match="planned stop"):
+            export(2, 6)
+    assert written(tmp_path / "call_log") == []
+    export(3, 30)
+    assert sorted(row["event_id"] for row in written(tmp_path / "call_log")) == ["c1", "c2", "c3"]
+    assert sorted(row["run_id"] for row in written(tmp_path / "call_metrics")) == ["1", "2", "3"]
+
+
 @pytest.mark.parametrize("stretches", [[(80, 120), (40, 79), (0, 39)], [(0, 70), (30, 120), (0, 70)]])
 def test_merging_responses_backwards_or_twice_gives_the_same_statuses(spark, awkward, tmp_path, stretches):
     table = call_status_table(spark, str(tmp_path))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,21 +56,37 @@ def _with_other_runs(export: TableSchema, rows: DataFrame, runs: DataFrame, fold
     days = [f"day={day}" for (day,) in given.selectExpr(_DAY).distinct().collect()]
     if not (stored := files.existing(spark, folder, days)):
         return rows
-    return materialize(rows.unionByName(_read(spark, stored, export).join(given, "run_id", "anti")))
+    return rows.unionByName(_read(spark, stored, export).join(given, "run_id", "anti"))
+
+
+@contextmanager
+def _whole_days(export: TableSchema, rows: DataFrame, runs: DataFrame, output: str) -> Iterator[DataFrame]:
+    """The new contents of the days of ``runs``, staged until the block has written them.
+
+    Days that an earlier export left half replaced are first written again from what it staged.
+    """
+    spark, folder = rows.sparkSession, files.child(output, export.name)
+    *stopped, journal = Journal.due(spark, files.child(output, "_journals", export.name))
+    for earlier in stopped:
+        if earlier.is_done("days"):
+            staged = spark.read.schema(export.ddl).parquet(earlier.staged_folder("days"))
+            write_csv_folder(staged.selectExpr("*", _DAY), folder, partition_column="day")
+        earlier.finish()
+    yield journal.stage("days", lambda: _with_other_runs(export, rows, runs, folder))
+    journal.finish()
 
 
 def _export(export: TableSchema, rows: DataFrame, runs: DataFrame, output: str, daily: bool) -> None:
     """Replace the given ``runs`` in one export. A folder that has no rows any more is left with a bare header."""
     spark, folder = rows.sparkSession, files.child(output, export.name)
     column, place = ("day", _DAY) if daily else ("run", _RUN)
-    rows = export.conform(rows)
-    if files.exists(spark, folder):
-        if daily:
-            rows = _with_other_runs(export, rows, runs, folder)
-        for (name,) in runs.selectExpr(place).subtract(rows.selectExpr(place)).toLocalIterator():
-            if files.exists(spark, earlier := files.child(folder, f"{column}={name}")):
-                write_csv_folder(empty_frame(spark, export), earlier)
-    write_csv_folder(rows.selectExpr("*", place), folder, partition_column=column)
+    rows, has_history = export.conform(rows), files.exists(spark, folder)
+    with _whole_days(export, rows, runs, output) if daily and has_history else nullcontext(rows) as contents:
+        if has_history:
+            for (name,) in runs.selectExpr(place).subtract(contents.selectExpr(place)).toLocalIterator():
+                if files.exists(spark, earlier := files.child(folder, f"{column}={name}")):
+                    write_csv_folder(empty_frame(spark, export), earlier)
+        write_csv_folder(contents.selectExpr("*", place), folder, partition_column=column)
 
 
 def export_calls(
@@ -80,7 +98,8 @@ def export_calls(
     for every run that has such rows. A repeated run replaces its own files and no others.
 
     With many accounts that makes many tiny files. A ``daily`` archive has a folder ``day=<date>`` instead,
-    which is rewritten with the rows of that day's other runs. An archive must keep to one of the two layouts.
+    which is rewritten with the rows of that day's other runs. If that is cut short, the next export restores
+    them. An archive must keep to one of the two layouts.
     """
     spark = listing_responses.sparkSession
     result = scratch_path(spark, "metrics")
