@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import weakref
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from tillbook.llm.hashing import xxh64
 from tillbook.llm.stored import attach, store, workspace
 from tillbook.llm.tasks import SLICE_BYTES, SLICE_ROWS, add_text_columns, slices
 from tillbook.llm.tiles import link_in_tiles
+from tillbook.llm.worker_memory import once_per_stage, tidy_memory
 
 
 def test_slices_are_bounded_and_a_long_text_comes_alone():
@@ -36,6 +39,17 @@ def test_bytes_that_are_not_text_reach_a_task_as_replacement_characters(spark):
     assert values(add_text_columns(broken, lambda texts: {"seen": texts}, "seen string"), "seen") == [("a�b",)]
 
 
+def test_a_worker_keeps_an_object_for_one_stage_and_frees_it_in_the_next():
+    with patch("tillbook.llm.worker_memory.TaskContext") as context:
+        context.get().stageId.return_value = 1
+        kept = weakref.ref(once_per_stage(np.zeros, 3))
+        with tidy_memory():
+            assert once_per_stage(np.zeros, 3) is kept()
+        context.get().stageId.return_value = 2
+        with tidy_memory():
+            assert kept() is None
+
+
 def test_a_large_table_is_joined_without_piling_up_a_dominant_key(spark, without_broadcasts):
     cluster = spark.newSession()
     cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

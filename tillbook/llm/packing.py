@@ -29,6 +29,9 @@ from tillbook.operators.rows import summarize
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
+# A lookup widens its ids to 64 bits, which for a whole shard would be its largest array.
+TOKENS_PER_STEP = 1 << 16
+
 # Marks that end a sentence when white space follows, with any closing quotes; and those that always do.
 _STOP = re.compile(r"""[.!?…]["'”’)\]]*$""")
 _FULL_STOP = re.compile(r"([\n。！？]|[.!?…。！？]</w>)$")
@@ -54,7 +57,10 @@ class _SentenceEncoder(Encoder):
 
     def ends_sentence(self, ids: np.ndarray) -> np.ndarray:
         """Whether each token is the last of a sentence or line."""
-        full_stop, stop, spaced = (kind.take(ids, mode="clip") for kind in self._kinds)
+        full_stop, stop, spaced = kinds = np.empty((len(self._kinds), len(ids)), bool)
+        for start in range(0, len(ids), TOKENS_PER_STEP):
+            step = slice(start, start + TOKENS_PER_STEP)
+            kinds[:, step] = self._kinds.take(ids[step], axis=1, mode="clip")
         return full_stop | stop & np.roll(spaced, -1)
 
 

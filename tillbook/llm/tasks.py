@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillbook.llm.worker_memory import tidy_memory
 from tillbook.sources.files import publish_bytes
 from tillbook.sources.scratch import lasting_path
 
@@ -81,7 +82,12 @@ def slices(rows: pa.RecordBatch | pa.Table) -> Iterator[pa.RecordBatch]:
 def map_batches(frame: DataFrame, function: Callable[[pa.RecordBatch], Iterable[Columns]], ddl: str) -> DataFrame:
     """Replace each batch of rows with the rows that ``function`` yields for it."""
     schema = _prepare(frame.sparkSession, ddl)
-    return frame.mapInArrow(lambda batches: (_batch(out, schema) for rows in batches for out in function(rows)), ddl)
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with tidy_memory():
+            yield from (_batch(columns, schema) for rows in batches for columns in function(rows))
+
+    return frame.mapInArrow(apply, ddl)
 
 
 def map_slices(frame: DataFrame, function: Callable[[pa.RecordBatch], Columns], ddl: str) -> DataFrame:
@@ -94,7 +100,8 @@ def map_groups(frames: Sequence[DataFrame], key: str, function: Callable[..., Co
     schema = _prepare(frames[0].sparkSession, ddl)
 
     def apply(*tables):
-        return pa.Table.from_batches([_batch(function(*tables), schema)])
+        with tidy_memory():
+            return pa.Table.from_batches([_batch(function(*tables), schema)])
 
     first, *second = (frame.groupBy(key) for frame in frames)
     if second:
@@ -107,8 +114,9 @@ def per_row(spark: SparkSession, function: Callable[[pa.RecordBatch], Columns],
     schema, names = _prepare(spark, ddl), list(inputs)
 
     def compute(*arrays: pa.Array) -> pa.Array:
-        results = [_batch(function(rows), schema) for rows in slices(pa.record_batch(list(arrays), names=names))]
-        return pa.concat_batches(results).to_struct_array()
+        with tidy_memory():
+            parts = slices(pa.record_batch(list(arrays), names=names))
+            return pa.concat_batches([_batch(function(rows), schema) for rows in parts]).to_struct_array()
 
     # Otherwise the optimizer would copy the call into every filter on its result.
     return F.arrow_udf(compute, StructType.fromDDL(ddl)).asNondeterministic()(*inputs.values())

@@ -11,7 +11,6 @@ import re
 import string
 from array import array
 from collections.abc import Callable, Iterable
-from functools import lru_cache
 from pathlib import Path
 from typing import TypeVar
 
@@ -23,9 +22,10 @@ from tokenizers import Tokenizer
 from tillbook.llm.arrays import bounds_of, factorize, flatten, to_binary
 from tillbook.llm.tasks import slices
 from tillbook.llm.words import NEWLINE, SPACE
+from tillbook.llm.worker_memory import once_per_stage
 
 ID_TYPE = np.dtype("<u4")
-# About 55 MB, which a worker process keeps while it serves other stages.
+# About 55 MB in each worker process.
 CACHED_WORDS = 300_000
 CACHED_WORD_BYTES = 32
 
@@ -150,23 +150,18 @@ class Encoder:
 
     def encode_ended(self, rows: pa.Table, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Like ``encode`` for the ``text`` of one or more rows, with ``end_id`` after each."""
-        parts = [self.encode(part["text"]) for part in slices(rows)]
-        ids = np.concatenate([np.insert(ids, bounds[1:], end_id) for ids, bounds in parts], dtype=ID_TYPE)
-        return ids, bounds_of(np.concatenate([np.diff(bounds) + 1 for _, bounds in parts]))
+        parts = (self.encode(part["text"]) for part in slices(rows))
+        ended, lengths = zip(*((np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1) for ids, bounds in parts))
+        return np.concatenate(ended, dtype=ID_TYPE), bounds_of(np.concatenate(lengths))
 
 
 E = TypeVar("E", bound=Encoder)
 
 
-@lru_cache(maxsize=1)
-def _load(kind: type[E], definition: str) -> E:
-    return kind(definition)
-
-
 def share_encoder(spark: SparkSession, path: str | Path, kind: type[E] = Encoder) -> Callable[[], E]:
     """Send a tokenizer file to the executors. In a task, the result returns that process's one encoder."""
     definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
-    return lambda: _load(kind, definition.value)
+    return lambda: once_per_stage(kind, definition.value)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
