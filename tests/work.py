@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 class Task:
     scanned_rows: int
     shuffled_rows: int
+    written_rows: int
 
 
 @contextmanager
@@ -30,4 +31,5 @@ def recorded_tasks(spark: SparkSession) -> Iterator[list[Task]]:
     for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
         listed = store.taskList(stage, 0, 10_000)
         for work in (listed.apply(place).taskMetrics().get() for place in range(listed.size())):
-            tasks.append(Task(work.inputMetrics().recordsRead(), work.shuffleReadMetrics().recordsRead()))
+            read = work.inputMetrics().recordsRead(), work.shuffleReadMetrics().recordsRead()
+            tasks.append(Task(*read, work.outputMetrics().recordsWritten()))

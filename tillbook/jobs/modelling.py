@@ -97,7 +97,11 @@ def write_gold(
         def store(table: TableSchema) -> ControlTotals:
             days = f"size(collect_set({table.partition_column}))" if table.partition_column else "0"
             found = ParquetTable(spark, gold, table).overwrite(
-                plans[table](), written="count(*)", days=days, net=_net_total(table, last_day)
+                plans[table](),
+                arranged=table == schemas.FACT_CUSTOMER_DAILY,
+                written="count(*)",
+                days=days,
+                net=_net_total(table, last_day),
             )
             return table.name, found["written"], found["days"], found["net"]
 

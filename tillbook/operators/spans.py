@@ -9,13 +9,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import accumulate
+from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import date_literal
+from tillbook.operators.rows import summarize
 
 MAX_BROADCAST_DAYS = 100_000
+BLOCK_DAYS = 32
+# Few enough for a task to sort them by date in memory.
+DAILY_ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -63,6 +70,30 @@ def each_day(spans: DataFrame, day: str = "day") -> DataFrame:
     return spans.selectExpr("*", f"explode(sequence(valid_from, valid_to)) AS {day}")
 
 
+def in_day_blocks(spans: DataFrame, key: str) -> DataFrame:
+    """Cut stored ``spans`` into blocks of days, and deal them out so that each task's days fall on few dates.
+
+    The blocks are laid end to end and shared evenly, a large one being split by ``key``. Their
+    daily rows can then be written by date without being shuffled themselves.
+    """
+    first, last = (f"int(floor(unix_date({end}) / {BLOCK_DAYS}))" for end in ("valid_from", "valid_to"))
+    pieces = spans.selectExpr("*", f"explode(sequence({first}, {last})) AS _block").selectExpr(
+        "* EXCEPT (valid_from, valid_to)",
+        f"greatest(valid_from, date_from_unix_date(_block * {BLOCK_DAYS})) AS valid_from",
+        f"least(valid_to, date_from_unix_date((_block + 1) * {BLOCK_DAYS} - 1)) AS valid_to",
+    )
+    if not (found := summarize(pieces, ["_block"], days="sum(datediff(valid_to, valid_from) + 1)").collect()):
+        return spans
+    blocks, sizes = zip(*sorted(found))
+    *starts, total = accumulate(sizes, initial=0)
+    spark = spans.sparkSession
+    tasks = max(ceil(total / DAILY_ROWS_PER_TASK), min(spark.sparkContext.defaultParallelism, len(blocks)))
+    places = spark.createDataFrame(pa.table({"_block": blocks, "_start": starts, "_size": sizes}))
+    task = F.expr(f"int((_start + pmod(xxhash64({key}), _size)) DIV {ceil(total / tasks)})")
+    dealt = pieces.join(F.broadcast(places), "_block").select(*spans.columns, task.alias("_task"))
+    return dealt.repartitionById(tasks, "_task").drop("_task").sortWithinPartitions(key)
+
+
 def fill_idle_days(
     daily: DataFrame, keys: Sequence[str], day: str, amounts: Sequence[str], last_day: date | None = None
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tillbook import schemas
 from tillbook.plans import facts, marts
 from tillbook.plans.history import customer_history
-from tillbook.plans.snapshot import DEFAULT_SETTINGS, SnapshotSettings, daily_snapshot
+from tillbook.plans.snapshot import DEFAULT_SETTINGS, CompactSnapshot, SnapshotSettings
 from tillbook.schemas import TableSchema
 
 
@@ -17,8 +17,12 @@ def order_summaries(
     settings: SnapshotSettings = DEFAULT_SETTINGS,
 ) -> dict[TableSchema, Callable[[DataFrame], DataFrame]]:
     """The gold tables that follow from the order facts alone, each with the plan that makes it."""
+
+    def snapshot(orders: DataFrame) -> DataFrame:
+        return CompactSnapshot.of(customer_history(orders), settings).rows_by_date()
+
     return {
-        schemas.FACT_CUSTOMER_DAILY: lambda orders: daily_snapshot(customer_history(orders), settings),
+        schemas.FACT_CUSTOMER_DAILY: snapshot,
         schemas.DIM_CUSTOMER: facts.customer_dimension,
         schemas.DIM_RESTAURANT: facts.restaurant_dimension,
         schemas.LOYALTY_IMPACT: marts.loyalty_impact,

@@ -100,10 +100,12 @@ class ParquetTable:
         """The rows that have one of the ``keys``, by a scan of the table."""
         return keys.pick(self.read_or_empty())
 
-    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str, **measures: str) -> dict[str, Any]:
+    def _write(
+        self, rows: DataFrame, mode: str, overwrite_mode: str, arranged: bool = False, **measures: str
+    ) -> dict[str, Any]:
         column, observation = self.schema.partition_column, Observation()
         rows = rows.select(*self.schema.columns)
-        if column:
+        if column and not arranged:
             rows = by_partition(rows, column)
         if measures:
             rows = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
@@ -111,9 +113,12 @@ class ParquetTable:
         writer.parquet(self.path, mode=mode, partitionBy=column)
         return observation.get if measures else {}
 
-    def overwrite(self, rows: DataFrame, **measures: str) -> dict[str, Any]:
-        """Replace the whole table, even by no rows, and return named SQL aggregates of ``rows`` from the same pass."""
-        return self._write(rows, "overwrite", "static", **measures)
+    def overwrite(self, rows: DataFrame, *, arranged: bool = False, **measures: str) -> dict[str, Any]:
+        """Replace the whole table, even by no rows, and return named SQL aggregates of ``rows`` from the same pass.
+
+        Rows that are already ``arranged``, with few partitions in each task, are written without a shuffle.
+        """
+        return self._write(rows, "overwrite", "static", arranged, **measures)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files. A repeated call adds them again."""
