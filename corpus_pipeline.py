@@ -66,5 +66,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with temporary_path(spark) as folder:
         for name, stage in cleaning:
             with scratch_scope(spark):
-                docs = materialize(stage(spark, docs, sf_dir), child(folder, name))
-        return materialize(last(spark, docs, sf_dir))
+                docs = materialize(stage(spark, docs, sf_dir), child(folder, name), compression=None)
+        return materialize(last(spark, docs, sf_dir), compression=None)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same_rows, defined
@@ -10,6 +11,8 @@ from tests.work import recorded_tasks
 from tillbook import schemas
 from tillbook.jobs.warehouse import load_from_model
 from tillbook.plans.model import OrderModel
+from tillbook.sources.journal import Journal
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import ParquetTable
 
 CUSTOMERS, DAYS = 1000, 70
@@ -35,3 +38,12 @@ def test_the_snapshot_is_written_by_bounded_tasks_without_shuffling_days(spark,
     assert max(task.written_rows for task in tasks) < 15_000
     stored = ParquetTable(spark, warehouse.gold, schemas.FACT_CUSTOMER_DAILY).read()
     assert_same_rows(stored, defined(idle_customers, "fact_customer_daily"))
+
+
+def test_stored_staged_and_scratch_tables_are_tightly_compressed(spark, tmp_path):
+    rows = spark.range(3, numPartitions=1)
+    ParquetTable(spark, str(tmp_path), schemas.TableSchema("stored", "id bigint")).overwrite(rows)
+    Journal(spark, str(tmp_path / "journal"), 0).stage("staged", lambda: rows)
+    materialize(rows, str(tmp_path / "scratch"))
+    codecs = [pq.read_metadata(path).row_group(0).column(0).compression for path in tmp_path.rglob("*.parquet")]
+    assert codecs == ["ZSTD"] * 3

@@ -49,7 +49,9 @@ def _width(value: str, kind: DataType) -> str:
 def store(frame: DataFrame, path: str | None = None) -> Stored:
     """Compute ``frame`` now and measure it in the same pass. Without a ``path`` it goes to the scratch folder."""
     width = " + ".join(_width(field.name, field.dataType) for field in frame.schema)
-    table, found = materialize_measured(frame, path, n="count(*)", size=f"sum({ROW_OVERHEAD_BYTES} + {width})")
+    table, found = materialize_measured(
+        frame, path, compression=None, n="count(*)", size=f"sum({ROW_OVERHEAD_BYTES} + {width})"
+    )
     return Stored(table, found["n"], found["size"] or 0)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.schemas import TableSchema
 from tillbook.session import run_together
 from tillbook.sources import files
+from tillbook.sources.parquet import COMPRESSION
 
 DEFAULT_DATABASE = "gold"
 _current_database = threading.Lock()
@@ -42,7 +43,7 @@ def _register(spark: SparkSession, root: str, database: str, table: TableSchema)
                 raise ValueError(f"{name} is already registered at {registered}, not at {location}")
     partitioning = f"PARTITIONED BY ({table.partition_column})" if table.partition_column else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet OPTIONS (compression 'snappy') "
+        f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet OPTIONS (compression '{COMPRESSION}') "
         f"{partitioning} LOCATION {_literal(location)}"
     )
     if table.partition_column:

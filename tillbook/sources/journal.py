@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.sources import files
+from tillbook.sources.parquet import parquet_writer
 
 T = TypeVar("T")
 log = logging.getLogger(__name__)
@@ -70,7 +71,7 @@ class Journal:
         def write() -> dict:
             frame = build()
             folder = self._staged_here[step] = files.OwnFolder(self.spark, self._folder, step)
-            frame.write.parquet(folder.path, mode="append")
+            parquet_writer(frame).parquet(folder.path, mode="append")
             return {"folder": folder.name, "schema": frame.schema.jsonValue()}
 
         staged = self.once(step, write)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.sources.files import OwnFolder, child
+from tillbook.sources.parquet import COMPRESSION, parquet_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -79,18 +80,18 @@ def temporary_path(spark: SparkSession) -> Iterator[str]:
         folder.remove()
 
 
-def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(frame: DataFrame, path: str | None = None, compression: str | None = COMPRESSION) -> DataFrame:
     """Compute ``frame`` once, now, and return a reader of the result."""
     spark = frame.sparkSession
     path = path or scratch_path(spark, "table")
-    frame.write.parquet(path)
+    parquet_writer(frame, compression).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
 def materialize_measured(
-    frame: DataFrame, path: str | None = None, **aggregates: str
+    frame: DataFrame, path: str | None = None, compression: str | None = COMPRESSION, **aggregates: str
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and evaluate named SQL aggregates in the same pass."""
     observation = Observation()
     observed = frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
-    return materialize(observed, path), observation.get
+    return materialize(observed, path, compression), observation.get

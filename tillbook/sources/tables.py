@@ -14,6 +14,7 @@ from tillbook.operators.changes import KeySet, added_rows, difference, surviving
 from tillbook.schemas import TableSchema
 from tillbook.sources import files
 from tillbook.sources.journal import Journal
+from tillbook.sources.parquet import parquet_writer
 
 # The value of a partition column. As text it must be fit for a folder's name.
 Part = date | int | str
@@ -109,7 +110,7 @@ class ParquetTable:
             rows = by_partition(rows, column)
         if measures:
             rows = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
-        writer = self.schema.conform(rows).write.option("partitionOverwriteMode", overwrite_mode)
+        writer = parquet_writer(self.schema.conform(rows)).option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self.path, mode=mode, partitionBy=column)
         return observation.get if measures else {}
 
@@ -127,7 +128,7 @@ class ParquetTable:
     def overwrite_partition(self, part: Part, rows: DataFrame) -> None:
         """Replace one partition, even by no rows."""
         stored = rows.select(*(name for name in self.schema.columns if name != self.schema.partition_column))
-        stored.write.parquet(self.folder_of(part), mode="overwrite")
+        parquet_writer(stored).parquet(self.folder_of(part), mode="overwrite")
 
     def overwrite_parts(self, rows: DataFrame, parts: Collection[Part] = ()) -> None:
         """Replace the partitions that ``rows`` fall into, clear the other ``parts``, and touch no further ones."""
