@@ -10,9 +10,18 @@ import pytest
 
 from tests.comparison import assert_same_rows, defined
 from tests.rows import answer, frame, hour, listing, values
-from tillbook.jobs.scheduled_calls import CALL_LOG, call_status_table, export_calls, merge_call_status, read_export
+from tests.work import recorded_tasks
+from tillbook.jobs.scheduled_calls import (
+    CALL_LOG,
+    archive_contents,
+    call_status_table,
+    export_calls,
+    merge_call_status,
+    read_export,
+)
 from tillbook.plans import calls
 from tillbook.schemas import CALL_RESPONSES, LISTING_RESPONSES
+from tillbook.sources.csv_archives import write_subfolders
 from tillbook.sources.csv_folders import write_csv_folder
 from tillbook.sources.journal import Journal
 from tillbook.sources.raw import read_raw
@@ -143,3 +152,29 @@ def test_merging_responses_backwards_or_twice_gives_the_same_statuses(spark, awk
         responses = read_raw(spark, awkward, CALL_RESPONSES).where(f"response_id BETWEEN {first} AND {last}")
         merge_call_status(table, Journal(spark, str(tmp_path / "journal"), number), responses, listed)
     assert_same_rows(calls.CALL_STATUS.conform(table.read()), defined(awkward, "upsert_call_status"))
+
+
+def test_tasks_publish_one_file_per_run_and_read_many_each(spark, tmp_path):
+    session, runs = spark.newSession(), 40 * spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    listings = frame(session, LISTING_RESPONSES, [listing(run) for run in range(runs)])
+    export_calls(listings, frame(session, CALL_RESPONSES, []), str(tmp_path))
+    assert [path.name for path in (tmp_path / "call_metrics").glob("*/*")] == ["part-00000.csv"] * runs
+    with recorded_tasks(spark) as tasks:
+        found = values(archive_contents(session, str(tmp_path)), "run_id", "record_count")
+    assert found == [(run, 1) for run in range(runs)]
+    assert len(tasks) < runs / 2
+
+
+def test_both_csv_writers_give_the_same_bytes_and_replace_each_others_folders(spark, tmp_path):
+    folder, texts = tmp_path / "50% of it's calls", [' Zoë, "x"\r\n ', "", None, " padded ", "#", "back\\slash", "a\rb"]
+    rows = spark.createDataFrame([(text, text, str(run)) for run, text in enumerate(texts)], ["first", "last", "run"])
+
+    def stored() -> list[tuple[str, bytes]]:
+        return sorted((path.parent.name, path.read_bytes()) for path in folder.rglob("*.csv"))
+
+    write_subfolders(rows, str(folder), "run")
+    published = stored()
+    write_csv_folder(rows.selectExpr("'old' AS first", "last", "run"), str(folder), "run")
+    write_subfolders(rows, str(folder), "run")
+    assert stored() == published and len(published) == len(texts)

@@ -15,6 +15,7 @@ from tillbook.plans import calls
 from tillbook.schemas import TableSchema
 from tillbook.session import run_together
 from tillbook.sources import files
+from tillbook.sources.csv_archives import small_file_session, write_subfolders
 from tillbook.sources.csv_folders import READ_OPTIONS, write_csv_folder
 from tillbook.sources.indexed_tables import IndexedTable
 from tillbook.sources.journal import Journal
@@ -47,7 +48,9 @@ def _parse_once(kind: str, responses: DataFrame) -> DataFrame:
 
 
 def _read(spark: SparkSession, folders: list[str], export: TableSchema) -> DataFrame:
-    return export.conform(spark.read.csv(folders, schema=export.ddl, header=True, **READ_OPTIONS))
+    # Every file gets a new parser, whose default buffers are far larger than a run's export.
+    reader = spark.read.options(recursiveFileLookup=True, inputBufferSize=16_384, maxColumns=256)
+    return export.conform(reader.csv(folders, schema=export.ddl, header=True, **READ_OPTIONS))
 
 
 def _with_other_runs(export: TableSchema, rows: DataFrame, runs: DataFrame, folder: str) -> DataFrame:
@@ -79,14 +82,14 @@ def _whole_days(export: TableSchema, rows: DataFrame, runs: DataFrame, output: s
 def _export(export: TableSchema, rows: DataFrame, runs: DataFrame, output: str, daily: bool) -> None:
     """Replace the given ``runs`` in one export. A folder that has no rows any more is left with a bare header."""
     spark, folder = rows.sparkSession, files.child(output, export.name)
-    column, place = ("day", _DAY) if daily else ("run", _RUN)
+    column, place, write = ("day", _DAY, write_csv_folder) if daily else ("run", _RUN, write_subfolders)
     rows, has_history = export.conform(rows), files.exists(spark, folder)
     with _whole_days(export, rows, runs, output) if daily and has_history else nullcontext(rows) as contents:
         if has_history:
             for (name,) in runs.selectExpr(place).subtract(contents.selectExpr(place)).toLocalIterator():
                 if files.exists(spark, earlier := files.child(folder, f"{column}={name}")):
                     write_csv_folder(empty_frame(spark, export), earlier)
-        write_csv_folder(contents.selectExpr("*", place), folder, partition_column=column)
+        write(contents.selectExpr("*", place), folder, partition_column=column)
 
 
 def export_calls(
@@ -129,13 +132,16 @@ def read_export(spark: SparkSession, archive: str, export: TableSchema) -> DataF
 
 def archive_contents(spark: SparkSession, archive: str) -> DataFrame:
     """The records and completed calls in each run's stored metrics and call log."""
+    session = small_file_session(spark)
 
     def contents(export: TableSchema, kind: str, completed: str) -> DataFrame:
         keys = ["run_id", f"'{kind}' AS export_kind", "timestamp"]
-        return summarize(read_export(spark, archive, export), keys, record_count="count(*)", completed_calls=completed)
+        records = read_export(session, archive, export)
+        return summarize(records, keys, record_count="count(*)", completed_calls=completed)
 
-    metrics = contents(RUN_METRICS, "metrics", "sum(completed_calls)")
-    return metrics.union(contents(CALL_LOG, "calls", f"count_if({calls.IS_COMPLETED})"))
+    metrics, path = contents(RUN_METRICS, "metrics", "sum(completed_calls)"), scratch_path(spark, "contents")
+    found = materialize(metrics.union(contents(CALL_LOG, "calls", f"count_if({calls.IS_COMPLETED})")), path)
+    return spark.read.schema(found.schema).parquet(path)
 
 
 def call_status_table(spark: SparkSession, folder: str) -> IndexedTable:

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions import csv_text
+from tillbook.session import session_with
 
 READ_OPTIONS = {"multiLine": True, "escape": '"'}
+WRITE_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _ONE_FILE_PER_TASK = {"spark.sql.files.maxPartitionBytes": "1", "spark.sql.files.maxPartitionNum": str(2**31 - 1)}
 
 
@@ -34,10 +36,7 @@ def _layouts(spark: SparkSession, folder: str, columns: Sequence[str], width: in
 
     Every file gets a task of its own, and a limit ends each task after its first record, which is observed on the way.
     """
-    session = spark.newSession()
-    inherited = {key: value for key, value in spark.conf.getAll.items() if session.conf.get(key, None) != value}
-    for key, value in (inherited | _ONE_FILE_PER_TASK).items():
-        session.conf.set(key, value)
+    session = session_with(spark, _ONE_FILE_PER_TASK)
     bare = f"""btrim(name, '{csv_text.BYTE_ORDER_MARK} "\\r')"""
     headers = _records(session, folder, width, header=False).selectExpr(
         "file",
@@ -85,11 +84,4 @@ def write_csv_folder(frame: DataFrame, folder: str, partition_column: str | None
     writer = frame.write
     if partition_column:
         writer = frame.hint("rebalance", partition_column).write.partitionBy(partition_column)
-    writer.option("partitionOverwriteMode", "dynamic").csv(
-        folder,
-        mode="overwrite",
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    writer.option("partitionOverwriteMode", "dynamic").csv(folder, mode="overwrite", header=True, **WRITE_OPTIONS)
