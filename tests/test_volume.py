@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -9,6 +12,7 @@ from tests.comparison import assert_same_rows, defined
 from tests.rows import day, line, write_tables
 from tests.work import recorded_tasks
 from tillbook import schemas
+from tillbook.jobs import queries as jobs
 from tillbook.jobs.warehouse import load_from_model
 from tillbook.plans.model import OrderModel
 from tillbook.sources.journal import Journal
@@ -47,3 +51,23 @@ def test_stored_staged_and_scratch_tables_are_tightly_compressed(spark, tmp_path
     materialize(rows, str(tmp_path / "scratch"))
     codecs = [pq.read_metadata(path).row_group(0).column(0).compression for path in tmp_path.rglob("*.parquet")]
     assert codecs == ["ZSTD"] * 3
+
+
+def test_the_dashboard_export_shuffles_fewer_rows_than_the_snapshot_has(spark, idle_customers):
+    with recorded_tasks(spark) as tasks:
+        assert_same_rows(jobs.dashboard_export_job(spark, idle_customers), defined(idle_customers, "dashboard_sizes"))
+    assert sum(task.shuffled_rows for task in tasks) < SNAPSHOT_ROWS
+
+
+def test_loading_a_table_leaves_no_shuffle_files_behind(spark, warehouse, idle_customers):
+    folders = list(spark.sparkContext._jsc.sc().env().blockManager().getLocalDiskDirs())
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    before = shuffle_files()
+    load_from_model(OrderModel(spark, idle_customers), warehouse, [schemas.SILVER_ORDER_ITEMS])
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before

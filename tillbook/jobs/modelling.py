@@ -20,7 +20,7 @@ from tillbook.plans.silver import CALENDAR, LINES, OPTIONS
 from tillbook.plans.snapshot import DEFAULT_SETTINGS, SnapshotSettings
 from tillbook.reports.quality import reconcile
 from tillbook.schemas import TableSchema
-from tillbook.session import run_together
+from tillbook.session import freeing_shuffles, run_together
 from tillbook.sources.catalog import DEFAULT_DATABASE, register_tables, run_sql, table_name
 from tillbook.sources.scratch import materialize, materialize_measured, scratch_scope
 from tillbook.sources.tables import ParquetTable, literal_frame
@@ -120,7 +120,8 @@ def silver_to_gold(
 
     Returns the rows, dates and net revenue written to each. All net totals of a sound layer are equal.
     """
-    written = write_gold(spark, partial(read_silver, spark, silver), gold, settings=settings, step=step)
+    session = freeing_shuffles(spark)
+    written = write_gold(session, partial(read_silver, session, silver), gold, settings=settings, step=step)
     return literal_frame(spark, written, CONTROL_TOTALS)
 
 

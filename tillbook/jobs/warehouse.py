@@ -15,7 +15,7 @@ from tillbook.operators.validation import TableRules
 from tillbook.plans.model import OrderModel
 from tillbook.plans.silver import ALL_RULES
 from tillbook.schemas import TableSchema
-from tillbook.session import run_together
+from tillbook.session import freeing_shuffles, run_together
 from tillbook.sources.catalog import DEFAULT_DATABASE, register_tables
 from tillbook.sources.files import child
 from tillbook.sources.scratch import scratch_path
@@ -50,7 +50,8 @@ class Warehouse:
 
 def load_from_model(model: OrderModel, warehouse: Warehouse, tables: Collection[TableSchema]) -> None:
     """Store just the given silver and gold tables from the raw tables of ``model``, cleansing each of those once."""
-    spark = model.spark
+    spark = freeing_shuffles(model.spark)
+    model = OrderModel(spark, model.folder)
 
     def store(rules: TableRules) -> None:
         ParquetTable(spark, warehouse.silver, rules.silver).overwrite(model.clean(rules))

@@ -44,6 +44,11 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+def freeing_shuffles(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` whose shuffle files go when their action ends, not at some later garbage collection."""
+    return session_with(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent actions at once, so that one's tail does not idle the cluster.
 
