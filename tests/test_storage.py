@@ -12,6 +12,7 @@ from pyspark.errors import ParseException
 
 from tests.rows import data_files, day, values
 from tests.stops import with_a_stop_at_every_step
+from tests.work import recorded_tasks
 from tillbook.operators.changes import KeySet, difference
 from tillbook.schemas import TableSchema
 from tillbook.session import run_together
@@ -178,3 +179,22 @@ def test_sql_that_would_change_something_is_refused(spark, database, text):
     with pytest.raises(ParseException):
         run_sql(spark, text, database)
     assert spark.catalog.currentDatabase() == "default"
+
+
+def test_a_large_merge_does_not_shuffle_the_rows_that_stay(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillbook.sources.tables.REWRITE_TASK_BYTES", 2000)
+    monkeypatch.setattr("tillbook.operators.changes.MAX_BROADCAST_BYTES", 1000)
+    staying = [(f"old{number}", number, day(number % 2)) for number in range(5000)]
+    coming = [(f"new{number}", number, day(number % 2)) for number in range(100)]
+    table.overwrite(visits(spark, staying + BEFORE))
+    changes = difference(visits(spark, BEFORE), visits(spark, coming + AFTER))
+    with recorded_tasks(spark) as tasks:
+        assert with_a_stop_at_every_step(lambda: table.merge(Journal(spark, str(tmp_path), 0), lambda: changes))
+    assert values(table.read()) == sorted(staying + coming + AFTER)
+    assert sum(task.shuffled_rows for task in tasks) < len(staying) / 2
+
+
+def test_a_repeated_write_of_new_dates_doubles_no_row(spark, table, tmp_path):
+    wanted = [*BEFORE, ("too", 5, day(9))]
+    assert with_a_stop_at_every_step(lambda: table.merge(Journal(spark, str(tmp_path), 0), turn_into(table, wanted)))
+    assert values(table.read()) == wanted

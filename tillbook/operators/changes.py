@@ -81,8 +81,8 @@ def displacements(stored: DataFrame, incoming: DataFrame, key: Sequence[str], or
 
 
 def surviving_rows(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose keys a change set does not mention."""
-    return KeySet(changes, *key).drop(rows)
+    """The ``rows`` that a change set made for them does not remove."""
+    return KeySet(removed_rows(changes), *key).drop(rows)
 
 
 def removed_rows(changes: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.changes import KeySet, added_rows, difference, surviving_rows
 from tillbook.schemas import TableSchema
+from tillbook.session import session_with
 from tillbook.sources import files
 from tillbook.sources.journal import Journal
 from tillbook.sources.parquet import parquet_writer
@@ -20,6 +21,9 @@ from tillbook.sources.parquet import parquet_writer
 Part = date | int | str
 
 ONE_TASK_BYTES = 128 << 20
+# As much compressed input as a task can sort by partition in memory.
+REWRITE_TASK_BYTES = 16 << 20
+SMALL_FILES_PER_PART = 8
 
 
 def empty_frame(spark: SparkSession, schema: TableSchema) -> DataFrame:
@@ -34,13 +38,17 @@ def literal_frame(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> Da
     return schema.conform(spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=schema.columns)))
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def by_partition(rows: DataFrame, column: str) -> DataFrame:
     """Bring each partition's rows together, so that it gets few files.
 
     Rebalancing splits a partition that is too large for one task. It would also hand all folders of a
     small table to one task, so a table that Spark expects to fit in one is simply dealt out to the cores.
     """
-    if int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= ONE_TASK_BYTES:
+    if _estimated_bytes(rows) <= ONE_TASK_BYTES:
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
     return rows.hint("rebalance", column)
 
@@ -130,9 +138,9 @@ class ParquetTable:
         stored = rows.select(*(name for name in self.schema.columns if name != self.schema.partition_column))
         parquet_writer(stored).parquet(self.folder_of(part), mode="overwrite")
 
-    def overwrite_parts(self, rows: DataFrame, parts: Collection[Part] = ()) -> None:
+    def overwrite_parts(self, rows: DataFrame, parts: Collection[Part] = (), *, arranged: bool = False) -> None:
         """Replace the partitions that ``rows`` fall into, clear the other ``parts``, and touch no further ones."""
-        self._write(rows, "overwrite", "dynamic")
+        self._write(rows, "overwrite", "dynamic", arranged)
         for part in set(parts).difference(self.parts_of(rows)) if parts else ():
             self.overwrite_partition(part, empty_frame(self.spark, self.schema))
 
@@ -146,6 +154,7 @@ class ParquetTable:
         changes = journal.stage(changes_step(self.schema), build)
         journal.once(f"{name}-published", lambda: self._publish(journal, changes))
         journal.release(f"{name}-contents")
+        journal.release(f"{name}-kept")
         return changes
 
     def restate(self, journal: Journal, build: Callable[[], tuple[DataFrame, DataFrame]]) -> DataFrame:
@@ -158,19 +167,34 @@ class ParquetTable:
         return self.merge(journal, changes)
 
     def _publish(self, journal: Journal, changes: DataFrame) -> None:
-        step, added = f"{self.schema.name}-contents", added_rows(changes)
-
-        def staged(read: Callable[[], DataFrame]) -> DataFrame:
-            return journal.stage(step, lambda: surviving_rows(read(), changes, self.schema.key).unionByName(added))
-
         if self.schema.partition_column is None:
-            # The staged files become the table, so its rows are written only once.
             if not changes.isEmpty():
-                staged(self.read_or_empty)
-                journal.once(f"{step}-cleared", lambda: self.overwrite(empty_frame(self.spark, self.schema)))
-                files.move_files(self.spark, journal.staged_folder(step), self.path)
+                self._publish_whole(journal, changes)
         elif parts := self.parts_of(changes):
-            if journal.is_done(step) or self._stored_folders(parts):
-                self.overwrite_parts(staged(lambda: self.read_parts(parts)), parts)
-            else:
-                self.overwrite_parts(added)
+            self._publish_parts(journal, changes, parts)
+
+    def _publish_whole(self, journal: Journal, changes: DataFrame) -> None:
+        """The staged files become the table, so its rows are written only once."""
+        step, added = f"{self.schema.name}-contents", added_rows(changes)
+        journal.stage(step, lambda: surviving_rows(self.read_or_empty(), changes, self.schema.key).unionByName(added))
+        journal.once(f"{step}-cleared", lambda: self.overwrite(empty_frame(self.spark, self.schema)))
+        files.move_files(self.spark, journal.staged_folder(step), self.path)
+
+    def _publish_parts(self, journal: Journal, changes: DataFrame, parts: Collection[Part]) -> None:
+        """The rows that stay already lie together by partition. They are shuffled only to join small files."""
+        step, all_new, added = f"{self.schema.name}-kept", f"{self.schema.name}-all-new", added_rows(changes)
+        if journal.is_done(all_new) or not (journal.is_done(step) or self._stored_folders(parts)):
+            # A restart must not take what this write leaves behind for rows to keep.
+            journal.once(all_new, lambda: None)
+            self.overwrite_parts(added)
+            return
+        stored = self.read_parts(parts)
+        kept = journal.stage(step, lambda: surviving_rows(stored, changes, self.schema.key))
+        full_tasks = _estimated_bytes(kept) // REWRITE_TASK_BYTES
+        if not full_tasks or len(stored.inputFiles()) > full_tasks + SMALL_FILES_PER_PART * len(parts):
+            self.overwrite_parts(kept.unionByName(added), parts)
+            return
+        session = session_with(self.spark, {"spark.sql.files.maxPartitionBytes": str(REWRITE_TASK_BYTES)})
+        in_place = session.read.schema(kept.schema).parquet(journal.staged_folder(step))
+        rows = in_place.unionByName(by_partition(added, self.schema.partition_column))
+        self.overwrite_parts(rows, parts, arranged=True)
