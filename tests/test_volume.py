@@ -13,7 +13,9 @@ from tests.rows import day, line, write_tables
 from tests.work import recorded_tasks
 from tillbook import schemas
 from tillbook.jobs import queries as jobs
+from tillbook.jobs.deliveries import apply_deliveries, with_inputs
 from tillbook.jobs.warehouse import load_from_model
+from tillbook.operators.changes import difference
 from tillbook.plans.model import OrderModel
 from tillbook.sources.journal import Journal
 from tillbook.sources.scratch import materialize
@@ -71,3 +73,14 @@ def test_loading_a_table_leaves_no_shuffle_files_behind(spark, warehouse, idle_c
     while shuffle_files() - before and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not shuffle_files() - before
+
+
+def test_the_changes_to_the_snapshot_are_found_without_shuffling_unchanged_days(spark, warehouse, idle_customers):
+    model, table = OrderModel(spark, idle_customers), ParquetTable(spark, warehouse.gold, schemas.FACT_CUSTOMER_DAILY)
+    load_from_model(model, warehouse, with_inputs([table.schema]))
+    before = materialize(table.read())
+    with recorded_tasks(spark) as tasks:
+        changes = apply_deliveries(spark, warehouse, model.raw(schemas.ITEM_DELIVERIES), tables=[table.schema])
+    assert sum(task.shuffled_rows for task in tasks) < 1.5 * SNAPSHOT_ROWS
+    assert not changes[table.schema].where("user_id <> 'u4'").isEmpty()
+    assert_same_rows(changes[table.schema], difference(before, table.read()))
