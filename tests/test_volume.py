@@ -84,3 +84,10 @@ def test_the_changes_to_the_snapshot_are_found_without_shuffling_unchanged_days(
     assert sum(task.shuffled_rows for task in tasks) < 1.5 * SNAPSHOT_ROWS
     assert not changes[table.schema].where("user_id <> 'u4'").isEmpty()
     assert_same_rows(changes[table.schema], difference(before, table.read()))
+
+
+def test_restated_days_of_the_snapshot_are_written_once(spark, idle_customers):
+    with recorded_tasks(spark) as tasks:
+        refreshed = jobs.refresh_customer_daily(spark, idle_customers)
+    assert sum(task.written_rows for task in tasks) < 3 * SNAPSHOT_ROWS
+    assert_same_rows(refreshed, defined(idle_customers, "refresh_customer_daily"))
