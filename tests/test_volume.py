@@ -9,13 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same_rows, defined
-from tests.rows import day, line, write_tables
+from tests.rows import day, line, values, write_tables
 from tests.work import recorded_tasks
 from tillbook import schemas
 from tillbook.jobs import queries as jobs
 from tillbook.jobs.deliveries import apply_deliveries, with_inputs
 from tillbook.jobs.warehouse import load_from_model
-from tillbook.operators.changes import difference
+from tillbook.operators.changes import KeySet, difference
 from tillbook.plans.model import OrderModel
 from tillbook.sources.journal import Journal
 from tillbook.sources.scratch import materialize
@@ -91,3 +91,14 @@ def test_restated_days_of_the_snapshot_are_written_once(spark, idle_customers):
         refreshed = jobs.refresh_customer_daily(spark, idle_customers)
     assert sum(task.written_rows for task in tasks) < 3 * SNAPSHOT_ROWS
     assert_same_rows(refreshed, defined(idle_customers, "refresh_customer_daily"))
+
+
+def test_many_new_keys_find_their_few_stored_rows_without_shuffling_whole_rows(spark, monkeypatch):
+    monkeypatch.setattr("tillbook.operators.changes.MAX_BROADCAST_BYTES", 1000)
+    cluster = spark.newSession()
+    cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    stored = cluster.range(2000).selectExpr("nullif(id, 0) AS key", "id AS amount")
+    picked = KeySet(cluster.range(1998, 4000).selectExpr("nullif(id, 3000) AS key"), "key").pick_few(stored)
+    with recorded_tasks(spark) as tasks:
+        assert values(picked, "amount", "key") == [(0, None), (1998, 1998), (1999, 1999)]
+    assert sum(task.shuffled_rows for task in tasks) < 100
