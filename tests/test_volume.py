@@ -17,6 +17,7 @@ from tillbook.jobs.deliveries import apply_deliveries, with_inputs
 from tillbook.jobs.warehouse import load_from_model
 from tillbook.operators.changes import KeySet, difference
 from tillbook.plans.model import OrderModel
+from tillbook.reports.sales import subtotals
 from tillbook.sources.journal import Journal
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import ParquetTable
@@ -102,3 +103,13 @@ def test_many_new_keys_find_their_few_stored_rows_without_shuffling_whole_rows(s
     with recorded_tasks(spark) as tasks:
         assert values(picked, "amount", "key") == [(0, None), (1998, 1998), (1999, 1999)]
     assert sum(task.shuffled_rows for task in tasks) < 100
+
+
+def test_subtotals_are_rolled_up_by_as_many_tasks_as_the_lines_need(spark, monkeypatch):
+    monkeypatch.setattr("tillbook.reports.sales.SUBTOTAL_LINES_PER_TASK", 1000)
+    cell = "DATE '2024-01-01' AS order_date", "'r1' AS restaurant_id", "'Mains' AS item_category"
+    lines = spark.range(40_000).selectExpr(*cell, "id order_id", "id DIV 2 user_id", "2 net_revenue", "1 item_quantity")
+    with recorded_tasks(spark) as tasks:
+        found = values(subtotals(lines), "net_revenue", "items_sold", "order_count", "customer_count")
+    assert found == [(80_000, 40_000, 40_000, 20_000)] * 8
+    assert sum(250 < task.shuffled_rows < 1250 for task in tasks) >= 80

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 
 from tillbook.functions.dates import month_index, utc_hour
@@ -11,11 +13,12 @@ from tillbook.operators.spans import fill_idle_days
 from tillbook.plans import facts
 from tillbook.plans.marts import SALES_MEASURES, with_calendar
 from tillbook.reports.customers import with_next_order_date
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, materialize_measured
 
 COMPARISON_WEEKS = 4
 TOP_ITEMS = 5
 FOLLOW_UP_DAYS = 45
+SUBTOTAL_LINES_PER_TASK = 400_000
 
 
 def by_hour(priced_lines: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -90,27 +93,29 @@ def subtotals(priced_lines: DataFrame) -> DataFrame:
     A cube with two distinct counts would shuffle each line 24 times. Instead each order and each
     customer is reduced to the cells it appears in, and those are rolled up where they lie, so the
     eightfold expansion is summed away before the next shuffle. However many lines an id has, it
-    brings at most one row per cell to its task.
+    brings at most one row per cell to its task. Tasks are sized by the lines, for the expansion to fit in memory.
     """
     dimensions = ["month_start", "restaurant_id", "item_category"]
     amounts = {"net_revenue": "sum(net_revenue)", "items_sold": "sum(items_sold)"}
-    appearances = priced_lines.selectExpr(
-        "trunc(order_date, 'month') AS month_start",
-        "restaurant_id",
-        "item_category",
-        "stack(2, true, order_id, NULL, NULL, false, user_id, net_revenue, item_quantity) "
-        "AS (is_order, id, net_revenue, items_sold)",
-    )
-    cells = summarize(appearances, ["id", "is_order", *dimensions], **amounts).repartition("id")
-    kept = (f"IF(getbit(subset, {bit}) = 1, {name}, NULL) AS {name}" for bit, name in enumerate(dimensions))
-    rolled_up = summarize(
-        cells.selectExpr("*", f"explode(sequence(0, {2 ** len(dimensions) - 1})) AS subset"),
-        ["id", "is_order", *kept],
-        **amounts,
-    )
-    return summarize(
-        rolled_up, dimensions, **amounts, order_count="count_if(is_order)", customer_count="count_if(NOT is_order)"
+    needed = "restaurant_id", "item_category", "order_id", "user_id", "net_revenue", "item_quantity AS items_sold"
+    lines, found = materialize_measured(
+        priced_lines.selectExpr("trunc(order_date, 'month') AS month_start", *needed), lines="count(*)"
     )
+    tasks = max(ceil(found["lines"] / SUBTOTAL_LINES_PER_TASK), lines.sparkSession.sparkContext.defaultParallelism)
+
+    def in_every_subset(cells: DataFrame, *carried: str) -> DataFrame:
+        kept = (f"IF(getbit(subset, {bit}) = 1, {name}, NULL) AS {name}" for bit, name in enumerate(dimensions))
+        subsets = f"explode(sequence(0, {2 ** len(dimensions) - 1})) AS subset"
+        return cells.selectExpr("*", subsets).selectExpr(*carried, *kept)
+
+    def appearances(key: str) -> DataFrame:
+        cells = lines.select(key, *dimensions).distinct().repartition(tasks, key)
+        return in_every_subset(cells, key).distinct()
+
+    parts = in_every_subset(summarize(lines, dimensions, **amounts), *amounts)
+    for key in "order_id", "user_id":
+        parts = parts.unionByName(appearances(key), allowMissingColumns=True)
+    return summarize(parts, dimensions, **amounts, order_count="count(order_id)", customer_count="count(user_id)")
 
 
 def holiday_effects(priced_lines: DataFrame, calendar: DataFrame) -> DataFrame:
