@@ -18,6 +18,7 @@ from tillbook.jobs.warehouse import load_from_model
 from tillbook.operators.changes import KeySet, difference
 from tillbook.plans.model import OrderModel
 from tillbook.reports.sales import subtotals
+from tillbook.sources.csv_folders import read_csv_folder, write_csv_folder
 from tillbook.sources.journal import Journal
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import ParquetTable
@@ -113,3 +114,10 @@ def test_subtotals_are_rolled_up_by_as_many_tasks_as_the_lines_need(spark, monke
         found = values(subtotals(lines), "net_revenue", "items_sold", "order_count", "customer_count")
     assert found == [(80_000, 40_000, 40_000, 20_000)] * 8
     assert sum(250 < task.shuffled_rows < 1250 for task in tasks) >= 80
+
+
+def test_compressed_exports_are_read_like_plain_ones(spark, tmp_path):
+    rows = [("a", ' two\nlines, "quoted" '), ("b", "plain")]
+    write_csv_folder(spark.createDataFrame(rows, ["id", "note"]), str(tmp_path), compression="gzip")
+    assert list(tmp_path.glob("*.csv.gz"))
+    assert values(read_csv_folder(spark, str(tmp_path), ["note", "id"]), "id", "note") == rows

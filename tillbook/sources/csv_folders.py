@@ -76,12 +76,13 @@ def read_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str]) ->
     return rows.selectExpr(*csv_text.bound_columns("fields", positions, columns))
 
 
-def write_csv_folder(frame: DataFrame, folder: str, partition_column: str | None = None) -> None:
+def write_csv_folder(frame: DataFrame, folder: str, partition_column: str | None = None, **options: str) -> None:
     """Write header CSV files that keep every value as it is, padding included.
 
     They replace ``folder``, or with a ``partition_column`` only the subfolders of its values.
+    ``options``, such as a ``compression``, go to the writer.
     """
     writer = frame.write
     if partition_column:
         writer = frame.hint("rebalance", partition_column).write.partitionBy(partition_column)
-    writer.option("partitionOverwriteMode", "dynamic").csv(folder, mode="overwrite", header=True, **WRITE_OPTIONS)
+    writer.options(partitionOverwriteMode="dynamic", header=True, **WRITE_OPTIONS, **options).csv(folder, "overwrite")
