@@ -88,11 +88,17 @@ def test_the_changes_to_the_snapshot_are_found_without_shuffling_unchanged_days(
     assert_same_rows(changes[table.schema], difference(before, table.read()))
 
 
-def test_restated_days_of_the_snapshot_are_written_once(spark, idle_customers):
+def test_restated_days_of_the_snapshot_are_written_once(spark, tmp_path):
+    # This correction moves no tiers, so the change set adds few rows to those written.
+    tables = {
+        schemas.RAW_ORDER_ITEMS: [*FIRST_ORDERS, line("last", "last", DAYS - 1, user_id="u0")],
+        schemas.ITEM_DELIVERIES: [line("l4", "o4", user_id="u4", item_price="6", landed_on=day(DAYS))],
+    }
+    folder = write_tables(tmp_path, tables)
     with recorded_tasks(spark) as tasks:
-        refreshed = jobs.refresh_customer_daily(spark, idle_customers)
+        refreshed = jobs.refresh_customer_daily(spark, folder)
     assert sum(task.written_rows for task in tasks) < 3 * SNAPSHOT_ROWS
-    assert_same_rows(refreshed, defined(idle_customers, "refresh_customer_daily"))
+    assert_same_rows(refreshed, defined(folder, "refresh_customer_daily"))
 
 
 def test_many_new_keys_find_their_few_stored_rows_without_shuffling_whole_rows(spark, monkeypatch):
