@@ -15,6 +15,7 @@ class Task:
     scanned_rows: int
     shuffled_rows: int
     written_rows: int
+    shuffled_bytes: int
 
 
 @contextmanager
@@ -32,4 +33,5 @@ def recorded_tasks(spark: SparkSession) -> Iterator[list[Task]]:
         listed = store.taskList(stage, 0, 10_000)
         for work in (listed.apply(place).taskMetrics().get() for place in range(listed.size())):
             read = work.inputMetrics().recordsRead(), work.shuffleReadMetrics().recordsRead()
-            tasks.append(Task(*read, work.outputMetrics().recordsWritten()))
+            written = work.outputMetrics().recordsWritten(), work.shuffleWriteMetrics().bytesWritten()
+            tasks.append(Task(*read, *written))
