@@ -6,11 +6,13 @@ from random import Random
 
 import pytest
 
+from tests.awkward import export_csv
 from tests.comparison import assert_same_rows, defined
 from tests.rows import day, line, option, values, write_tables
 from tests.work import Task, recorded_tasks
 from tillbook import schemas
 from tillbook.jobs import queries as jobs
+from tillbook.jobs.cleansing import raw_to_silver
 from tillbook.jobs.warehouse import load_from_model
 from tillbook.operators.key_filter import KeyFilter
 from tillbook.plans.model import OrderModel
@@ -65,3 +67,10 @@ def test_loading_silver_shuffles_only_repeated_and_stray_lines(spark, warehouse,
 def test_a_large_snapshot_of_odd_rows_is_refreshed_as_defined(spark, awkward_weeks):
     refreshed = jobs.refresh_customer_daily(spark, awkward_weeks)
     assert_same_rows(refreshed, defined(awkward_weeks, "refresh_customer_daily"))
+
+
+def test_cleansing_exports_shuffles_only_repeated_and_stray_lines(spark, warehouse, long_lines, tmp_path):
+    with recorded_tasks(spark) as tasks:
+        counts = raw_to_silver(spark, export_csv(long_lines, tmp_path), warehouse.silver, warehouse.quarantine)
+    assert shuffled_bytes(tasks) < LINES_BYTES / 4
+    assert_same_rows(counts, defined(long_lines, "cleansing_row_counts"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -104,6 +105,12 @@ def test_a_restart_keeps_complete_tables_and_redoes_a_half_written_one(spark, aw
     assert [data_files(folder) for folder in complete] == files_before
 
 
+def test_a_restart_does_not_price_the_lines_again(spark, awkward_weeks, exports, warehouse, monkeypatch):
+    stopped_refresh(spark, exports, warehouse, before="gold-fact_order")
+    monkeypatch.setattr("tillbook.plans.facts.line_facts", Mock(side_effect=AssertionError("priced before")))
+    assert_same_rows(daily_refresh(spark, exports, warehouse), defined(awkward_weeks, "refresh_summary"))
+
+
 def test_a_refresh_survives_a_stop_anywhere(spark, awkward_weeks, exports, warehouse):
     assert with_a_stop_at_every_step(lambda: daily_refresh(spark, exports, warehouse)) >= 4
     assert_gold_as_defined(spark, warehouse.database, awkward_weeks)

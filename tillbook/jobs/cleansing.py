@@ -13,8 +13,8 @@ from tillbook.plans.silver import ALL_RULES
 from tillbook.session import run_together
 from tillbook.sources.csv_folders import read_csv_folder
 from tillbook.sources.files import child
-from tillbook.sources.scratch import materialize_measured, temporary_path
-from tillbook.sources.tables import ParquetTable, literal_frame
+from tillbook.sources.scratch import materialize_measured, scratch_scope
+from tillbook.sources.tables import ParquetTable, arranged_by, literal_frame
 
 log = logging.getLogger(__name__)
 
@@ -29,15 +29,16 @@ def cleanse_table(raw: DataFrame, rules: TableRules, silver: str, quarantine: st
     spark = raw.sparkSession
 
     def store(table: ParquetTable, rows: DataFrame) -> int:
-        return table.overwrite(rows, written="count(*)")["written"]
+        rows = arranged_by(rows, table.schema.partition_column)
+        return table.overwrite(rows, arranged=True, written="count(*)")["written"]
 
-    with temporary_path(spark) as path:
-        checked, seen = materialize_measured(rules.check(raw), path, rows="count(*)", passed=f"count_if({REASON} = '')")
+    with scratch_scope(spark):
+        checked, seen = materialize_measured(rules.check(raw), rows="count(*)", passed=f"count_if({REASON} = '')")
         # Only rejected rows have raw text. Checking that again is cheaper than reading every row to find them.
         rejected = rules.check(checked.where(f"{REASON} <> ''").select(f"{RAW_TEXT}.*"))
         valid, quarantined = run_together(
             spark,
-            partial(store, ParquetTable(spark, silver, rules.silver), rules.deduplicate(rules.valid(checked))),
+            partial(store, ParquetTable(spark, silver, rules.silver), rules.winners(checked)),
             partial(store, ParquetTable(spark, quarantine, rules.quarantine), rejected),
         )
     log.info("%s: %d raw rows, %d valid, %d quarantined", rules.name, seen["rows"], valid, quarantined)

@@ -63,7 +63,7 @@ def daily_refresh(
         return journal.once(name, action)
 
     raw_to_silver(spark, raw, warehouse.silver, warehouse.quarantine, step)
-    silver_to_gold(spark, warehouse.silver, warehouse.gold, settings, step)
+    silver_to_gold(spark, warehouse.silver, warehouse.gold, settings, step, journal)
     # Registering is never skipped: it is cheap, and the catalog may not have outlived the stopped run.
     register_gold(spark, warehouse.gold, warehouse.database)
     journal.finish()

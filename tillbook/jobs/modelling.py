@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,8 @@ from tillbook.reports.quality import reconcile
 from tillbook.schemas import TableSchema
 from tillbook.session import freeing_shuffles, run_together
 from tillbook.sources.catalog import DEFAULT_DATABASE, register_tables, run_sql, table_name
-from tillbook.sources.scratch import materialize, materialize_measured, scratch_scope
+from tillbook.sources.journal import Journal
+from tillbook.sources.scratch import materialize, scratch_scope
 from tillbook.sources.tables import ParquetTable, literal_frame
 
 # The column of each table that adds up to all net revenue; in the snapshot, on its last day.
@@ -70,27 +71,46 @@ def write_gold(
     tables: Collection[TableSchema] = schemas.GOLD_TABLES,
     settings: SnapshotSettings = DEFAULT_SETTINGS,
     step: StepRunner = run_step,
+    journal: Journal | None = None,
 ) -> list[ControlTotals]:
     """Replace the given gold ``tables``, asking ``silver`` for the cleansed rows, and return their control totals.
 
     Gold holds money as doubles, so no table is built from another. Facts that several tables need
     are kept in scratch space with exact amounts.
+    A ``journal`` keeps the order facts instead, so that a restart need not price the lines again for them.
     """
     summaries = order_summaries(settings)
     from_orders = sum(table in tables for table in (schemas.FACT_ORDER, *summaries))
     from_lines = sum(table in tables for table in (schemas.FACT_ORDER_ITEM, schemas.SALES_TRENDS)) + bool(from_orders)
+
+    @cache
+    def lines() -> DataFrame:
+        priced = facts.line_facts(silver(LINES), silver(OPTIONS)).select(*schemas.FACT_ORDER_ITEM.columns)
+        return materialize(priced) if from_lines > 1 else priced
+
+    def roll_up() -> DataFrame:
+        return facts.order_facts(lines())
+
+    def kept_orders() -> DataFrame:
+        if journal is None:
+            return materialize(roll_up())
+        staged = journal.stage("exact-orders", roll_up)
+        return spark.read.schema(staged.schema).parquet(journal.staged_folder("exact-orders"))
+
     with scratch_scope(spark):
-        lines = facts.line_facts(silver(LINES), silver(OPTIONS)).select(*schemas.FACT_ORDER_ITEM.columns)
-        if from_lines > 1:
-            lines = materialize(lines)
-        orders, last_day = facts.order_facts(lines), None
+        orders, last_day = None, None
         if from_orders > 1 or schemas.FACT_CUSTOMER_DAILY in tables:
-            orders, found = materialize_measured(orders, last_day="max(order_date)")
-            last_day = found["last_day"]
+            orders = kept_orders()
+            (last_day,) = orders.selectExpr("max(order_date)").first()
+        elif from_orders:
+            orders = roll_up()
+        elif from_lines:
+            # Priced here, because tables that are written side by side would each do it.
+            lines()
         plans = {table: partial(plan, orders) for table, plan in summaries.items()} | {
-            schemas.FACT_ORDER_ITEM: lambda: lines,
+            schemas.FACT_ORDER_ITEM: lines,
             schemas.FACT_ORDER: lambda: orders,
-            schemas.SALES_TRENDS: lambda: marts.sales_trends(lines, silver(CALENDAR)),
+            schemas.SALES_TRENDS: lambda: marts.sales_trends(lines(), silver(CALENDAR)),
             schemas.DIM_DATE: lambda: silver(CALENDAR),
         }
 
@@ -115,13 +135,15 @@ def silver_to_gold(
     gold: str,
     settings: SnapshotSettings = DEFAULT_SETTINGS,
     step: StepRunner = run_step,
+    journal: Journal | None = None,
 ) -> DataFrame:
     """Replace the ten gold tables below ``gold``, from the three silver tables below ``silver``.
 
     Returns the rows, dates and net revenue written to each. All net totals of a sound layer are equal.
     """
     session = freeing_shuffles(spark)
-    written = write_gold(session, partial(read_silver, session, silver), gold, settings=settings, step=step)
+    stored = partial(read_silver, session, silver)
+    written = write_gold(session, stored, gold, settings=settings, step=step, journal=journal)
     return literal_frame(spark, written, CONTROL_TOTALS)
 
 
