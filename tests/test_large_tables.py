@@ -8,15 +8,17 @@ import pytest
 
 from tests.awkward import export_csv
 from tests.comparison import assert_same_rows, defined
-from tests.rows import day, line, option, values, write_tables
+from tests.rows import day, frame, line, option, read_rows, values, write_tables
 from tests.work import Task, recorded_tasks
 from tillbook import schemas
 from tillbook.jobs import queries as jobs
 from tillbook.jobs.cleansing import raw_to_silver
 from tillbook.jobs.warehouse import load_from_model
+from tillbook.operators.changes import KeySet, displacements
 from tillbook.operators.key_filter import KeyFilter
 from tillbook.plans.model import OrderModel
 from tillbook.sources.tables import ParquetTable
+from tillbook.streaming.orders import ChurnAlerts
 
 # Names that do not compress, so that one shuffle of the lines outweighs all else.
 LINE_COUNT, NAME_BYTES = 1000, 2000
@@ -74,3 +76,31 @@ def test_cleansing_exports_shuffles_only_repeated_and_stray_lines(spark, warehou
         counts = raw_to_silver(spark, export_csv(long_lines, tmp_path), warehouse.silver, warehouse.quarantine)
     assert shuffled_bytes(tasks) < LINES_BYTES / 4
     assert_same_rows(counts, defined(long_lines, "cleansing_row_counts"))
+
+
+def test_keys_too_many_to_broadcast_shuffle_few_other_rows(spark, monkeypatch):
+    monkeypatch.setattr("tillbook.operators.changes.MAX_BROADCAST_BYTES", 1000)
+    cluster = spark.newSession()
+    cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    stored = cluster.range(20_000).selectExpr("nullif(id, 0) AS key", "id AS amount")
+    keys = KeySet(cluster.range(200).selectExpr("int(nullif(id, 0)) AS key"), "key")
+    with recorded_tasks(spark) as tasks:
+        assert values(keys.pick(stored), "amount") == [(n,) for n in range(200)]
+        assert values(keys.drop(stored), "amount") == [(n,) for n in range(200, 20_000)]
+    assert sum(task.shuffled_rows for task in tasks) < 4000
+
+
+def test_incoming_rows_without_a_rival_are_not_shuffled(spark):
+    stored, incoming = (frame(spark, schemas.RAW_ORDER_ITEMS, rows) for rows in ([line(item_price="99")], LONG_LINES))
+    with recorded_tasks(spark) as tasks:
+        changes = values(displacements(stored, incoming, ["lineitem_id"], ["item_price"]))
+    assert shuffled_bytes(tasks) < LINES_BYTES / 4
+    assert set(changes) == {*values(incoming, "*", "'added'"), *values(stored, "*", "'removed'")}
+
+
+def test_large_batches_of_odd_rows_raise_the_defined_alerts(spark, awkward_weeks, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillbook.operators.changes.MAX_BROADCAST_BYTES", 1000)
+    view, rows = ChurnAlerts(spark, str(tmp_path)), read_rows(awkward_weeks, schemas.RAW_ORDER_ITEMS)
+    for batch in range(2):
+        view.update(frame(spark, schemas.RAW_ORDER_ITEMS, rows[batch::2]), batch)
+    assert_same_rows(view.read(), defined(awkward_weeks, "churn_alerts"))

@@ -8,8 +8,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.key_filter import MAX_USEFUL_KEYS, KeyFilter, key_hash
 from tillbook.operators.rows import first_per_key, summarize, union_all
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import is_small, materialize
 
 CHANGE = "change"
 ADDED = "added"
@@ -24,8 +25,9 @@ class KeySet:
     """The keys that a batch touches, for picking their rows out of much larger tables.
 
     The distinct keys' size is estimated once. Within ``MAX_BROADCAST_BYTES`` they are broadcast and the
-    table is only scanned. Beyond it the join shuffles; being null-safe, it shares its partitioning with
-    no neighbouring aggregation, which leaves adaptive execution free to split a dominant key.
+    table is only scanned. Beyond it the join shuffles the rows that pass a filter of the keys; being
+    null-safe, it shares its partitioning with no neighbouring aggregation, which leaves adaptive
+    execution free to split a dominant key.
     """
 
     def __init__(self, rows: DataFrame, *columns: str):
@@ -34,12 +36,23 @@ class KeySet:
         self._matches = " AND ".join(f"{name} <=> _wanted_{name}" for name in columns)
 
     @cached_property
-    def _is_small(self) -> bool:
+    def _count_and_width(self) -> tuple[int, float | None]:
         names = self.rows.columns
         text = ", ".join(f"CAST({name} AS string)" for name in names)
         width = f"avg({ROW_OVERHEAD_BYTES} + octet_length(concat_ws('', {text})))"
-        (size,) = self._given.selectExpr(f"approx_count_distinct(xxhash64({', '.join(names)})) * {width}").first()
-        return (size or 0) <= MAX_BROADCAST_BYTES
+        return tuple(self._given.selectExpr(f"approx_count_distinct(xxhash64({', '.join(names)}))", width).first())
+
+    @property
+    def _is_small(self) -> bool:
+        count, width = self._count_and_width
+        return count * (width or 0) <= MAX_BROADCAST_BYTES
+
+    @cached_property
+    def _filter(self) -> KeyFilter | None:
+        (count, _), types = self._count_and_width, dict(self._given.dtypes)
+        if self._is_small or count > MAX_USEFUL_KEYS:
+            return None
+        return KeyFilter(self._given.selectExpr(key_hash(types)), count, types)
 
     @property
     def _keys(self) -> DataFrame:
@@ -55,11 +68,14 @@ class KeySet:
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` that have one of the keys."""
-        return rows.join(self._keys, F.expr(self._matches), "left_semi")
+        candidates = self._filter.candidates(rows) if self._filter else rows
+        return candidates.join(self._keys, F.expr(self._matches), "left_semi")
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` that have none of the keys."""
-        return rows.join(self._keys, F.expr(self._matches), "left_anti")
+        candidates = self._filter.candidates(rows) if self._filter else rows
+        unmatched = candidates.join(self._keys, F.expr(self._matches), "left_anti")
+        return self._filter.others(rows).unionByName(unmatched) if self._filter else unmatched
 
 
 def net_changes(change_sets: Iterable[DataFrame]) -> DataFrame:
@@ -78,9 +94,18 @@ def difference(old: DataFrame, new: DataFrame) -> DataFrame:
 def displacements(stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The change set that leaves each non-null key with its least row by the SQL expressions in ``order``.
 
-    On a tie the stored row stays, so offering the same rows again changes nothing.
+    On a tie the stored row stays, so offering the same rows again changes nothing. Of many ``incoming``
+    rows, those that have their key to themselves are added without being shuffled.
     """
+    if is_small(incoming):
+        return _contest(stored, incoming, key, order)
+    stored = materialize(stored)
+    repeats = KeyFilter.of_repeats(union_all(rows.select(*key) for rows in (incoming, stored)), key)
+    unrivalled = repeats.others(incoming).selectExpr(*stored.columns, f"'{ADDED}' AS {CHANGE}")
+    return unrivalled.unionByName(_contest(stored, repeats.candidates(incoming), key, order))
+
 
+def _contest(stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     def contestants(rows: DataFrame, side: str) -> DataFrame:
         row, rank = (f"struct({', '.join(parts)})" for parts in (stored.columns, order))
         return rows.selectExpr(*key, f"{row} AS {side}_row", f"{rank} AS {side}_rank")
