@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from tests.awkward import export_csv
-from tests.comparison import assert_same_rows, defined
+from tests.comparison import assert_gold_as_defined, assert_same_rows, defined
 from tests.rows import day, frame, line, option, read_rows, values, write_tables
 from tests.work import Task, recorded_tasks
 from tillbook import schemas
@@ -16,7 +16,9 @@ from tillbook.jobs.cleansing import raw_to_silver
 from tillbook.jobs.warehouse import load_from_model
 from tillbook.operators.changes import KeySet, displacements
 from tillbook.operators.key_filter import KeyFilter
+from tillbook.plans.line_blocks import LineBlocks
 from tillbook.plans.model import OrderModel
+from tillbook.reports.queries import revenue_reconciliation
 from tillbook.sources.tables import ParquetTable
 from tillbook.streaming.orders import ChurnAlerts
 
@@ -104,3 +106,22 @@ def test_large_batches_of_odd_rows_raise_the_defined_alerts(spark, awkward_weeks
     for batch in range(2):
         view.update(frame(spark, schemas.RAW_ORDER_ITEMS, rows[batch::2]), batch)
     assert_same_rows(view.read(), defined(awkward_weeks, "churn_alerts"))
+
+
+def test_revenue_is_reconciled_without_shuffling_whole_lines(spark, long_lines):
+    with recorded_tasks(spark) as tasks:
+        assert_same_rows(revenue_reconciliation(spark, long_lines), defined(long_lines, "revenue_reconciliation"))
+    assert shuffled_bytes(tasks) < LINES_BYTES / 4
+
+
+def test_a_dominant_order_is_not_put_into_one_block(spark, monkeypatch):
+    monkeypatch.setattr("tillbook.plans.line_blocks.MAX_ORDER_ROWS", 100)
+    even, skewed = (spark.range(3000).selectExpr(f"{order} AS order_id") for order in ("id", "least(id, 2000)"))
+    assert [LineBlocks.suit(*pair) for pair in ((even, even), (skewed, even), (even, skewed))] == [True, False, False]
+
+
+def test_busy_dates_of_odd_rows_give_the_defined_gold_tables(spark, warehouse, awkward_weeks, monkeypatch):
+    monkeypatch.setattr("tillbook.plans.line_blocks.BLOCK_LINES", 5)
+    load_from_model(OrderModel(spark, awkward_weeks), warehouse, schemas.GOLD_TABLES)
+    warehouse.register(spark, schemas.GOLD_TABLES)
+    assert_gold_as_defined(spark, warehouse.database, awkward_weeks)

@@ -16,15 +16,16 @@ from tillbook.jobs.steps import StepRunner, run_step
 from tillbook.operators.validation import TableRules
 from tillbook.plans import facts, marts
 from tillbook.plans.gold import order_summaries
+from tillbook.plans.line_blocks import BLOCK_SETTINGS, LineBlocks
 from tillbook.plans.silver import CALENDAR, LINES, OPTIONS
 from tillbook.plans.snapshot import DEFAULT_SETTINGS, SnapshotSettings
 from tillbook.reports.quality import reconcile
 from tillbook.schemas import TableSchema
-from tillbook.session import freeing_shuffles, run_together
+from tillbook.session import freeing_shuffles, run_together, session_with
 from tillbook.sources.catalog import DEFAULT_DATABASE, register_tables, run_sql, table_name
 from tillbook.sources.journal import Journal
-from tillbook.sources.scratch import materialize, scratch_scope
-from tillbook.sources.tables import ParquetTable, literal_frame
+from tillbook.sources.scratch import is_small, materialize, scratch_scope
+from tillbook.sources.tables import ParquetTable, in_sortable_tasks, literal_frame
 
 # The column of each table that adds up to all net revenue; in the snapshot, on its last day.
 NET_COLUMNS = {
@@ -43,6 +44,11 @@ CONTROL_TOTALS = "table_name string, row_count bigint, partition_count bigint, n
 COLUMN_PROFILE = "table_name string, column_name string, data_type string, is_partition boolean, filled_rows bigint"
 
 
+def modelling_session(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` in which to read the silver rows for ``write_gold``."""
+    return session_with(in_sortable_tasks(freeing_shuffles(spark)), BLOCK_SETTINGS)
+
+
 def read_silver(spark: SparkSession, silver: str, rules: TableRules) -> DataFrame:
     """A stored silver table."""
     return ParquetTable(spark, silver, rules.silver).read()
@@ -76,20 +82,27 @@ def write_gold(
     """Replace the given gold ``tables``, asking ``silver`` for the cleansed rows, and return their control totals.
 
     Gold holds money as doubles, so no table is built from another. Facts that several tables need
-    are kept in scratch space with exact amounts.
+    are kept in scratch space with exact amounts. Many lines are priced and rolled up where they lie.
     A ``journal`` keeps the order facts instead, so that a restart need not price the lines again for them.
     """
     summaries = order_summaries(settings)
     from_orders = sum(table in tables for table in (schemas.FACT_ORDER, *summaries))
     from_lines = sum(table in tables for table in (schemas.FACT_ORDER_ITEM, schemas.SALES_TRENDS)) + bool(from_orders)
+    unused = facts.DESCRIPTIVE_COLUMNS if from_orders and from_lines == 1 else ["printed_card_number"]
+    unpriced = cache(lambda: silver(LINES).drop(*unused))
+    options = cache(lambda: silver(OPTIONS))
+    in_blocks = cache(lambda: LineBlocks.suit(unpriced(), options()))
+    blocks = cache(lambda: LineBlocks.of(unpriced(), options()))
 
     @cache
     def lines() -> DataFrame:
-        priced = facts.line_facts(silver(LINES), silver(OPTIONS)).select(*schemas.FACT_ORDER_ITEM.columns)
+        if in_blocks():
+            return blocks().line_facts()
+        priced = facts.line_facts(unpriced(), options())
         return materialize(priced) if from_lines > 1 else priced
 
     def roll_up() -> DataFrame:
-        return facts.order_facts(lines())
+        return blocks().order_facts() if in_blocks() else facts.order_facts(lines())
 
     def kept_orders() -> DataFrame:
         if journal is None:
@@ -98,6 +111,9 @@ def write_gold(
         return spark.read.schema(staged.schema).parquet(journal.staged_folder("exact-orders"))
 
     with scratch_scope(spark):
+        arranged = {schemas.FACT_CUSTOMER_DAILY}
+        if in_blocks():
+            arranged |= {schemas.FACT_ORDER_ITEM, schemas.FACT_ORDER}
         orders, last_day = None, None
         if from_orders > 1 or schemas.FACT_CUSTOMER_DAILY in tables:
             orders = kept_orders()
@@ -118,7 +134,7 @@ def write_gold(
             days = f"size(collect_set({table.partition_column}))" if table.partition_column else "0"
             found = ParquetTable(spark, gold, table).overwrite(
                 plans[table](),
-                arranged=table == schemas.FACT_CUSTOMER_DAILY,
+                arranged=table in arranged,
                 written="count(*)",
                 days=days,
                 net=_net_total(table, last_day),
@@ -141,7 +157,7 @@ def silver_to_gold(
 
     Returns the rows, dates and net revenue written to each. All net totals of a sound layer are equal.
     """
-    session = freeing_shuffles(spark)
+    session = modelling_session(spark)
     stored = partial(read_silver, session, silver)
     written = write_gold(session, stored, gold, settings=settings, step=step, journal=journal)
     return literal_frame(spark, written, CONTROL_TOTALS)

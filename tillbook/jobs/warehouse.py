@@ -10,12 +10,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
-from tillbook.jobs.modelling import read_silver, write_gold
+from tillbook.jobs.modelling import modelling_session, read_silver, write_gold
 from tillbook.operators.validation import TableRules
 from tillbook.plans.model import OrderModel
 from tillbook.plans.silver import ALL_RULES
 from tillbook.schemas import TableSchema
-from tillbook.session import freeing_shuffles, run_together
+from tillbook.session import run_together
 from tillbook.sources.catalog import DEFAULT_DATABASE, register_tables
 from tillbook.sources.files import child
 from tillbook.sources.scratch import scratch_path, scratch_scope
@@ -50,7 +50,7 @@ class Warehouse:
 
 def load_from_model(model: OrderModel, warehouse: Warehouse, tables: Collection[TableSchema]) -> None:
     """Store just the given silver and gold tables from the raw tables of ``model``, cleansing each of those once."""
-    spark = freeing_shuffles(model.spark)
+    spark = modelling_session(model.spark)
     model = OrderModel(spark, model.folder)
 
     def cleansed(rules: TableRules) -> DataFrame:

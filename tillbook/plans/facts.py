@@ -16,18 +16,19 @@ OPTION_AMOUNT = "option_price * option_quantity"
 _HEADER = {name: f"min_by({name}, lineitem_id)" for name in HEADER_COLUMNS}
 
 
-def line_facts(lines: DataFrame, options: DataFrame) -> DataFrame:
+def line_facts(lines: DataFrame, options: DataFrame, *within: str) -> DataFrame:
     """Price each silver line with its add-ons and discounts. Options without a line are ignored.
 
-    An option's amount uses its own quantity, not that of its line.
+    An option's amount uses its own quantity, not that of its line. The ``within`` columns must match too.
     """
+    key = [*within, *LINE_KEY]
     option_totals = summarize(
         options.where("option_price <> 0"),
-        LINE_KEY,
+        key,
         added=f"sum({OPTION_AMOUNT}) FILTER (WHERE option_price > 0)",
         deducted=f"sum({OPTION_AMOUNT}) FILTER (WHERE option_price < 0)",
     )
-    amounts = lines.join(option_totals, LINE_KEY, "left").selectExpr(
+    amounts = lines.join(option_totals, key, "left").selectExpr(
         "* EXCEPT (added, deducted)",
         "item_price * item_quantity AS item_gross_amount",
         "coalesce(added, 0) AS addon_amount",
@@ -46,17 +47,17 @@ def order_headers(lines: DataFrame) -> DataFrame:
     return summarize(lines, ["order_id"], **_HEADER)
 
 
-def order_facts(priced_lines: DataFrame) -> DataFrame:
-    """Roll line facts up to one row per order."""
+def order_facts(priced_lines: DataFrame, *within: str) -> DataFrame:
+    """Roll line facts up to one row per order. All lines of an order must agree on the ``within`` columns."""
     return summarize(
         priced_lines,
-        ["order_id"],
+        [*within, "order_id"],
         **_HEADER,
         is_loyalty="bool_or(is_loyalty)",
         has_discount="bool_or(has_discount)",
         lineitem_count="count(*)",
         **{name: f"sum({name})" for name in ("gross_revenue", "discount_amount", "net_revenue", "item_quantity")},
-    )
+    ).drop(*within)
 
 
 def _lifetimes(orders: DataFrame, key: str, **more: str) -> DataFrame:

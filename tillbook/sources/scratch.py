@@ -106,3 +106,16 @@ def materialize_measured(
     observation = Observation()
     observed = frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
     return materialize(observed, path, compression), observation.get
+
+
+def materialize_bucketed(frame: DataFrame, buckets: int, column: str) -> DataFrame:
+    """Like ``materialize``, in buckets, so that joins and aggregations within ``column`` need no shuffle.
+
+    Each task writes a file for each bucket that it has rows of. The table is registered only for a moment.
+    """
+    spark, name = frame.sparkSession, f"scratch_{uuid.uuid4().hex}"
+    parquet_writer(frame).bucketBy(buckets, column).saveAsTable(name, "parquet", path=scratch_path(spark, "buckets"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
