@@ -20,7 +20,7 @@ from tillbook.plans.line_blocks import LineBlocks
 from tillbook.plans.model import OrderModel
 from tillbook.reports.queries import revenue_reconciliation
 from tillbook.sources.tables import ParquetTable
-from tillbook.streaming.orders import ChurnAlerts
+from tillbook.streaming.orders import ChurnAlerts, HourlySales
 
 # Names that do not compress, so that one shuffle of the lines outweighs all else.
 LINE_COUNT, NAME_BYTES = 1000, 2000
@@ -125,3 +125,18 @@ def test_busy_dates_of_odd_rows_give_the_defined_gold_tables(spark, warehouse, a
     load_from_model(OrderModel(spark, awkward_weeks), warehouse, schemas.GOLD_TABLES)
     warehouse.register(spark, schemas.GOLD_TABLES)
     assert_gold_as_defined(spark, warehouse.database, awkward_weeks)
+
+
+@pytest.mark.parametrize("useful_keys", [0, 1000])
+def test_a_batch_of_many_hours_picks_their_lines_without_a_shuffle(spark, tmp_path, monkeypatch, useful_keys):
+    monkeypatch.setattr("tillbook.operators.changes.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("tillbook.operators.changes.MAX_USEFUL_KEYS", useful_keys)
+    joined_on, pick = [], KeySet.pick
+    monkeypatch.setattr(KeySet, "pick", lambda keys, rows: joined_on.extend(keys.rows.columns) or pick(keys, rows))
+    batches = [line("a", on=1), line("b", on=1, restaurant_id="other")], [line("a"), line("c")]
+    view = HourlySales(spark, str(tmp_path / "view"))
+    for number, rows in enumerate(batches):
+        view.update(frame(spark, schemas.RAW_ORDER_ITEMS, rows), number)
+    assert "window_start" not in joined_on
+    folder = write_tables(tmp_path / "tables", {schemas.RAW_ORDER_ITEMS: batches[0] + batches[1]})
+    assert_same_rows(view.read(), defined(folder, "hourly_sales"))

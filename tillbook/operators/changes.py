@@ -71,6 +71,12 @@ class KeySet:
         candidates = self._filter.candidates(rows) if self._filter else rows
         return candidates.join(self._keys, F.expr(self._matches), "left_semi")
 
+    def pick_at_least(self, rows: DataFrame) -> DataFrame:
+        """Like ``pick`` but never shuffling: a large set also picks further keys, the same ones in every table."""
+        if self._is_small:
+            return self.pick(rows)
+        return self._filter.candidates(rows) if self._filter else rows
+
     def drop(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` that have none of the keys."""
         candidates = self._filter.candidates(rows) if self._filter else rows

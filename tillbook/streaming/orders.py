@@ -86,14 +86,14 @@ class HourlySales(LiveView):
     """Lines, orders, items and gross item sales per restaurant and UTC hour of the order."""
 
     def apply(self, batch: DataFrame, journal: Journal) -> None:
-        """Recompute the hours that gained or lost a line."""
+        """Recompute the hours that gained or lost a line. Recomputing further ones changes nothing."""
         lines, sales = IndexedTable(self.spark, self.folder, LINES_WITH_HOUR.silver), self._table(HOURLY_SALES)
         changes = SilverBatch(journal, offer(lines, LINES_WITH_HOUR, batch)).changes[LINES.name]
 
         def old_and_new() -> tuple[DataFrame, DataFrame]:
             hours, days = KeySet(changes, *HOURLY_SALES.key), lines.parts_of(changes)
-            return hours.pick(sales.read_parts(days)), summarize(
-                hours.pick(lines.read_parts(days)),
+            return hours.pick_at_least(sales.read_parts(days)), summarize(
+                hours.pick_at_least(lines.read_parts(days)),
                 [*HOURLY_SALES.key, "order_date"],
                 line_count="count(*)",
                 order_count="count(DISTINCT order_id)",
