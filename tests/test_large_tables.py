@@ -20,6 +20,7 @@ from tillbook.plans.line_blocks import LineBlocks
 from tillbook.plans.model import OrderModel
 from tillbook.reports.queries import revenue_reconciliation
 from tillbook.sources.tables import ParquetTable
+from tillbook.streaming.intake import LiveSilverLines
 from tillbook.streaming.orders import ChurnAlerts, HourlySales
 
 # Names that do not compress, so that one shuffle of the lines outweighs all else.
@@ -140,3 +141,12 @@ def test_a_batch_of_many_hours_picks_their_lines_without_a_shuffle(spark, tmp_pa
     assert "window_start" not in joined_on
     folder = write_tables(tmp_path / "tables", {schemas.RAW_ORDER_ITEMS: batches[0] + batches[1]})
     assert_same_rows(view.read(), defined(folder, "hourly_sales"))
+
+
+def test_streamed_lines_that_lie_together_by_date_are_not_shuffled(spark, long_lines, tmp_path):
+    view = LiveSilverLines(spark, str(tmp_path))
+    with recorded_tasks(spark) as tasks:
+        view.update(frame(spark, schemas.RAW_ORDER_ITEMS, LONG_LINES).coalesce(1), 0)
+    assert shuffled_bytes(tasks) < LINES_BYTES / 4
+    view.update(frame(spark, schemas.RAW_ORDER_ITEMS, LATE_LINES), 1)
+    assert_same_rows(view.read(), defined(long_lines, "silver_order_items"))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.changes import KeySet, added_rows, difference, surviving_rows
+from tillbook.operators.changes import ADDED, CHANGE, KeySet, added_rows, difference, surviving_rows
 from tillbook.operators.rows import summarize
 from tillbook.schemas import TableSchema
 from tillbook.session import session_with
@@ -211,20 +211,30 @@ class ParquetTable:
         journal.once(f"{step}-cleared", lambda: self.overwrite(empty_frame(self.spark, self.schema)))
         files.move_files(self.spark, journal.staged_folder(step), self.path)
 
+    def _arranged_additions(self, journal: Journal, changes: DataFrame) -> DataFrame:
+        column = self.schema.partition_column
+        if is_small(changes):
+            return by_partition(added_rows(changes), column)
+        folder = journal.staged_folder(changes_step(self.schema))
+        staged = in_sortable_tasks(self.spark).read.schema(changes.schema).parquet(folder)
+        return gather_strays(staged.where(f"{CHANGE} = '{ADDED}'"), column).drop(CHANGE)
+
     def _publish_parts(self, journal: Journal, changes: DataFrame, parts: Collection[Part]) -> None:
         """The rows that stay already lie together by partition. They are shuffled only to join small files."""
-        step, all_new, added = f"{self.schema.name}-kept", f"{self.schema.name}-all-new", added_rows(changes)
+        step, all_new = f"{self.schema.name}-kept", f"{self.schema.name}-all-new"
         if journal.is_done(all_new) or not (journal.is_done(step) or self._stored_folders(parts)):
             # A restart must not take what this write leaves behind for rows to keep.
             journal.once(all_new, lambda: None)
-            self.overwrite_parts(added)
+            self.overwrite_parts(self._arranged_additions(journal, changes), arranged=True)
             return
         stored = self.read_parts(parts)
         kept = journal.stage(step, lambda: surviving_rows(stored, changes, self.schema.key))
         full_tasks = estimated_bytes(kept) // REWRITE_TASK_BYTES
-        if not full_tasks or len(stored.inputFiles()) > full_tasks + SMALL_FILES_PER_PART * len(parts):
-            self.overwrite_parts(kept.unionByName(added), parts)
-            return
-        in_place = in_sortable_tasks(self.spark).read.schema(kept.schema).parquet(journal.staged_folder(step))
-        rows = in_place.unionByName(by_partition(added, self.schema.partition_column))
-        self.overwrite_parts(rows, parts, arranged=True)
+        if full_tasks and len(stored.inputFiles()) <= full_tasks + SMALL_FILES_PER_PART * len(parts):
+            in_place = in_sortable_tasks(self.spark).read.schema(kept.schema).parquet(journal.staged_folder(step))
+            self.overwrite_parts(in_place.unionByName(self._arranged_additions(journal, changes)), parts, arranged=True)
+        elif is_small(changes):
+            self.overwrite_parts(kept.unionByName(added_rows(changes)), parts)
+        else:
+            joined = by_partition(kept, self.schema.partition_column)
+            self.overwrite_parts(self._arranged_additions(journal, changes).unionByName(joined), parts, arranged=True)
