@@ -13,8 +13,9 @@ from tests.work import Task, recorded_tasks
 from tillbook import schemas
 from tillbook.jobs import queries as jobs
 from tillbook.jobs.cleansing import raw_to_silver
+from tillbook.jobs.deliveries import DELIVERED_TABLES, MERGED_OPTIONS, apply_deliveries
 from tillbook.jobs.warehouse import load_from_model
-from tillbook.operators.changes import KeySet, displacements
+from tillbook.operators.changes import KeySet, displacements, with_change_type
 from tillbook.operators.key_filter import KeyFilter
 from tillbook.plans.line_blocks import LineBlocks
 from tillbook.plans.model import OrderModel
@@ -150,3 +151,25 @@ def test_streamed_lines_that_lie_together_by_date_are_not_shuffled(spark, long_l
     assert shuffled_bytes(tasks) < LINES_BYTES / 4
     view.update(frame(spark, schemas.RAW_ORDER_ITEMS, LATE_LINES), 1)
     assert_same_rows(view.read(), defined(long_lines, "silver_order_items"))
+
+
+def test_options_are_filed_by_date_without_being_shuffled(spark, warehouse, tmp_path):
+    options = [option(row["lineitem_id"], row["order_id"], option_name=row["item_name"]) for row in LONG_LINES]
+    folder = write_tables(tmp_path, {schemas.RAW_ORDER_ITEMS: LONG_LINES[2:], schemas.RAW_OPTIONS: options})
+    load_from_model(OrderModel(spark, folder), warehouse, DELIVERED_TABLES)
+    with recorded_tasks(spark) as tasks:
+        apply_deliveries(spark, warehouse, tables=DELIVERED_TABLES)
+    assert shuffled_bytes(tasks) < LINES_BYTES / 4
+    filed = ParquetTable(spark, warehouse.silver, MERGED_OPTIONS).read()
+    expected = sorted((f"l{n}", day(n // 400) if n > 1 else None) for n in range(LINE_COUNT))
+    assert values(filed, "lineitem_id", "try_cast(filed_under AS date)") == expected
+
+
+def test_unchanged_rows_are_labelled_without_being_shuffled(spark):
+    cluster = spark.newSession()
+    cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    changes = cluster.sql("SELECT * FROM VALUES (0L, 'added'), (1L, 'added'), (1L, 'removed') AS changes(id, change)")
+    with recorded_tasks(spark) as tasks:
+        labelled = values(with_change_type(cluster.range(5000), changes, ["id"]))
+    assert labelled == [(0, "inserted"), (1, "updated"), *((n, "unchanged") for n in range(2, 5000))]
+    assert sum(task.shuffled_rows for task in tasks) < 100
