@@ -173,3 +173,13 @@ def test_unchanged_rows_are_labelled_without_being_shuffled(spark):
         labelled = values(with_change_type(cluster.range(5000), changes, ["id"]))
     assert labelled == [(0, "inserted"), (1, "updated"), *((n, "unchanged") for n in range(2, 5000))]
     assert sum(task.shuffled_rows for task in tasks) < 100
+
+
+def test_the_sales_mart_counts_orders_without_shuffling_their_ids(spark, warehouse, tmp_path):
+    long_ids = [row | {"order_id": row["item_name"]} for row in LONG_LINES]
+    folder = write_tables(tmp_path, {schemas.RAW_ORDER_ITEMS: long_ids})
+    with recorded_tasks(spark) as tasks:
+        load_from_model(OrderModel(spark, folder), warehouse, [schemas.SALES_TRENDS])
+    assert shuffled_bytes(tasks) < LINES_BYTES / 4
+    stored = ParquetTable(spark, warehouse.gold, schemas.SALES_TRENDS).read()
+    assert_same_rows(stored, defined(folder, "sales_trends_agg"))

@@ -16,7 +16,7 @@ from tillbook.jobs.steps import StepRunner, run_step
 from tillbook.operators.validation import TableRules
 from tillbook.plans import facts, marts
 from tillbook.plans.gold import order_summaries
-from tillbook.plans.line_blocks import BLOCK_SETTINGS, LineBlocks
+from tillbook.plans.line_blocks import BLOCK, BLOCK_SETTINGS, LineBlocks
 from tillbook.plans.silver import CALENDAR, LINES, OPTIONS
 from tillbook.plans.snapshot import DEFAULT_SETTINGS, SnapshotSettings
 from tillbook.reports.quality import reconcile
@@ -111,9 +111,10 @@ def write_gold(
         return spark.read.schema(staged.schema).parquet(journal.staged_folder("exact-orders"))
 
     with scratch_scope(spark):
-        arranged = {schemas.FACT_CUSTOMER_DAILY}
+        arranged, within = {schemas.FACT_CUSTOMER_DAILY}, []
         if in_blocks():
-            arranged |= {schemas.FACT_ORDER_ITEM, schemas.FACT_ORDER}
+            arranged |= {schemas.FACT_ORDER_ITEM, schemas.FACT_ORDER, schemas.SALES_TRENDS}
+            within = [BLOCK]
         orders, last_day = None, None
         if from_orders > 1 or schemas.FACT_CUSTOMER_DAILY in tables:
             orders = kept_orders()
@@ -126,7 +127,7 @@ def write_gold(
         plans = {table: partial(plan, orders) for table, plan in summaries.items()} | {
             schemas.FACT_ORDER_ITEM: lines,
             schemas.FACT_ORDER: lambda: orders,
-            schemas.SALES_TRENDS: lambda: marts.sales_trends(lines(), silver(CALENDAR)),
+            schemas.SALES_TRENDS: lambda: marts.sales_trends(lines(), silver(CALENDAR), *within),
             schemas.DIM_DATE: lambda: silver(CALENDAR),
         }
 

@@ -20,9 +20,16 @@ def with_calendar(rows: DataFrame, calendar: DataFrame, *attributes: str) -> Dat
     return rows.join(calendar.selectExpr("date_key AS order_date", *attributes), "order_date", "left")
 
 
-def sales_trends(priced_lines: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Sales by day, restaurant and category. An order counts in each of its categories."""
-    sales = summarize(priced_lines, ["order_date", "restaurant_id", "item_category"], **SALES_MEASURES)
+def sales_trends(priced_lines: DataFrame, calendar: DataFrame, *within: str) -> DataFrame:
+    """Sales by day, restaurant and category. An order counts in each of its categories.
+
+    Lines that are stored by ``within`` columns, on which an order's lines of one day agree, are
+    summed where they lie. The result is then arranged by date.
+    """
+    cell = ["order_date", "restaurant_id", "item_category"]
+    sales = summarize(priced_lines, [*within, *cell], **SALES_MEASURES)
+    if within:
+        sales = summarize(sales.repartition("order_date"), cell, **{name: f"sum({name})" for name in SALES_MEASURES})
     return with_calendar(sales, calendar, "year", "month", "week", "is_weekend", "is_holiday")
 
 
