@@ -20,6 +20,7 @@ from tillbook.operators.key_filter import KeyFilter
 from tillbook.plans.line_blocks import LineBlocks
 from tillbook.plans.model import OrderModel
 from tillbook.reports.queries import revenue_reconciliation
+from tillbook.sources.indexed_tables import IndexedTable
 from tillbook.sources.tables import ParquetTable
 from tillbook.streaming.intake import LiveSilverLines
 from tillbook.streaming.orders import ChurnAlerts, HourlySales
@@ -183,3 +184,12 @@ def test_the_sales_mart_counts_orders_without_shuffling_their_ids(spark, warehou
     assert shuffled_bytes(tasks) < LINES_BYTES / 4
     stored = ParquetTable(spark, warehouse.gold, schemas.SALES_TRENDS).read()
     assert_same_rows(stored, defined(folder, "sales_trends_agg"))
+
+
+def test_an_index_is_built_in_one_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillbook.sources.indexed_tables.INDEX_TASK_BYTES", 1000)
+    table = IndexedTable(spark, str(tmp_path), schemas.TableSchema("numbers", "id bigint, lot int", ("id",), "lot"))
+    table.overwrite(spark.range(5000).selectExpr("id", "id DIV 1000 AS lot"))
+    with recorded_tasks(spark) as tasks:
+        assert table.parts_with(spark.range(1999, 4000, 1000)) == [1, 2, 3]
+    assert sum(task.shuffled_rows for task in tasks) < 6000
