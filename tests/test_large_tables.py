@@ -132,7 +132,7 @@ def test_busy_dates_of_odd_rows_give_the_defined_gold_tables(spark, warehouse, a
 
 @pytest.mark.parametrize("useful_keys", [0, 1000])
 def test_a_batch_of_many_hours_picks_their_lines_without_a_shuffle(spark, tmp_path, monkeypatch, useful_keys):
-    monkeypatch.setattr("tillbook.operators.changes.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("tillbook.operators.changes.MAX_BROADCAST_BYTES", 50)
     monkeypatch.setattr("tillbook.operators.changes.MAX_USEFUL_KEYS", useful_keys)
     joined_on, pick = [], KeySet.pick
     monkeypatch.setattr(KeySet, "pick", lambda keys, rows: joined_on.extend(keys.rows.columns) or pick(keys, rows))

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.key_filter import MAX_USEFUL_KEYS, KeyFilter, key_hash
+from tillbook.operators.key_filter import MAX_USEFUL_KEYS, KeyFilter, filter_bytes, key_hash
 from tillbook.operators.rows import first_per_key, summarize, union_all
 from tillbook.sources.scratch import is_small, materialize
 
@@ -50,7 +50,7 @@ class KeySet:
     @cached_property
     def _filter(self) -> KeyFilter | None:
         (count, _), types = self._count_and_width, dict(self._given.dtypes)
-        if self._is_small or count > MAX_USEFUL_KEYS:
+        if self._is_small or count > MAX_USEFUL_KEYS or filter_bytes(count) > MAX_BROADCAST_BYTES:
             return None
         return KeyFilter(self._given.selectExpr(key_hash(types)), count, types)
 

@@ -22,6 +22,15 @@ def key_hash(types: Mapping[str, str]) -> str:
     return f"xxhash64({', '.join(f'try_cast({name} AS {kind})' for name, kind in types.items())}) AS _hash"
 
 
+def _word_count(keys: int) -> int:
+    return min(keys // KEYS_PER_WORD + 1, MAX_WORDS)
+
+
+def filter_bytes(keys: int) -> int:
+    """The size of a filter for that many keys, at two longs a row."""
+    return 16 * _word_count(keys)
+
+
 class KeyFilter:
     """A Bloom filter of about ``count`` key ``hashes``, as a table of at most ``MAX_WORDS`` rows to broadcast.
 
@@ -30,7 +39,7 @@ class KeyFilter:
 
     def __init__(self, hashes: DataFrame, count: int, types: Mapping[str, str]):
         self._hash = key_hash(types)
-        self._word = f"pmod(_hash, {min(count // KEYS_PER_WORD + 1, MAX_WORDS)})"
+        self._word = f"pmod(_hash, {_word_count(count)})"
         self._words = materialize(summarize(hashes, [f"{self._word} AS _word"], _bits=f"bit_or({_BITS})"))
 
     @classmethod
